@@ -14,7 +14,7 @@ from logloom.operators.dictionaries import with_name
 from logloom.sources.scratch import materialize
 
 HOURS_OF_DAY = range(24)
-ASPECTS = ("app", "severity", "text")
+ASPECTS = ("app", "severity", "template")
 
 # A host's own history is blended with this many imagined messages of the fleet's mix.
 FLEET_PRIOR = 10
@@ -36,7 +36,8 @@ def cluster_hosts_by_rhythm(
         .where(F.col("msg_count") >= min_messages),
         "profiles",
     ).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are two different profiles.
+    if profiles.select("profile").distinct().count() < 2:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
         kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_no")
@@ -62,50 +63,60 @@ def unusual_host_hours(
     standard deviations above the host's mean; ``main_aspect`` and ``main_value`` say what stood out.
     """
     hour = slot_number(F.col("created_on"), HOUR).alias("hour")
-    cells = with_template(messages).groupBy("id_host", hour, "id_app", "id_severity", "template").count()
+    cells = with_template(messages).groupBy("id_host", hour, "id_app", "id_severity", "template")
+    cells = materialize(cells.count(), "host-hours")
     cells = with_name(with_name(cells, "app", apps, "left"), "severity", severities, "left")
-    seen = materialize(
-        with_name(cells, "host", hosts)
-        .withColumnRenamed("template", "text")
-        .unpivot(["host", "hour", "count"], list(ASPECTS), "aspect", "value")
-        .groupBy("host", "hour", F.struct("aspect", "value").alias("trait"))
-        .agg(F.sum("count").alias("seen")),
-        "host-hours",
-    )
+    usual = materialize(_usual_mix(cells), "usual-mix")
 
-    of_host = Window.partitionBy("host")
-    once = seen.where(F.col("trait.aspect") == "severity")
-    totals = (
-        once.groupBy("host", "hour")
-        .agg(F.sum("seen").alias("msg_count"))
-        .withColumn("host_total", F.sum("msg_count").over(of_host))
-    )
-    fleet = seen.groupBy("trait").agg(F.sum("seen").alias("fleet_seen"))
-    fleet_share = F.col("fleet_seen") / once.agg(F.sum("seen")).scalar()
-    at_other_hours = F.sum("seen").over(Window.partitionBy("host", "trait")) - F.col("seen")
-    usual_share = (F.col("elsewhen") + FLEET_PRIOR * fleet_share) / (
-        F.col("host_total") - F.col("msg_count") + FLEET_PRIOR
-    )
-    surprise, total = F.col("surprise"), F.col("total")
-    return (
-        seen.join(materialize(fleet, "fleet-mix"), "trait")
-        .withColumn("elsewhen", at_other_hours)
-        .join(totals, ["host", "hour"])
-        .withColumn("surprise", F.col("seen") * F.log(F.col("seen") / F.col("msg_count") / usual_share))
-        .groupBy("host", "hour", "msg_count")
+    seen, msg_count, surprise = F.col("seen"), F.col("msg_count"), F.col("surprise")
+    usual_share = (F.col("weight") - seen) / (F.col("total_weight") - msg_count)
+    by_aspect = {f"{a}_surprise": F.sum(F.when(F.col("aspect") == a, surprise)) for a in ASPECTS}
+    hours = (
+        _by_trait(cells.repartition("id_host", "hour"))
+        .groupBy("id_host", "hour", "trait", "aspect", "value")
+        .agg(F.sum("count").alias("seen"))
+        # Every message has one trait of each aspect.
+        .withColumn("traits", F.sum(seen).over(Window.partitionBy("id_host", "hour")))
+        .withColumn("msg_count", F.expr(f"traits DIV {len(ASPECTS)}"))
+        .join(usual, ["id_host", "trait"])
+        .withColumn("surprise", seen * F.log(seen / msg_count / usual_share))
+        .groupBy("id_host", "hour", "msg_count")
         .agg(
-            *(F.sum(F.when(F.col("trait.aspect") == a, surprise)).alias(f"{a}_surprise") for a in ASPECTS),
-            F.sum(surprise).alias("total"),
-            F.max(F.struct(surprise, "trait"))["trait"].alias("main"),
-        )
-        .select(
-            "host",
-            slot_start(F.col("hour"), HOUR).alias("hour_start"),
-            "msg_count",
-            *(f"{aspect}_surprise" for aspect in ASPECTS),
-            # The floor keeps a host whose hours are all alike from scoring on rounding errors.
-            ((total - F.avg(total).over(of_host)) / F.greatest(F.stddev_pop(total).over(of_host), F.lit(1))).alias("score"),
-            F.col("main.aspect").alias("main_aspect"),
-            F.col("main.value").alias("main_value"),
+            *(total.alias(name) for name, total in by_aspect.items()),
+            F.max(F.struct(surprise, "aspect", "value")).alias("main"),
+            F.sum(surprise).alias("surprise"),
         )
     )
+
+    of_host = Window.partitionBy("id_host")
+    # The floor keeps a host whose hours are all alike from scoring on trifles.
+    spread = F.greatest(F.stddev_pop(surprise).over(of_host), F.lit(1))
+    scored = hours.withColumn("score", (surprise - F.avg(surprise).over(of_host)) / spread)
+    return with_name(scored, "host", hosts).select(
+        "host",
+        slot_start(F.col("hour"), HOUR).alias("hour_start"),
+        "msg_count",
+        *by_aspect,
+        "score",
+        F.col("main.aspect").alias("main_aspect"),
+        F.col("main.value").alias("main_value"),
+    )
+
+
+def _by_trait(cells: DataFrame) -> DataFrame:
+    """Each row once per aspect. An aspect with its value is a ``trait``, known by its hash."""
+    kept = [column for column in cells.columns if column in ("id_host", "hour", "count")]
+    traits = cells.unpivot(kept, list(ASPECTS), "aspect", "value")
+    return traits.withColumn("trait", F.xxhash64("aspect", "value"))
+
+
+def _usual_mix(cells: DataFrame) -> DataFrame:
+    """Per host and trait, its ``weight`` out of ``total_weight``: own messages plus the prior."""
+    own = _by_trait(cells).groupBy("id_host", "trait").agg(F.sum("count").alias("own"))
+    own = materialize(own, "host-traits")
+    message_count = F.sum("own") / len(ASPECTS)
+    fleet = own.groupBy("trait").agg(F.sum("own").alias("fleet"))
+    totals = own.groupBy("id_host").agg((message_count + FLEET_PRIOR).alias("total_weight"))
+    weight = F.col("own") + FLEET_PRIOR * F.col("fleet") / own.agg(message_count).scalar()
+    mix = own.join(fleet, "trait").join(totals, "id_host")
+    return mix.select("id_host", "trait", weight.alias("weight"), "total_weight")

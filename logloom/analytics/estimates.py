@@ -47,7 +47,7 @@ def update_address_sketches(messages: DataFrame, tables: TableSet) -> DataFrame:
         .groupBy("msg_date")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
-    stored = tables.replace(ADDRESS_SKETCHES, sketches, rebalance=False)
+    stored = tables.replace(ADDRESS_SKETCHES, sketches)
     tables.publish()
     return stored
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.analytics.errors import only_errors
@@ -27,26 +28,21 @@ FAIL_TOGETHER = Likeness(min_overlap=2, min_share=Fraction(1, 4))
 DEPENDENTS_WEIGHT, EARLINESS_WEIGHT, ORIGIN_WEIGHT = 0.6, 0.3, 0.1
 
 
-def failing_slots(messages: DataFrame, severities: DataFrame) -> DataFrame:
-    """The time slots in which a host had a burst of errors."""
-    return (
-        only_errors(messages, severities)
-        .groupBy("id_host", slot_number(F.col("created_on"), SLOT).alias("slot"))
-        .agg(
-            F.count("*").alias("error_count"),
-            F.min("created_on").alias("first_error_on"),
-            F.max("created_on").alias("last_error_on"),
-        )
-        .where(F.col("error_count") >= MIN_ERRORS_IN_SLOT)
+def error_slots(errors: DataFrame) -> DataFrame:
+    """Each host's errors, summed up by time slot."""
+    return errors.groupBy("id_host", _slot()).agg(
+        F.count("*").alias("error_count"),
+        F.min("created_on").alias("first_error_on"),
+        F.max("created_on").alias("last_error_on"),
     )
 
 
-def dependencies(messages: DataFrame, hosts: DataFrame) -> DataFrame:
+def dependencies(messages: DataFrame, hosts: DataFrame, *per: Column) -> DataFrame:
     """Each ``id_host`` with every other known host that it has named in an ``upstream=`` word."""
     text = F.col("msg")
     mentions = (
         messages.where(text.contains("upstream="))
-        .select("id_host", F.explode(field_values(text, "upstream")).alias("upstream"))
+        .select("id_host", *per, F.explode(field_values(text, "upstream")).alias("upstream"))
         .distinct()
     )
     return with_id(mentions, "upstream", hosts).where("id_host != id_upstream")
@@ -54,7 +50,9 @@ def dependencies(messages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def hosts_failing_together(messages: DataFrame, severities: DataFrame) -> DataFrame:
     """Groups of hosts whose error bursts keep coinciding, as with shared power or storage."""
-    return _habitual_groups(materialize(failing_slots(messages, severities), "failing-slots"))
+    slots = error_slots(only_errors(messages, severities))
+    bursts = slots.where(F.col("error_count") >= MIN_ERRORS_IN_SLOT).select("id_host", "slot")
+    return _habitual_groups(materialize(bursts, "bursts"))
 
 
 def dependent_hosts(messages: DataFrame, hosts: DataFrame, root: str) -> DataFrame:
@@ -79,59 +77,40 @@ def incident_root_causes(
     """For each outage of several hosts, its likeliest causes by ``place`` and ``score`` (0 to 1).
 
     In a large fleet something always fails, so coincidence alone makes no outage: bursts in the
-    same or neighbouring slots belong together only if one host depends on the other, both have the
-    same upstream, or they habitually fail together. Suspects are the failing hosts and any upstream
-    of two or more of them; a dead host logs no errors, so it may have no ``first_error_on``.
+    same or neighbouring slots belong together only if one host depends on the other, their errors
+    name the same upstream, or the hosts habitually fail together. Suspects are the failing hosts
+    and any upstream that two of them blame; a dead host logs nothing, so it may have no errors.
     """
-    bursts, upstreams = run_together(
+    errors = only_errors(messages, severities)
+    bursts, known, named = run_together(
         messages.sparkSession,
-        lambda: materialize(failing_slots(messages, severities), "failing-slots"),
-        lambda: materialize(dependencies(messages, hosts).drop("upstream"), "dependencies"),
+        lambda: materialize(_unusual_bursts(errors), "bursts"),
+        lambda: materialize(dependencies(messages, hosts), "dependencies"),
+        lambda: materialize(dependencies(errors, hosts, _slot()), "blame"),
     )
-    failures = materialize(_outage_members(bursts, upstreams), "outage-members")
-    outages = (
-        failures.groupBy("outage_id")
-        .agg(
-            F.min("first_error_on").alias("started_on"),
-            F.max("last_error_on").alias("ended_on"),
-            F.count("*").alias("host_count"),
-        )
-        .where("host_count > 1")
+    coinciding, groups = run_together(
+        messages.sparkSession,
+        lambda: materialize(_coinciding_upstreams(bursts, known), "coinciding"),
+        lambda: _habitual_groups(bursts),
     )
-
-    upstream_failures = failures.selectExpr(
-        "outage_id", "id_host AS id_upstream", "first_error_on AS upstream_failed_on"
+    blame = bursts.join(named, ["id_host", "slot"])
+    members = connected_components(_ties(bursts, coinciding, blame, groups))
+    members = materialize(
+        bursts.join(members.selectExpr("node", "group_id AS outage_id"), "node"), "outages"
     )
-    reliance = failures.join(upstreams, "id_host")
-    dependents = reliance.groupBy("outage_id", F.col("id_upstream").alias("id_host")).agg(
-        F.count("*").alias("failing_dependents")
+    reliance = coinciding.select("node", "id_upstream", "follows_upstream").union(
+        blame.selectExpr("node", "id_upstream", "FALSE")
     )
-    followers = (
-        reliance.join(upstream_failures, ["outage_id", "id_upstream"])
-        .where("upstream_failed_on < first_error_on")
-        .selectExpr("outage_id", "id_host", "TRUE AS follows_upstream")
-        .distinct()
+    suspects = with_name(_scored_suspects(members, reliance), "host", hosts)
+    order = [F.desc("score"), F.col("host")]
+    return top_per_group(suspects, ["outage_id"], order, places, "place").select(
+        *("outage_id", "started_on", "ended_on", "host_count", "place", "host", "score"),
+        *("first_error_on", "error_count", "failing_dependents", "follows_upstream"),
     )
 
-    fails = F.col("first_error_on").isNotNull()
-    minutes_late = seconds_between(F.col("started_on"), F.col("first_error_on")) / 60
-    score = (
-        DEPENDENTS_WEIGHT * F.col("failing_dependents") / (F.col("host_count") - fails.cast("int"))
-        + EARLINESS_WEIGHT * F.zeroifnull(1 / (1 + minutes_late))
-        + ORIGIN_WEIGHT * (fails & ~F.col("follows_upstream")).cast("int")
-    )
-    suspects = (
-        failures.join(dependents, ["outage_id", "id_host"], "full")
-        .join(followers, ["outage_id", "id_host"], "left")
-        .fillna({"error_count": 0, "failing_dependents": 0, "follows_upstream": False})
-        .where(fails | (F.col("failing_dependents") > 1))
-        .join(outages, "outage_id")
-        .withColumn("score", score)
-    )
-    suspects = with_name(suspects, "host", hosts)
-    ranked = top_per_group(suspects, ["outage_id"], [F.desc("score"), F.col("host")], places, "place")
-    evidence = ["first_error_on", "error_count", "failing_dependents", "follows_upstream"]
-    return ranked.select(*outages.columns, "place", "host", "score", *evidence)
+
+def _slot() -> Column:
+    return slot_number(F.col("created_on"), SLOT).alias("slot")
 
 
 def _habitual_groups(bursts: DataFrame) -> DataFrame:
@@ -139,32 +118,102 @@ def _habitual_groups(bursts: DataFrame) -> DataFrame:
     return linked_groups(members, FAIL_TOGETHER).withColumnRenamed("item", "id_host")
 
 
-def _outage_members(bursts: DataFrame, upstreams: DataFrame) -> DataFrame:
-    """One row per outage and failing host.
+def _unusual_bursts(errors: DataFrame) -> DataFrame:
+    """The slots, each a graph ``node``, with more errors than the host's usual rate explains.
+
+    Otherwise a busy host would fail in every slot and chain all outages into one.
+    """
+    of_host = Window.partitionBy("id_host")
+    span = F.max("slot").over(of_host) - F.min("slot").over(of_host) + timedelta(days=1) // SLOT
+    return (
+        error_slots(errors)
+        .withColumn("usual", F.sum("error_count").over(of_host) / span)
+        .where(F.col("error_count") >= MIN_ERRORS_IN_SLOT)
+        .where("error_count > usual + 3 * sqrt(usual)")
+        .withColumn("node", F.xxhash64("id_host", "slot"))
+    )
+
+
+def _coinciding_upstreams(bursts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each burst with the bursts of its host's upstreams that are at most one slot away.
 
-    A burst checks in, for its slot and the next, at its own host, its upstreams and its habitual
-    group. Each burst is tied to just one other at every such meeting point, never to all.
+    A dependency is checked from whichever of its hosts has fewer bursts, so a host with many
+    bursts and many neighbours doesn't multiply the two.
     """
-    bursts = bursts.withColumn("node", F.xxhash64("id_host", "slot"))
-    ties = (
-        upstreams.selectExpr("id_host", "'host' AS kind", "id_upstream AS hub")
-        .union(bursts.selectExpr("id_host", "'host'", "id_host AS hub").distinct())
-        .union(_habitual_groups(bursts).selectExpr("id_host", "'group'", "group_id"))
+    sizes = bursts.groupBy("id_host").agg(F.count("*").alias("own"))
+    pairs = (
+        known.join(sizes, "id_host")
+        .join(sizes.toDF("id_upstream", "theirs"), "id_upstream")
+        .selectExpr(
+            "own <= theirs AS from_dependent",
+            "IF(own <= theirs, id_host, id_upstream) AS id_host",
+            "IF(own <= theirs, id_upstream, id_host) AS id_other",
+        )
+    )
+    burst = F.struct("node", "id_host", "first_error_on")
+    others = bursts.select(F.col("id_host").alias("id_other"), "slot", burst.alias("other"))
+    return (
+        pairs.join(bursts.select("id_host", "slot", burst.alias("one")), "id_host")
+        .withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
+        .join(others, ["id_other", "slot"])
+        .selectExpr("IF(from_dependent, one, other) AS down", "IF(from_dependent, other, one) AS up")
+        .selectExpr(
+            "down.node",
+            "up.node AS upstream_node",
+            "up.id_host AS id_upstream",
+            "up.first_error_on < down.first_error_on AS follows_upstream",
+        )
     )
+
+
+def _ties(bursts: DataFrame, coinciding: DataFrame, blame: DataFrame, groups: DataFrame) -> DataFrame:
+    """Edges between the bursts of one outage.
+
+    A burst checks in, for its slot and the next, at its own host, the upstreams it blames and its
+    habitual group. It is tied to just one other burst at each such meeting point, never to all.
+    """
     visits = materialize(
-        bursts.join(ties, "id_host").selectExpr(
-            "node", "kind", "hub", "explode(array(slot, slot + 1)) AS slot"
-        ),
+        bursts.selectExpr("node", "slot", "'host' AS kind", "id_host AS hub")
+        .union(blame.selectExpr("node", "slot", "'host'", "id_upstream"))
+        .union(bursts.join(groups, "id_host").selectExpr("node", "slot", "'group'", "group_id"))
+        .withColumn("slot", F.expr("explode(array(slot, slot + 1))")),
         "visits",
     )
     first = visits.groupBy("kind", "hub", "slot").agg(F.min("node").alias("a"))
-    edges = visits.join(first, ["kind", "hub", "slot"]).selectExpr("a", "node AS b").distinct()
+    meetings = visits.join(first, ["kind", "hub", "slot"]).selectExpr("a", "node AS b")
+    return meetings.where("a != b").union(coinciding.select("node", "upstream_node")).distinct()
+
+
+def _scored_suspects(members: DataFrame, reliance: DataFrame) -> DataFrame:
+    """One row per outage and suspect, from the outages' bursts and the upstreams they rely on."""
+    outages = members.groupBy("outage_id").agg(
+        F.min("first_error_on").alias("started_on"),
+        F.max("last_error_on").alias("ended_on"),
+        F.count_distinct("id_host").alias("host_count"),
+    )
+    relying = members.join(reliance, "node")
+    evidence = (
+        members.select("outage_id", "id_host", "first_error_on", "error_count"),
+        relying.select("outage_id", "id_host", "follows_upstream"),
+        relying.selectExpr("outage_id", "id_upstream AS id_host", "id_host AS dependent"),
+    )
+    fails = F.col("first_error_on").isNotNull()
+    minutes_late = seconds_between(F.col("started_on"), F.col("first_error_on")) / 60
+    score = (
+        DEPENDENTS_WEIGHT * F.col("failing_dependents") / (F.col("host_count") - fails.cast("int"))
+        + EARLINESS_WEIGHT * F.zeroifnull(1 / (1 + minutes_late))
+        + ORIGIN_WEIGHT * (fails & ~F.col("follows_upstream")).cast("int")
+    )
     return (
-        bursts.join(connected_components(edges), "node")
-        .groupBy(F.col("group_id").alias("outage_id"), "id_host")
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
+        .groupBy("outage_id", "id_host")
         .agg(
             F.min("first_error_on").alias("first_error_on"),
-            F.max("last_error_on").alias("last_error_on"),
-            F.sum("error_count").alias("error_count"),
+            F.zeroifnull(F.sum("error_count")).alias("error_count"),
+            F.count_distinct("dependent").alias("failing_dependents"),
+            (F.count_if("follows_upstream") > 0).alias("follows_upstream"),
         )
+        .where(fails | (F.col("failing_dependents") > 1))
+        .join(outages.where("host_count > 1"), "outage_id")
+        .withColumn("score", score)
     )

@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole run of ASCII letters and digits that holds a digit. It never backtracks.
-_NUMBER_LIKE = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+# A whole run of ASCII letters and digits that holds a digit. It is tried once per run.
+_NUMBER_LIKE = r"(?<!\p{Alpha})\p{Alpha}*\d\p{Alnum}*"
 
 
 def ascii_lower(text: Column) -> Column:

@@ -77,9 +77,10 @@ def assess(records: DataFrame, excluded: Collection[str]) -> DataFrame:
     )
 
 
-def faulty(assessed: DataFrame) -> DataFrame:
-    """The assessed records that belong in quarantine."""
-    return assessed.where(F.col("reason").isNotNull())
+def flagged(assessed: DataFrame) -> DataFrame:
+    """The assessed records worth a second look, with ``flag`` ``rejected`` or ``repaired``."""
+    notable = assessed.where("reason IS NOT NULL OR repair != 'none'")
+    return notable.selectExpr("IF(reason IS NULL, 'repaired', 'rejected') AS flag", "*")
 
 
 def rejected_files(assessed: DataFrame) -> DataFrame:

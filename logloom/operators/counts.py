@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_day
-from logloom.operators.ids import new_id
+from logloom.operators.ids import lane_of, new_id
 
 COUNT_KEYS = ("msg_date", "id_host", "id_app")
 
@@ -22,22 +22,26 @@ def daily_counts(rows: DataFrame, *sources: str) -> DataFrame:
 def merge_daily_counts(stored: DataFrame, batch: DataFrame, last_id: int | Column) -> DataFrame:
     """The stored counts plus those of a batch, with the batch's share in ``added``.
 
-    Stored rows keep their ids and a null app matches a null app. Should a group be stored more than
-    once, its rows all stay and the one with the lowest id gets the addition.
+    Stored rows keep their ids and a null app matches a null app. The batch may have several rows
+    for a group. Should the store too, they all stay and the one with the lowest id is added to.
     """
-    group = Window.partitionBy(*COUNT_KEYS)
-    receives = F.col("id").eqNullSafe(F.min("id").over(group))
+    in_order = Window.partitionBy("lane", *COUNT_KEYS).orderBy(F.asc_nulls_last("id"))
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    receives = F.row_number().over(in_order) == 1
     merged = (
         stored.selectExpr("id", *COUNT_KEYS, "msg_count", "0L AS added")
         .union(batch.selectExpr("NULL", *COUNT_KEYS, "0L", "msg_count"))
+        # A group lies within one lane, so a single shuffle serves the merge and the numbering.
+        .withColumn("lane", lane_of(COUNT_KEYS))
+        .repartition("lane")
         .withColumns({"receives": receives, "added": F.sum("added").over(group)})
         .where("id IS NOT NULL OR receives")
         .withColumn("added", F.expr("IF(receives, added, 0)"))
         .withColumn("msg_count", F.expr("msg_count + added"))
         .withColumn("is_new", F.col("id").isNull())
     )
-    fresh = new_id(COUNT_KEYS, last_id, reserve=F.col("is_new").cast("int"))
-    return merged.withColumn("id", F.coalesce("id", fresh)).drop("receives")
+    fresh = new_id(COUNT_KEYS, last_id, F.col("is_new").cast("int"), F.col("lane"))
+    return merged.withColumn("id", F.coalesce("id", fresh)).drop("lane", "receives")
 
 
 def reconcile_daily_counts(messages: DataFrame, counts: DataFrame) -> DataFrame:

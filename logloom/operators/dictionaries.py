@@ -7,7 +7,6 @@ the host dictionary grows with the fleet, so Spark decides by each dictionary's
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +16,19 @@ from logloom.operators.ids import new_id
 from logloom.schemas import MESSAGES, NAMES
 
 
-def stacked(dictionaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Several dictionaries as one table of ``dictionary``, ``id`` and ``name``."""
-    parts = (d.withColumn("dictionary", F.lit(kind)) for kind, d in dictionaries.items())
-    return NAMES.conform(reduce(lambda a, b: a.unionByName(b), parts))
+def new_names(rows: DataFrame, names: DataFrame, last_ids: Mapping[str, int | Column]) -> DataFrame:
+    """The entries to add to ``names``, the stacked dictionaries, for the unknown names in ``rows``.
 
-
-def new_names(
-    rows: DataFrame, dictionaries: Mapping[str, DataFrame], last_ids: Mapping[str, int | Column]
-) -> DataFrame:
-    """The entries to add, as `stacked` rows, for the names in ``rows`` that are still unknown."""
-    kinds = list(dictionaries)
-    last_id = F.coalesce(*(F.when(F.col("dictionary") == k, F.lit(last_ids[k])) for k in kinds))
+    ``last_ids`` says which dictionaries to extend, and after which id.
+    """
+    last_id = F.coalesce(*(F.when(F.col("dictionary") == k, last) for k, last in last_ids.items()))
     return NAMES.conform(
-        rows.unpivot([], kinds, "dictionary", "name")
-        .where(F.col("name").isNotNull())
+        rows.unpivot([], list(last_ids), "dictionary", "name")
+        .where("name IS NOT NULL")
         .distinct()
-        .join(stacked(dictionaries), ["dictionary", "name"], "left")
         # Not an anti join, which Spark would move below the distinct, onto every row.
-        .where(F.col("id").isNull())
+        .join(names, ["dictionary", "name"], "left")
+        .where("id IS NULL")
         .withColumn("id", new_id(["dictionary", "name"], last_id))
     )
 
@@ -61,6 +54,11 @@ def encode_messages(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> D
     return MESSAGES.conform(rows.withColumn("msg_date", utc_day()))
 
 
+def encode_counts(counts: DataFrame, hosts: DataFrame, apps: DataFrame) -> DataFrame:
+    """Add ``id_host`` and ``id_app`` to counts by name."""
+    return with_id(with_id(counts, "host", hosts), "app", apps, "left")
+
+
 def decode(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
     """Add the names from the given dictionaries; the counterpart of `encode_messages`."""
     for kind, dictionary in dictionaries.items():

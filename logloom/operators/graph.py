@@ -119,6 +119,14 @@ def _local_hops(chunk: list[np.ndarray]) -> pa.RecordBatch:
     unreached = np.iinfo(np.int64).max
     hops = np.full(len(nodes), unreached)
     hops[source[a_hops >= 0]] = a_hops[a_hops >= 0]
-    while (shorter := hops[source] < hops[target] - 1).any():
+
+    by_source = np.argsort(source)
+    starts = np.searchsorted(source[by_source], np.arange(len(nodes) + 1))
+    edges_from = pa.LargeListArray.from_arrays(starts, by_source)
+    improved = np.flatnonzero(hops < unreached)
+    while len(improved):
+        leaving = edges_from.take(improved).flatten().to_numpy()
+        shorter = leaving[hops[source[leaving]] + 1 < hops[target[leaving]]]
         np.minimum.at(hops, target[shorter], hops[source[shorter]] + 1)
+        improved = np.unique(target[shorter])
     return pa.record_batch({"node": nodes[hops < unreached], "hops": hops[hops < unreached]})

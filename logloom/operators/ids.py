@@ -17,12 +17,20 @@ LANES = 1024
 _ROW_BITS = 33
 
 
-def new_id(keys: Sequence[str], after: int | Column, reserve: int | Column = 1) -> Column:
-    """An id above ``after`` for each row. ``keys`` must tell the rows apart.
+def lane_of(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(LANES))
 
-    A row may ``reserve`` several ids; `reserved_id` finds them from the first.
+
+def new_id(
+    keys: Sequence[str], after: int | Column, reserve: int | Column = 1, lane: Column | None = None
+) -> Column:
+    """An id above ``after`` for each row. ``keys`` must tell apart the rows that get one.
+
+    Args:
+        reserve: How many ids the row takes, possibly none. `reserved_id` finds them from the first.
+        lane: A column holding `lane_of` the keys, if the rows are partitioned by it already.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(LANES))
+    lane = lane_of(keys) if lane is None else lane
     earlier = Window.partitionBy(lane).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(F.lit(reserve)).over(earlier)) * LANES + lane + after + 1
 

@@ -59,8 +59,9 @@ class OrderedRows:
         added = columns(self.window)
         if not self.is_cut:
             return self.sliced().withColumns(added).drop(SLICE)
-        home, side = F.col("_home"), F.col("_zone") % 3
-        visits = F.sequence(home - (side == 2).cast("int"), home + (side == 1).cast("int"))
+        home = F.col("_home")
+        visits = F.expr("""CASE _zone % 3 WHEN 0 THEN array(_home)
+            WHEN 1 THEN array(_home, _home + 1) ELSE array(_home, _home - 1) END""")
         return (
             self._zoned()
             .withColumnRenamed(SLICE, "_home")
@@ -92,11 +93,10 @@ class OrderedRows:
         if not self.is_cut:
             return self.sliced().withColumn("_carry", F.lit(None))
         zoned = self._zoned().withColumn("_key", F.struct(*self.keys))
-        nearest_marks = F.slice(self._marks, F.greatest("_zone", F.lit(1)), 2)
         earlier = Window.partitionBy("_key").orderBy(SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            zoned.where(F.array_contains(nearest_marks["key"], F.col("_key")))
+            zoned.where("_has_cut")
             .groupBy("_key", SLICE)
             .agg(per_slice.alias("_carry"))
             .withColumn("_carry", across(F.col("_carry")).over(earlier))
@@ -108,18 +108,14 @@ class OrderedRows:
         """Add ``_zone``, the number of marks up to the row, by binary search; and the slice."""
         if not self.is_cut:
             return self.rows.withColumn(SLICE, F.lit(0))
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._marks, passed + step - 1) <= F.col("_position")
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = F.lit([1 << bit for bit in reversed(range(self._mark_count.bit_length()))])
-        # explode keeps Spark from inlining the position and computing it anew in every step.
-        return (
-            self.rows.withColumn("_position", F.explode(F.array(self._position)))
-            .withColumn("_zone", F.explode(F.array(F.aggregate(steps, F.lit(0), advance))))
-            .withColumn(SLICE, F.expr("(_zone + 1) DIV 3"))
-        )
+        rows = _computed_once(self.rows, _marks=self._marks, _position=self._position, _zone=F.lit(0))
+        for step in (1 << bit for bit in reversed(range(self._mark_count.bit_length()))):
+            advanced = f"_zone + IF(get(_marks, _zone + {step - 1}) <= _position, {step}, 0)"
+            rows = rows.withColumn("_zone", F.expr(advanced))
+        nearest_keys = "get(_marks, _zone - 1).key, get(_marks, _zone).key"
+        has_cut = F.expr(f"_position.key IN ({nearest_keys})")
+        rows = _computed_once(rows, _zone=F.col("_zone"), _has_cut=has_cut)
+        return rows.withColumn(SLICE, F.expr("(_zone + 1) DIV 3"))
 
     def _draw_marks(self, reach: int) -> tuple[Column | None, int]:
         """A sorted array of three sampled positions per cut, and its length.
@@ -148,6 +144,12 @@ class OrderedRows:
         return F.from_json(F.lit(text), marks.schema["marks"].dataType), count
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but Spark can't copy the expressions into the steps that follow."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(values)))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

@@ -11,9 +11,9 @@ from logloom.functions.times import utc_now
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-# Repetitions are possessive throughout: matching stays linear and needs no stack on long lines.
-_WORD = "[^ ]++"
-_TAG = r"[^ \[\]:]++"
+# Repeated groups are possessive, or Java would overflow its stack on a line with many escapes.
+_WORD = "[^ ]+"
+_TAG = r"[^ \[\]:]+"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))"
 _ELEMENT = r"\[[^\]\\]*+(?:\\.[^\]\\]*+)*+\]"
 _ISO_TIME = rf"\d{{4}}-\d\d-\d\dT{CLOCK}(?:\.\d{{1,6}})?{_ZONE}"

@@ -22,7 +22,8 @@ from logloom.sources.scratch import materialize
 
 BLOCK_BITS = 10
 
-_DECEMBER = 11
+# Months are counted from January of year 0, so December leaves the remainder 11.
+_MONTH = "year(local_ts) * 12 + month(local_ts) - 1"
 
 
 def has_time() -> Column:
@@ -41,123 +42,102 @@ def repair_years(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     ``records`` is read up to three times, twice for its times only; texts are not shuffled as long
     as the repaired stretches are few enough to broadcast.
     """
-    written, anchor = F.col("local_ts"), F.col("anchor")
-    ahead = _month_index() > anchor
-    year = F.floor(anchor / 12).cast("int") + F.when(ahead, 0).otherwise(1)
-    parts = (part(written) for part in (F.month, F.dayofmonth, F.hour, F.minute, F.second))
-    repair = F.when(anchor.isNull(), "none").when(ahead, "ahead").otherwise("behind")
-    fixed = F.when(anchor.isNull(), written).otherwise(F.try_make_timestamp_ntz(year, *parts))
+    repair = f"CASE WHEN anchor IS NULL THEN 'none' ELSE IF({_MONTH} > anchor, 'ahead', 'behind') END"
+    fixed_ts = f"""IF(anchor IS NULL, local_ts, try_make_timestamp_ntz(
+        CAST(anchor DIV 12 AS INT) + IF({_MONTH} > anchor, 0, 1), month(local_ts), day(local_ts),
+        hour(local_ts), minute(local_ts), second(local_ts)))"""
     return (
         _with_overruling_anchor(records, block_bits)
-        .withColumns({"repair": F.when(has_time(), repair), "fixed_ts": F.when(has_time(), fixed)})
-        .select(*records.columns, "repair", "fixed_ts")
+        .select(
+            *records.columns,
+            F.when(has_time(), F.expr(repair)).alias("repair"),
+            F.when(has_time(), F.expr(fixed_ts)).alias("fixed_ts"),
+        )
         .withColumn("created_on", to_utc(F.col("fixed_ts"), F.col("offset_minutes")))
     )
 
 
 def _with_overruling_anchor(records: DataFrame, bits: int) -> DataFrame:
     """Add ``anchor``, which is null unless the row has to be repaired."""
-    months = records.where(has_time()).select("file_path", "line_no", _month_index().alias("month"))
+    months = records.where(has_time()).selectExpr("file_path", "line_no", f"{_MONTH} AS month")
     # Either repair takes two rows at least 11 months apart, so nearly all files are cleared here.
     suspects = materialize(
         months.groupBy("file_path")
         .agg(
-            (F.max("month") - F.min("month")).alias("span"),
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
+            F.expr("max(month) - min(month) AS span"),
+            F.expr("min(line_no) AS first_line"),
+            F.expr("max(line_no) AS last_line"),
         )
         .where("span >= 11"),
         "suspect-files",
     )
-    first_line, last_line = suspects.agg(F.min("first_line"), F.max("last_line")).first()
+    first_line, last_line = suspects.selectExpr("min(first_line)", "max(last_line)").first()
     if first_line is None:
-        return records.withColumn("anchor", F.lit(None).cast("int"))
+        return records.selectExpr("*", "CAST(NULL AS INT) AS anchor")
 
-    position = F.col("line_no") - first_line
-    months = months.join(suspects, "file_path", "left_semi").withColumn("position", position)
+    position = f"line_no - ({first_line})"
+    lines = months.join(suspects, "file_path", "left_semi").withColumn("position", F.expr(position))
     levels_above = max((last_line - first_line).bit_length() - 1, 0) // bits
-    runs = _hand_down(_with_anchor(_line_blocks(months, bits), levels_above, bits))
-    stretches = materialize(
-        runs.where(_needs_repair(F.col("exits")[0]["month"], F.col("anchor"))).selectExpr(
-            "file_path AS repaired_file", "block", "position", "next_position", "anchor"
-        ),
-        "repaired-stretches",
+    runs = _hand_down(_with_anchor(_line_blocks(lines, bits), levels_above, bits))
+    stretches = runs.where(_needs_repair("exits[0].month", "anchor")).selectExpr(
+        "file_path AS repaired_file", "block", "position", "next_position", "anchor"
     )
-    inside = [
-        F.col("file_path") == F.col("repaired_file"),
-        F.shiftright(position, bits) == F.col("block"),
-        position >= F.col("position"),
-        F.col("next_position").isNull() | (position < F.col("next_position")),
-    ]
-    return records.join(stretches, inside, "left")
-
-
-def _month_index() -> Column:
-    return F.year("local_ts") * 12 + F.month("local_ts") - 1
+    inside = f"""file_path = repaired_file AND shiftright({position}, {bits}) = block
+        AND {position} >= position AND ({position} < next_position OR next_position IS NULL)"""
+    return records.join(materialize(stretches, "repaired-stretches"), F.expr(inside), "left")
 
 
-def _needs_repair(month: Column, anchor: Column) -> Column:
-    ahead = (month > anchor) & ((month - anchor) % 12 == 0)
-    behind = (anchor % 12 == _DECEMBER) & (month == anchor - _DECEMBER)
-    return anchor.isNotNull() & (ahead | behind)
+def _needs_repair(month: str, anchor: str) -> str:
+    ahead = f"{month} > {anchor} AND ({month} - {anchor}) % 12 = 0"
+    behind = f"{anchor} % 12 = 11 AND {month} = {anchor} - 11"
+    return f"({ahead} OR {behind}) IS TRUE"
 
 
-def _after(anchor: Column, part: Column) -> Column:
-    """The anchor that a part ends with when it is entered with ``anchor``."""
-    trusted = F.filter(part["exits"], lambda way: ~_needs_repair(way["month"], anchor))
-    return F.coalesce(F.get(trusted, 0)["anchor"], anchor)
+def _anchor_after(part: str, entered_with: str) -> str:
+    trusted = f"filter({part}.exits, exit -> NOT {_needs_repair('exit.month', entered_with)})"
+    return f"coalesce(get({trusted}, 0).anchor, {entered_with})"
 
 
 def _gather(parts: DataFrame, value: str, bits: int) -> DataFrame:
     """Group neighbouring positions into blocks, which become the positions of the next level."""
-    return (
-        parts.groupBy("file_path", F.shiftright("position", bits).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", value))).alias("parts"))
-    )
+    blocks = parts.groupBy("file_path", F.shiftright("position", bits).alias("block"))
+    return blocks.agg(F.expr(f"sort_array(collect_list(struct(position, {value}))) AS parts"))
 
 
-def _line_blocks(months: DataFrame, bits: int) -> DataFrame:
+def _line_blocks(lines: DataFrame, bits: int) -> DataFrame:
     """Blocks whose parts are runs of lines in one month, since a run's lines all fare alike."""
-    lines = F.col("parts")
-
-    def starts_run(line: Column, index: Column) -> Column:
-        return ~line["month"].eqNullSafe(F.get(lines, index - 1)["month"])
-
-    def as_part(line: Column) -> Column:
-        way = F.struct(line["month"].alias("month"), line["month"].alias("anchor"))
-        return F.struct(line["position"].alias("position"), F.array(way).alias("exits"))
-
-    runs = F.transform(F.filter(lines, starts_run), as_part)
-    return _gather(months, "month", bits).withColumn("parts", runs)
+    return _gather(lines, "month", bits).selectExpr(
+        "file_path",
+        "block",
+        """transform(
+            filter(parts, (line, i) -> i = 0 OR line.month != parts[i - 1].month),
+            head -> struct(head.position, array(struct(head.month, head.month AS anchor)) AS exits)
+        ) AS parts""",
+    )
 
 
 def _sum_up(blocks: DataFrame) -> DataFrame:
-    """Reduce each block to its exits, making it a part for the level above."""
-    parts, ways = F.col("parts"), F.col("ways")
-
-    def numbered(part: Column, index: Column) -> Column:
-        return F.transform(part["exits"], lambda way: way.withField("part_no", index + 1))
-
-    def first_way(month: Column) -> Column:
-        return F.element_at(ways, F.array_position(ways["month"], month).cast("int"))
+    """Reduce each block to its exits, which makes it a part for the level above.
 
-    def followed_to_the_end(way: Column) -> Column:
-        later_parts = F.slice(parts, way["part_no"] + 1, F.size(parts))
-        final = F.aggregate(later_parts, way["anchor"], _after)
-        return F.struct(way["month"].alias("month"), final.alias("anchor"))
-
-    first_ways = F.transform(F.array_distinct(ways["month"]), first_way)
-    return blocks.withColumn("ways", F.flatten(F.transform(parts, numbered))).select(
+    A month's exit is that of the first part it occurs in, carried through all later parts.
+    """
+    every_exit = """flatten(transform(parts, (part, i) ->
+        transform(part.exits, exit -> struct(exit.month, exit.anchor, i + 1 AS part_no))))"""
+    first_of_each_month = """transform(array_distinct(ways.month),
+        month -> element_at(ways, CAST(array_position(ways.month, month) AS INT)))"""
+    carried = f"""aggregate(slice(parts, way.part_no + 1, size(parts)), way.anchor,
+        (anchor, part) -> {_anchor_after("part", "anchor")})"""
+    return blocks.withColumn("ways", F.expr(every_exit)).selectExpr(
         "file_path",
-        F.col("block").alias("position"),
-        F.transform(first_ways, followed_to_the_end).alias("exits"),
+        "block AS position",
+        f"transform({first_of_each_month}, way -> struct(way.month, {carried} AS anchor)) AS exits",
     )
 
 
 def _with_anchor(blocks: DataFrame, levels_above: int, bits: int) -> DataFrame:
     """Add the anchor that each block is entered with. A file starts without one."""
     if levels_above == 0:
-        return blocks.withColumn("anchor", F.lit(None).cast("int"))
+        return blocks.selectExpr("*", "CAST(NULL AS INT) AS anchor")
     parents = _with_anchor(_gather(_sum_up(blocks), "exits", bits), levels_above - 1, bits)
     anchors = _hand_down(parents).selectExpr("file_path", "position AS block", "anchor")
     return blocks.join(anchors, ["file_path", "block"])
@@ -165,15 +145,12 @@ def _with_anchor(blocks: DataFrame, levels_above: int, bits: int) -> DataFrame:
 
 def _hand_down(blocks: DataFrame) -> DataFrame:
     """One row per part, with the anchor it is entered with and where the next part begins."""
-    parts = F.col("parts")
-
-    def extended(anchors: Column, part: Column) -> Column:
-        return F.concat(anchors, F.array(_after(F.element_at(anchors, -1), part)))
-
-    def entered(part: Column, index: Column) -> Column:
-        part = part.withField("anchor", F.get("anchors", index))
-        return part.withField("next_position", F.get(parts, index + 1)["position"])
-
-    return blocks.withColumn("anchors", F.aggregate(parts, F.array("anchor"), extended)).select(
-        "file_path", "block", F.inline(F.transform(parts, entered))
+    anchors = f"""aggregate(parts, array(anchor),
+        (so_far, part) -> so_far || array({_anchor_after("part", "element_at(so_far, -1)")}))"""
+    return blocks.withColumn("anchors", F.expr(anchors)).selectExpr(
+        "file_path",
+        "block",
+        """inline(transform(parts, (part, i) -> struct(
+            part.position, get(parts, i + 1).position AS next_position, part.exits,
+            anchors[i] AS anchor)))""",
     )

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_now
 from logloom.operators import ledger
 from logloom.operators.counts import daily_counts, merge_daily_counts
-from logloom.operators.dictionaries import encode_messages, new_names, with_id
+from logloom.operators.dictionaries import encode_counts, encode_messages, new_names
 from logloom.operators.ids import new_id, with_row_ids
 from logloom.operators.integrity import IntegrityError, orphan_report
 from logloom.operators.retention import Retention, batch_days, drop_expired_rows
 from logloom.schemas import COUNTS, DICTIONARIES, LEDGER, MESSAGES, NAMES, STAGING
 from logloom.session import run_together
 from logloom.settings import DEFAULT_DAYS_TO_KEEP
+from logloom.sources.releases import by_partition
+from logloom.sources.scratch import materialize, scratch_scope
 from logloom.sources.store import Store
 
 # The ledger is partitioned by is_complete, so a batch never rewrites the complete entries.
@@ -34,7 +36,7 @@ def fill_staging(store: Store, staged_lines: DataFrame, now: datetime | None = N
     id_file = new_id(["file_path"], store.last_id("file"))
     entries = store.replace(LEDGER, ledger.new_entries(unseen, id_file, now or utc_now()), PENDING)
     rows = staged_lines.join(entries, ["file_path", "file_hash"], "left_semi")
-    store.replace(STAGING, rows, rebalance=False)
+    store.replace(STAGING, rows)
     spark = store.spark
     store.note_ids(MESSAGES.empty(spark), COUNTS.empty(spark), entries, NAMES.empty(spark))
     store.publish()
@@ -56,7 +58,8 @@ def complete_import(
     numbered = with_row_ids(staged, store.last_id("message"))
     admitted = drop_expired_rows(ledger.pending_rows(numbered, pending), retention)
     entries = ledger.mark_complete(pending, admitted, store.messages, now or utc_now())
-    add_batch(store, admitted, entries)
+    with scratch_scope():
+        add_batch(store, admitted, entries)
     store.publish()
 
 
@@ -83,36 +86,41 @@ def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
         entries: The batch's ledger entries. They take the place of all pending ones.
     """
     spark = store.spark
+    sources, entries = run_together(
+        spark,
+        lambda: materialize(daily_counts(admitted, *DICTIONARIES), "sources"),
+        lambda: store.replace(LEDGER, by_partition(LEDGER, entries), PENDING),
+    )
+
     last_ids = {kind: store.last_id(kind) for kind in DICTIONARIES}
-    names, entries, days = run_together(
+    names, day_sizes = run_together(
         spark,
-        lambda: store.append(NAMES, new_names(admitted, store.dictionaries, last_ids)),
-        lambda: store.replace(LEDGER, entries, PENDING),
-        lambda: batch_days(admitted).select(F.col("msg_date").cast("string")).collect(),
+        lambda: store.append(NAMES, new_names(sources, store.names, last_ids)),
+        sources.groupBy(F.col("msg_date").cast("string")).sum("msg_count").collect,
     )
-    dictionaries, days = store.dictionaries, {day for (day,) in days}
+    days, size = set(dict(day_sizes)), sum(dict(day_sizes).values())
+    dictionaries = store.dictionaries
+
+    def write_messages() -> DataFrame:
+        encoded = encode_messages(admitted, dictionaries)
+        return store.append(MESSAGES, by_partition(MESSAGES, encoded, size))
 
     def write_counts() -> DataFrame:
-        batch = encoded_counts(admitted, dictionaries["host"], dictionaries["app"])
-        merged = merge_daily_counts(store.read(COUNTS, days), batch, store.last_id("count"))
-        return store.replace(COUNTS, merged, days)
+        stored = store.read(COUNTS, days)
+        batch = encode_counts(sources, dictionaries["host"], dictionaries["app"])
+        merged = merge_daily_counts(stored, batch, store.last_id("count"))
+        return store.replace(COUNTS, by_partition(COUNTS, merged, stored.count() + size), days)
 
-    messages, counts = run_together(
-        spark, lambda: store.append(MESSAGES, encode_messages(admitted, dictionaries)), write_counts
-    )
+    messages, counts = run_together(spark, write_messages, write_counts)
 
-    new_counts = counts.where(F.col("id") > store.last_id("count"))
-    report = orphan_report(messages, new_counts, entries, dictionaries)
+    def find_orphans() -> list[Row]:
+        new_counts = counts.where(F.col("id") > last_count_id)
+        report = orphan_report(messages, new_counts, entries, store.names)
+        return report.where("orphan_rows > 0").collect()
+
+    last_count_id = store.last_id("count")
     orphans, _ = run_together(
-        spark,
-        report.where("orphan_rows > 0").collect,
-        lambda: store.note_ids(messages, counts, entries, names),
+        spark, find_orphans, lambda: store.note_ids(messages, counts, entries, names)
     )
     if orphans:
         raise IntegrityError(f"The batch has ids without a parent: {orphans}")
-
-
-def encoded_counts(rows: DataFrame, hosts: DataFrame, apps: DataFrame) -> DataFrame:
-    """A batch's daily counts by id. Counting comes first, so only the groups are looked up."""
-    counts = with_id(daily_counts(rows, "host", "app"), "host", hosts)
-    return with_id(counts, "app", apps, "left")

@@ -1,7 +1,7 @@
 """Jobs that turn files, archives or decoded records into validated staging rows.
 
-Each one replaces three tables in one release: the staged lines, the lines that were rejected with
-their reasons, and the lines whose year was repaired. No ledger or retention applies.
+Each one replaces two tables in one release: the staged lines, and the flagged ones, which were
+rejected for some reason or had their year repaired. No ledger or retention applies.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from logloom.operators import cleaning
 from logloom.operators.counts import daily_counts
 from logloom.operators.parsing import parse_messages
 from logloom.operators.years import repair_years
-from logloom.schemas import LOG_RECORDS, REJECTED_LINES, REPAIRED_LINES, STAGED_LINES, Table
+from logloom.schemas import FLAGGED_LINES, LOG_RECORDS, STAGED_LINES, Table
 from logloom.session import run_together
 from logloom.settings import ImportSettings
 from logloom.sources.archives import inspect_archives, read_archived_lines
 from logloom.sources.log_folder import LogFolder
-from logloom.sources.releases import TableSet
+from logloom.sources.releases import TableSet, by_partition
 from logloom.sources.scratch import materialize, scratch_scope
 
 DAMAGED_ARCHIVES = Table("damaged_archives", "file_path string, damage string")
@@ -72,11 +72,11 @@ def stage_records(records: DataFrame, tables: TableSet, excluded: Collection[str
 
 
 def quarantine_records(records: DataFrame, tables: TableSet, excluded: Collection[str]) -> DataFrame:
-    """Write only the rejected lines of decoded records, and return them."""
+    """Write only the flagged lines of decoded records, and return the rejected ones."""
     with scratch_scope():
-        tables.replace(REJECTED_LINES, cleaning.faulty(_assess_records(records, excluded)))
+        _write_flagged(tables, _assess_records(records, excluded))
     tables.publish()
-    return tables.read(REJECTED_LINES)
+    return tables.read(FLAGGED_LINES, ["rejected"])
 
 
 def count_lines(lines: DataFrame, settings: ImportSettings) -> DataFrame:
@@ -94,22 +94,19 @@ def _wanted_records(lines: DataFrame, settings: ImportSettings) -> DataFrame:
 
 def _assess_records(records: DataFrame, excluded: Collection[str]) -> DataFrame:
     """Decoded records have no raw line, so their fields stand in for it, as JSON."""
-    fields = [c for c in LOG_RECORDS.columns if c not in REJECTED_LINES.columns]
+    fields = [c for c in LOG_RECORDS.columns if c not in ("file_path", "line_no", "file_hash")]
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    line = F.to_json(F.struct(*fields), exact_times)
+    line = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*fields), exact_times))
     return cleaning.assess(records, excluded).withColumn("line", line)
 
 
+def _write_flagged(tables: TableSet, assessed: DataFrame) -> DataFrame:
+    return tables.replace(FLAGGED_LINES, by_partition(FLAGGED_LINES, cleaning.flagged(assessed)))
+
+
 def _publish_staged(tables: TableSet, assessed: DataFrame) -> DataFrame:
-    def write_valid_rows() -> None:
-        rejected = materialize(cleaning.rejected_files(assessed), "rejected-files")
-        tables.replace(STAGED_LINES, cleaning.staging_rows(assessed, rejected), rebalance=False)
-
-    run_together(
-        tables.spark,
-        write_valid_rows,
-        lambda: tables.replace(REJECTED_LINES, cleaning.faulty(assessed)),
-        lambda: tables.replace(REPAIRED_LINES, assessed.where("repair != 'none'")),
-    )
+    flagged = _write_flagged(tables, assessed)
+    rejected = materialize(cleaning.rejected_files(flagged), "rejected-files")
+    tables.replace(STAGED_LINES, cleaning.staging_rows(assessed, rejected))
     tables.publish()
     return tables.read(STAGED_LINES)

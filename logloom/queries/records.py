@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from logloom.functions.priority import FACILITIES, SEVERITIES
 from logloom.functions.times import day_label, to_utc, utc_day
-from logloom.operators import cleaning, parsing, years
+from logloom.operators import cleaning, parsing, views, years
 from logloom.operators.dialects import recover_dialects
-from logloom.plans import staging
+from logloom.plans import publishing, staging
 from logloom.queries.presets import IS_EXCLUDED_SQL, SETTINGS, new_store, with_readable_hash
 from logloom.schemas import LOG_LINES, LOG_RECORDS
 from logloom.sources.store import Snapshot
@@ -123,6 +123,18 @@ SELECT file_path, line_no, host, app, msg FROM log_records WHERE NOT {IS_EXCLUDE
 """
 
 
+def require_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded records that can be placed in time."""
+    records = Snapshot(spark, data_dir).read(LOG_RECORDS)
+    return cleaning.require_timestamp(records).drop("file_hash")
+
+
+REQUIRE_TIMESTAMP_SQL = """
+SELECT * EXCLUDE (file_hash) FROM log_records
+WHERE local_ts IS NOT NULL AND offset_minutes IS NOT NULL
+"""
+
+
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded record's names, integer ids, UTC time and day, as they would be stored."""
     records = cleaning.normalize(Snapshot(spark, data_dir).read(LOG_RECORDS))
@@ -239,3 +251,20 @@ SELECT file_path, line_no, lower(hex(file_hash)) AS file_hash, {PRIORITY_NAMES_S
 FROM assessed
 WHERE reason IS NULL AND file_path NOT IN (SELECT file_path FROM assessed WHERE rejects_file)
 """
+
+
+def import_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the decoded records, publish them into a new store, and read its messages back."""
+    records, store = Snapshot(spark, data_dir).read(LOG_RECORDS), new_store(spark)
+    staged = staging.stage_records(records, new_store(spark), SETTINGS.excluded)
+    publishing.fill_staging(store, staged)
+    publishing.complete_import(store, SETTINGS.days_to_keep)
+    return views.messages_with_source(store)
+
+
+IMPORT_RECORDS_SQL = f"""
+WITH staged AS (
+    FROM ({CLEAN_RECORDS_SQL}) QUALIFY file_path = min(file_path) OVER (PARTITION BY file_hash))
+SELECT file_path, created_on, facility, severity, host, app, pid, msg_id, msg, payload_type
+FROM staged QUALIFY dense_rank() OVER (ORDER BY created_on::DATE DESC) <= 90
+"""

@@ -18,10 +18,9 @@ from logloom.queries.presets import (
     new_store,
     seconds_sql,
 )
-from logloom.operators.dictionaries import stacked
 from logloom.schemas import MESSAGES, NAMES
 from logloom.session import run_together
-from logloom.sources.store import Snapshot
+from logloom.sources.store import Snapshot, stack
 
 
 def message_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ WITH {NAMED_COUNTS_SQL} SELECT id, host, app, msg_date, msg_count FROM counts WH
 def expire_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make room for the staged batch's days, and show each day's messages before and after."""
     snapshot, store = Snapshot(spark, data_dir), new_store(spark)
-    store.append(MESSAGES, snapshot.messages)
+    store.copy_in(MESSAGES, snapshot.messages)
     store.publish()
     maintenance.expire_days(store, SETTINGS.days_to_keep, batch_days(snapshot.staging))
     return (
@@ -80,8 +79,8 @@ def purge_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, store = Snapshot(spark, data_dir), new_store(spark)
     run_together(
         spark,
-        lambda: store.append(MESSAGES, snapshot.messages),
-        lambda: store.append(NAMES, stacked({"host": snapshot.hosts, "app": snapshot.apps})),
+        lambda: store.copy_in(MESSAGES, snapshot.messages),
+        lambda: store.append(NAMES, stack({"host": snapshot.hosts, "app": snapshot.apps})),
     )
     store.publish()
     removed = maintenance.purge_excluded(store, SETTINGS.excluded)
@@ -103,7 +102,7 @@ GROUP BY msg_date
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the eight foreign keys, the rows whose id has no parent."""
     star = Snapshot(spark, data_dir)
-    return integrity.orphan_report(star.messages, star.counts, star.ledger, star.dictionaries)
+    return integrity.orphan_report(star.messages, star.counts, star.ledger, star.names)
 
 
 CHECK_REFERENCES_SQL = " UNION ALL ".join(

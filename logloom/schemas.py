@@ -80,19 +80,18 @@ LEDGER = Table(
 NAMES = Table("syslog_name", "dictionary string, id bigint, name string", partition="dictionary")
 DICTIONARIES = ("facility", "severity", "host", "payload_type", "app")
 
-# What an import could not load, or had to correct.
-REJECTED_LINES = Table(
-    "rejected_lines",
-    "file_path string, line_no bigint, file_hash binary, reason string, rejects_file boolean, "
-    "line string",
+# The lines that an import ``rejected`` or ``repaired``, and the files that gave no messages.
+FLAGGED_LINES = Table(
+    "flagged_lines",
+    "flag string, file_path string, line_no bigint, file_hash binary, reason string, "
+    "rejects_file boolean, line string, repair string, local_ts timestamp_ntz, "
+    "fixed_ts timestamp_ntz",
+    partition="flag",
 )
 REFUSED_FILES = Table(
-    "refused_files", "file_path string, size_bytes bigint, file_hash binary, outcome string"
-)
-REPAIRED_LINES = Table(
-    "repaired_lines",
-    "file_path string, line_no bigint, repair string, local_ts timestamp_ntz, "
-    "fixed_ts timestamp_ntz",
+    "refused_files",
+    "file_path string, size_bytes bigint, file_hash binary, outcome string",
+    partition="outcome",
 )
 
 # The longest value each text column of a message may hold, in code points.

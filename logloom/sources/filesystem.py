@@ -11,17 +11,26 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCHEME_AND_AUTHORITY = r"^([a-z][a-z0-9+.-]*):(//[^/]*)?"
 
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Nothing here looks for a success marker, and Parquet has checksums of its own. Leaving out
+# Hadoop's marker and its local checksum files more than halves the files that a write creates.
+_LEAN_WRITE = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _own_folders: set[str] = set()
 
 
@@ -30,12 +39,17 @@ def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     location = os.fspath(location)
     if re.match(SCHEME_AND_AUTHORITY, location):
         return location.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_filesystem(spark)
     if default.startswith("file:"):
         return f"file://{os.path.abspath(location)}"
     return f"{default.rstrip('/')}/{location.strip('/')}"
 
 
+@lru_cache(maxsize=4)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def without_globs(location: str) -> str:
     """The location escaped for Spark's readers, which would expand wildcards in it."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", location)
@@ -98,6 +112,11 @@ def new_folder(parent: str, prefix: str) -> str:
     return location
 
 
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write rows into a `new_folder`."""
+    rows.write.mode("append").options(**_LEAN_WRITE).partitionBy(*partition_by).parquet(folder)
+
+
 def remove_if_own(location: str) -> bool:
     """Remove a folder that `new_folder` made in this process, or a partition written into one.
 

@@ -22,6 +22,23 @@ from logloom.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+FEW_ROWS = 500_000
+
+
+def by_partition(table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Distribute rows for writing: a large partition over many tasks, a small one to a single file.
+
+    Rows known to number ``at_most`` `FEW_ROWS` need no splitting. Their partitions are dealt out
+    to all cores, where Spark would have one task create all the files in turn.
+    """
+    rows = table.conform(rows)
+    if not table.partition:
+        return rows.hint("rebalance")
+    if at_most is not None and at_most <= FEW_ROWS:
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 32)
+        return rows.repartition(tasks, table.partition)
+    return rows.hint("rebalance", table.partition)
+
 
 class TableSet:
     """The tables under one root folder, as of the release that was newest when it was opened.
@@ -62,20 +79,17 @@ class TableSet:
             sizes[_partition_of(folder)] += [f.size for f in files if f.extension == "parquet"]
         return dict(sizes)
 
-    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read back.
 
-        Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-        Turn it off for rows that are already distributed as their files should be.
+        Each task writes one file per partition that it has rows of; see `by_partition`.
         """
         partition = [table.partition] if table.partition else []
         rows = table.conform(rows)
-        if rebalance:
-            rows = rows.hint("rebalance", *partition)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partition, *table.sort_by)
         target = filesystem.new_folder(f"{self.root}/{table.name}", "write=w")
-        rows.write.mode("append").partitionBy(*partition).parquet(target)
+        filesystem.write_parquet(rows, target, *partition)
 
         write = target.rpartition("/")[2]
         added = [f"{write}/{p}" for p in filesystem.subfolders(target)] if partition else [write]
@@ -89,15 +103,15 @@ class TableSet:
         self._dropped += [f"{self.root}/{table.name}/{folder}" for folder in dropped]
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        rebalance: bool = True,
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Put rows in place of some partitions or the whole table. They may be derived from it."""
         self.drop(table, partitions)
-        return self.append(table, rows, rebalance)
+        return self.append(table, rows)
+
+    def copy_in(self, table: Table, stored: DataFrame) -> DataFrame:
+        """`append` a table that is stored elsewhere, and so can be counted cheaply."""
+        return self.append(table, by_partition(table, stored, stored.count()))
 
     def publish(self) -> None:
         """Make all changes visible in one step, then free the folders they made obsolete.

@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_in(folder: str, rows: DataFrame) -> DataFrame:
     """Like `materialize`, into a `scratch_folder` taken earlier, such as outside a scope."""
-    rows.write.mode("append").parquet(folder)
+    filesystem.write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.without_globs(folder))
 
 

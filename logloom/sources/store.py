@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ class StarSchema(ABC):
     def dictionary(self, kind: str) -> DataFrame:
         """The ``id`` and ``name`` pairs of one of `DICTIONARIES`."""
 
+    @property
+    def names(self) -> DataFrame:
+        """All five dictionaries stacked, as ``dictionary``, ``id`` and ``name``."""
+        return self.read(NAMES)
+
     @property
     def days(self) -> DataFrame:
         """The days (``msg_date``) that have messages."""
@@ -109,9 +115,17 @@ class Snapshot(StarSchema):
         self.folder = folder
 
     def read(self, table: Table) -> DataFrame:
+        if table is NAMES:
+            return stack(self.dictionaries)
         location = without_globs(f"{self.folder}/{table.name}.parquet")
         rows = self.spark.read.schema(table.schema).parquet(location)
         return rows.withColumn("msg_date", utc_day()) if table is MESSAGES else rows
 
     def dictionary(self, kind: str) -> DataFrame:
         return self.read(Table(f"syslog_{kind}", "id bigint, name string"))
+
+
+def stack(dictionaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Several dictionaries as one table of ``dictionary``, ``id`` and ``name``."""
+    parts = (d.selectExpr(f"'{k}' AS dictionary", "id", "name") for k, d in dictionaries.items())
+    return reduce(lambda a, b: a.union(b), parts)

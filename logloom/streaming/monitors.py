@@ -21,7 +21,7 @@ from logloom.operators.counts import daily_counts
 from logloom.operators.dictionaries import with_name
 from logloom.operators.ledger import pending_rows
 from logloom.schemas import Table
-from logloom.sources.releases import TableSet
+from logloom.sources.releases import TableSet, by_partition
 from logloom.streaming.sinks import merge_partitions, publishing, start
 
 LIVE_COUNTS = Table(
@@ -90,7 +90,7 @@ def alert_on_errors(
         merged = merge_partitions(tables, ERROR_WINDOWS, with_name(counted, "host", hosts), add_up)
         raised = ERROR_ALERTS.conform(merged.where(F.col("error_count") >= min_errors))
         unchanged = tables.read(ERROR_ALERTS).join(raised, ["host", "window_start"], "left_anti")
-        tables.replace(ERROR_ALERTS, unchanged.unionByName(raised))
+        tables.replace(ERROR_ALERTS, by_partition(ERROR_ALERTS, unchanged.unionByName(raised)))
 
     needed = messages.select("id_host", "id_severity", "created_on")
     return start(publishing(needed, tables, update), checkpoint, every)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logloom.schemas import Table
-from logloom.sources.releases import TableSet
+from logloom.sources.releases import TableSet, by_partition
 from logloom.sources.scratch import materialize, scratch_scope
 
 
@@ -55,6 +55,7 @@ def merge_partitions(
     Returns the rewritten partitions.
     """
     rows = materialize(table.conform(rows), table.name)
-    values = rows.select(F.col(table.partition).cast("string")).distinct()
-    partitions = {value for (value,) in values.collect()}
-    return tables.replace(table, combine(tables.read(table, partitions).union(rows)), partitions)
+    touched = dict(rows.groupBy(F.col(table.partition).cast("string")).count().collect())
+    stored = tables.read(table, touched)
+    size = stored.count() + sum(touched.values())
+    return tables.replace(table, by_partition(table, combine(stored.union(rows)), size), touched)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.files import is_log_file
-from logloom.plans.importing import import_files
+from logloom.plans.importing import import_files, summarize
 from logloom.schemas import Table
 from logloom.settings import DEFAULT_PATTERN, ImportSettings
 from logloom.sources.filesystem import SCHEME_AND_AUTHORITY, without_globs
@@ -63,7 +63,7 @@ def watch(
         with scratch_scope():
             report = import_files(folder, files, store, settings, retry_refused=False)
             if log.isEnabledFor(logging.INFO):
-                log.info("Batch %d: %s", batch_id, dict(report.groupBy("outcome").count().collect()))
+                log.info("Batch %d: %s", batch_id, summarize(report).collect())
 
     files = stream_files(folder, settings.pattern, files_per_batch)
     return start(files.writeStream.foreachBatch(import_batch), checkpoint, every)

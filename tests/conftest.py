@@ -52,3 +52,8 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("small_slices")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
+def any_size_dir(request, data_root) -> str:
+    return str(data_root / request.param)
