@@ -11,6 +11,7 @@ from logloom.functions.files import FINGERPRINT_BYTES, fingerprint
 from logloom.functions.times import interval, seconds_between
 from logloom.operators.dictionaries import with_name
 from logloom.operators.graph import connected_components
+from logloom.operators.joins import look_up
 from logloom.operators.ordered import OrderedRows
 from logloom.operators.quantiles import percentiles
 from logloom.schemas import MESSAGES
@@ -36,7 +37,7 @@ def fingerprint_collisions(files: DataFrame) -> DataFrame:
     )
     kept = prints.groupBy("file_hash").agg(F.min(F.struct("file_path", "size")).alias("kept"))
     pairs = materialize(
-        prints.join(kept, "file_hash")
+        look_up(prints, kept, ["file_hash"])
         .where("file_path != kept.file_path")
         .selectExpr("file_path", "size", "kept.file_path AS kept_path", "kept.size AS kept_size"),
         "collisions",
@@ -71,7 +72,7 @@ def messages_loaded_twice(messages: DataFrame) -> DataFrame:
     candidates = materialize(_in_several_files(messages), "repeated")
     first = candidates.groupBy("content").agg(F.min(F.struct("id_file", "id")).alias("first"))
     return (
-        candidates.join(materialize(first, "first-copies"), "content")
+        look_up(candidates, first, ["content"])
         .where("id_file != first.id_file")
         .selectExpr("id", "id_file", "first.id_file AS first_file", "first.id AS first_id")
     )

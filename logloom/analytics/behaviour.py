@@ -11,6 +11,7 @@ from logloom.analytics.errors import HOUR
 from logloom.analytics.templates import with_template
 from logloom.functions.times import slot_number, slot_start
 from logloom.operators.dictionaries import with_name
+from logloom.operators.joins import look_up
 from logloom.sources.scratch import materialize
 
 HOURS_OF_DAY = range(24)
@@ -118,5 +119,5 @@ def _usual_mix(cells: DataFrame) -> DataFrame:
     fleet = own.groupBy("trait").agg(F.sum("own").alias("fleet"))
     totals = own.groupBy("id_host").agg((message_count + FLEET_PRIOR).alias("total_weight"))
     weight = F.col("own") + FLEET_PRIOR * F.col("fleet") / own.agg(message_count).scalar()
-    mix = own.join(fleet, "trait").join(totals, "id_host")
+    mix = look_up(look_up(own, fleet, ["trait"]), totals, ["id_host"])
     return mix.select("id_host", "trait", weight.alias("weight"), "total_weight")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logloom.analytics.templates import with_template
 from logloom.functions.times import timestamp
 from logloom.operators.dictionaries import with_name
+from logloom.operators.joins import look_up
 from logloom.sources.scratch import materialize
 
 
@@ -43,7 +44,7 @@ class BackoffClassifier:
         guesses += [(["template"], self._word_votes(cases))]
         result = cases
         for number, (keys, weights) in enumerate(guesses):
-            result = result.join(_best_label(weights, keys, f"guess_{number}"), keys, "left")
+            result = look_up(result, _best_label(weights, keys, f"guess_{number}"), keys, "left")
         fallback = _best_label(self.counts, [], "label").scalar()
         prediction = F.coalesce(*(f"guess_{number}" for number in range(len(guesses))), fallback)
         return result.select(*cases.columns, prediction.alias("prediction"))

@@ -14,6 +14,7 @@ from logloom.functions.text import field_values
 from logloom.functions.times import seconds_between, slot_number
 from logloom.operators.dictionaries import with_id, with_name
 from logloom.operators.graph import connected_components, hop_counts
+from logloom.operators.joins import look_up
 from logloom.operators.ordered import top_per_group
 from logloom.operators.similarity import Likeness, linked_groups
 from logloom.session import run_together
@@ -180,7 +181,7 @@ def _ties(bursts: DataFrame, coinciding: DataFrame, blame: DataFrame, groups: Da
         "visits",
     )
     first = visits.groupBy("kind", "hub", "slot").agg(F.min("node").alias("a"))
-    meetings = visits.join(first, ["kind", "hub", "slot"]).selectExpr("a", "node AS b")
+    meetings = look_up(visits, first, ["kind", "hub", "slot"]).selectExpr("a", "node AS b")
     return meetings.where("a != b").union(coinciding.select("node", "upstream_node")).distinct()
 
 

@@ -38,9 +38,12 @@ def latest_messages(
     messages: DataFrame, hosts: DataFrame, apps: DataFrame, count: int = 20
 ) -> DataFrame:
     """Each host's last messages, with ``recency`` 1 for the newest."""
-    named = with_name(messages, "host", hosts).select("host", "id", "created_on", "id_app", "msg")
-    latest = top_per_group(named, ["host"], [F.desc(c) for c in IN_TIME], count, "recency")
-    latest = with_name(latest, "app", apps, "left")
+    newest_first = [F.desc(column) for column in IN_TIME]
+    rows = messages.select("id_host", "id", "created_on", "id_app", "msg")
+    per_id = top_per_group(rows, ["id_host"], newest_first, count, "recency")
+    # Only these few rows get their names. They are ranked again in case a name has two ids.
+    named = decode(per_id, {"host": hosts, "app": apps})
+    latest = top_per_group(named, ["host"], newest_first, count, "recency")
     return latest.select("host", "recency", "id", "created_on", "app", "msg")
 
 

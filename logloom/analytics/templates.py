@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import mask_numbers, words
 from logloom.functions.times import timestamp
 from logloom.operators.dictionaries import with_name
+from logloom.operators.joins import look_up
 from logloom.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -58,15 +59,14 @@ def new_templates_by_host(messages: DataFrame, hosts: DataFrame, since: datetime
     uses = materialize(with_name(per_id, "host", hosts, "left"), "template-uses")
     earlier = uses.where(F.col("first_on") < timestamp(since))
     old_templates = earlier.select("template", F.lit(False).alias("new_to_fleet")).distinct()
-    return (
+    recent = (
         uses.groupBy("host", "template")
         .agg(F.min("first_on").alias("first_on"), F.sum("msg_count").alias("msg_count"))
         .where(F.col("first_on") >= timestamp(since))
-        .join(earlier.select("host").distinct(), "host")
-        .join(old_templates, "template", "left")
-        .fillna({"new_to_fleet": True})
-        .select("host", "template", "first_on", "msg_count", "new_to_fleet")
     )
+    of_established = look_up(recent, earlier.select("host").distinct(), ["host"])
+    marked = look_up(of_established, old_templates, ["template"], "left")
+    return marked.fillna({"new_to_fleet": True}).select(*recent.columns, "new_to_fleet")
 
 
 def mine_templates(
@@ -80,72 +80,82 @@ def mine_templates(
     alone, which catches small vocabularies. A ``name=`` in front of a variable word is kept.
     """
     named = with_name(with_template(messages), "app", apps, "left")
-    form_id = F.unhex(F.md5(F.to_json(F.struct("app", "template"))))
-    assigned = materialize(named.select("id", "app", "template"), "masked")
-    forms = assigned.groupBy("app", "template").agg(F.count("*").alias("msg_count"))
-    forms = forms.withColumns({"form_id": form_id, "words": words(F.col("template"))})
+    masked = materialize(named.select("id", "app", "template"), "masked")
+    forms = (
+        masked.groupBy("app", "template")
+        .agg(F.count("*").alias("msg_count"))
+        .withColumn("form_id", F.unhex(F.md5(F.to_json(F.struct("app", "template")))))
+        .withColumn("words", words(F.col("template")))
+    )
     forms = materialize(forms, "forms")
 
-    forms = _generalize(forms, _scattered_words(forms, scatter))
-    while not (variable := materialize(_sole_differences(forms, min_variants), "variants")).isEmpty():
-        forms = _generalize(forms, variable)
+    variable = _scattered_words(forms, scatter)
+    while True:
+        forms = materialize(_generalize(forms, variable), "forms")
+        variable = materialize(_sole_differences(forms, min_variants), "variable-words")
+        if variable.isEmpty():
+            break
 
-    learned = forms.withColumn("learned", F.array_join("words", " "))
-    learned = learned.withColumn("template_id", F.xxhash64(F.isnull("app"), "app", "learned"))
-    sizes = learned.groupBy("template_id").agg(F.sum("msg_count").alias("template_size"))
     form = F.struct("app", "template").alias("form")
-    lookup = learned.join(sizes, "template_id").select(form, "template_id", "learned", "template_size")
-    return (
-        assigned.select("id", "app", form)
-        .join(materialize(lookup, "templates"), "form")
-        .selectExpr("id", "app", "template_id", "learned AS template", "template_size")
-    )
+    template_id = F.xxhash64(F.isnull("app"), "app", "words").alias("template_id")
+    template = F.array_join("words", " ").alias("template")
+    learned = forms.select(form, template_id, template, "msg_count")
+    sizes = learned.groupBy("template_id").agg(F.sum("msg_count").alias("template_size"))
+    learned = materialize(look_up(learned, sizes, ["template_id"]), "templates")
+    assigned = masked.select("id", "app", form).join(learned, "form")
+    return assigned.select("id", "app", "template_id", "template", "template_size")
 
 
 def _places(forms: DataFrame) -> DataFrame:
-    """One row per word, with hashes of its ``slot`` and of its ``context`` of all other words."""
-
-    def placed(word: Column, index: Column) -> Column:
-        return F.xxhash64(index, word)
+    """One row per word of each form.
 
-    def is_fixed(word: Column) -> Column:
-        return word.rlike(r"\p{L}")
-
-    word, index = F.col("word"), F.col("index")
-    whole = F.aggregate(F.transform("words", placed), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-    slot = F.xxhash64(F.isnull("app"), "app", "length", index, F.regexp_extract(word, _FIELD_NAME, 0))
+    ``slot`` is a hash of the app, the form's length, the word's position and its field name.
+    ``context`` adds all other words, by taking the word's own hash out of the XOR of all.
+    """
+    all_words = "aggregate(transform(words, (w, i) -> xxhash64(i, w)), 0L, (a, b) -> a ^ b)"
+    field_name = F.regexp_extract("word", _FIELD_NAME, 0)
     return (
         forms.withColumns(
-            {"whole": whole, "length": F.size("words"), "fixed": F.size(F.filter("words", is_fixed))}
+            {
+                "all_words": F.expr(all_words),
+                "length": F.size("words"),
+                "lettered_words": F.size(F.filter("words", _has_letter)),
+            }
         )
-        .select("form_id", "app", "whole", "length", "fixed", F.posexplode("words").alias("index", "word"))
-        .withColumns({"slot": slot, "is_fixed": is_fixed(word)})
-        .withColumn("context", F.xxhash64("slot", F.col("whole").bitwiseXOR(placed(word, index))))
+        .select("*", F.posexplode("words").alias("index", "word"))
+        .withColumn("slot", F.xxhash64(F.isnull("app"), "app", "length", "index", field_name))
+        .withColumn("context", F.expr("xxhash64(slot, all_words ^ xxhash64(index, word))"))
     )
 
 
+def _has_letter(word: Column) -> Column:
+    return word.rlike(r"\p{L}")
+
+
 def _scattered_words(forms: DataFrame, scatter: int) -> DataFrame:
+    """The words that are one of many in their slot, and far rarer than their form's commonest."""
     places = _places(forms)
     support = places.groupBy("slot", "word").agg(F.count("*").alias("support"))
     variety = support.groupBy("slot").agg(F.count("*").alias("variety"))
-    commonest = F.max(F.when(F.col("is_fixed"), F.col("support"))).over(Window.partitionBy("form_id"))
+    commonest = F.max(F.when(_has_letter(F.col("word")), F.col("support")))
     return (
-        places.join(support.join(variety, "slot"), ["slot", "word"])
-        .withColumn("commonest", commonest)
+        look_up(places, look_up(support, variety, ["slot"]), ["slot", "word"])
+        .withColumn("commonest", commonest.over(Window.partitionBy("form_id")))
         .where((F.col("variety") >= scatter) & (F.col("support") * scatter <= F.col("commonest")))
     )
 
 
 def _sole_differences(forms: DataFrame, min_variants: int) -> DataFrame:
-    """The words in which enough otherwise equal forms differ, or where one has a wildcard."""
-    places = _places(forms).where(F.col("fixed") > F.col("is_fixed").cast("int"))
-    is_wild = F.col("word").endswith(WILDCARD)
-    open_contexts = (
-        places.groupBy("context")
-        .agg(((F.count_distinct("word") >= min_variants) | F.max(is_wild)).alias("is_open"))
-        .where("is_open")
-    )
-    return places.where(~is_wild).join(open_contexts, "context").select("form_id", "index")
+    """The words in which enough otherwise equal forms differ, or where one has a wildcard.
+
+    A form's last word with a letter always stays, or all short texts would become one template.
+    """
+    word = F.col("word")
+    places = _places(forms).where(F.col("lettered_words") > _has_letter(word).cast("int"))
+    is_open = (F.count_distinct(word) >= min_variants) | F.max(word.endswith(WILDCARD))
+    open_contexts = places.groupBy("context").agg(is_open.alias("is_open")).where("is_open")
+    literal = places.where(~word.endswith(WILDCARD))
+    return look_up(literal, open_contexts, ["context"]).select("form_id", "index")
 
 
 def _generalize(forms: DataFrame, variable: DataFrame) -> DataFrame:
@@ -156,5 +166,5 @@ def _generalize(forms: DataFrame, variable: DataFrame) -> DataFrame:
         return F.when(F.array_contains("indexes", index), wild).otherwise(word)
 
     places = variable.groupBy("form_id").agg(F.collect_list("index").alias("indexes"))
-    changed = forms.join(places, "form_id", "left").withColumn("words", F.transform("words", masked))
-    return materialize(changed.drop("indexes"), "forms")
+    marked = forms.join(places, "form_id", "left")
+    return marked.withColumn("words", F.transform("words", masked)).drop("indexes")

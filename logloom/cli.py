@@ -9,7 +9,6 @@ from datetime import timedelta
 
 from logloom.operators.views import register_views
 from logloom.plans import importing, maintenance
-from logloom.schemas import FLAGGED_LINES, LEDGER, MESSAGES, NAMES, REFUSED_FILES
 from logloom.session import build_session
 from logloom.settings import DEFAULT_DAYS_TO_KEEP, DEFAULT_PATTERN, ImportSettings
 from logloom.sources.log_folder import LogFolder
@@ -70,8 +69,8 @@ def _purge(store: Store, args: Namespace) -> None:
 
 def _compact(store: Store, args: Namespace) -> None:
     """Merge the small files that frequent imports leave."""
-    for table in (MESSAGES, LEDGER, NAMES, FLAGGED_LINES, REFUSED_FILES):
-        print(f"{table.name}: {len(maintenance.compact(store, table))} partitions rewritten")
+    for table, partitions in maintenance.compact_store(store).items():
+        print(f"{table}: {len(partitions)} partitions rewritten")
 
 
 def _obsolete(store: Store, args: Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom.functions.priority import facility_name, is_priority, severity_name
 from logloom.functions.text import equals_any, to_int32
 from logloom.operators.years import has_time, repair_years
-from logloom.schemas import MAX_LENGTHS, STAGED_LINES
+from logloom.schemas import MAX_LENGTHS
 
 # Faults that cost only their own row. Any other fault rejects the whole file.
 ROW_FAULTS = ("no_timestamp", "bad_date")
@@ -88,9 +88,6 @@ def rejected_files(assessed: DataFrame) -> DataFrame:
     return assessed.where("rejects_file").select("file_path").distinct()
 
 
-def staging_rows(assessed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+def staging_rows(assessed: DataFrame, rejected: DataFrame) -> DataFrame:
     """The faultless records in their stored form, leaving out the ``rejected`` files whole."""
-    rows = assessed.where(F.col("reason").isNull())
-    if rejected is not None:
-        rows = rows.join(rejected, "file_path", "left_anti")
-    return STAGED_LINES.conform(normalize(rows))
+    return normalize(assessed.where("reason IS NULL").join(rejected, "file_path", "left_anti"))

@@ -7,105 +7,112 @@ stored on a guess; this reading shows what such lines say and which collectors p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.priority import is_priority
 from logloom.operators.ordered import OrderedRows
-from logloom.operators.parsing import CLOCK, MONTHS, month_number, parse_messages
+from logloom.operators.parsing import CLOCK, MONTHS, SD_ELEMENT, month_number, parse_messages
 from logloom.sources.scratch import materialize
 
+HEADER_FIELDS = ("pri", "local_ts", "offset_minutes", "host", "app", "proc_id")
+
 _ANY_CLOCK = r"\d\d:\d\d:\d\d(?:[.,]\d++)?"
 _ANY_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO_STAMP = rf"\d{{4}}[-/]\d\d[-/]\d\d[T ]{_ANY_CLOCK}(?: ?{_ANY_ZONE})?"
 _BSD_STAMP = rf"(?:\d{{4}} )?(?:{MONTHS}) ++\d\d? (?:\d{{4}} )?{_ANY_CLOCK}(?: \d{{4}})?"
-_ELEMENTS = r"(?:\[[^\]\\]*+(?:\\.[^\]\\]*+)*+\])++"
+_EPOCH_STAMP = r"\d{10}(?:\.\d++)?"
 
-# Groups: priority, version, time, host, remainder. After a version, any word may be the time.
+# After a version, any word may stand for the time.
+_START_GROUPS = ("priority", "version", "stamp", "sender", "rest")
 _START = (
-    r"(?s)\A[\x00\uFEFF\s]*+(?:<(\d{1,9})>(?:(\d\d?)[ \t]++)?)?[ \t]*+"
-    rf"({_ISO_STAMP}|{_BSD_STAMP}|\d{{10}}(?:\.\d++)?|(?<=\d[ \t])\S++):?[ \t]++(\S++)[ \t]*+(.*)"
+    r"(?s)\A[\x00\x{FEFF}\s]*+(?:<(\d{1,9})>(?:(\d\d?)[ \t]++)?)?[ \t]*+"
+    rf"({_ISO_STAMP}|{_BSD_STAMP}|{_EPOCH_STAMP}|(?<=\d[ \t])\S++):?[ \t]++(\S++)[ \t]*+(.*)"
 )
-# Groups of the remainder: app, process id, text.
-_VERSIONED_REST = rf"(?s)\A(\S*+)\s*+(\S*+)\s*+\S*+\s*+(?:(?:-|{_ELEMENTS})(?: |\z))?(.*)"
+# Both have the groups app, process id and text.
+_VERSIONED_REST = rf"(?s)\A(\S*+)\s*+(\S*+)\s*+\S*+\s*+(?:(?:-|(?:{SD_ELEMENT})++)(?: |\z))?(.*)"
 _TAGGED_REST = r"(?s)\A(?:([^\s\[\]:]++)(?:\[([^\]]*+)\]:?|:)(?: |\z))?(.*)"
 
 
 def recover_dialects(lines: DataFrame, assumed_year: int) -> DataFrame:
     """One row per non-blank line that `parse_messages` can't read, with whatever can be recovered.
 
-    ``dialect`` is ``loose_rfc5424`` (a version and fields, but some flaw), ``iso_time``,
-    ``bsd_time`` or ``epoch_time`` (a time, a host and a tag), ``continuation`` (an indented line
-    such as a stack frame, which takes the header of the last standard line before it, named by
-    ``continues_line``) or ``bare_text``. Values that are absent or impossible are null.
+    ``dialect`` is ``loose_rfc5424`` (a version and fields, but some flaw); ``iso_time``,
+    ``bsd_time`` or ``epoch_time`` (a time, a host and a tag); ``continuation`` (an indented line
+    such as a stack frame, which takes the header of the standard line above, ``continues_line``);
+    or ``bare_text``. Values that are absent or impossible are null.
     """
-    unknown = F.col("payload_type") == "unknown"
-    header_fields = ["pri", "local_ts", "offset_minutes", "host", "app", "proc_id"]
-    parsed = materialize(
-        parse_messages(lines, assumed_year).select(
-            "file_path",
-            "line_no",
-            F.when(unknown, F.col("line")).alias("line"),
-            F.when(~unknown, F.struct("line_no", *header_fields)).alias("header"),
-        ),
-        "headers",
-    )
+    strays = parse_messages(lines, assumed_year).where("payload_type = 'unknown'")
+    strays = materialize(strays.select("file_path", "line_no", "line"), "stray-lines")
     strays = (
-        OrderedRows(parsed, ["file_path"], ["line_no"])
-        .with_last_known("above", F.col("header"))
+        _with_header_above(strays, lines, assumed_year)
         .where(F.col("line").rlike(r"[^ \t]"))
+        .withColumns({name: _group("line", _START, n) for n, name in enumerate(_START_GROUPS, 1)})
+        .withColumn("dialect", _dialect())
     )
 
-    start_groups = ["pri", "version", "stamp", "host", "rest"]
-    strays = strays.select(
-        "file_path",
-        "line_no",
-        "line",
-        "above",
-        *(_group("line", _START, n).alias(name) for n, name in enumerate(start_groups, 1)),
-    )
-    stamp, versioned = F.col("stamp"), F.col("version").isNotNull()
-    dialect = (
-        F.when(versioned, "loose_rfc5424")
-        .when(stamp.rlike(MONTHS), "bsd_time")
-        .when(stamp.contains(":"), "iso_time")
-        .when(stamp.isNotNull(), "epoch_time")
-        .when(F.col("line").rlike(r"\A[ \t]") & F.col("above").isNotNull(), "continuation")
-        .otherwise("bare_text")
-    )
-    strays = strays.withColumn("dialect", dialect)
-
-    def of_rest(group: int):
-        return F.when(versioned, _group("rest", _VERSIONED_REST, group)).otherwise(
-            _group("rest", _TAGGED_REST, group)
-        )
-
-    pri = F.col("pri").cast("int")
+    pri = F.col("priority").cast("int")
     own = {
         "pri": F.when(is_priority(pri), pri),
         "local_ts": _local_time(assumed_year),
         "offset_minutes": _offset_minutes(),
-        "host": F.nullif(F.col("host"), F.lit("-")),
-        "app": F.nullif(of_rest(1), F.lit("-")),
-        "proc_id": F.nullif(of_rest(2), F.lit("-")),
+        "host": F.nullif("sender", F.lit("-")),
+        "app": F.nullif(_of_rest(1), F.lit("-")),
+        "proc_id": F.nullif(_of_rest(2), F.lit("-")),
     }
-    continues = F.col("dialect") == "continuation"
-    bare = F.btrim("line", F.lit(" \t\0"))
+    above = F.when(F.col("dialect") == "continuation", F.col("above"))
+    whole_line = F.when(F.col("stamp").isNull(), F.btrim("line", F.lit(" \t\0")))
     return strays.select(
         "file_path",
         "line_no",
         "dialect",
-        F.when(continues, F.col("above.line_no")).alias("continues_line"),
-        *(F.when(continues, F.col(f"above.{f}")).otherwise(own[f]).alias(f) for f in header_fields),
-        F.when(stamp.isNull(), bare).otherwise(F.coalesce(of_rest(3), F.lit(""))).alias("msg"),
+        above["line_no"].alias("continues_line"),
+        *(F.coalesce(above[field], own[field]).alias(field) for field in HEADER_FIELDS),
+        F.coalesce(whole_line, _of_rest(3), F.lit("")).alias("msg"),
+    )
+
+
+def _with_header_above(strays: DataFrame, lines: DataFrame, assumed_year: int) -> DataFrame:
+    """Add ``above``: the header of the line just before the unbroken run of strays a row is in."""
+    key, order = ["file_path"], ["line_no"]
+    before = F.col("line_no") - 1
+    starts = OrderedRows(strays, key, order).with_neighbours(
+        lambda window: {"start": F.nullif(before, F.lag("line_no").over(window))}
+    )
+    runs = OrderedRows(materialize(starts, "stray-runs"), key, order)
+
+    wanted = runs.rows.selectExpr("file_path", "start AS line_no")
+    headers = parse_messages(lines.join(wanted, key + order, "left_semi"), assumed_year).select(
+        "file_path",
+        F.col("line_no").alias("line_above"),
+        F.struct("line_no", *HEADER_FIELDS).alias("above"),
     )
+    strays = runs.with_last_known("line_above", F.col("start"))
+    return strays.join(headers, ["file_path", "line_above"], "left")
 
 
-def _group(column: str, pattern: str, number: int = 1):
+def _dialect() -> Column:
+    stamp = F.col("stamp")
+    return (
+        F.when(F.col("version").isNotNull(), "loose_rfc5424")
+        .when(stamp.rlike(MONTHS), "bsd_time")
+        .when(stamp.contains(":"), "iso_time")
+        .when(stamp.isNotNull(), "epoch_time")
+        .when(F.col("line").rlike(r"\A[ \t]") & F.col("above").isNotNull(), "continuation")
+        .otherwise("bare_text")
+    )
+
+
+def _group(column: str, pattern: str, number: int = 1) -> Column:
     return F.nullif(F.regexp_extract(column, pattern, number), F.lit(""))
 
 
-def _local_time(assumed_year: int):
+def _of_rest(number: int) -> Column:
+    versioned, tagged = (_group("rest", rest, number) for rest in (_VERSIONED_REST, _TAGGED_REST))
+    return F.when(F.col("version").isNotNull(), versioned).otherwise(tagged)
+
+
+def _local_time(assumed_year: int) -> Column:
     clock = F.translate(_group("stamp", rf"[T ]({CLOCK}(?:[.,]\d{{1,6}})?)"), ",", ".")
     iso_date = F.translate(_group("stamp", r"\A(?!0000)(\d{4}[-/]\d\d[-/]\d\d)"), "/", "-")
     bsd_date = F.concat_ws(
@@ -114,15 +121,13 @@ def _local_time(assumed_year: int):
         month_number(_group("stamp", f"({MONTHS})")),
         _group("stamp", r"[a-z] ++(\d++)"),
     )
-    dialect = F.col("dialect")
-    date = F.when(dialect == "bsd_time", bsd_date).otherwise(iso_date)
-    since_1970 = F.make_dt_interval(secs=F.col("stamp").try_cast("decimal(18,6)"))
-    return F.when(dialect == "epoch_time", F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).otherwise(
-        F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
-    )
+    date = F.when(F.col("dialect") == "bsd_time", bsd_date).otherwise(iso_date)
+    written = F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
+    counted = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * stamp::DECIMAL(18, 6)")
+    return F.when(F.col("dialect") == "epoch_time", counted).otherwise(written)
 
 
-def _offset_minutes():
+def _offset_minutes() -> Column:
     zone = rf"{_ANY_CLOCK} ?([+-])(\d\d):?([0-5]\d)?\z"
     sign, hours, minutes = (_group("stamp", zone, number) for number in (1, 2, 3))
     size = hours.cast("int") * 60 + F.zeroifnull(minutes.cast("int"))

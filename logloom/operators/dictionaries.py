@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_day
 from logloom.operators.ids import new_id
+from logloom.operators.joins import look_up
 from logloom.schemas import MESSAGES, NAMES
 
 
@@ -36,7 +37,7 @@ def new_names(rows: DataFrame, names: DataFrame, last_ids: Mapping[str, int | Co
 def with_id(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``id_<kind>`` for the name in column ``kind``. A name listed twice gives its lowest id."""
     ids = dictionary.groupBy(F.col("name").alias(kind)).agg(F.min("id").alias(f"id_{kind}"))
-    return rows.join(ids, kind, how)
+    return look_up(rows, ids, [kind], how)
 
 
 def with_name(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner") -> DataFrame:

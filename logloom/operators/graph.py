@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.joins import look_up
 from logloom.sources.scratch import materialize
 
 EDGES_AT_ONCE = 1_000_000
@@ -51,8 +52,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    # Stored, so that the join shuffles both sides afresh and Spark may split one giant group.
-    return members.join(materialize(groups, "groups"), "leader").drop("leader")
+    return look_up(members, groups, ["leader"]).drop("leader")
 
 
 def hop_counts(edges: DataFrame, roots: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:

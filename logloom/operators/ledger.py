@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import ascii_lower
 from logloom.functions.times import timestamp
 from logloom.operators.ids import highest_id, new_id
+from logloom.operators.joins import look_up
 from logloom.schemas import LEDGER
 
 RECENT_FILES = 100
@@ -83,7 +84,7 @@ def pending_rows(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     Rows of a completed file are dropped here, which is why a renamed copy adds nothing.
     """
     pending = ledger.where("NOT is_complete").groupBy("file_hash").agg(F.min("id").alias("id_file"))
-    return staged.join(pending, "file_hash")
+    return look_up(staged, pending, ["file_hash"])
 
 
 def mark_complete(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions.times import epoch_micros
+from logloom.operators.joins import computed_once
 
 MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 16_384
@@ -108,13 +109,13 @@ class OrderedRows:
         """Add ``_zone``, the number of marks up to the row, by binary search; and the slice."""
         if not self.is_cut:
             return self.rows.withColumn(SLICE, F.lit(0))
-        rows = _computed_once(self.rows, _marks=self._marks, _position=self._position, _zone=F.lit(0))
+        rows = computed_once(self.rows, _marks=self._marks, _position=self._position, _zone=F.lit(0))
         for step in (1 << bit for bit in reversed(range(self._mark_count.bit_length()))):
             advanced = f"_zone + IF(get(_marks, _zone + {step - 1}) <= _position, {step}, 0)"
             rows = rows.withColumn("_zone", F.expr(advanced))
         nearest_keys = "get(_marks, _zone - 1).key, get(_marks, _zone).key"
         has_cut = F.expr(f"_position.key IN ({nearest_keys})")
-        rows = _computed_once(rows, _zone=F.col("_zone"), _has_cut=has_cut)
+        rows = computed_once(rows, _zone=F.col("_zone"), _has_cut=has_cut)
         return rows.withColumn(SLICE, F.expr("(_zone + 1) DIV 3"))
 
     def _draw_marks(self, reach: int) -> tuple[Column | None, int]:
@@ -144,12 +145,6 @@ class OrderedRows:
         return F.from_json(F.lit(text), marks.schema["marks"].dataType), count
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but Spark can't copy the expressions into the steps that follow."""
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(values)))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

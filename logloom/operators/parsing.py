@@ -15,9 +15,9 @@ CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _WORD = "[^ ]+"
 _TAG = r"[^ \[\]:]+"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))"
-_ELEMENT = r"\[[^\]\\]*+(?:\\.[^\]\\]*+)*+\]"
+SD_ELEMENT = r"\[[^\]\\]*+(?:\\.[^\]\\]*+)*+\]"
 _ISO_TIME = rf"\d{{4}}-\d\d-\d\dT{CLOCK}(?:\.\d{{1,6}})?{_ZONE}"
-_RFC5424 = rf"1 (?:-|{_ISO_TIME}) {_WORD} {_WORD} {_WORD} {_WORD} (?:-|(?:{_ELEMENT})++)"
+_RFC5424 = rf"1 (?:-|{_ISO_TIME}) {_WORD} {_WORD} {_WORD} {_WORD} (?:-|(?:{SD_ELEMENT})++)"
 _RFC3164 = rf"(?:{MONTHS}) [ \d]\d {CLOCK} {_WORD} {_TAG}(?:\[{_TAG}\])?:"
 _HEADER = rf"(?s)\A<\d{{1,3}}>(?:{_RFC5424}|{_RFC3164})(?= |\z)"
 
@@ -64,7 +64,7 @@ def structured_data_params(lines: DataFrame) -> DataFrame:
     # The assumed year only dates RFC 3164 lines, which have no structured data.
     headers = _with_header(lines.where(F.col("line").contains('="')), assumed_year=2000)
     data = F.expr("IF(is_known AND is_5424, words[4], NULL)")
-    elements = F.regexp_extract_all(data, F.lit(f"(?s){_ELEMENT}"), 0)
+    elements = F.regexp_extract_all(data, F.lit(f"(?s){SD_ELEMENT}"), 0)
 
     element = F.col("element")
     params = F.regexp_extract_all(element, F.lit(f"(?s) ({_SD_PARAM})"), 1)

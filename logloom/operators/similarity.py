@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.graph import connected_components
+from logloom.operators.joins import look_up
 from logloom.session import run_together
 from logloom.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) ->
     popularity = members.groupBy("element").agg(F.count("*").alias("popularity"))
     ranked = F.sort_array(F.collect_list(F.struct("popularity", "element")))
     items = materialize(
-        members.join(popularity, "element")
+        look_up(members, popularity, ["element"])
         .groupBy("item")
         .agg(
             F.count("*").alias("size"),

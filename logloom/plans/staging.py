@@ -45,7 +45,7 @@ def assess_lines(lines: DataFrame, settings: ImportSettings) -> DataFrame:
 def stage_files(folder: LogFolder, tables: TableSet, settings: ImportSettings) -> DataFrame:
     """Stage every log file in the folder, copies included, and return the staged lines."""
     with scratch_scope():
-        files = materialize(folder.scan(settings.pattern), "files")
+        files = materialize(folder.scan(settings.pattern).drop("modified_on"), "files")
         return _publish_staged(tables, assess_lines(folder.read_lines(files), settings))
 
 

@@ -14,7 +14,7 @@ import logging
 import math
 import re
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -29,9 +29,9 @@ from logloom.sources.filesystem import create_file, is_folder, qualify, resolve,
 
 BLOCK_BYTES = 16 * 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
-BLOCK_SCHEMA = (
-    "file_path string, file_hash binary, start bigint, lines_before bigint, content binary"
-)
+
+# A block is whole lines: where they start in their file, how many precede them, and their bytes.
+BLOCK_SCHEMA = "start bigint, lines_before bigint, content binary"
 
 _LINE_ENDING = re.compile(rb"\r\n?|\n")
 _LOOKAHEAD_BYTES = 64 * 1024
@@ -69,28 +69,29 @@ class LogFolder:
         return self.visit(self.spread(files), _fingerprint, schema)
 
     def read_lines(self, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """``file_path``, ``file_hash``, ``line_no`` and ``line`` for the given files.
+        """One row per line of the given files: the file's columns, ``line_no`` and ``line``.
 
-        ``files`` is read more than once, so it should be a stored table. Only files larger than a
-        block cost a first pass, which counts the lines of their blocks.
+        ``files`` needs ``file_path`` and ``size_bytes``. It is read more than once, so it should be
+        a stored table. Only files larger than a block cost a first pass, to count their lines.
         """
-        size = F.col("size_bytes")
-        files = files.where(size > 0).select("file_path", "file_hash", "size_bytes")
-        block_count, total_bytes, largest = files.agg(
-            *(F.zeroifnull(c) for c in (F.sum(F.ceil(size / block_bytes)), F.sum(size), F.max(size)))
+        files = files.where("size_bytes > 0")
+        block_count, total_bytes, largest = files.selectExpr(
+            f"nvl(sum(ceil(size_bytes / {block_bytes})), 0)",
+            "nvl(sum(size_bytes), 0)",
+            "nvl(max(size_bytes), 0)",
         ).first()
-        busy = min(block_count, self.spark.sparkContext.defaultParallelism)
-        tasks = max(1, busy, math.ceil(total_bytes / TASK_BYTES))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(1, min(block_count, cores), math.ceil(total_bytes / TASK_BYTES))
 
         def fetch(ranges: DataFrame) -> DataFrame:
             ranges = ranges.repartition(tasks, "file_path", "start")
-            return self.visit(ranges, _read_block, BLOCK_SCHEMA)
+            work = partial(_read_block, block_bytes=block_bytes)
+            return self.visit(ranges, work, f"{files.schema.toDDL()}, {BLOCK_SCHEMA}")
 
-        ranges = files.withColumn(
-            "start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(block_bytes).cast("bigint")))
-        ).withColumns({"end": F.col("start") + block_bytes, "lines_before": F.lit(0)})
+        starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes}L)) AS start"
+        ranges = files.selectExpr("*", starts, "0L AS lines_before")
         if largest > block_bytes:
-            counted = fetch(ranges.where(F.col("end") < size)).select(
+            counted = fetch(ranges.where(f"start + {block_bytes} < size_bytes")).select(
                 "file_path", "start", (F.size(_pieces()) - 1).alias("line_count")
             )
             earlier = Window.partitionBy("file_path").orderBy("start")
@@ -98,7 +99,7 @@ class LogFolder:
             ranges = ranges.join(counted, ["file_path", "start"], "left").withColumn(
                 "lines_before", F.zeroifnull(F.sum("line_count").over(earlier))
             )
-        return split_lines(fetch(ranges.drop("line_count")))
+        return split_lines(fetch(ranges))
 
     def write_files(self, files: DataFrame) -> None:
         """Write each ``content`` to its ``file_path``. Files that exist are left as they are."""
@@ -139,18 +140,18 @@ class LogFolder:
 
 
 def split_lines(blocks: DataFrame) -> DataFrame:
-    """Turn blocks of whole lines (`BLOCK_SCHEMA`) into one row per line.
+    """Turn blocks (`BLOCK_SCHEMA`) into one row per line, keeping their other columns.
 
     Lines end at CRLF, CR or LF. Broken UTF-8 becomes U+FFFD and a file's byte order mark is
     dropped. Blank lines stay, so that ``line_no`` is what an editor shows.
     """
-    place = ["file_path", "file_hash", "lines_before"]
+    of_file = blocks.drop("start", "lines_before", "content").columns
     return (
-        blocks.select(*place, _pieces().alias("pieces"))
-        .withColumn("last", F.size("pieces") - 1)
-        .select(*place, "last", F.posexplode_outer("pieces").alias("index", "line"))
+        blocks.select(*of_file, "lines_before", _pieces().alias("pieces"))
+        .selectExpr("*", "size(pieces) - 1 AS last")
+        .selectExpr(*of_file, "lines_before", "last", "posexplode_outer(pieces) AS (index, line)")
         .where("index < last OR line != ''")
-        .selectExpr("file_path", "file_hash", "lines_before + index + 1 AS line_no", "line")
+        .selectExpr(*of_file, "lines_before + index + 1 AS line_no", "line")
     )
 
 
@@ -169,7 +170,7 @@ def _list_part(filesystem: FileSystem, root: str, folder: str, recursive: bool)
     selector = FileSelector(root + folder, recursive=recursive, allow_not_found=True)
     for entry in filesystem.get_file_info(selector):
         if entry.is_file:
-            modified_on: datetime | None = entry.mtime and entry.mtime.replace(tzinfo=None)
+            modified_on = entry.mtime and entry.mtime.replace(tzinfo=None)
             file_path = entry.path[len(root) + 1 :]
             yield {"file_path": file_path, "size_bytes": entry.size, "modified_on": modified_on}
 
@@ -184,14 +185,13 @@ def _fingerprint(filesystem: FileSystem, root: str, wanted: bool, **file) -> Ite
     yield file
 
 
-def _read_block(
-    filesystem: FileSystem, root: str, size_bytes: int, end: int, **block
-) -> Iterator[dict]:
+def _read_block(filesystem: FileSystem, root: str, block_bytes: int, **block) -> Iterator[dict]:
     """The lines that begin in a byte range, the last of them read to its end."""
+    end = min(block["start"] + block_bytes, block["size_bytes"])
     with filesystem.open_input_file(f"{root}/{block['file_path']}") as source:
-        first = _next_line_start(source, block["start"], min(end, size_bytes))
-        if first < min(end, size_bytes):
-            last = _next_line_start(source, end, size_bytes)
+        first = _next_line_start(source, block["start"], end)
+        if first < end:
+            last = _next_line_start(source, end, block["size_bytes"])
             yield block | {"content": source.read_at(last - first, first)}
 
 

@@ -23,13 +23,14 @@ from logloom.sources import filesystem
 log = logging.getLogger(__name__)
 
 FEW_ROWS = 500_000
+_RELEASE_FILE = "release.json"
 
 
 def by_partition(table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Distribute rows for writing: a large partition over many tasks, a small one to a single file.
 
     Rows known to number ``at_most`` `FEW_ROWS` need no splitting. Their partitions are dealt out
-    to all cores, where Spark would have one task create all the files in turn.
+    to several cores, where Spark would have one task create all the files in turn.
     """
     rows = table.conform(rows)
     if not table.partition:
@@ -40,44 +41,50 @@ def by_partition(table: Table, rows: DataFrame, at_most: int | None = None) -> D
     return rows.hint("rebalance", table.partition)
 
 
+def partition_of(folder: str) -> str:
+    """The partition value in one of `TableSet.folders`; empty for an unpartitioned table."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 class TableSet:
     """The tables under one root folder, as of the release that was newest when it was opened.
 
     `append` and `drop` take effect on this object at once, and for everyone else on `publish`.
+    Where a method takes ``only``, that restricts it to some partition values or `folders`.
 
     Attributes:
+        release: The release's number, 0 if nothing was published yet.
         progress: Small values published along with the tables, such as the last id given out.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = filesystem.qualify(spark, root)
+        self._releases = f"{self.root}/_releases"
         self.refresh()
 
     def refresh(self) -> None:
         """Move to the newest release, forgetting changes that weren't published."""
-        self.release = self._newest_release()
-        content = {"folders": {}, "progress": {}}
-        if self.release:
-            content = json.loads(filesystem.read_bytes(self._release_file(self.release)))
-        self._folders: dict[str, list[str]] = defaultdict(list, content["folders"])
+        self.release, location = self._newest_release()
+        content = json.loads(filesystem.read_bytes(location)) if location else {}
+        self._folders: dict[str, list[str]] = defaultdict(list, content.get("folders", {}))
         self._dropped: list[str] = []
-        self.progress: dict[str, Any] = content["progress"]
+        self.progress: dict[str, Any] = content.get("progress", {})
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or only the partitions with the given values. Empty if never written."""
-        return self._scan(table, self._folders_of(table, partitions))
+    def read(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
+        """A table's rows. A table that was never written is empty."""
+        return self._scan(table, self.folders(table, only))
+
+    def folders(self, table: Table, only: Collection[str] | None = None) -> list[str]:
+        folders = self._folders[table.name]
+        return [f for f in folders if only is None or f in only or partition_of(f) in only]
 
     def partitions(self, table: Table) -> list[str]:
-        return sorted({_partition_of(folder) for folder in self._folders[table.name]})
+        return sorted(set(map(partition_of, self.folders(table))))
 
-    def file_sizes(self, table: Table) -> dict[str, list[int]]:
-        """The sizes of each partition's data files. An unpartitioned table has partition ``""``."""
-        sizes = defaultdict(list)
-        for folder in self._folders[table.name]:
-            files = filesystem.children(f"{self.root}/{table.name}/{folder}")
-            sizes[_partition_of(folder)] += [f.size for f in files if f.extension == "parquet"]
-        return dict(sizes)
+    def file_sizes(self, table: Table, folder: str) -> list[int]:
+        files = filesystem.children(f"{self.root}/{table.name}/{folder}")
+        return [file.size for file in files if file.extension == "parquet"]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read back.
@@ -96,38 +103,38 @@ class TableSet:
         self._folders[table.name] += added
         return self._scan(table, added)
 
-    def drop(self, table: Table, partitions: Collection[str] | None = None) -> None:
-        """Take the given partitions out of a table, or all of its rows."""
-        dropped = set(self._folders_of(table, partitions))
+    def copy_in(self, table: Table, stored: DataFrame) -> DataFrame:
+        """`append` a table that is stored elsewhere, and so can be counted cheaply."""
+        return self.append(table, by_partition(table, stored, stored.count()))
+
+    def drop(self, table: Table, only: Collection[str] | None = None) -> None:
+        """Take rows out of a table, without reading or rewriting any."""
+        dropped = set(self.folders(table, only))
         self._folders[table.name] = [f for f in self._folders[table.name] if f not in dropped]
         self._dropped += [f"{self.root}/{table.name}/{folder}" for folder in dropped]
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self, table: Table, rows: DataFrame, only: Collection[str] | None = None
     ) -> DataFrame:
-        """Put rows in place of some partitions or the whole table. They may be derived from it."""
-        self.drop(table, partitions)
+        """`drop`, then `append`. The new rows may be derived from the dropped ones."""
+        self.drop(table, only)
         return self.append(table, rows)
 
-    def copy_in(self, table: Table, stored: DataFrame) -> DataFrame:
-        """`append` a table that is stored elsewhere, and so can be counted cheaply."""
-        return self.append(table, by_partition(table, stored, stored.count()))
-
     def publish(self) -> None:
         """Make all changes visible in one step, then free the folders they made obsolete.
 
         Only folders that this process wrote are removed. Those of earlier processes stay on disk,
         unread, and are listed by `obsolete_folders`.
         """
-        if self._newest_release() != self.release:
+        if self._newest_release()[0] != self.release:
             raise RuntimeError(f"Another writer has published to {self.root}; nothing was changed")
         content = json.dumps({"folders": self._folders, "progress": self.progress}, indent=1)
-        location = self._release_file(self.release + 1)
-        with filesystem.create_file(*filesystem.resolve(location)) as target:
+        folder = filesystem.new_folder(self._releases, f"{self.release + 1:010d}-")
+        with filesystem.create_file(*filesystem.resolve(f"{folder}/{_RELEASE_FILE}")) as target:
             target.write(content.encode())
         self.release += 1
 
-        obsolete, self._dropped = self._dropped + self._unused_writes(), []
+        obsolete, self._dropped = self._dropped + self._unused_folders(), []
         foreign = [folder for folder in obsolete if not filesystem.remove_if_own(folder)]
         if foreign:
             log.info("%d folders of earlier runs in %s are obsolete", len(foreign), self.root)
@@ -139,7 +146,7 @@ class TableSet:
         """
         live = {f"{self.root}/{t}/{f}" for t, folders in self._folders.items() for f in folders}
         partitions = (f"{w}/{p}" for w in self._live_writes() for p in filesystem.subfolders(w))
-        return sorted(self._unused_writes() + [p for p in partitions if p not in live])
+        return sorted(self._unused_folders() + [p for p in partitions if p not in live])
 
     def _live_writes(self) -> set[str]:
         return {
@@ -148,18 +155,16 @@ class TableSet:
             for folder in folders
         }
 
-    def _unused_writes(self) -> list[str]:
-        on_disk = {
+    def _unused_folders(self) -> list[str]:
+        """Writes of which nothing is in use, and releases that no reader can still be opening."""
+        writes = {
             f"{self.root}/{table}/{write}"
             for table in filesystem.subfolders(self.root)
             for write in filesystem.subfolders(f"{self.root}/{table}")
             if write.startswith("write=")
         }
-        return sorted(on_disk - self._live_writes())
-
-    def _folders_of(self, table: Table, partitions: Collection[str] | None) -> list[str]:
-        folders = self._folders[table.name]
-        return [f for f in folders if partitions is None or _partition_of(f) in partitions]
+        outdated = [folder for number, folder in self._all_releases() if number < self.release - 1]
+        return sorted(writes - self._live_writes()) + outdated
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -169,13 +174,13 @@ class TableSet:
         reader = self.spark.read.schema(table.schema).option("basePath", base)
         return reader.parquet(*paths).selectExpr(*table.columns)
 
-    def _newest_release(self) -> int:
-        files = filesystem.children(f"{self.root}/_releases")
-        return max((int(f.base_name[:-5]) for f in files if f.extension == "json"), default=0)
-
-    def _release_file(self, number: int) -> str:
-        return f"{self.root}/_releases/{number:010d}.json"
+    def _all_releases(self) -> list[tuple[int, str]]:
+        names = filesystem.subfolders(self._releases)
+        return [(int(name.partition("-")[0]), f"{self._releases}/{name}") for name in names]
 
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2].partition("=")[2]
+    def _newest_release(self) -> tuple[int, str | None]:
+        """Its number and file. A folder without the file is left from a writer that stopped."""
+        for number, folder in reversed(self._all_releases()):
+            if any(file.base_name == _RELEASE_FILE for file in filesystem.children(folder)):
+                return number, f"{folder}/{_RELEASE_FILE}"
+        return 0, None

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.files import is_log_file
 from logloom.plans.importing import import_files, summarize
+from logloom.plans.maintenance import compact_store
 from logloom.schemas import Table
 from logloom.settings import DEFAULT_PATTERN, ImportSettings
 from logloom.sources.filesystem import SCHEME_AND_AUTHORITY, without_globs
@@ -26,6 +27,9 @@ from logloom.streaming.sinks import start
 
 log = logging.getLogger(__name__)
 
+# A store has one writer at a time, so the watcher itself compacts it, after so many batches.
+COMPACT_EVERY = 100
+
 ANNOUNCED_FILES = Table("announced_files", "file_path string, size_bytes bigint, file_hash binary")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -64,6 +68,8 @@ def watch(
             report = import_files(folder, files, store, settings, retry_refused=False)
             if log.isEnabledFor(logging.INFO):
                 log.info("Batch %d: %s", batch_id, summarize(report).collect())
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact_store(store)
 
     files = stream_files(folder, settings.pattern, files_per_batch)
     return start(files.writeStream.foreachBatch(import_batch), checkpoint, every)
