@@ -31,10 +31,8 @@ def fingerprint_collisions(files: DataFrame) -> DataFrame:
     one, ``shorter``, ``longer`` or ``diverged``. ``lost_bytes`` follow their common beginning.
     Only colliding files are compared, and chunk by chunk, so no whole file is ever shuffled.
     """
-    prints = materialize(
-        files.select("file_path", fingerprint().alias("file_hash"), F.length("content").alias("size")),
-        "fingerprints",
-    )
+    prints = files.withColumns({"file_hash": fingerprint(), "size": F.length("content")})
+    prints = materialize(prints.select("file_path", "file_hash", "size"), "fingerprints")
     kept = prints.groupBy("file_hash").agg(F.min(F.struct("file_path", "size")).alias("kept"))
     pairs = materialize(
         look_up(prints, kept, ["file_hash"])
@@ -97,15 +95,19 @@ def overlapping_file_groups(messages: DataFrame) -> DataFrame:
 
 def missing_rollover_files(ledger: DataFrame) -> DataFrame:
     """The ranges of rollover numbers that a folder's day lacks below its highest imported one."""
-    folder, day, number = (F.regexp_extract("file_path", _ROLLOVER_PATH, n) for n in (1, 2, 3))
-    present = ledger.where(F.col("is_complete") & F.col("file_path").rlike(_ROLLOVER_PATH)).select(
-        folder.alias("folder"), day.alias("day_label"), F.concat(F.lit("0"), number).cast("int").alias("number")
+    parts = (F.regexp_extract("file_path", _ROLLOVER_PATH, group) for group in (1, 2, 3))
+    present = (
+        ledger.where(F.col("is_complete") & F.col("file_path").rlike(_ROLLOVER_PATH))
+        .select(*parts)
+        .toDF("folder", "day_label", "suffix")
+        .selectExpr("folder", "day_label", "CAST('0' || suffix AS INT) AS number")
+        .distinct()
     )
-    ordered = OrderedRows(materialize(present.distinct(), "rollovers"), ["folder", "day_label"], ["number"])
     return (
-        ordered.with_neighbours(lambda w: {"previous": F.lag("number", default=-1).over(w)})
-        .where("number > previous + 1")
-        .selectExpr("folder", "day_label", "previous + 1 AS first_missing", "number - 1 AS last_missing")
+        OrderedRows(materialize(present, "rollovers"), ["folder", "day_label"], ["number"])
+        .with_neighbours(lambda w: {"first_missing": F.lag("number", default=-1).over(w) + 1})
+        .where("first_missing < number")
+        .selectExpr("folder", "day_label", "first_missing", "number - 1 AS last_missing")
     )
 
 
@@ -132,11 +134,11 @@ def lagging_host_clocks(
     messages: DataFrame, hosts: DataFrame, tolerance: timedelta = timedelta(seconds=60)
 ) -> DataFrame:
     """Per host, how often a message is stamped earlier than the one written just before it."""
-    in_file = OrderedRows(messages.select("id_file", "id", "id_host", "created_on"), ["id_file"], ["id"])
     time, previous = F.col("created_on"), F.col("previous")
     step = F.when(previous - time > interval(tolerance), seconds_between(time, previous))
     per_id = (
-        in_file.with_neighbours(lambda w: {"previous": F.lag(time).over(w)})
+        OrderedRows(messages.select("id_file", "id", "id_host", time), ["id_file"], ["id"])
+        .with_neighbours(lambda w: {"previous": F.lag(time).over(w)})
         .groupBy("id_host")
         .agg(F.count("*").alias("total"), F.count(step).alias("back"), F.max(step).alias("step"))
     )

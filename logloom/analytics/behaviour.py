@@ -61,7 +61,7 @@ def unusual_host_hours(
     The hour's mix of apps, of severities and of text templates is each compared with the host's
     usual one by a log-likelihood ratio, its *surprise*. The hour itself is left out of what is
     usual, so a large burst can't make itself look normal. ``score`` is the summed surprise in
-    standard deviations above the host's mean; ``main_aspect`` and ``main_value`` say what stood out.
+    standard deviations above the host's mean; ``main_aspect`` and ``main_value`` tell why.
     """
     hour = slot_number(F.col("created_on"), HOUR).alias("hour")
     cells = with_template(messages).groupBy("id_host", hour, "id_app", "id_severity", "template")

@@ -22,7 +22,7 @@ class BackoffClassifier:
 
     Programs print from templates, so a template nearly decides the label, and the model is just a
     table of counts. It is a DataFrame throughout and may be as large as the data makes it. Where
-    no level of evidence is known, the template's words vote; failing that, the commonest label wins.
+    no evidence is known, the template's words vote; failing that, the commonest label wins.
 
     Attributes:
         counts: The ``weight`` of each ``label`` per value of the evidence columns.
@@ -50,7 +50,7 @@ class BackoffClassifier:
         return result.select(*cases.columns, prediction.alias("prediction"))
 
     def _word_votes(self, cases: DataFrame) -> DataFrame:
-        """For unseen templates, each word's share of each label, squared to favour telling words."""
+        """For unseen templates, their words' shares of labels, squared to favour telling words."""
         share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
         votes = (
             self.counts.groupBy("template", "label")
@@ -102,4 +102,5 @@ def _each_word() -> Column:
 def _best_label(weights: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The heaviest label per key; of equally heavy ones the first by name."""
     totals = weights.groupBy(*keys, "label").agg(F.sum("weight").alias("weight"))
-    return totals.groupBy(*keys).agg(F.min(F.struct(-F.col("weight"), "label"))["label"].alias(name))
+    best = F.min(F.struct(-F.col("weight"), "label"))["label"]
+    return totals.groupBy(*keys).agg(best.alias(name))

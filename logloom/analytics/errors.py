@@ -56,6 +56,7 @@ def hourly_error_rate(messages: DataFrame, hosts: DataFrame, severities: DataFra
         .agg(F.count("*").alias("msg_count"), F.count_if("is_error").alias("error_count"))
     )
     day = Window.partitionBy("host").orderBy("hour").rangeBetween(-23, 0)
+    error_share = F.sum("error_count").over(day) / F.sum("msg_count").over(day)
     return (
         with_name(per_id, "host", hosts)
         .repartition("host")
@@ -66,7 +67,7 @@ def hourly_error_rate(messages: DataFrame, hosts: DataFrame, severities: DataFra
             slot_start(F.col("hour"), HOUR).alias("hour_start"),
             "msg_count",
             "error_count",
-            (F.sum("error_count").over(day) / F.sum("msg_count").over(day)).alias("error_share_24h"),
+            error_share.alias("error_share_24h"),
         )
     )
 
@@ -119,8 +120,8 @@ def process_restarts(
     Within a slot of that length, every restart after the first is rapid; so only a slot's first
     has to be compared with the slot before.
     """
-    named = with_name(with_name(messages, "host", hosts), "app", apps)
-    rows = named.where("pid IS NOT NULL").select("host", "app", "created_on", "id", "msg_date", "pid")
+    named = with_name(with_name(messages, "host", hosts), "app", apps).where("pid IS NOT NULL")
+    rows = named.select("host", "app", "created_on", "id", "msg_date", "pid")
     slots = (
         OrderedRows(rows, ["host", "app"], ["created_on", "id"])
         .with_neighbours(lambda w: {"previous_pid": F.lag("pid").over(w)})
@@ -153,7 +154,8 @@ def logging_gaps(
     A gap can't lie within a slot of that length, so only each slot's ends are compared, and texts
     are fetched for the gaps alone.
     """
-    slots = messages.groupBy("id_host", slot_number(F.col("created_on"), longer_than).alias("slot")).agg(
+    slot = slot_number(F.col("created_on"), longer_than).alias("slot")
+    slots = messages.groupBy("id_host", slot).agg(
         F.min("created_on").alias("first_on"), F.max("created_on").alias("gap_start")
     )
     in_time = Window.partitionBy("host").orderBy("slot")

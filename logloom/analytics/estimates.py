@@ -21,7 +21,7 @@ ADDRESS_SKETCHES = Table("address_sketches", "msg_date date, sketch binary")
 
 
 def distinct_texts(messages: DataFrame) -> DataFrame:
-    """Messages and estimated distinct texts per day, and overall in a row with null ``msg_date``."""
+    """Messages and estimated distinct texts per day, and overall with a null ``msg_date``."""
     # Texts are hashed first because a sketch would ignore the empty one.
     days = messages.groupBy("msg_date").agg(
         F.count("*").alias("msg_count"),
@@ -59,7 +59,7 @@ def addresses_between(sketches: DataFrame, first_day: date, last_day: date) -> D
 
 
 def weekly_addresses(sketches: DataFrame) -> DataFrame:
-    """Per day, the estimated distinct addresses of that day and of the seven days ending with it."""
+    """Per day, the estimated distinct addresses of that day and of the week ending with it."""
     is_own = F.col("msg_date") == F.col("own_date")
     return (
         sketches.selectExpr(

@@ -146,7 +146,7 @@ def _coinciding_upstreams(bursts: DataFrame, known: DataFrame) -> DataFrame:
         known.join(sizes, "id_host")
         .join(sizes.toDF("id_upstream", "theirs"), "id_upstream")
         .selectExpr(
-            "own <= theirs AS from_dependent",
+            "own <= theirs AS is_dependent",
             "IF(own <= theirs, id_host, id_upstream) AS id_host",
             "IF(own <= theirs, id_upstream, id_host) AS id_other",
         )
@@ -157,7 +157,7 @@ def _coinciding_upstreams(bursts: DataFrame, known: DataFrame) -> DataFrame:
         pairs.join(bursts.select("id_host", "slot", burst.alias("one")), "id_host")
         .withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
         .join(others, ["id_other", "slot"])
-        .selectExpr("IF(from_dependent, one, other) AS down", "IF(from_dependent, other, one) AS up")
+        .selectExpr("IF(is_dependent, one, other) AS down", "IF(is_dependent, other, one) AS up")
         .selectExpr(
             "down.node",
             "up.node AS upstream_node",
@@ -167,7 +167,9 @@ def _coinciding_upstreams(bursts: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _ties(bursts: DataFrame, coinciding: DataFrame, blame: DataFrame, groups: DataFrame) -> DataFrame:
+def _ties(
+    bursts: DataFrame, coinciding: DataFrame, blame: DataFrame, groups: DataFrame
+) -> DataFrame:
     """Edges between the bursts of one outage.
 
     A burst checks in, for its slot and the next, at its own host, the upstreams it blames and its

@@ -100,10 +100,11 @@ def denies_by_device(messages: DataFrame) -> DataFrame:
         ),
         "address-events",
     )
-    lease = F.when(F.col("address").isNotNull() & F.col("device").isNotNull(), F.struct("id", "device"))
+    lease = F.when(F.isnotnull("address") & F.isnotnull("device"), F.struct("id", "device"))
     return (
         OrderedRows(events, ["id_host", "address"], ["created_on", "denies", "id"])
         .with_last_known("lease", lease)
         .where("denies")
-        .selectExpr("id", "id_host", "created_on", "address", "lease.id AS lease_id", "lease.device")
+        .withColumn("lease_id", F.col("lease.id"))
+        .select("id", "id_host", "created_on", "address", "lease_id", "lease.device")
     )

@@ -21,7 +21,8 @@ def host_totals(counts: DataFrame, hosts: DataFrame) -> DataFrame:
     """``msg_count`` per ``host`` and day over all apps, partitioned by host for what follows."""
     total = F.sum("msg_count").alias("msg_count")
     per_id = counts.groupBy("id_host", "msg_date").agg(total)
-    return with_name(per_id, "host", hosts).repartition("host").groupBy("host", "msg_date").agg(total)
+    named = with_name(per_id, "host", hosts)
+    return named.repartition("host").groupBy("host", "msg_date").agg(total)
 
 
 def silent_and_new_hosts(counts: DataFrame, hosts: DataFrame, as_of: date) -> DataFrame:
@@ -43,10 +44,13 @@ def silent_and_new_hosts(counts: DataFrame, hosts: DataFrame, as_of: date) -> Da
     return every_host.join(activity, "host", "left").fillna(0).withColumn("status", status)
 
 
-def top_talkers(counts: DataFrame, hosts: DataFrame, apps: DataFrame, places: int = 10) -> DataFrame:
+def top_talkers(
+    counts: DataFrame, hosts: DataFrame, apps: DataFrame, places: int = 10
+) -> DataFrame:
     """Each day's loudest host and app pairs, with their share of that day's messages."""
     known = with_name(counts.where("msg_count > 0"), "host", hosts)
-    loudest = top_per_group(known, ["msg_date"], [F.desc("msg_count"), F.col("id")], places, "place")
+    order = [F.desc("msg_count"), F.col("id")]
+    loudest = top_per_group(known, ["msg_date"], order, places, "place")
     totals = known.groupBy("msg_date").agg(F.sum("msg_count").alias("total"))
     return with_name(loudest.join(totals, "msg_date"), "app", apps, "left").selectExpr(
         "msg_date", "place", "host", "app", "msg_count", "msg_count / total AS day_share"

@@ -66,7 +66,7 @@ def assess(records: DataFrame, excluded: Collection[str]) -> DataFrame:
     """Drop excluded records, repair years, and add each row's fault: ``reason``, ``rejects_file``.
 
     Exclusion comes first because a dropped row must neither anchor a repair nor reject its file.
-    A stored ``fault`` column is taken for `field_fault`, which spares later steps reading the texts.
+    A stored ``fault`` column is taken for `field_fault`, so later steps needn't read the texts.
     """
     fault = F.col("fault") if "fault" in records.columns else field_fault()
     reason = F.when(has_time() & F.col("fixed_ts").isNull(), "bad_date").otherwise(fault)

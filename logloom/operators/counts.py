@@ -49,9 +49,8 @@ def reconcile_daily_counts(messages: DataFrame, counts: DataFrame) -> DataFrame:
     oldest_day = messages.agg(F.min("msg_date")).scalar()
     return (
         counted_and_stored(messages, counts.where(F.col("msg_date") >= oldest_day))
-        .selectExpr(
-            *COUNT_KEYS, "stored_rows", "msg_count AS counted", "msg_count - stored_rows AS difference"
-        )
+        .selectExpr(*COUNT_KEYS, "stored_rows", "msg_count AS counted")
+        .withColumn("difference", F.col("counted") - F.col("stored_rows"))
         .where("difference != 0")
     )
 

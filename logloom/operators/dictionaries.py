@@ -35,14 +35,15 @@ def new_names(rows: DataFrame, names: DataFrame, last_ids: Mapping[str, int | Co
 
 
 def with_id(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``id_<kind>`` for the name in column ``kind``. A name listed twice gives its lowest id."""
+    """Add ``id_<kind>`` for the name in column ``kind``; the lowest, should it have several."""
     ids = dictionary.groupBy(F.col("name").alias(kind)).agg(F.min("id").alias(f"id_{kind}"))
     return look_up(rows, ids, [kind], how)
 
 
 def with_name(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner") -> DataFrame:
     """Add the column ``kind`` with the name of ``id_<kind>``."""
-    return rows.join(dictionary.selectExpr(f"id AS id_{kind}", f"name AS {kind}"), f"id_{kind}", how)
+    names = dictionary.selectExpr(f"id AS id_{kind}", f"name AS {kind}")
+    return rows.join(names, f"id_{kind}", how)
 
 
 def encode_messages(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:

@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     """
     merges = []
     for seed in itertools.count():
-        ranked = edges.select("a", "b", *(F.xxhash64(n, F.lit(seed)).alias(f"{n}_rank") for n in "ab"))
+        ranked = edges.selectExpr(
+            "a", "b", f"xxhash64(a, {seed}) AS x", f"xxhash64(b, {seed}) AS y"
+        )
         leaders = (
             ranked.mapInArrow(
                 lambda batches: map(_local_leaders, _chunks(batches, edges_at_once)),
@@ -56,7 +58,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 
 
 def hop_counts(edges: DataFrame, roots: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
-    """``node`` and ``hops`` for all that edges ``a`` to ``b`` lead to from the ``roots`` (``node``).
+    """Each ``node`` that edges from ``a`` to ``b`` reach from the root nodes, with its ``hops``.
 
     ``edges`` is read in every pass, so it should be a stored table.
     """

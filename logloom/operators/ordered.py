@@ -48,7 +48,7 @@ class OrderedRows:
         return self._mark_count > 0
 
     def sliced(self) -> DataFrame:
-        """The rows with their `SLICE` number, which rises with the order. For use with ``window``."""
+        """The rows with their `SLICE` number, which rises with the order, for ``window``."""
         return self._zoned().select(*self.rows.columns, SLICE)
 
     def with_neighbours(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
@@ -109,7 +109,8 @@ class OrderedRows:
         """Add ``_zone``, the number of marks up to the row, by binary search; and the slice."""
         if not self.is_cut:
             return self.rows.withColumn(SLICE, F.lit(0))
-        rows = computed_once(self.rows, _marks=self._marks, _position=self._position, _zone=F.lit(0))
+        rows = computed_once(self.rows, _marks=self._marks, _position=self._position)
+        rows = rows.withColumn("_zone", F.lit(0))
         for step in (1 << bit for bit in reversed(range(self._mark_count.bit_length()))):
             advanced = f"_zone + IF(get(_marks, _zone + {step - 1}) <= _position, {step}, 0)"
             rows = rows.withColumn("_zone", F.expr(advanced))
@@ -132,9 +133,9 @@ class OrderedRows:
 
         stride = SAMPLE_ROWS_PER_SLICE * reach
         positions = self.rows.select(self._position.alias("position"))
-        of_key = Window.partitionBy("position.key")
-        rank = F.row_number().over(of_key.orderBy("position"))
-        around = [F.lead("position", n).over(of_key.orderBy("position")) for n in (-reach, 0, reach)]
+        in_order = Window.partitionBy("position.key").orderBy("position")
+        rank = F.row_number().over(in_order)
+        around = [F.lead("position", offset).over(in_order) for offset in (-reach, 0, reach)]
         marks = (
             positions.sample(min(stride / slice_rows, 1.0), seed=0)
             .select(rank.alias("rank"), F.array(*around).alias("marks"))

@@ -32,9 +32,9 @@ def parse_messages(
     """Add the header fields and the text of each ``line``. Works on streams too.
 
     The new columns are ``pri``, ``local_ts`` (the time as written), ``offset_minutes``, ``host``,
-    ``app``, ``proc_id``, ``msg_id``, ``msg`` and ``payload_type``. A line in neither layout, or with
-    an impossible priority or date, never raises: it gets type ``unknown`` and nulls. RFC 3164 has
-    no year or zone, so these are assumed; the year is by default the current one.
+    ``app``, ``proc_id``, ``msg_id``, ``msg`` and ``payload_type``. A line in neither layout, or
+    with an impossible priority or date, never raises: it gets type ``unknown`` and nulls. RFC 3164
+    has no year or zone, so these are assumed; the year is by default the current one.
     """
     fields = {
         "pri": "pri",
@@ -114,9 +114,8 @@ def _with_header(lines: DataFrame, assumed_year: int) -> DataFrame:
     ``words`` holds what follows the time, from the host on.
     """
     rest = F.col("rest")
-    iso_date = F.concat_ws(
-        "-", F.lit(f"{assumed_year:04d}"), month_number(rest.substr(1, 3)), F.trim(rest.substr(5, 2))
-    )
+    month, day = month_number(rest.substr(1, 3)), F.trim(rest.substr(5, 2))
+    iso_date = F.concat_ws("-", F.lit(f"{assumed_year:04d}"), month, day)
     return (
         lines.withColumn("header", F.regexp_extract("line", _HEADER, 0))
         .selectExpr(

@@ -19,7 +19,8 @@ def percentiles(
     into bins to find the bin that holds each rank, and only those bins are then put in order.
     ``extras`` are further aggregates over each key's histogram.
     """
-    histogram = histogram.withColumns({"key": F.struct(key), "bin": F.shiftright("value", BIN_BITS)})
+    # Inside a struct, a null key joins like any other.
+    histogram = histogram.selectExpr("*", f"struct({key}) AS key", f"value >> {BIN_BITS} AS bin")
     of_key = Window.partitionBy("key")
     wanted = (
         histogram.groupBy("key", "bin")
@@ -31,11 +32,12 @@ def percentiles(
         .where("rank BETWEEN 1 AND size")
     )
     so_far = F.sum("frequency").over(Window.partitionBy("key", "percent").orderBy("value"))
+    lowest = (F.expr(f"min(IF(percent = {p}, reached, NULL)) AS {n}") for n, p in percents.items())
     found = (
         histogram.join(wanted, ["key", "bin"])
         .withColumn("reached", F.when(so_far >= F.col("rank"), F.col("value")))
         .groupBy("key")
-        .agg(*(F.expr(f"min(IF(percent = {p}, reached, NULL)) AS {n}") for n, p in percents.items()))
+        .agg(*lowest)
     )
     if extras:
         found = found.join(histogram.groupBy("key").agg(*extras), "key")

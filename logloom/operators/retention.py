@@ -57,7 +57,7 @@ def drop_expired_rows(staged: DataFrame, retention: Retention) -> DataFrame:
 
 
 def preview_retention(messages: DataFrame, staged: DataFrame, days_to_keep: int) -> DataFrame:
-    """Per day, whether publishing the batch would ``keep``, ``create``, ``drop`` or ``refuse`` it."""
+    """Per day, whether publishing the batch would keep, create, drop or refuse it."""
     days = (
         messages.selectExpr("msg_date", "TRUE AS is_stored")
         .union(staged.select(utc_day(), F.lit(False)))

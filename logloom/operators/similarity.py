@@ -25,8 +25,9 @@ class Likeness:
     min_share: Fraction
 
     def holds(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
-        union, share = size_a + size_b - overlap, self.min_share
-        return (overlap >= self.min_overlap) & (overlap * share.denominator >= union * share.numerator)
+        union = size_a + size_b - overlap
+        has_share = overlap * self.min_share.denominator >= union * self.min_share.numerator
+        return (overlap >= self.min_overlap) & has_share
 
 
 def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) -> DataFrame:
@@ -79,13 +80,14 @@ def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) ->
     links, class_links = run_together(
         members.sparkSession, link_by_rare_elements, link_by_common_elements
     )
-    per_class = class_links.groupBy("size", "common", "a").agg(F.sum("link_count").alias("link_count"))
+    total = F.sum("link_count").alias("link_count")
+    per_class = class_links.groupBy("size", "common", "a").agg(total)
     classed = items.join(per_class, ["size", "common"])
     link_counts = (
         classed.select("item", "link_count")
         .union(links.selectExpr("a", "1L"))
         .groupBy("item")
-        .agg(F.sum("link_count").alias("link_count"))
+        .agg(total)
     )
     edges = links.union(class_links.select("a", "b")).union(classed.select("a", "item"))
     groups = connected_components(edges.where("a < b")).withColumnRenamed("node", "item")
@@ -100,9 +102,10 @@ def _linked_pairs(sets: DataFrame, likeness: Likeness, eligible: Column, salts:
     for a link, so the most popular elements are never joined on (prefix and position filters).
     """
     size, remaining = F.col("size"), F.col("remaining")
+    leading = F.slice("elements", 1, eligible.cast("int"))
     probes = (
         sets.withColumn("listed", F.size("elements"))
-        .select("item", "size", "listed", F.posexplode(F.slice("elements", 1, eligible.cast("int"))))
+        .select("item", "size", "listed", F.posexplode(leading))
         .selectExpr("item", "size", "col AS element", "listed - pos AS remaining")
         .where(likeness.holds(remaining, size, remaining))
     )

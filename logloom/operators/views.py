@@ -23,12 +23,11 @@ def between(messages: DataFrame, start: datetime | None, end: datetime | None) -
 
     Spark doesn't derive a day from a time, so both are filtered and other days are never opened.
     """
+    time, day = F.col("created_on"), F.col("msg_date")
     if start:
-        since = timestamp(start)
-        messages = messages.where((F.col("created_on") >= since) & (F.col("msg_date") >= utc_day(since)))
+        messages = messages.where((time >= timestamp(start)) & (day >= utc_day(timestamp(start))))
     if end:
-        until = timestamp(end)
-        messages = messages.where((F.col("created_on") < until) & (F.col("msg_date") <= utc_day(until)))
+        messages = messages.where((time < timestamp(end)) & (day <= utc_day(timestamp(end))))
     return messages
 
 

@@ -42,7 +42,7 @@ def repair_years(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     ``records`` is read up to three times, twice for its times only; texts are not shuffled as long
     as the repaired stretches are few enough to broadcast.
     """
-    repair = f"CASE WHEN anchor IS NULL THEN 'none' ELSE IF({_MONTH} > anchor, 'ahead', 'behind') END"
+    repair = f"IF(anchor IS NULL, 'none', IF({_MONTH} > anchor, 'ahead', 'behind'))"
     fixed_ts = f"""IF(anchor IS NULL, local_ts, try_make_timestamp_ntz(
         CAST(anchor DIV 12 AS INT) + IF({_MONTH} > anchor, 0, 1), month(local_ts), day(local_ts),
         hour(local_ts), minute(local_ts), second(local_ts)))"""

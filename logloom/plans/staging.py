@@ -71,7 +71,9 @@ def stage_records(records: DataFrame, tables: TableSet, excluded: Collection[str
         return _publish_staged(tables, _assess_records(records, excluded))
 
 
-def quarantine_records(records: DataFrame, tables: TableSet, excluded: Collection[str]) -> DataFrame:
+def quarantine_records(
+    records: DataFrame, tables: TableSet, excluded: Collection[str]
+) -> DataFrame:
     """Write only the flagged lines of decoded records, and return the rejected ones."""
     with scratch_scope():
         _write_flagged(tables, _assess_records(records, excluded))

@@ -149,7 +149,8 @@ def _int32_sql(text: str) -> str:
     return rf"try_cast(regexp_extract({text}, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS INT)"
 
 
-PRIORITY_NAMES_SQL = f"""if(pri BETWEEN 0 AND 191, {list(FACILITIES)}[pri // 8 + 1], NULL) AS facility,
+PRIORITY_NAMES_SQL = f"""
+    if(pri BETWEEN 0 AND 191, {list(FACILITIES)}[pri // 8 + 1], NULL) AS facility,
     if(pri BETWEEN 0 AND 191, {list(SEVERITIES)}[pri % 8 + 1], NULL) AS severity"""
 
 NORMALIZE_RECORDS_SQL = f"""
@@ -247,7 +248,8 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_RECORDS_SQL = f"""
 WITH RECURSIVE {ASSESSED_RECORDS_SQL}
 SELECT file_path, line_no, lower(hex(file_hash)) AS file_hash, {PRIORITY_NAMES_SQL}, created_on,
-       host, payload_type, app, {_int32_sql("proc_id")} AS pid, {_int32_sql("msg_id")} AS msg_id, msg
+       host, payload_type, app, {_int32_sql("proc_id")} AS pid,
+       {_int32_sql("msg_id")} AS msg_id, msg
 FROM assessed
 WHERE reason IS NULL AND file_path NOT IN (SELECT file_path FROM assessed WHERE rejects_file)
 """

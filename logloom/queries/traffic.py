@@ -84,7 +84,8 @@ weeks AS (
     FROM counts GROUP BY ALL)
 SELECT w.*, coalesce(p.msg_count, 0) AS previous_count,
        (w.msg_count - p.msg_count) / nullif(p.msg_count, 0) AS growth
-FROM weeks w LEFT JOIN weeks p ON p.app IS NOT DISTINCT FROM w.app AND p.week_start = w.week_start - 7
+FROM weeks w
+LEFT JOIN weeks p ON p.app IS NOT DISTINCT FROM w.app AND p.week_start = w.week_start - 7
 """
 
 

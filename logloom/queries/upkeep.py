@@ -126,7 +126,8 @@ def reconcile_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_DAILY_COUNTS_SQL = """
 WITH stored AS (
-    SELECT created_on::DATE AS msg_date, id_host, id_app, count(*) AS n FROM syslog_msg GROUP BY ALL),
+    SELECT created_on::DATE AS msg_date, id_host, id_app, count(*) AS n
+    FROM syslog_msg GROUP BY ALL),
 running AS (
     SELECT msg_date, id_host, id_app, sum(msg_count)::BIGINT AS n FROM syslog_msg_stat
     WHERE msg_date >= (SELECT min(msg_date) FROM stored) GROUP BY ALL)
@@ -160,7 +161,8 @@ def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERLAPPING_FILE_GROUPS_SQL = f"""
 WITH RECURSIVE twice AS ({MESSAGES_LOADED_TWICE_SQL}),
-links AS (SELECT id_file AS a, first_file AS b FROM twice UNION SELECT first_file, id_file FROM twice),
+links AS (
+    SELECT id_file AS a, first_file AS b FROM twice UNION SELECT first_file, id_file FROM twice),
 reach(id_file, other) AS (
     SELECT id_file, id_file FROM syslog_msg
     UNION SELECT id_file, b FROM reach JOIN links ON a = other)
@@ -180,7 +182,8 @@ WITH present AS (
     FROM (SELECT *, split_part(file_path, '/', -1) AS name FROM syslog_file_imported)
     WHERE is_complete AND regexp_full_match(name, 'syslog_\d{4}_\d\d_\d\d(\.\d{1,9})?'))
 SELECT folder, day_label,
-       lag(number, 1, -1) OVER (PARTITION BY folder, day_label ORDER BY number) + 1 AS first_missing,
+       lag(number, 1, -1) OVER (PARTITION BY folder, day_label ORDER BY number) + 1
+           AS first_missing,
        number - 1 AS last_missing
 FROM present QUALIFY first_missing <= last_missing
 """

@@ -96,8 +96,9 @@ class Store(TableSet, StarSchema):
         self, messages: DataFrame, counts: DataFrame, ledger: DataFrame, names: DataFrame
     ) -> None:
         """Raise `last_id` above all ids that these rows have or point at, even without a parent."""
+        parents = (f"id_{kind} AS {kind}" for kind in ("file", *DICTIONARIES))
         uses = (
-            messages.selectExpr("id AS message", *(f"id_{k} AS {k}" for k in ("file", *DICTIONARIES))),
+            messages.selectExpr("id AS message", *parents),
             counts.selectExpr("id AS count", "id_host AS host", "id_app AS app"),
             ledger.selectExpr("id AS file"),
             names.selectExpr(*(f"IF(dictionary = '{k}', id, NULL) AS {k}" for k in DICTIONARIES)),

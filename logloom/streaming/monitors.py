@@ -31,7 +31,9 @@ ERROR_ALERTS = Table(
     "error_alerts",
     "host string, window_start timestamp_ntz, error_count bigint, first_error_on timestamp_ntz",
 )
-ERROR_WINDOWS = Table("error_windows", f"{ERROR_ALERTS.schema}, msg_date date", partition="msg_date")
+ERROR_WINDOWS = Table(
+    "error_windows", f"{ERROR_ALERTS.schema}, msg_date date", partition="msg_date"
+)
 HOST_STATUS = Table(
     "host_status",
     "host string, msg_count bigint, error_count bigint, first_seen timestamp_ntz, "
@@ -77,13 +79,15 @@ def alert_on_errors(
 
     def add_up(windows: DataFrame) -> DataFrame:
         return windows.groupBy("host", "window_start", "msg_date").agg(
-            F.sum("error_count").alias("error_count"), F.min("first_error_on").alias("first_error_on")
+            F.sum("error_count").alias("error_count"),
+            F.min("first_error_on").alias("first_error_on"),
         )
 
     def update(batch: DataFrame) -> None:
+        window_start = F.window("created_on", window, slide)["start"].alias("window_start")
         counted = (
             only_errors(batch, severities)
-            .groupBy("id_host", F.window("created_on", window, slide)["start"].alias("window_start"))
+            .groupBy("id_host", window_start)
             .agg(F.count("*").alias("error_count"), F.min("created_on").alias("first_error_on"))
             .withColumn("msg_date", utc_day("window_start"))
         )

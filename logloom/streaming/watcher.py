@@ -90,7 +90,7 @@ def announce_files(
 def stream_files(
     folder: LogFolder, pattern: str = DEFAULT_PATTERN, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the non-empty log files (``file_path``, ``size_bytes``). It opens none of them."""
+    """A stream of the non-empty log files (``file_path``, ``size_bytes``), left unopened."""
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # By default Spark ignores a file that arrives dated a week before the newest it has seen.
     reader = reader.options(recursiveFileLookup=True, maxFileAge="1000000d")

@@ -28,7 +28,11 @@ HOSTS = ["core-gw", "Core-GW", "Lab-Probe", "vpn", f"caf\xe9{PLUG}", *(f"n{n}" f
 APPS = ["vpn", "VPN", "", "ClockD", KELVIN_CLOCKD, "sshd"]
 TEXTS = [
     *["", " ", "same", "same", "same", "Same", "same ", f"TimeOut {PLUG}", f"a=1{SEPARATORS}b=2"],
-    *["  a=1  a=2 =c 9x=1 _q=x=y b= t\tu=1", "port eth0 at 10.2.3.4", "\xe9t\xe9=1 x\N{ARABIC-INDIC DIGIT ONE}"],
+    *[
+        "  a=1  a=2 =c 9x=1 _q=x=y b= t\tu=1",
+        "port eth0 at 10.2.3.4",
+        "\xe9t\xe9=1 x\N{ARABIC-INDIC DIGIT ONE}",
+    ],
     *["login failed user=u from=198.18.0.1"] * 8,
     *["login failed from= from=198.18.0.1", "login failed xfrom=1", "Login failed from=198.18.0.1"],
     *["session opened user=u1 user=u2", "session opened user=", "session opened "] * 2,
@@ -38,7 +42,8 @@ TEXTS = [
     *["action=deny src=10.0.0.1", "action=deny src=10.0.0.2", "action=deny src= src=1"] * 2,
 ]
 LINES = [
-    '<165>1 2023-12-31T08:00:00.5-05:30 gw1 vpn 12 7 [m@1 k="a\\]b" k=""][n][o q="\\"\\x\\\\"] up [a b="c"]',
+    '<165>1 2023-12-31T08:00:00.5-05:30 gw1 vpn 12 7 '
+    + '[m@1 k="a\\]b" k=""][n][o q="\\"\\x\\\\"] up [a b="c"]',
     f'<0>1 2024-12-31T23:59:57.123456+14:00 caf\xe9{PLUG} - - ID47 [bad  x="1"][ok x=" y=z"]',
     f"<191>1 2023-01-01T00:00:00+01:00 gw1 a +7 2147483648 -  two{SEPARATORS}lines ",
     "<30>1 2024-03-10T02:30:00Z gw1 a - - - in the gap",
@@ -56,7 +61,8 @@ def corrupted_lines(rng: random.Random, count: int) -> list[str]:
         text = rng.choice(LINES)
         for _ in range(rng.choice([0, 1, 1, 2])):
             at = rng.randrange(len(text))
-            text = text[:at] + rng.choice(["", *' \t\0-:[]\\"=<>.+Z012469']) + text[at + rng.randrange(2) :]
+            inserted = rng.choice(["", *' \t\0-:[]\\"=<>.+Z012469'])
+            text = text[:at] + inserted + text[at + rng.randrange(2) :]
         lines.append(text)
     return lines
 
@@ -65,7 +71,9 @@ def write_snapshot(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     files = _log_files(rng)
     tables = {
-        schemas.LOG_FILES: [(p, datetime(2023, rng.randint(11, 12), 1), c) for p, c in files.items()],
+        schemas.LOG_FILES: [
+            (p, datetime(2023, rng.randint(11, 12), 1), c) for p, c in files.items()
+        ],
         schemas.LOG_LINES: _log_lines(rng),
         schemas.LOG_RECORDS: _log_records(rng),
         schemas.STAGING: _staged_rows(rng),
@@ -100,7 +108,8 @@ def _time(rng: random.Random) -> datetime:
     busy = [datetime(2023, 12, 1, 6), datetime(2023, 12, 15, 18), datetime(2023, 12, 25)]
     some_day = datetime(2023, 9, 20) + timedelta(days=rng.randrange(110))
     base = rng.choice([*busy, some_day, some_day, IN_CLOCK_GAP, datetime(1970, 1, 1)])
-    return base + timedelta(minutes=rng.choice([-10, -5, -1, 0, 0, 5]), microseconds=rng.choice([0, 0, 1, -1]))
+    minutes, microseconds = rng.choice([-10, -5, -1, 0, 0, 5]), rng.choice([0, 0, 1, -1])
+    return base + timedelta(minutes=minutes, microseconds=microseconds)
 
 
 def _local_time(rng: random.Random) -> datetime:
@@ -146,7 +155,9 @@ def _log_files(rng: random.Random) -> dict[str, bytes]:
 
 
 def _log_lines(rng: random.Random) -> Iterator[tuple]:
-    extremes = [f"<30>1 2024-01-01T00:00:00Z {h} a - - - {PLUG * n}" for h in "h-" for n in (8096, 8097)]
+    extremes = [
+        f"<30>1 2024-01-01T00:00:00Z {h} a - - - {PLUG * n}" for h in "h-" for n in (8096, 8097)
+    ]
     for number, text in enumerate([*corrupted_lines(rng, 3000), *extremes, "", " \t", "\x0c"]):
         yield f"f{_hot(rng, 9)}", number, text
 
@@ -158,7 +169,11 @@ def _log_records(rng: random.Random) -> Iterator[tuple]:
     for number in range(2500):
         file = _hot(rng, 40)
         row = [f"f{file}", number, bytes([file]) * 20, rng.randrange(192), _local_time(rng)]
-        row += [rng.choice([0, 60, -330]), rng.choice([*HOSTS, "", PLUG * 255]), rng.choice([*APPS, None])]
+        row += [
+            rng.choice([0, 60, -330]),
+            rng.choice([*HOSTS, "", PLUG * 255]),
+            rng.choice([*APPS, None]),
+        ]
         row += [rng.choice(ids), rng.choice(ids), rng.choice(TEXTS), "rfc5424"]
         if rng.random() < 0.1:
             row[rng.choice([4, 5])] = None
@@ -174,15 +189,19 @@ def _staged_rows(rng: random.Random) -> Iterator[tuple]:
         row = (bytes([_hot(rng, 12)]) * 20, *names, _time(rng), *source, 1, None, rng.choice(TEXTS))
         yield from [row] * rng.choice([1, 1, 3])
     for file, length in ((3, 8096), (6, 8097)):
-        yield bytes([file]) * 20, "kern", "err", IN_CLOCK_GAP, PLUG * 255, "other", None, None, 1, PLUG * length
+        header = "kern", "err", IN_CLOCK_GAP, PLUG * 255, "other", None, None, 1
+        yield bytes([file]) * 20, *header, PLUG * length
 
 
 def _ledger(rng: random.Random, files: dict[str, bytes]) -> Iterator[tuple]:
     for number in range(150):
-        suffix = rng.choice(["", f".{rng.randrange(90)}", ".007", ".999999999", ".1234567890", ".x"])
+        suffix = rng.choice(
+            ["", f".{rng.randrange(90)}", ".007", ".999999999", ".1234567890", ".x"]
+        )
         path = f"{rng.choice(['', '/', 'a/', 'a/', 'a/b/'])}syslog_2024_13_0{_hot(rng, 1)}{suffix}"
         done = number % 3 > 0
-        yield number, bytes([number]) * 20, done, _time(rng), _time(rng) if done and number != 4 else None, path
+        times = _time(rng), _time(rng) if done and number != 4 else None
+        yield number, bytes([number]) * 20, done, *times, path
     now = datetime(2024, 1, 1)
     yield 200, b"known", True, now, now, "A/SYSLOG_KNOWN"
     yield 201, bytes.fromhex(model.fingerprint(files["a/syslog_renamed"])), True, now, now, "old"
@@ -194,7 +213,8 @@ def _messages(rng: random.Random) -> Iterator[tuple]:
     rows = []
     for _ in range(3000):
         host = _hot(rng, len(HOSTS))
-        upstream = f"x upstream={HOSTS[(host - rng.choice([0, 1, 2])) % len(HOSTS)]} upstream=nobody"
+        needed = HOSTS[(host - rng.choice([0, 1, 2])) % len(HOSTS)]
+        upstream = f"x upstream={needed} upstream=nobody"
         source = host, rng.choice([0] * 30 + [1]), rng.choice([_hot(rng, len(APPS)), 0, None])
         text = rng.choice([rng.choice(TEXTS)] * 9 + [upstream])
         ids = rng.choice([1, 1, 2, None]), rng.choice([1, None])
@@ -210,4 +230,5 @@ def _counts(rng: random.Random) -> Iterator[tuple]:
     for number in range(1200):
         day = date(2023, 9, 1) + timedelta(days=rng.randrange(130))
         count = rng.choice([0, 1, 1, 2, 3, 3, 5] * 5 + [40, 10**11])
-        yield number, _hot(rng, len(HOSTS)) // 2 * 2, rng.choice([_hot(rng, len(APPS)), None]), day, count
+        host, app = _hot(rng, len(HOSTS)) // 2 * 2, rng.choice([_hot(rng, len(APPS)), None])
+        yield number, host, app, day, count

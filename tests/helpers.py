@@ -36,10 +36,11 @@ def dictionary(spark: SparkSession, names: Iterable[str]) -> DataFrame:
 def message_table(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """Stored messages with ids in the given order. ``at`` is a time in seconds after `START`."""
     defaults = dict.fromkeys(["id_file", "id_facility", "id_host", "id_payload_type"], 0)
+    defaults |= {"id_severity": 6, "msg": ""}
     filled = []
     for number, row in enumerate(rows):
         time = START + timedelta(seconds=row.get("at", number))
-        own = {"id": number, "id_severity": 6, "msg": "", "created_on": time, "msg_date": time.date()}
+        own = {"id": number, "created_on": time, "msg_date": time.date()}
         filled.append(defaults | own | row)
     return frame(spark, MESSAGES.schema, filled)
 
@@ -50,7 +51,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     def tally(rows: Iterable[tuple]) -> Counter:
         return Counter(tuple(f"{v:.9g}" if isinstance(v, float) else v for v in r) for r in rows)
 
-    got, wanted = tally(actual.collect() if isinstance(actual, DataFrame) else actual), tally(expected)
+    got = tally(actual.collect() if isinstance(actual, DataFrame) else actual)
+    wanted = tally(expected)
     assert got == wanted, f"unexpected {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
 
 

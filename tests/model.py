@@ -17,7 +17,9 @@ FACILITIES = [
     *(f"local{n}" for n in range(8)),
 ]
 
-Record = namedtuple("Record", "pri local_ts offset_minutes host app proc_id msg_id msg payload_type")
+Record = namedtuple(
+    "Record", "pri local_ts offset_minutes host app proc_id msg_id msg payload_type"
+)
 Staged = namedtuple(
     "Staged",
     "file_path line_no file_hash facility severity created_on host payload_type app pid msg_id msg",
@@ -68,7 +70,8 @@ def parse(line: str) -> Record:
             local_ts = offset = None
             if stamp != "-":
                 aware = datetime.fromisoformat(stamp)
-                local_ts, offset = aware.replace(tzinfo=None), aware.utcoffset() // timedelta(minutes=1)
+                local_ts = aware.replace(tzinfo=None)
+                offset = aware.utcoffset() // timedelta(minutes=1)
             record = Record(int(pri), local_ts, offset, *nulled(*names), msg or "", "rfc5424")
         elif match := RFC3164.fullmatch(line):
             pri, stamp, *names, msg = match.groups()
@@ -168,8 +171,8 @@ class ModelStore:
         return report
 
     def with_source(self) -> list[tuple]:
-        order = "file_path created_on facility severity host app pid msg_id msg payload_type".split()
-        return [tuple(getattr(row, name) for name in order) for row in self.messages]
+        order = "file_path created_on facility severity host app pid msg_id msg payload_type"
+        return [tuple(getattr(row, name) for name in order.split()) for row in self.messages]
 
     def volume(self) -> list[tuple]:
         stored = Counter(map(group_of, self.messages))

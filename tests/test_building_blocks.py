@@ -61,19 +61,26 @@ def test_neighbours_reach_across_slices(skewed):
 
     ordered = OrderedRows(skewed, ["key"], ["time", "id"], reach=3)
     assert ordered.is_cut
-    assert_same_rows(ordered.with_neighbours(around), skewed.withColumns(around(whole_key())).collect())
+    assert_same_rows(
+        ordered.with_neighbours(around), skewed.withColumns(around(whole_key())).collect()
+    )
 
 
 def test_running_values_carry_across_slices(skewed):
     ordered = OrderedRows(skewed, ["key"], ["time", "id"])
     total, known = F.sum("id").over(whole_key()), F.last("rare", ignorenulls=True).over(whole_key())
-    assert_same_rows(ordered.with_running_sum("x", F.col("id")), skewed.select("*", total).collect())
-    assert_same_rows(ordered.with_last_known("x", F.col("rare")), skewed.select("*", known).collect())
+    assert_same_rows(
+        ordered.with_running_sum("x", F.col("id")), skewed.select("*", total).collect()
+    )
+    assert_same_rows(
+        ordered.with_last_known("x", F.col("rare")), skewed.select("*", known).collect()
+    )
 
 
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows_per_group_for_small_and_large_limits(skewed, count):
-    expected = skewed.withColumn("place", F.row_number().over(whole_key())).where(f"place <= {count}")
+    ranked = skewed.withColumn("place", F.row_number().over(whole_key()))
+    expected = ranked.where(f"place <= {count}")
     found = top_per_group(skewed, ["key"], [F.col("time"), F.col("id")], count, "place")
     assert_same_rows(found, expected.collect())
 
@@ -85,7 +92,10 @@ def test_percentiles_are_exact_across_bins(spark):
     histogram = [(key, *entry) for key in values for entry in Counter(values[key]).items()]
     histogram = frame(spark, "name string, value bigint, frequency bigint", histogram)
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    expected = [(k, *(v[(p * len(v) + 99) // 100 - 1] for p in percents.values())) for k, v in values.items()]
+    expected = [
+        (k, *(v[(p * len(v) + 99) // 100 - 1] for p in percents.values()))
+        for k, v in values.items()
+    ]
     assert_same_rows(percentiles(histogram, "name", percents), expected)
 
 
@@ -94,7 +104,8 @@ def test_new_ids_are_distinct_above_the_last_and_repeatable(spark):
         rows = spark.range(0, 5000, numPartitions=partitions).selectExpr("id AS key", "id % 4 AS n")
         rows = rows.withColumn("first", new_id(["key"], 77, F.col("n"))).where("n > 0")
         rows = rows.withColumn("number", F.expr("explode(sequence(1, n))"))
-        return dict(rows.select(F.struct("key", "number"), reserved_id(rows["first"], rows.number)).collect())
+        reserved = reserved_id(F.col("first"), F.col("number"))
+        return dict(rows.select(F.struct("key", "number"), reserved).collect())
 
     given = ids(1)
     assert given == ids(7) and len(set(given.values())) == 7500 and min(given.values()) > 77
@@ -144,6 +155,8 @@ def test_linked_groups_dont_depend_on_which_elements_count_as_common(spark, crow
 
 
 def test_items_that_are_all_linked_are_not_paired_up(spark):
-    members = spark.range(100_000).selectExpr("id AS item", "explode(array(-1, -2, id DIV 2)) AS element")
+    members = spark.range(100_000).selectExpr(
+        "id AS item", "explode(array(-1, -2, id DIV 2)) AS element"
+    )
     found = linked_groups(members, Likeness(2, Fraction(1, 4))).drop("item").distinct()
     assert_same_rows(found, [(0, 100_000, 99_999)])

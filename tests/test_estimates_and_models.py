@@ -14,7 +14,15 @@ import numpy as np
 import pytest
 
 from logloom import Snapshot
-from logloom.analytics import behaviour, classification, estimates, outages, search, templates, volume
+from logloom.analytics import (
+    behaviour,
+    classification,
+    estimates,
+    outages,
+    search,
+    templates,
+    volume,
+)
 from logloom.queries import texts, traffic, troubleshooting
 from logloom.queries.presets import NAMED_COUNTS_SQL, NAMED_MESSAGES_SQL
 from logloom.schemas import COUNTS
@@ -32,7 +40,10 @@ def close_to(count: int):
 
 
 def test_distinct_texts_are_within_five_percent(spark, data_dir):
-    exact = named(data_dir, "SELECT msg_date, count(*), count(DISTINCT msg) FROM named GROUP BY ROLLUP (msg_date)")
+    exact = named(
+        data_dir,
+        "SELECT msg_date, count(*), count(DISTINCT msg) FROM named GROUP BY ROLLUP (msg_date)",
+    )
     found = {day: rest for day, *rest in texts.approx_distinct_texts(spark, data_dir).collect()}
     assert found == {day: [count, close_to(distinct)] for day, count, distinct in exact}
 
@@ -40,10 +51,14 @@ def test_distinct_texts_are_within_five_percent(spark, data_dir):
 def test_weekly_addresses_are_within_five_percent(spark, data_dir):
     seen = defaultdict(set)
     for day, text in named(data_dir, "SELECT msg_date, msg FROM named"):
-        seen[day] |= {w.partition("=")[2] for w in text.split(" ") if w.startswith(("src=", "from="))}
+        seen[day] |= {
+            w.partition("=")[2] for w in text.split(" ") if w.startswith(("src=", "from="))
+        }
 
     def distinct(last: date, days: int):
-        return close_to(len({a for n in range(days) for a in seen.get(last - timedelta(n), ()) if a}))
+        return close_to(
+            len({a for n in range(days) for a in seen.get(last - timedelta(n), ()) if a})
+        )
 
     found = {day: rest for day, *rest in texts.approx_weekly_addresses(spark, data_dir).collect()}
     assert found == {day: [distinct(day, 1), distinct(day, 7)] for day in seen}
@@ -51,7 +66,8 @@ def test_weekly_addresses_are_within_five_percent(spark, data_dir):
 
 def test_address_sketches_outlive_their_messages(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
-    for day, addresses in ((0, range(60_000)), (1, range(30_000, 90_000)), (1, range(30_000, 30_100))):
+    batches = [(0, range(60_000)), (1, range(30_000, 90_000)), (1, range(30_000, 30_100))]
+    for day, addresses in batches:
         batch = message_table(spark, [{"at": day * 86400, "msg": f"src={a}"} for a in addresses])
         sketches = estimates.update_address_sketches(batch, tables)
     first, second, third = (START.date() + timedelta(n) for n in range(3))
@@ -62,7 +78,9 @@ def test_address_sketches_outlive_their_messages(spark, tmp_path):
 
 def test_samples_are_full_sized_fair_and_repeatable(spark, data_dir):
     ranked = "row_number() OVER (h ORDER BY created_on, id), count(*) OVER h"
-    rows = named(data_dir, f"SELECT id, id_host, {ranked} FROM named WINDOW h AS (PARTITION BY id_host)")
+    rows = named(
+        data_dir, f"SELECT id, id_host, {ranked} FROM named WINDOW h AS (PARTITION BY id_host)"
+    )
     place, totals = {r[0]: r[2] for r in rows}, {r[1]: r[3] for r in rows}
     sample = troubleshooting.sample_per_host(spark, data_dir).collect()
     assert Counter(row.id_host for row in set(sample)) == {h: min(n, 50) for h, n in totals.items()}
@@ -86,10 +104,15 @@ def test_classifiers_beat_the_commonest_label_on_held_out_messages(
     spark, any_size_dir, job, label, also_predicted, error_ratio
 ):
     training = f"{label} IS NOT NULL AND created_on < '{texts.TRAINING_END}'"
-    seen = Counter(name for (name,) in named(any_size_dir, f"SELECT {label} FROM named WHERE {training}"))
+    seen = Counter(
+        name for (name,) in named(any_size_dir, f"SELECT {label} FROM named WHERE {training}")
+    )
     cases = f"{label} IS NOT NULL AND NOT ({training}) OR {also_predicted}"
     found = job(spark, any_size_dir).collect()
-    assert_same_rows([row[:2] for row in found], named(any_size_dir, f"SELECT id, {label} FROM named WHERE {cases}"))
+    assert_same_rows(
+        [row[:2] for row in found],
+        named(any_size_dir, f"SELECT id, {label} FROM named WHERE {cases}"),
+    )
     assert {predicted for *_, predicted in found} <= set(seen)
 
     held_out = [(actual, predicted) for _, actual, predicted in found if actual is not None]
@@ -107,14 +130,17 @@ def test_unseen_texts_fall_back_to_their_words_and_then_to_the_commonest_label(s
 
 
 def test_the_forecast_is_no_worse_than_repeating_last_week(spark, any_size_dir):
-    statement = "SELECT host, msg_date, sum(msg_count) FROM counts WHERE host IS NOT NULL GROUP BY ALL"
+    statement = "SELECT host, msg_date, sum(msg_count) FROM counts WHERE host NOTNULL GROUP BY ALL"
     rows = sql_over(any_size_dir).execute(f"WITH {NAMED_COUNTS_SQL} {statement}").fetchall()
-    totals, start = Counter({(host, day): total for host, day, total in rows}), traffic.FORECAST_START
+    totals = Counter({(host, day): total for host, day, total in rows})
+    start = traffic.FORECAST_START
     days = {start + timedelta(n): start + timedelta(n % 7 - 7) for n in range(14)}
     hosts = {host for host, day in totals if day < start}
 
     found = traffic.forecast_host_volume(spark, any_size_dir).collect()
-    assert_same_rows([row[:3] for row in found], [(h, d, totals[h, d]) for h in hosts for d in days])
+    assert_same_rows(
+        [row[:3] for row in found], [(h, d, totals[h, d]) for h in hosts for d in days]
+    )
     assert all(row.forecast_count >= 0 for row in found)
     repeated = sum(abs(totals[host, days[day]] - actual) for host, day, actual, _ in found)
     assert sum(abs(forecast - actual) for *_, actual, forecast in found) <= repeated
@@ -126,7 +152,9 @@ def test_the_forecast_keeps_the_week_but_not_a_burst_and_ignores_the_future(spar
 
     history = {START.date() - timedelta(n): usual(START - timedelta(n)) for n in range(1, 40)}
     history |= {START.date() - timedelta(4): 9000, START.date(): 5000}
-    counts = frame(spark, COUNTS.schema, [(n, 0, None, *day) for n, day in enumerate(history.items())])
+    counts = frame(
+        spark, COUNTS.schema, [(n, 0, None, *day) for n, day in enumerate(history.items())]
+    )
     found = volume.forecast_host_volume(counts, dictionary(spark, ["gw1"]), START.date()).collect()
     assert [row.forecast_count for row in found] == [usual(row.msg_date) for row in found]
 
@@ -183,19 +211,28 @@ def test_every_message_gets_one_mined_template(spark, data_dir):
 def test_an_hour_is_unusual_by_its_own_hosts_standard(spark):
     rng = random.Random(0)
     usual = [["tick 1", "tock 2"], ["disk 3 failed", "tick 1"]]
-    rows = [{"id_host": h, "at": n * 360, "msg": rng.choice(usual[h])} for h in (0, 1) for n in range(480)]
-    rows += [{"id_host": h, "at": 30 * 3600, "msg": "disk 9 failed"} for h in (0, 1) for _ in range(4)]
-    names = dictionary(spark, ["calm", "ailing"]), dictionary(spark, []), dictionary(spark, model.SEVERITIES)
-    first, second = behaviour.unusual_host_hours(message_table(spark, rows), *names).orderBy("score").tail(2)[::-1]
-    assert (first.host, first.hour_start, first.msg_count) == ("calm", START + timedelta(hours=30), 14)
+    rows = [
+        {"id_host": h, "at": n * 360, "msg": rng.choice(usual[h])}
+        for h in (0, 1)
+        for n in range(480)
+    ]
+    rows += [
+        {"id_host": h, "at": 30 * 3600, "msg": "disk 9 failed"} for h in (0, 1) for _ in range(4)
+    ]
+    names = (dictionary(spark, entries) for entries in (["calm", "ailing"], [], model.SEVERITIES))
+    scored = behaviour.unusual_host_hours(message_table(spark, rows), *names)
+    second, first = scored.orderBy("score").tail(2)
+    assert first[:3] == ("calm", START + timedelta(hours=30), 14)
     assert (first.main_aspect, first.main_value) == ("template", "disk # failed")
     assert first.score > 1.5 * second.score
 
 
 def test_every_host_hour_gets_a_score(spark, data_dir):
     found = traffic.unusual_host_hours(spark, data_dir).where("abs(score) < 1000")
-    hours = "SELECT host, date_trunc('hour', created_on), count(*) FROM named WHERE host IS NOT NULL"
-    assert_same_rows(found.select("host", "hour_start", "msg_count"), named(data_dir, f"{hours} GROUP BY ALL"))
+    hours = "SELECT host, date_trunc('hour', created_on), count(*) FROM named WHERE host NOTNULL"
+    assert_same_rows(
+        found.select("host", "hour_start", "msg_count"), named(data_dir, f"{hours} GROUP BY ALL")
+    )
 
 
 def test_root_causes_of_two_simultaneous_outages(spark):
@@ -224,5 +261,6 @@ def test_suspects_of_each_outage_are_ranked_by_score(spark, data_dir):
     assert by_outage
     for suspects in by_outage.values():
         scores = [row.score for row in suspects]
-        assert [row.place for row in suspects] == list(range(1, len(scores) + 1)) and len(scores) > 1
+        assert len(suspects) > 1
+        assert [row.place for row in suspects] == list(range(1, len(suspects) + 1))
         assert scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1

@@ -18,7 +18,9 @@ NOW = datetime(2024, 2, 1)
 
 
 def per_day(rows, amount: str) -> dict[int, int]:
-    return dict(rows.selectExpr("day(msg_date) AS d", f"{amount} AS n").groupBy("d").sum("n").collect())
+    return dict(
+        rows.selectExpr("day(msg_date) AS d", f"{amount} AS n").groupBy("d").sum("n").collect()
+    )
 
 
 def test_every_file_gets_its_outcome_and_a_second_import_adds_nothing(spark, tmp_path):
@@ -66,7 +68,9 @@ def test_every_file_gets_its_outcome_and_a_second_import_adds_nothing(spark, tmp
 
     tables = MESSAGES, COUNTS, NAMES, FLAGGED_LINES, REFUSED_FILES
     before = [store.read(table).collect() for table in tables]
-    again = dict(import_directory(spark, logs, root, settings).select("file_path", "outcome").collect())
+    again = dict(
+        import_directory(spark, logs, root, settings).select("file_path", "outcome").collect()
+    )
     assert (again["a/syslog_good"], again["b/syslog_copy"]) == ("known_path", "duplicate")
     store.refresh()
     for table, rows in zip(tables, before):
@@ -89,7 +93,8 @@ def test_retention_counts_days_with_messages_and_counts_outlive_them(spark, tmp_
         import_directory(spark, logs, tmp_path / "store", ImportSettings(days_to_keep=2))
 
         store = Store(spark, tmp_path / "store")
-        assert (per_day(store.messages, "1"), per_day(store.counts, "msg_count")) == (stored, counted)
+        assert per_day(store.messages, "1") == stored
+        assert per_day(store.counts, "msg_count") == counted
         on_disk = (tmp_path / "store" / MESSAGES.name).rglob("msg_date=*")
         assert {int(path.name[-2:]) for path in on_disk} == set(stored)
         for row in store.counts.collect():
@@ -124,7 +129,9 @@ def test_vanished_files_and_absurd_dates_dont_stop_an_import(spark, tmp_path):
     extremes = line("9999-12-31T23:00:00-14:00") + line("0001-01-01T00:00:00+14:00")
     files = {"syslog_1": extremes + line("1582-10-10"), "syslog_2": line("2024-01-01")}
     folder = LogFolder(spark, write_files(tmp_path / "logs", files))
-    listed = frame(spark, "file_path string, size_bytes bigint", [(n, len(files[n])) for n in files])
+    listed = frame(
+        spark, "file_path string, size_bytes bigint", [(n, len(files[n])) for n in files]
+    )
     (tmp_path / "logs" / "syslog_2").unlink()
 
     store = Store(spark, tmp_path / "store")
@@ -141,7 +148,8 @@ def test_an_empty_folder_makes_an_empty_store(spark, tmp_path):
 
 def test_a_backlog_is_cut_by_the_months_of_the_files_on_disk(spark, tmp_path):
     files = {"syslog_b": line("2024-01-01"), "syslog_a": line("2024-02-02")}
-    folder, store = LogFolder(spark, write_files(tmp_path / "logs", files)), Store(spark, tmp_path / "s")
+    folder = LogFolder(spark, write_files(tmp_path / "logs", files))
+    store = Store(spark, tmp_path / "store")
     for name, month in (("syslog_b", 1), ("syslog_a", 2)):
         os.utime(tmp_path / "logs" / name, (0, datetime(2024, month, 15).timestamp()))
     assert len(importing.import_backlog(folder, store, ImportSettings(days_to_keep=1))) == 2
@@ -149,7 +157,9 @@ def test_a_backlog_is_cut_by_the_months_of_the_files_on_disk(spark, tmp_path):
     assert per_day(store.counts, "msg_count") == {1: 1, 2: 1}
 
 
-def test_publishing_a_staged_batch_keeps_old_ids_and_orphans_as_they_are(spark, tmp_path, awkward_dir):
+def test_publishing_a_staged_batch_keeps_old_ids_and_orphans_as_they_are(
+    spark, tmp_path, awkward_dir
+):
     snapshot = Snapshot(spark, awkward_dir)
     store = maintenance.adopt(snapshot, Store(spark, tmp_path / "store"), with_staging=True)
     with pytest.raises(ValueError, match="already holds"):
@@ -187,8 +197,12 @@ def fragmented(spark, tmp_path) -> Store:
     store = Store(spark, tmp_path / "store")
     rows = [{"at": n % 3 * 86400, "id_host": int(n % 6 == 1), "msg": f"m{n}"} for n in range(900)]
     for start in (0, 300, 600):
-        store.copy_in(MESSAGES, message_table(spark, rows).where(f"id BETWEEN {start} AND {start + 299}"))
-    names = [("host", 0, "gw1"), ("host", 1, "nas"), ("facility", 0, "kern"), ("severity", 6, "info")]
+        store.copy_in(
+            MESSAGES, message_table(spark, rows).where(f"id BETWEEN {start} AND {start + 299}")
+        )
+    names = [
+        ("host", 0, "gw1"), ("host", 1, "nas"), ("facility", 0, "kern"), ("severity", 6, "info")
+    ]
     store.append(NAMES, frame(spark, NAMES.schema, [*names, ("payload_type", 0, "rfc5424")]))
     store.publish()
     return store

@@ -42,7 +42,8 @@ def test_changes_appear_together_on_publishing(spark, tables):
     tables.replace(NUMBERS, tables.read(NUMBERS, ["a"]).selectExpr("part", "n + 10 AS n"), ["a"])
     tables.append(NOTES, frame(spark, NOTES.schema, [("changed",)]))
     reader = TableSet(spark, tables.root)
-    assert (numbers_in(tables), numbers_in(reader), reader.read(NOTES).count()) == ([2, 11], [1, 2], 0)
+    assert numbers_in(tables) == [2, 11]
+    assert (numbers_in(reader), reader.read(NOTES).count()) == ([1, 2], 0)
 
     tables.publish()
     reader.refresh()

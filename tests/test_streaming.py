@@ -15,7 +15,15 @@ from logloom.schemas import LEDGER, LOG_LINES, STAGING
 from logloom.sources.releases import TableSet
 from logloom.streaming import monitors, routing, watcher
 from tests import model
-from tests.helpers import START, assert_same_rows, dictionary, frame, line, message_table, write_files
+from tests.helpers import (
+    START,
+    assert_same_rows,
+    dictionary,
+    frame,
+    line,
+    message_table,
+    write_files,
+)
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -44,7 +52,9 @@ def feed(spark, tmp_path):
 def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, monkeypatch):
     logs, checkpoint = tmp_path / "my logs", tmp_path / "checkpoint"
     head = line("2024-01-03", host="twin") * 1000
-    write_files(logs, {"a b/syslog_1": line("2024-01-01"), "syslog_bad": head + line("2024-01-03", "-")})
+    write_files(
+        logs, {"a b/syslog_1": line("2024-01-01"), "syslog_bad": head + line("2024-01-03", "-")}
+    )
 
     def watch(every=None):
         settings = ImportSettings(days_to_keep=1)
@@ -53,7 +63,10 @@ def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, mon
     running = watch(timedelta(milliseconds=100))
     running.processAllAvailable()
     running.stop()
-    write_files(logs, {"syslog_2": line("2024-01-02"), "syslog_copy": line("2024-01-01"), "syslog_twin": head})
+    write_files(
+        logs,
+        {"syslog_2": line("2024-01-02"), "syslog_copy": line("2024-01-01"), "syslog_twin": head},
+    )
 
     def crash(store):
         raise ConnectionError
@@ -73,7 +86,9 @@ def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, mon
 
 def test_each_file_is_announced_once_however_old(spark, tmp_path):
     logs, table = tmp_path / "logs", str(tmp_path / "announced")
-    folder = LogFolder(spark, write_files(logs, {"syslog_1": b"abc", "syslog_0": b"", "other": b"x"}))
+    folder = LogFolder(
+        spark, write_files(logs, {"syslog_1": b"abc", "syslog_0": b"", "other": b"x"})
+    )
     watcher.announce_files(folder, table, str(tmp_path / "checkpoint")).awaitTermination()
     write_files(logs, {"syslog_1": b"changed", "a [b]/SYSLOG_50%": b"abc", "syslog_2.gz": b"x"})
     os.utime(logs / "a [b]" / "SYSLOG_50%", (0, 0))
@@ -91,7 +106,9 @@ def test_lines_are_routed_once_each_with_their_raw_text(spark, tmp_path, feed):
         "invalid": "<30>1 2024-01-01T00:00:00Z - a - - -",
         "accepted": "<30>1 2024-01-01T00:00:00Z gw1 a - - -",
     }
-    batches = [frame(spark, LOG_LINES.schema, [(f, 1, text) for text in routes.values()]) for f in "ab"]
+    batches = [
+        frame(spark, LOG_LINES.schema, [(f, 1, text) for text in routes.values()]) for f in "ab"
+    ]
     out, settings = str(tmp_path / "routed"), ImportSettings(excluded=["nas"])
     feed(batches, lambda lines, checkpoint: routing.route_lines(lines, out, checkpoint, settings))
     assert_same_rows(spark.read.parquet(out).select("route", "line"), [*routes.items()] * 2)
@@ -103,7 +120,10 @@ def test_running_counts_take_late_rows_and_skip_replays(spark, tmp_path, feed):
         keys = "file_hash", "created_on", "app"
         return frame(spark, STAGING.schema, [dict(zip(keys, row), host="gw1") for row in rows])
 
-    entries = [{"id": 1, "file_hash": b"p", "is_complete": False}, {"id": 2, "file_hash": b"c", "is_complete": True}]
+    entries = [
+        {"id": 1, "file_hash": b"p", "is_complete": False},
+        {"id": 2, "file_hash": b"c", "is_complete": True},
+    ]
     ledger, tables = frame(spark, LEDGER.schema, entries), TableSet(spark, tmp_path / "tables")
     future = datetime(2037, 1, 1)
     batches = [
@@ -124,7 +144,9 @@ def test_late_errors_complete_an_alert_and_update_it(spark, tmp_path, feed):
     names = dictionary(spark, ["gw1"]), dictionary(spark, model.SEVERITIES)
     tables = TableSet(spark, tmp_path / "tables")
     batches = [errors(10, 10, 299, 10**8), errors(300, 599, 600), errors(0)]
-    feed(batches, lambda rows, checkpoint: monitors.alert_on_errors(rows, *names, tables, checkpoint))
+    feed(
+        batches, lambda rows, checkpoint: monitors.alert_on_errors(rows, *names, tables, checkpoint)
+    )
     assert_same_rows(tables.read(monitors.ERROR_ALERTS), [("gw1", START, 6, START)])
 
 
