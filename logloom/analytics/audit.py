@@ -29,7 +29,7 @@ def fingerprint_collisions(files: DataFrame) -> DataFrame:
 
     Only the first 32 KiB make a fingerprint, so a skipped file may be ``identical`` to the kept
     one, ``shorter``, ``longer`` or ``diverged``. ``lost_bytes`` follow their common beginning.
-    Only colliding files are compared, and chunk by chunk, so no whole file is ever shuffled.
+    A file is compared only with the kept one, and chunk by chunk, so many tasks share the work.
     """
     prints = files.withColumns({"file_hash": fingerprint(), "size": F.length("content")})
     prints = materialize(prints.select("file_path", "file_hash", "size"), "fingerprints")

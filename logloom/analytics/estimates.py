@@ -39,17 +39,14 @@ def update_address_sketches(messages: DataFrame, tables: TableSet) -> DataFrame:
     Adding a message twice changes nothing, and a day's sketch stays when its messages expire.
     """
     addresses = F.array_remove(field_values(F.col("msg"), "src", "from"), "")
-    sketches = (
+    new = (
         messages.select("msg_date", F.explode_outer(addresses).alias("address"))
         .groupBy("msg_date")
         .agg(F.hll_sketch_agg("address", SKETCH_BITS).alias("sketch"))
-        .union(tables.read(ADDRESS_SKETCHES))
-        .groupBy("msg_date")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
-    stored = tables.replace(ADDRESS_SKETCHES, sketches)
-    tables.publish()
-    return stored
+    with tables.changes():
+        days = new.union(tables.read(ADDRESS_SKETCHES)).groupBy("msg_date")
+        return tables.replace(ADDRESS_SKETCHES, days.agg(F.hll_union_agg("sketch").alias("sketch")))
 
 
 def addresses_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:

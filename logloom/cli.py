@@ -43,7 +43,7 @@ def _watch(store: Store, args: Namespace) -> None:
 
 def _sql(store: Store, args: Namespace) -> None:
     """Run a SQL statement on the views v_syslog_msg and v_syslog_msg_stat, or their tables."""
-    register_views(store)
+    register_views(store, args.day_column)
     result = store.spark.sql(args.statement)
     if args.output:
         result.write.parquet(args.output)
@@ -112,6 +112,7 @@ def _parser() -> ArgumentParser:
 
     sql = command(_sql)
     sql.add_argument("statement")
+    sql.add_argument("--day-column", default="msg_date", help="what the views call the UTC day")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print")
     sql.add_argument("--output", help="write all rows to this new Parquet folder instead")
 

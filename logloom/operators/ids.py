@@ -1,7 +1,7 @@
 """New unique ids without a global sort or a sequence that all tasks would have to share.
 
 The numbers after the last used id are dealt out to lanes in turn, like cards, and each lane hands
-out its own. Ids have small gaps, and a retried task gives the same ones again.
+out its own. Ids have gaps, and a retried task gives the same ones again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 1024
+LANES = 16_384
 
 # monotonically_increasing_id keeps the row's number in these low bits, and its partition above.
 _ROW_BITS = 33

@@ -61,13 +61,14 @@ def volume_view(star: StarSchema) -> DataFrame:
     )
 
 
-def register_views(star: StarSchema) -> None:
+def register_views(star: StarSchema, day_column: str = "msg_date") -> None:
     """Make both views, and the tables behind them, available to ``spark.sql``.
 
-    They show the store as it is now; register them again to see later imports.
+    They show the store as it is now; register them again to see later imports. ``day_column`` is
+    what they call the UTC day, for existing SQL that knows it under another name such as ``date``.
     """
     views = {MESSAGE_VIEW: message_view(star), STATS_VIEW: stats_view(star)}
     views |= {table.name: star.read(table) for table in (MESSAGES, COUNTS, LEDGER)}
     views |= {f"syslog_{kind}": names for kind, names in star.dictionaries.items()}
     for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+        rows.withColumnRenamed("msg_date", day_column).createOrReplaceTempView(name)

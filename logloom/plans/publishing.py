@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_now
@@ -12,7 +12,7 @@ from logloom.operators import ledger
 from logloom.operators.counts import daily_counts, merge_daily_counts
 from logloom.operators.dictionaries import encode_counts, encode_messages, new_names
 from logloom.operators.ids import new_id, with_row_ids
-from logloom.operators.integrity import IntegrityError, orphan_report
+from logloom.operators.integrity import require_parents
 from logloom.operators.retention import Retention, batch_days, drop_expired_rows
 from logloom.schemas import COUNTS, DICTIONARIES, LEDGER, MESSAGES, NAMES, STAGING
 from logloom.session import run_together
@@ -30,16 +30,14 @@ def fill_staging(store: Store, staged_lines: DataFrame, now: datetime | None = N
 
     What an unfinished batch left in either is discarded. `complete_import` finishes the batch.
     """
-    store.refresh()
-    files = staged_lines.select("file_path", "file_hash").distinct()
-    unseen = ledger.unseen_files(files, ledger.purge_incomplete(store.ledger))
-    id_file = new_id(["file_path"], store.last_id("file"))
-    entries = store.replace(LEDGER, ledger.new_entries(unseen, id_file, now or utc_now()), PENDING)
-    rows = staged_lines.join(entries, ["file_path", "file_hash"], "left_semi")
-    store.replace(STAGING, rows)
-    spark = store.spark
-    store.note_ids(MESSAGES.empty(spark), COUNTS.empty(spark), entries, NAMES.empty(spark))
-    store.publish()
+    with store.changes():
+        files = staged_lines.select("file_path", "file_hash").distinct()
+        unseen = ledger.unseen_files(files, ledger.purge_incomplete(store.ledger))
+        entry_id = new_id(["file_path"], store.last_id("file"))
+        entries = ledger.new_entries(unseen, entry_id, now or utc_now())
+        entries = store.replace(LEDGER, entries, PENDING)
+        store.replace(STAGING, staged_lines.join(entries, ["file_path", "file_hash"], "left_semi"))
+        store.note_ids({LEDGER: entries})
 
 
 def complete_import(
@@ -49,18 +47,19 @@ def complete_import(
 
     Only rows of pending files on retained days become messages. Running it again adds nothing.
     """
-    store.refresh()
-    staged, pending = store.staging, store.read(LEDGER, PENDING)
-    retention = Retention.of(store.days.union(batch_days(staged)), days_to_keep)
-    drop_expired_days(store, retention)
-    store.drop(STAGING)
-
-    numbered = with_row_ids(staged, store.last_id("message"))
-    admitted = drop_expired_rows(ledger.pending_rows(numbered, pending), retention)
-    entries = ledger.mark_complete(pending, admitted, store.messages, now or utc_now())
-    with scratch_scope():
+    with scratch_scope(), store.changes():
+        staged, pending = store.staging, store.read(LEDGER, PENDING)
+        retention = Retention.of(store.days.union(batch_days(staged)), days_to_keep)
+        drop_expired_days(store, retention)
+        store.drop(STAGING)
+
+        numbered = with_row_ids(staged, store.last_id("message"))
+        admitted = drop_expired_rows(ledger.pending_rows(numbered, pending), retention)
+        # Only in adopted tables can a pending file have messages already; else none need be read.
+        all_new = pending.where(F.col("id") <= store.last_id("loaded_file")).isEmpty()
+        retained = MESSAGES.empty(store.spark) if all_new else store.messages
+        entries = ledger.mark_complete(pending, admitted, retained, now or utc_now())
         add_batch(store, admitted, entries)
-    store.publish()
 
 
 def discard_unfinished_batch(store: Store) -> None:
@@ -77,7 +76,7 @@ def drop_expired_days(store: Store, retention: Retention) -> set[str]:
 
 
 def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
-    """Write a batch to dictionaries, messages, counts and ledger, ready for `Store.publish`.
+    """Write a batch to dictionaries, messages, counts and ledger, and check the new rows' ids.
 
     The work grows with the batch and the counts of its days, not with the stored messages.
 
@@ -112,15 +111,10 @@ def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
         return store.replace(COUNTS, by_partition(COUNTS, merged, stored.count() + size), days)
 
     messages, counts = run_together(spark, write_messages, write_counts)
-
-    def find_orphans() -> list[Row]:
-        new_counts = counts.where(F.col("id") > last_count_id)
-        report = orphan_report(messages, new_counts, entries, store.names)
-        return report.where("orphan_rows > 0").collect()
-
-    last_count_id = store.last_id("count")
-    orphans, _ = run_together(
-        spark, find_orphans, lambda: store.note_ids(messages, counts, entries, names)
+    written = {MESSAGES: messages, COUNTS: counts, LEDGER: entries, NAMES: names}
+    new_counts = counts.where(F.col("id") > store.last_id("count"))
+    run_together(
+        spark,
+        lambda: require_parents(messages, new_counts, entries, store.names),
+        lambda: store.note_ids(written),
     )
-    if orphans:
-        raise IntegrityError(f"The batch has ids without a parent: {orphans}")

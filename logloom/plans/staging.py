@@ -44,9 +44,9 @@ def assess_lines(lines: DataFrame, settings: ImportSettings) -> DataFrame:
 
 def stage_files(folder: LogFolder, tables: TableSet, settings: ImportSettings) -> DataFrame:
     """Stage every log file in the folder, copies included, and return the staged lines."""
-    with scratch_scope():
+    with scratch_scope(), tables.changes():
         files = materialize(folder.scan(settings.pattern).drop("modified_on"), "files")
-        return _publish_staged(tables, assess_lines(folder.read_lines(files), settings))
+        return _write_staged(tables, assess_lines(folder.read_lines(files), settings))
 
 
 def stage_archives(folder: LogFolder, tables: TableSet, settings: ImportSettings) -> DataFrame:
@@ -54,7 +54,7 @@ def stage_archives(folder: LogFolder, tables: TableSet, settings: ImportSettings
 
     A damaged archive gives no rows at all; it is listed in the table `DAMAGED_ARCHIVES`.
     """
-    with scratch_scope():
+    with scratch_scope(), tables.changes():
         archives = folder.list_files().where(is_archive(settings.pattern))
         inspected = materialize(inspect_archives(folder, archives), "archives")
         _, assessed = run_together(
@@ -62,22 +62,21 @@ def stage_archives(folder: LogFolder, tables: TableSet, settings: ImportSettings
             lambda: tables.replace(DAMAGED_ARCHIVES, inspected.where("damage IS NOT NULL")),
             lambda: assess_lines(read_archived_lines(folder, inspected), settings),
         )
-        return _publish_staged(tables, assessed)
+        return _write_staged(tables, assessed)
 
 
 def stage_records(records: DataFrame, tables: TableSet, excluded: Collection[str]) -> DataFrame:
     """Stage a stored table of decoded records, and return the staged lines."""
-    with scratch_scope():
-        return _publish_staged(tables, _assess_records(records, excluded))
+    with scratch_scope(), tables.changes():
+        return _write_staged(tables, _assess_records(records, excluded))
 
 
 def quarantine_records(
     records: DataFrame, tables: TableSet, excluded: Collection[str]
 ) -> DataFrame:
     """Write only the flagged lines of decoded records, and return the rejected ones."""
-    with scratch_scope():
+    with scratch_scope(), tables.changes():
         _write_flagged(tables, _assess_records(records, excluded))
-    tables.publish()
     return tables.read(FLAGGED_LINES, ["rejected"])
 
 
@@ -106,9 +105,7 @@ def _write_flagged(tables: TableSet, assessed: DataFrame) -> DataFrame:
     return tables.replace(FLAGGED_LINES, by_partition(FLAGGED_LINES, cleaning.flagged(assessed)))
 
 
-def _publish_staged(tables: TableSet, assessed: DataFrame) -> DataFrame:
+def _write_staged(tables: TableSet, assessed: DataFrame) -> DataFrame:
     flagged = _write_flagged(tables, assessed)
     rejected = materialize(cleaning.rejected_files(flagged), "rejected-files")
-    tables.replace(STAGED_LINES, cleaning.staging_rows(assessed, rejected))
-    tables.publish()
-    return tables.read(STAGED_LINES)
+    return tables.replace(STAGED_LINES, cleaning.staging_rows(assessed, rejected))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -42,6 +43,17 @@ def build_session(
     return SparkSession.builder.appName("logloom").config(map=options).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
+    """Change a setting within the block. A stream started in it keeps the changed value."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order.
 

@@ -91,7 +91,7 @@ def create_file(filesystem: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     if filesystem.get_file_info(path).type != FileType.NotFound:
         raise FileExistsError(path)
     folder = path.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}{os.path.splitext(path)[1]}"
     filesystem.create_dir(folder)
     try:
         with filesystem.open_output_stream(draft, compression=None) as target:

@@ -103,8 +103,7 @@ class LogFolder:
 
     def write_files(self, files: DataFrame) -> None:
         """Write each ``content`` to its ``file_path``. Files that exist are left as they are."""
-        rows = self.spread(files.select("file_path", "content"))
-        self.visit(rows, _write_file, "file_path string").count()
+        self.visit(files.select("file_path", "content"), _write_file, "file_path string").count()
 
     def spread(self, files: DataFrame) -> DataFrame:
         """Deal files out to all cores; by their own tiny size their rows would share one task."""

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,17 @@ class TableSet:
         self._dropped: list[str] = []
         self.progress: dict[str, Any] = content.get("progress", {})
 
+    @contextmanager
+    def changes(self) -> Iterator[None]:
+        """Work on the newest release and publish at the end. After an error nothing has changed."""
+        self.refresh()
+        try:
+            yield
+            self.publish()
+        except BaseException:
+            self.refresh()
+            raise
+
     def read(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
         """A table's rows. A table that was never written is empty."""
         return self._scan(table, self.folders(table, only))

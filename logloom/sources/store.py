@@ -14,6 +14,19 @@ from logloom.schemas import COUNTS, DICTIONARIES, LEDGER, MESSAGES, NAMES, STAGI
 from logloom.sources.filesystem import without_globs
 from logloom.sources.releases import TableSet
 
+# Where each table holds ids, named by their kind.
+ID_USES = {
+    MESSAGES: [
+        "id AS message",
+        "id_file AS file",
+        "id_file AS loaded_file",
+        *(f"id_{kind} AS {kind}" for kind in DICTIONARIES),
+    ],
+    COUNTS: ["id AS count", "id_host AS host", "id_app AS app"],
+    LEDGER: ["id AS file"],
+    NAMES: [f"IF(dictionary = '{kind}', id, NULL) AS {kind}" for kind in DICTIONARIES],
+}
+
 
 class StarSchema(ABC):
     """Read access to messages, their five dictionaries, the daily counts and the file ledger."""
@@ -89,20 +102,12 @@ class Store(TableSet, StarSchema):
         return self.spark.range(1, numPartitions=1).select(days)
 
     def last_id(self, kind: str) -> int:
-        """The highest id ever used for a ``message``, ``file``, ``count`` or dictionary entry."""
+        """The highest id of one kind in `ID_USES` that was ever given out or pointed at."""
         return self.progress.get(f"last_{kind}_id", 0)
 
-    def note_ids(
-        self, messages: DataFrame, counts: DataFrame, ledger: DataFrame, names: DataFrame
-    ) -> None:
-        """Raise `last_id` above all ids that these rows have or point at, even without a parent."""
-        parents = (f"id_{kind} AS {kind}" for kind in ("file", *DICTIONARIES))
-        uses = (
-            messages.selectExpr("id AS message", *parents),
-            counts.selectExpr("id AS count", "id_host AS host", "id_app AS app"),
-            ledger.selectExpr("id AS file"),
-            names.selectExpr(*(f"IF(dictionary = '{k}', id, NULL) AS {k}" for k in DICTIONARIES)),
-        )
+    def note_ids(self, written: Mapping[Table, DataFrame]) -> None:
+        """Raise `last_id` to the ids in these rows, so that no new id revives a broken link."""
+        uses = (rows.selectExpr(*ID_USES[table]) for table, rows in written.items())
         ids = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), uses)
         for kind, highest in zip(ids.columns, ids.groupBy().max().first()):
             self.progress[f"last_{kind}_id"] = max(self.last_id(kind), highest or 0)

@@ -21,19 +21,20 @@ from logloom.operators.counts import daily_counts
 from logloom.operators.dictionaries import with_name
 from logloom.operators.ledger import pending_rows
 from logloom.schemas import Table
-from logloom.sources.releases import TableSet, by_partition
+from logloom.session import overridden
+from logloom.sources.releases import TableSet
 from logloom.streaming.sinks import merge_partitions, publishing, start
 
 LIVE_COUNTS = Table(
     "live_counts", "msg_date date, host string, app string, msg_count bigint", partition="msg_date"
 )
-ERROR_ALERTS = Table(
-    "error_alerts",
-    "host string, window_start timestamp_ntz, error_count bigint, first_error_on timestamp_ntz",
-)
 ERROR_WINDOWS = Table(
-    "error_windows", f"{ERROR_ALERTS.schema}, msg_date date", partition="msg_date"
+    "error_windows",
+    "host string, window_start timestamp_ntz, error_count bigint, first_error_on timestamp_ntz, "
+    "msg_date date",
+    partition="msg_date",
 )
+ERROR_ALERTS = Table("error_alerts", ERROR_WINDOWS.schema, partition="msg_date")
 HOST_STATUS = Table(
     "host_status",
     "host string, msg_count bigint, error_count bigint, first_seen timestamp_ntz, "
@@ -91,10 +92,9 @@ def alert_on_errors(
             .agg(F.count("*").alias("error_count"), F.min("created_on").alias("first_error_on"))
             .withColumn("msg_date", utc_day("window_start"))
         )
-        merged = merge_partitions(tables, ERROR_WINDOWS, with_name(counted, "host", hosts), add_up)
-        raised = ERROR_ALERTS.conform(merged.where(F.col("error_count") >= min_errors))
-        unchanged = tables.read(ERROR_ALERTS).join(raised, ["host", "window_start"], "left_anti")
-        tables.replace(ERROR_ALERTS, by_partition(ERROR_ALERTS, unchanged.unionByName(raised)))
+        days = merge_partitions(tables, ERROR_WINDOWS, with_name(counted, "host", hosts), add_up)
+        alerts = tables.read(ERROR_WINDOWS, days).where(F.col("error_count") >= min_errors)
+        tables.replace(ERROR_ALERTS, alerts, days)
 
     needed = messages.select("id_host", "id_severity", "created_on")
     return start(publishing(needed, tables, update), checkpoint, every)
@@ -103,9 +103,15 @@ def alert_on_errors(
 def track_hosts(
     staged: DataFrame, tables: TableSet, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep `HOST_STATUS` current from a stream of staged rows."""
+    """Keep `HOST_STATUS` current from a stream of staged rows.
+
+    Every state partition writes a file in every batch. With just one row per host, the state gets
+    a partition per core instead of the many that the session's large shuffles need.
+    """
+    spark = staged.sparkSession
     writer = publishing(host_status(staged), tables, lambda rows: tables.replace(HOST_STATUS, rows))
-    return start(writer.outputMode("complete"), checkpoint, every)
+    with overridden(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        return start(writer.outputMode("complete"), checkpoint, every)
 
 
 def host_status(staged: DataFrame) -> DataFrame:

@@ -34,28 +34,27 @@ def publishing(
     def write(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_batch = f"last_batch_of_{query_id}"
-        tables.refresh()
-        if batch_id <= tables.progress.get(last_batch, -1):
-            # The batch still has to run, so that a stateful stream saves its state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope():
-            update(batch)
-        tables.progress[last_batch] = batch_id
-        tables.publish()
+        with scratch_scope(), tables.changes():
+            if batch_id > tables.progress.get(last_batch, -1):
+                update(batch)
+                tables.progress[last_batch] = batch_id
+            else:
+                # The batch still has to run, so that a stateful stream saves its state.
+                batch.write.format("noop").mode("append").save()
 
     return stream.writeStream.foreachBatch(write)
 
 
 def merge_partitions(
     tables: TableSet, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+) -> set[str]:
     """Rewrite just the partitions that the rows fall in, as ``combine`` of the old and new rows.
 
-    Returns the rewritten partitions.
+    Returns the values of those partitions.
     """
     rows = materialize(table.conform(rows), table.name)
     touched = dict(rows.groupBy(F.col(table.partition).cast("string")).count().collect())
     stored = tables.read(table, touched)
     size = stored.count() + sum(touched.values())
-    return tables.replace(table, by_partition(table, combine(stored.union(rows)), size), touched)
+    tables.replace(table, by_partition(table, combine(stored.union(rows)), size), touched)
+    return set(touched)

@@ -64,10 +64,12 @@ def watch(
     """`watch_directory` for a folder and a store that are already open."""
 
     def import_batch(files: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            report = import_files(folder, files, store, settings, retry_refused=False)
-            if log.isEnabledFor(logging.INFO):
-                log.info("Batch %d: %s", batch_id, summarize(report).collect())
+        # New archives and other foreign files start a batch too, which then has no rows.
+        if not files.isEmpty():
+            with scratch_scope():
+                report = import_files(folder, files, store, settings, retry_refused=False)
+                if log.isEnabledFor(logging.INFO):
+                    log.info("Batch %d: %s", batch_id, summarize(report).collect())
         if (batch_id + 1) % COMPACT_EVERY == 0:
             compact_store(store)
 

@@ -21,4 +21,6 @@ def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
     assert "|2|" in run("purge", "gw2", "gw3")
     assert "|gw1|\n+" in run("sql", "SELECT host FROM v_syslog_msg")
     assert "|4|" in run("sql", "SELECT sum(msg_count) FROM v_syslog_msg_stat")
+    oldest = run("sql", "SELECT min(date) FROM v_syslog_msg_stat", "--day-column", "date")
+    assert "|2024-01-01|" in oldest
     assert run("obsolete") == ""

@@ -50,6 +50,22 @@ def test_changes_appear_together_on_publishing(spark, tables):
     assert (numbers_in(reader), reader.read(NOTES).count()) == ([2, 11], 1)
 
 
+def test_changes_are_forgotten_after_an_error(tables):
+    with pytest.raises(ZeroDivisionError), tables.changes():
+        tables.drop(NUMBERS)
+        tables.progress["share"] = 1 / 0
+    assert (numbers_in(tables), tables.release) == ([1, 2], 1)
+
+
+def test_old_and_unfinished_releases_neither_pile_up_nor_count(spark, tables):
+    for _ in range(5):
+        tables.publish()
+    releases = on_disk(tables.root) / "_releases"
+    assert len(list(releases.iterdir())) == 2
+    (releases / "0000000007-stopped").mkdir()
+    assert TableSet(spark, tables.root).release == 6
+
+
 def test_a_writer_that_was_overtaken_cannot_publish(spark, tables):
     late = TableSet(spark, tables.root)
     tables.publish()

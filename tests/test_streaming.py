@@ -147,7 +147,7 @@ def test_late_errors_complete_an_alert_and_update_it(spark, tmp_path, feed):
     feed(
         batches, lambda rows, checkpoint: monitors.alert_on_errors(rows, *names, tables, checkpoint)
     )
-    assert_same_rows(tables.read(monitors.ERROR_ALERTS), [("gw1", START, 6, START)])
+    assert_same_rows(tables.read(monitors.ERROR_ALERTS), [("gw1", START, 6, START, START.date())])
 
 
 def test_a_late_row_never_replaces_a_newer_status(spark, tmp_path, feed):
