@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from logloom.analytics.errors import HOUR
 from logloom.analytics.templates import with_template
 from logloom.functions.times import slot_number, slot_start
-from logloom.operators.dictionaries import with_name
+from logloom.operators.dictionaries import decode, with_name
 from logloom.operators.joins import look_up
 from logloom.sources.scratch import materialize
 
 HOURS_OF_DAY = range(24)
-ASPECTS = ("app", "severity", "template")
+KIND = ("id_app", "id_severity", "template")
 
 # A host's own history is blended with this many imagined messages of the fleet's mix.
 FLEET_PRIOR = 10
@@ -58,66 +58,51 @@ def unusual_host_hours(
 ) -> DataFrame:
     """Score each hour of each host by how unlike the host's other hours its messages are.
 
-    The hour's mix of apps, of severities and of text templates is each compared with the host's
-    usual one by a log-likelihood ratio, its *surprise*. The hour itself is left out of what is
-    usual, so a large burst can't make itself look normal. ``score`` is the summed surprise in
-    standard deviations above the host's mean; ``main_aspect`` and ``main_value`` tell why.
+    A message's kind is its app, severity and text template. An hour's mix of kinds is compared with
+    the host's usual one by a log-likelihood ratio, its ``surprise``. The hour itself is left out of
+    what is usual, so a large burst can't make itself look normal. ``score`` is the surprise in
+    standard deviations above the host's mean, and the ``main_`` columns name the kind behind it.
     """
     hour = slot_number(F.col("created_on"), HOUR).alias("hour")
-    cells = with_template(messages).groupBy("id_host", hour, "id_app", "id_severity", "template")
-    cells = materialize(cells.count(), "host-hours")
-    cells = with_name(with_name(cells, "app", apps, "left"), "severity", severities, "left")
+    cells = with_template(messages).groupBy("id_host", hour, *KIND).agg(F.count("*").alias("seen"))
+    cells = materialize(cells, "host-hours").withColumn("kind", F.xxhash64(*KIND))
     usual = materialize(_usual_mix(cells), "usual-mix")
 
     seen, msg_count, surprise = F.col("seen"), F.col("msg_count"), F.col("surprise")
     usual_share = (F.col("weight") - seen) / (F.col("total_weight") - msg_count)
-    by_aspect = {f"{a}_surprise": F.sum(F.when(F.col("aspect") == a, surprise)) for a in ASPECTS}
     hours = (
-        _by_trait(cells.repartition("id_host", "hour"))
-        .groupBy("id_host", "hour", "trait", "aspect", "value")
-        .agg(F.sum("count").alias("seen"))
-        # Every message has one trait of each aspect.
-        .withColumn("traits", F.sum(seen).over(Window.partitionBy("id_host", "hour")))
-        .withColumn("msg_count", F.expr(f"traits DIV {len(ASPECTS)}"))
-        .join(usual, ["id_host", "trait"])
+        cells.join(usual, ["id_host", "kind"])
+        .withColumn("msg_count", F.sum(seen).over(Window.partitionBy("id_host", "hour")))
         .withColumn("surprise", seen * F.log(seen / msg_count / usual_share))
-        .groupBy("id_host", "hour", "msg_count")
+        .groupBy("id_host", "hour")
         .agg(
-            *(total.alias(name) for name, total in by_aspect.items()),
-            F.max(F.struct(surprise, "aspect", "value")).alias("main"),
+            F.sum(seen).alias("msg_count"),
             F.sum(surprise).alias("surprise"),
+            F.max(F.struct(surprise, *KIND)).alias("main"),
         )
+        .select("*", *(f"main.{column}" for column in KIND))
     )
 
     of_host = Window.partitionBy("id_host")
     # The floor keeps a host whose hours are all alike from scoring on trifles.
     spread = F.greatest(F.stddev_pop(surprise).over(of_host), F.lit(1))
     scored = hours.withColumn("score", (surprise - F.avg(surprise).over(of_host)) / spread)
-    return with_name(scored, "host", hosts).select(
+    named = with_name(decode(scored, {"host": hosts, "app": apps}), "severity", severities, "left")
+    return named.select(
         "host",
         slot_start(F.col("hour"), HOUR).alias("hour_start"),
         "msg_count",
-        *by_aspect,
+        "surprise",
         "score",
-        F.col("main.aspect").alias("main_aspect"),
-        F.col("main.value").alias("main_value"),
+        *(F.col(column).alias(f"main_{column}") for column in ("app", "severity", "template")),
     )
 
 
-def _by_trait(cells: DataFrame) -> DataFrame:
-    """Each row once per aspect. An aspect with its value is a ``trait``, known by its hash."""
-    kept = [column for column in cells.columns if column in ("id_host", "hour", "count")]
-    traits = cells.unpivot(kept, list(ASPECTS), "aspect", "value")
-    return traits.withColumn("trait", F.xxhash64("aspect", "value"))
-
-
 def _usual_mix(cells: DataFrame) -> DataFrame:
-    """Per host and trait, its ``weight`` out of ``total_weight``: own messages plus the prior."""
-    own = _by_trait(cells).groupBy("id_host", "trait").agg(F.sum("count").alias("own"))
-    own = materialize(own, "host-traits")
-    message_count = F.sum("own") / len(ASPECTS)
-    fleet = own.groupBy("trait").agg(F.sum("own").alias("fleet"))
-    totals = own.groupBy("id_host").agg((message_count + FLEET_PRIOR).alias("total_weight"))
-    weight = F.col("own") + FLEET_PRIOR * F.col("fleet") / own.agg(message_count).scalar()
-    mix = look_up(look_up(own, fleet, ["trait"]), totals, ["id_host"])
-    return mix.select("id_host", "trait", weight.alias("weight"), "total_weight")
+    """Per host and kind, its ``weight`` out of ``total_weight``: own messages plus the prior."""
+    own = cells.groupBy("id_host", "kind").agg(F.sum("seen").alias("own"))
+    fleet = cells.groupBy("kind").agg(F.sum("seen").alias("fleet"))
+    totals = cells.groupBy("id_host").agg((F.sum("seen") + FLEET_PRIOR).alias("total_weight"))
+    weight = F.col("own") + FLEET_PRIOR * F.col("fleet") / cells.agg(F.sum("seen")).scalar()
+    mix = look_up(look_up(own, fleet, ["kind"]), totals, ["id_host"])
+    return mix.select("id_host", "kind", weight.alias("weight"), "total_weight")

@@ -46,7 +46,8 @@ def update_address_sketches(messages: DataFrame, tables: TableSet) -> DataFrame:
     )
     with tables.changes():
         days = new.union(tables.read(ADDRESS_SKETCHES)).groupBy("msg_date")
-        return tables.replace(ADDRESS_SKETCHES, days.agg(F.hll_union_agg("sketch").alias("sketch")))
+        tables.replace(ADDRESS_SKETCHES, days.agg(F.hll_union_agg("sketch").alias("sketch")))
+    return tables.read(ADDRESS_SKETCHES)
 
 
 def addresses_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:

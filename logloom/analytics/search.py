@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from logloom.functions.priority import CRITICAL_SEVERITIES, SEVERITIES
 from logloom.functions.text import contains_text
 from logloom.operators.dictionaries import decode, with_name
-from logloom.operators.ordered import SLICE, OrderedRows, top_per_group
+from logloom.operators.ordered import HAS_CUT, SLICE, OrderedRows, top_per_group
 from logloom.operators.views import between
 
 IN_TIME = ["created_on", "id"]
@@ -92,47 +94,42 @@ def collapse_repeats(messages: DataFrame) -> DataFrame:
     """
     columns = ["id_host", "id_app", "id_severity", "msg"]
     ordered = OrderedRows(messages.select(*IN_TIME, *columns), ["id_host"], IN_TIME)
-    single = {"first_id": "id", "first_on": "created_on", "last_on": "created_on"}
-    rows = ordered.sliced().withColumns({name: F.col(value) for name, value in single.items()})
-    runs = _fold_runs(rows.withColumn("repeat_count", F.lit(1)), ordered.window, apart=F.col("id"))
+    singles = ordered.sliced().selectExpr(
+        "*", "id AS first_id", "created_on AS first_on", "1 AS repeat_count"
+    )
+    runs = _fold_runs(singles, ordered.window, adjacent=F.lit(True))
     if ordered.is_cut:
+        may_go_on = F.col(HAS_CUT) & F.col("is_outer")
         by_host = Window.partitionBy("id_host").orderBy(*IN_TIME)
-        joined = _fold_runs(runs.where("is_outer"), by_host, apart=F.col(SLICE))
-        runs = runs.where("NOT is_outer").unionByName(joined)
-    return runs.select("first_id", *columns, "first_on", "last_on", "repeat_count")
+        across_cut = F.col(SLICE) != F.lag(SLICE).over(by_host)
+        joined = _fold_runs(runs.where(may_go_on), by_host, adjacent=across_cut)
+        runs = runs.where(~may_go_on).unionByName(joined)
+    return runs.selectExpr(
+        "first_id", *columns, "first_on", "created_on AS last_on", "repeat_count"
+    )
 
 
-def _fold_runs(runs: DataFrame, window: WindowSpec, apart: Column) -> DataFrame:
-    """Merge neighbouring runs of equal content whose ``apart`` values differ.
+def _fold_runs(runs: DataFrame, window: WindowSpec, adjacent: Column) -> DataFrame:
+    """Merge each run into the one before it, if their content is equal and they are ``adjacent``.
 
-    ``is_outer`` marks the first and the last merged run of each window.
+    A merged run is represented by its last row. ``is_outer`` marks each window's first and last.
     """
-    content = F.struct("id_app", "id_severity", "msg")
-
-    def joins(offset: int) -> Column:
-        same = content.eqNullSafe(F.lead(content, offset).over(window))
-        return same & (apart != F.lead(apart, offset).over(window))
-
+    same = (F.col(c).eqNullSafe(F.lag(c).over(window)) for c in ("id_app", "id_severity", "msg"))
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    head = F.struct("first_id", "first_on", F.expr("total - repeat_count AS before"))
-    return (
-        runs.withColumns(
-            {
-                "starts": ~joins(-1),
-                "ends": ~joins(1),
-                "is_last": F.lead(apart).over(window).isNull(),
-                "total": F.sum("repeat_count").over(so_far),
-            }
-        )
-        .where("starts OR ends")
-        .withColumn("head", F.last(F.when(F.col("starts"), head), ignorenulls=True).over(so_far))
-        .where("ends")
-        .withColumns(
-            {
-                "first_id": F.col("head.first_id"),
-                "first_on": F.col("head.first_on"),
-                "repeat_count": F.expr("total - head.before"),
-                "is_outer": F.expr("is_last OR head.before = 0"),
-            }
-        )
+    head = F.expr("IF(starts, struct(first_id, first_on, total - repeat_count AS before), NULL)")
+    marked = runs.withColumns(
+        {"starts": ~reduce(and_, same, adjacent), "total": F.sum("repeat_count").over(so_far)}
+    ).withColumns(
+        {
+            "head": F.last(head, ignorenulls=True).over(so_far),
+            "next_starts": F.lead("starts").over(window),
+        }
+    )
+    return marked.where("next_starts IS NOT FALSE").withColumns(
+        {
+            "first_id": F.col("head.first_id"),
+            "first_on": F.col("head.first_on"),
+            "repeat_count": F.expr("total - head.before"),
+            "is_outer": F.expr("next_starts IS NULL OR head.before = 0"),
+        }
     )

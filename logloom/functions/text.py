@@ -13,8 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole run of ASCII letters and digits that holds a digit. It is tried once per run.
-_NUMBER_LIKE = r"(?<!\p{Alpha})\p{Alpha}*\d\p{Alnum}*"
+# The next whole run of ASCII letters and digits that holds a digit, after the text before it in
+# group 1. Running up to a digit and stepping back is faster than trying a match at every position.
+_UP_TO_NUMBER_LIKE = r"\G((?:\D*\P{Alnum})?+)\p{Alpha}*\d\p{Alnum}*"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -73,4 +74,4 @@ def filled_field(text: Column, name: str) -> Column:
 
 def mask_numbers(text: Column) -> Column:
     """A text's template: ``port eth0 at 10.2.3.4`` becomes ``port # at #.#.#.#``."""
-    return F.regexp_replace(text, _NUMBER_LIKE, "#")
+    return F.regexp_replace(text, _UP_TO_NUMBER_LIKE, "$1#")

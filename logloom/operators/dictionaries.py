@@ -56,9 +56,11 @@ def encode_messages(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> D
     return MESSAGES.conform(rows.withColumn("msg_date", utc_day()))
 
 
-def encode_counts(counts: DataFrame, hosts: DataFrame, apps: DataFrame) -> DataFrame:
+def encode_counts(counts: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``id_host`` and ``id_app`` to counts by name."""
-    return with_id(with_id(counts, "host", hosts), "app", apps, "left")
+    for kind in ("host", "app"):
+        counts = with_id(counts, kind, dictionaries[kind], _join_type(kind))
+    return counts
 
 
 def decode(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:

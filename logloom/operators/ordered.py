@@ -20,7 +20,9 @@ MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 16_384
 SAMPLE_ROWS_PER_SLICE = 32
 
+# A row's slice number, which rises with the order, and whether its key has more than one slice.
 SLICE = "_slice"
+HAS_CUT = "_has_cut"
 
 
 class OrderedRows:
@@ -48,8 +50,8 @@ class OrderedRows:
         return self._mark_count > 0
 
     def sliced(self) -> DataFrame:
-        """The rows with their `SLICE` number, which rises with the order, for ``window``."""
-        return self._zoned().select(*self.rows.columns, SLICE)
+        """The rows with `SLICE` and `HAS_CUT`, for use with ``window``."""
+        return self._zoned().select(*self.rows.columns, SLICE, HAS_CUT)
 
     def with_neighbours(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add columns made of ``lag`` and ``lead`` over the given window. ``order`` must be unique.
@@ -59,7 +61,7 @@ class OrderedRows:
         """
         added = columns(self.window)
         if not self.is_cut:
-            return self.sliced().withColumns(added).drop(SLICE)
+            return self.sliced().withColumns(added).drop(SLICE, HAS_CUT)
         home = F.col("_home")
         visits = F.expr("""CASE _zone % 3 WHEN 0 THEN array(_home)
             WHEN 1 THEN array(_home, _home + 1) ELSE array(_home, _home - 1) END""")
@@ -97,7 +99,7 @@ class OrderedRows:
         earlier = Window.partitionBy("_key").orderBy(SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            zoned.where("_has_cut")
+            zoned.where(HAS_CUT)
             .groupBy("_key", SLICE)
             .agg(per_slice.alias("_carry"))
             .withColumn("_carry", across(F.col("_carry")).over(earlier))
@@ -108,14 +110,14 @@ class OrderedRows:
     def _zoned(self) -> DataFrame:
         """Add ``_zone``, the number of marks up to the row, by binary search; and the slice."""
         if not self.is_cut:
-            return self.rows.withColumn(SLICE, F.lit(0))
+            return self.rows.withColumns({SLICE: F.lit(0), HAS_CUT: F.lit(False)})
         rows = computed_once(self.rows, _marks=self._marks, _position=self._position)
         rows = rows.withColumn("_zone", F.lit(0))
         for step in (1 << bit for bit in reversed(range(self._mark_count.bit_length()))):
             advanced = f"_zone + IF(get(_marks, _zone + {step - 1}) <= _position, {step}, 0)"
             rows = rows.withColumn("_zone", F.expr(advanced))
         nearest_keys = "get(_marks, _zone - 1).key, get(_marks, _zone).key"
-        has_cut = F.expr(f"_position.key IN ({nearest_keys})")
+        has_cut = F.expr(f"(_position.key IN ({nearest_keys})) IS TRUE")
         rows = computed_once(rows, _zone=F.col("_zone"), _has_cut=has_cut)
         return rows.withColumn(SLICE, F.expr("(_zone + 1) DIV 3"))
 

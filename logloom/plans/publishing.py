@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ def fill_staging(store: Store, staged_lines: DataFrame, now: datetime | None = N
         unseen = ledger.unseen_files(files, ledger.purge_incomplete(store.ledger))
         entry_id = new_id(["file_path"], store.last_id("file"))
         entries = ledger.new_entries(unseen, entry_id, now or utc_now())
-        entries = store.replace(LEDGER, entries, PENDING)
+        entries = store.read(LEDGER, store.replace(LEDGER, entries, PENDING))
         store.replace(STAGING, staged_lines.join(entries, ["file_path", "file_hash"], "left_semi"))
         store.note_ids({LEDGER: entries})
 
@@ -85,36 +86,46 @@ def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
         entries: The batch's ledger entries. They take the place of all pending ones.
     """
     spark = store.spark
-    sources, entries = run_together(
+    sources, new_entries = run_together(
         spark,
         lambda: materialize(daily_counts(admitted, *DICTIONARIES), "sources"),
         lambda: store.replace(LEDGER, by_partition(LEDGER, entries), PENDING),
     )
 
     last_ids = {kind: store.last_id(kind) for kind in DICTIONARIES}
-    names, day_sizes = run_together(
+    _, day_sizes = run_together(
         spark,
         lambda: store.append(NAMES, new_names(sources, store.names, last_ids)),
-        sources.groupBy(F.col("msg_date").cast("string")).sum("msg_count").collect,
+        lambda: dict(sources.groupBy(F.col("msg_date").cast("string")).sum("msg_count").collect()),
     )
-    days, size = set(dict(day_sizes)), sum(dict(day_sizes).values())
-    dictionaries = store.dictionaries
-
-    def write_messages() -> DataFrame:
-        encoded = encode_messages(admitted, dictionaries)
-        return store.append(MESSAGES, by_partition(MESSAGES, encoded, size))
 
-    def write_counts() -> DataFrame:
-        stored = store.read(COUNTS, days)
-        batch = encode_counts(sources, dictionaries["host"], dictionaries["app"])
-        merged = merge_daily_counts(stored, batch, store.last_id("count"))
-        return store.replace(COUNTS, by_partition(COUNTS, merged, stored.count() + size), days)
+    dictionaries = store.dictionaries
+    messages, counts = run_together(
+        spark,
+        lambda: _add_messages(store, encode_messages(admitted, dictionaries), day_sizes),
+        lambda: _add_counts(store, encode_counts(sources, dictionaries), day_sizes),
+    )
 
-    messages, counts = run_together(spark, write_messages, write_counts)
-    written = {MESSAGES: messages, COUNTS: counts, LEDGER: entries, NAMES: names}
+    entries = store.read(LEDGER, new_entries)
     new_counts = counts.where(F.col("id") > store.last_id("count"))
     run_together(
         spark,
         lambda: require_parents(messages, new_counts, entries, store.names),
-        lambda: store.note_ids(written),
+        # Every new name is used by a new message, so its id is noted too.
+        lambda: store.note_ids({MESSAGES: messages, COUNTS: counts, LEDGER: entries}),
     )
+
+
+def _add_messages(store: Store, messages: DataFrame, day_sizes: Mapping[str, int]) -> DataFrame:
+    """Append messages, and return them as read back."""
+    written = store.append(MESSAGES, by_partition(MESSAGES, messages, sum(day_sizes.values())))
+    return store.read(MESSAGES, written)
+
+
+def _add_counts(store: Store, batch: DataFrame, day_sizes: Mapping[str, int]) -> DataFrame:
+    """Rewrite the counts of the batch's days, and return them as read back."""
+    stored = store.read(COUNTS, day_sizes)
+    merged = merge_daily_counts(stored, batch, store.last_id("count"))
+    at_most = stored.count() + sum(day_sizes.values())
+    store.replace(COUNTS, by_partition(COUNTS, merged, at_most), day_sizes)
+    return store.read(COUNTS, day_sizes)

@@ -76,8 +76,7 @@ def quarantine_records(
 ) -> DataFrame:
     """Write only the flagged lines of decoded records, and return the rejected ones."""
     with scratch_scope(), tables.changes():
-        _write_flagged(tables, _assess_records(records, excluded))
-    return tables.read(FLAGGED_LINES, ["rejected"])
+        return _write_flagged(tables, _assess_records(records, excluded))
 
 
 def count_lines(lines: DataFrame, settings: ImportSettings) -> DataFrame:
@@ -102,10 +101,13 @@ def _assess_records(records: DataFrame, excluded: Collection[str]) -> DataFrame:
 
 
 def _write_flagged(tables: TableSet, assessed: DataFrame) -> DataFrame:
-    return tables.replace(FLAGGED_LINES, by_partition(FLAGGED_LINES, cleaning.flagged(assessed)))
+    """Write the flagged lines, and return the rejected ones."""
+    tables.replace(FLAGGED_LINES, by_partition(FLAGGED_LINES, cleaning.flagged(assessed)))
+    return tables.read(FLAGGED_LINES, ["rejected"])
 
 
 def _write_staged(tables: TableSet, assessed: DataFrame) -> DataFrame:
-    flagged = _write_flagged(tables, assessed)
-    rejected = materialize(cleaning.rejected_files(flagged), "rejected-files")
-    return tables.replace(STAGED_LINES, cleaning.staging_rows(assessed, rejected))
+    faulty = _write_flagged(tables, assessed)
+    rejected = materialize(cleaning.rejected_files(faulty), "rejected-files")
+    tables.replace(STAGED_LINES, cleaning.staging_rows(assessed, rejected))
+    return tables.read(STAGED_LINES)

@@ -85,7 +85,12 @@ class TableSet:
 
     def read(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
         """A table's rows. A table that was never written is empty."""
-        return self._scan(table, self.folders(table, only))
+        base = f"{self.root}/{table.name}"
+        paths = [filesystem.without_globs(f"{base}/{f}") for f in self.folders(table, only)]
+        if not paths:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.schema).option("basePath", base)
+        return reader.parquet(*paths).selectExpr(*table.columns)
 
     def folders(self, table: Table, only: Collection[str] | None = None) -> list[str]:
         folders = self._folders[table.name]
@@ -98,8 +103,8 @@ class TableSet:
         files = filesystem.children(f"{self.root}/{table.name}/{folder}")
         return [file.size for file in files if file.extension == "parquet"]
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as read back.
+    def append(self, table: Table, rows: DataFrame) -> set[str]:
+        """Add rows to a table, and return the folders to `read` them back from.
 
         Each task writes one file per partition that it has rows of; see `by_partition`.
         """
@@ -113,9 +118,9 @@ class TableSet:
         write = target.rpartition("/")[2]
         added = [f"{write}/{p}" for p in filesystem.subfolders(target)] if partition else [write]
         self._folders[table.name] += added
-        return self._scan(table, added)
+        return set(added)
 
-    def copy_in(self, table: Table, stored: DataFrame) -> DataFrame:
+    def copy_in(self, table: Table, stored: DataFrame) -> set[str]:
         """`append` a table that is stored elsewhere, and so can be counted cheaply."""
         return self.append(table, by_partition(table, stored, stored.count()))
 
@@ -127,7 +132,7 @@ class TableSet:
 
     def replace(
         self, table: Table, rows: DataFrame, only: Collection[str] | None = None
-    ) -> DataFrame:
+    ) -> set[str]:
         """`drop`, then `append`. The new rows may be derived from the dropped ones."""
         self.drop(table, only)
         return self.append(table, rows)
@@ -178,14 +183,6 @@ class TableSet:
         outdated = [folder for number, folder in self._all_releases() if number < self.release - 1]
         return sorted(writes - self._live_writes()) + outdated
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        base = f"{self.root}/{table.name}"
-        paths = [filesystem.without_globs(f"{base}/{folder}") for folder in folders]
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*paths).selectExpr(*table.columns)
-
     def _all_releases(self) -> list[tuple[int, str]]:
         names = filesystem.subfolders(self._releases)
         return [(int(name.partition("-")[0]), f"{self._releases}/{name}") for name in names]

@@ -223,7 +223,7 @@ def test_an_hour_is_unusual_by_its_own_hosts_standard(spark):
     scored = behaviour.unusual_host_hours(message_table(spark, rows), *names)
     second, first = scored.orderBy("score").tail(2)
     assert first[:3] == ("calm", START + timedelta(hours=30), 14)
-    assert (first.main_aspect, first.main_value) == ("template", "disk # failed")
+    assert (first.main_severity, first.main_template) == ("info", "disk # failed")
     assert first.score > 1.5 * second.score
 
 

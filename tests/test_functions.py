@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom import ImportSettings
 from logloom.functions import files, priority, text, times
-from tests.awkward import IN_CLOCK_GAP, KELVIN_CLOCKD
+from tests.awkward import IN_CLOCK_GAP, KELVIN_CLOCKD, PLUG
 from tests.helpers import frame
 
 
@@ -52,6 +54,13 @@ def test_words_with_a_digit_are_masked(check):
     check(text.mask_numbers, "string", cases | {"x" * 50_000: "x" * 50_000})
 
 
+def test_masking_equals_the_plain_pattern_on_random_texts(check):
+    rng, letters = random.Random(0), f"aZ19 _$\\\n\xe9{PLUG}"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(12))) for _ in range(5000)]
+    plain = re.compile("[A-Za-z0-9]*[0-9][A-Za-z0-9]*")
+    check(text.mask_numbers, "string", {msg: plain.sub("#", msg) for msg in texts})
+
+
 def test_a_field_is_the_first_word_of_its_name(check):
     cases = {"user=a user=b": "a", "xuser=a  user=b=c": "b=c", "user= user=b": "", "\tuser=a": None}
     check(lambda msg: text.field_value(msg, "user"), "string", cases)
