@@ -17,10 +17,14 @@ from logloom.streaming import watcher
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("logloom").setLevel(logging.INFO)
-    args.run(Store(build_session(args.local_cores), args.store), args)
+    try:
+        args.run(Store(build_session(args.local_cores), args.store), args)
+    except (FileNotFoundError, ValueError) as error:
+        parser.error(str(error))
 
 
 def _import(store: Store, args: Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from logloom.cli import main
 from tests.helpers import line, write_files
 
@@ -24,3 +26,10 @@ def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
     oldest = run("sql", "SELECT min(date) FROM v_syslog_msg_stat", "--day-column", "date")
     assert "|2024-01-01|" in oldest
     assert run("obsolete") == ""
+
+
+@pytest.mark.parametrize("arguments", [["missing"], [".", "--days-to-keep", "0"]])
+def test_wrong_arguments_are_explained_and_make_no_store(spark, tmp_path, capsys, arguments):
+    with pytest.raises(SystemExit):
+        main(["import", str(tmp_path / "store"), *arguments])
+    assert "error:" in capsys.readouterr().err and not (tmp_path / "store").exists()
