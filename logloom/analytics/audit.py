@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.files import FINGERPRINT_BYTES, fingerprint
-from logloom.functions.times import interval, seconds_between
+from logloom.functions.text import ascii_lower
+from logloom.functions.times import interval, seconds_between, utc_day
+from logloom.operators.counts import daily_counts
 from logloom.operators.dictionaries import with_name
 from logloom.operators.graph import connected_components
 from logloom.operators.joins import look_up
@@ -154,6 +156,64 @@ def lagging_host_clocks(
     )
 
 
+def doubtful_year_repairs(repaired: DataFrame) -> DataFrame:
+    """For each file in which years were repaired, how many; and whether that ``is_doubtful``.
+
+    A file's first time is always trusted. If that is the wrong one, the repair spoils the good rows
+    after it, which shows in there being more repaired rows than untouched ones.
+    """
+    repair = F.col("repair")
+    return (
+        repaired.groupBy("file_path")
+        .agg(
+            F.count(repair).alias("timed_rows"),
+            F.count_if(repair == "ahead").alias("ahead_rows"),
+            F.count_if(repair == "behind").alias("behind_rows"),
+            F.min(F.when(repair != "none", F.col("line_no"))).alias("first_repaired_line"),
+        )
+        .where("first_repaired_line IS NOT NULL")
+        .withColumn("is_doubtful", F.expr("2 * (ahead_rows + behind_rows) > timed_rows"))
+    )
+
+
+def future_dated_hosts(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The hosts whose staged messages are dated after the day their file was registered.
+
+    Retention counts days, so each of a host's ``future_days`` pushes one real day out of the store,
+    however few messages it has. This shows whose clock to fix, or whom to exclude, beforehand.
+    """
+    registered = ledger.groupBy("file_hash").agg(utc_day(F.max("inserted_on")).alias("arrived"))
+    return (
+        look_up(daily_counts(staged, "file_hash", "host"), registered, ["file_hash"])
+        .where("msg_date > arrived")
+        .groupBy("host")
+        .agg(
+            F.sum("msg_count").alias("msg_count"),
+            F.count_distinct("msg_date").alias("future_days"),
+            F.max(F.datediff("msg_date", "arrived")).alias("max_days_ahead"),
+        )
+    )
+
+
+def host_aliases(counts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The host names that are probably another spelling of a busier one, their ``main_host``.
+
+    The store keeps names apart that differ in case or domain, which splits one machine's history
+    and lets it slip past an exclusion. A name that is an IP address has no domain to drop.
+    """
+    host = F.col("host")
+    short = F.when(host.rlike(r"\A[\d.]+\z|:"), host).otherwise(F.substring_index(host, ".", 1))
+    totals = counts.groupBy("id_host").agg(F.sum("msg_count").alias("msg_count"))
+    spellings = (
+        with_name(totals, "host", hosts, "right")
+        .groupBy("host", ascii_lower(short).alias("machine"))
+        .agg(F.zeroifnull(F.sum("msg_count")).alias("msg_count"))
+    )
+    busiest = F.min(F.struct(-F.col("msg_count"), host))["host"].alias("main_host")
+    paired = look_up(spellings, spellings.groupBy("machine").agg(busiest), ["machine"])
+    return paired.where("host != main_host").select("host", "main_host", "msg_count")
+
+
 def _in_several_files(messages: DataFrame) -> DataFrame:
     """A superset of the rows whose content occurs in two files, found by shuffling hashes only."""
     hashed = messages.withColumn("digest", F.xxhash64(*CONTENT))

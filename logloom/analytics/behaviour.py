@@ -48,6 +48,7 @@ def cluster_hosts_by_rhythm(
     means = assigned.groupBy("cluster_no").agg(F.expr(f"array({mean})").alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # One row per cluster.
     return assigned.join(F.broadcast(means), "cluster_no").select(
         "host", "msg_count", "cluster_no", distance.alias("distance")
     )

@@ -33,8 +33,9 @@ class Likeness:
 def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) -> DataFrame:
     """``item``, ``group_id``, ``group_size`` and ``link_count`` for each item that has a link.
 
-    ``members`` is a stored table of distinct ``item`` and ``element`` pairs. An element of more
-    than ``crowd`` items is *common*, and its items are never paired up one by one:
+    ``members`` is a stored table of distinct ``item`` and ``element`` pairs. One item's set must
+    fit in a row, as the time slots of the retained days do. An element of more than ``crowd`` items
+    is *common*, and its items are never paired up one by one:
 
     * Links that common elements alone establish are the same for all items with equal common
       elements and set size. They are found between such classes, and counted by class size.
@@ -95,7 +96,7 @@ def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) ->
 
 
 def _linked_pairs(sets: DataFrame, likeness: Likeness, eligible: Column, salts: int) -> DataFrame:
-    """Linked sets as structs ``a`` and ``b``, both ways round and each set with itself.
+    """Linked sets as structs ``a`` and ``b``, in both orders and each set with itself.
 
     ``elements`` are listed rarest first. Two sets are met at the first element they share, which
     must be among the leading ``eligible`` ones. From there on enough elements must remain in both

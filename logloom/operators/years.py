@@ -22,6 +22,9 @@ from logloom.sources.scratch import materialize
 
 BLOCK_BITS = 10
 
+# Lines find their repaired stretch through cells of 64 lines, so each is compared with only a few.
+_CELL_BITS = 6
+
 # Months are counted from January of year 0, so December leaves the remainder 11.
 _MONTH = "year(local_ts) * 12 + month(local_ts) - 1"
 
@@ -79,11 +82,18 @@ def _with_overruling_anchor(records: DataFrame, bits: int) -> DataFrame:
     lines = months.join(suspects, "file_path", "left_semi").withColumn("position", F.expr(position))
     levels_above = max((last_line - first_line).bit_length() - 1, 0) // bits
     runs = _hand_down(_with_anchor(_line_blocks(lines, bits), levels_above, bits))
-    stretches = runs.where(_needs_repair("exits[0].month", "anchor")).selectExpr(
-        "file_path AS repaired_file", "block", "position", "next_position", "anchor"
+    stretches = (
+        runs.where(_needs_repair("exits[0].month", "anchor"))
+        .selectExpr(
+            "file_path AS repaired_file",
+            "position AS first",
+            f"nvl(next_position, (block + 1) << {bits}) - 1 AS last",
+            "anchor",
+        )
+        .selectExpr("*", f"explode(sequence(first >> {_CELL_BITS}, last >> {_CELL_BITS})) AS cell")
     )
-    inside = f"""file_path = repaired_file AND shiftright({position}, {bits}) = block
-        AND {position} >= position AND ({position} < next_position OR next_position IS NULL)"""
+    inside = f"""file_path = repaired_file AND ({position}) >> {_CELL_BITS} = cell
+        AND {position} BETWEEN first AND last"""
     return records.join(materialize(stretches, "repaired-stretches"), F.expr(inside), "left")
 
 
@@ -119,18 +129,25 @@ def _line_blocks(lines: DataFrame, bits: int) -> DataFrame:
 def _sum_up(blocks: DataFrame) -> DataFrame:
     """Reduce each block to its exits, which makes it a part for the level above.
 
-    A month's exit is that of the first part it occurs in, carried through all later parts.
+    A month's exit is that of the first part it occurs in, carried through all later parts. One
+    anchor can only repair one month of the year, or December and January (equal modulo 11). The
+    first month of another kind is thus trusted at the latest, and later ones need no exit.
     """
-    every_exit = """flatten(transform(parts, (part, i) ->
+    ways = """flatten(transform(parts, (part, i) ->
         transform(part.exits, exit -> struct(exit.month, exit.anchor, i + 1 AS part_no))))"""
-    first_of_each_month = """transform(array_distinct(ways.month),
+    other_kind = "transform(months, month -> month % 12 % 11 != months[0] % 12 % 11) || array(TRUE)"
+    first_ways = f"""transform(slice(months, 1, CAST(array_position({other_kind}, TRUE) AS INT)),
         month -> element_at(ways, CAST(array_position(ways.month, month) AS INT)))"""
     carried = f"""aggregate(slice(parts, way.part_no + 1, size(parts)), way.anchor,
         (anchor, part) -> {_anchor_after("part", "anchor")})"""
-    return blocks.withColumn("ways", F.expr(every_exit)).selectExpr(
-        "file_path",
-        "block AS position",
-        f"transform({first_of_each_month}, way -> struct(way.month, {carried} AS anchor)) AS exits",
+    return (
+        blocks.selectExpr("*", f"{ways} AS ways")
+        .selectExpr("*", "array_distinct(ways.month) AS months")
+        .selectExpr(
+            "file_path",
+            "block AS position",
+            f"transform({first_ways}, way -> struct(way.month, {carried} AS anchor)) AS exits",
+        )
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.analytics import audit
 from logloom.functions.priority import FACILITIES, SEVERITIES
 from logloom.functions.times import day_label, to_utc, utc_day
 from logloom.operators import cleaning, parsing, views, years
@@ -197,6 +198,23 @@ SELECT file_path, line_no, repair, fixed_ts, created_on FROM repaired
 """
 
 
+def doubtful_year_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files with repaired years, marking those where a wrong first line misled the repair."""
+    records = Snapshot(spark, data_dir).read(LOG_RECORDS)
+    wanted = cleaning.exclude_hosts_apps(records, SETTINGS.excluded)
+    return audit.doubtful_year_repairs(years.repair_years(wanted))
+
+
+DOUBTFUL_YEAR_REPAIRS_SQL = f"""
+WITH RECURSIVE {_repaired_sql("log_records", f"NOT {IS_EXCLUDED_SQL}")}
+SELECT file_path, count(*) AS timed_rows, count(*) FILTER (repair = 'ahead') AS ahead_rows,
+       count(*) FILTER (repair = 'behind') AS behind_rows,
+       min(line_no) FILTER (repair != 'none') AS first_repaired_line,
+       count(*) FILTER (repair != 'none') > count(*) FILTER (repair = 'none') AS is_doubtful
+FROM repaired GROUP BY file_path HAVING ahead_rows + behind_rows > 0
+"""
+
+
 def daily_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per UTC day, host and app, straight from the shipped lines."""
     return staging.count_lines(Snapshot(spark, data_dir).read(LOG_LINES), SETTINGS)

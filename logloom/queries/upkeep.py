@@ -15,6 +15,7 @@ from logloom.queries.presets import (
     NAMED_COUNTS_SQL,
     NAMED_MESSAGES_SQL,
     SETTINGS,
+    ascii_lower_sql,
     new_store,
     seconds_sql,
 )
@@ -223,3 +224,33 @@ SELECT host, count(*) AS msg_count, count(step) AS backward_count,
        count(step) / count(*) AS backward_share, max(step) AS max_step_seconds
 FROM steps WHERE host IS NOT NULL GROUP BY host
 """
+
+
+def future_dated_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts whose clocks run so far ahead that the staged batch would push out real days."""
+    snapshot = Snapshot(spark, data_dir)
+    return audit.future_dated_hosts(snapshot.staging, snapshot.ledger)
+
+
+FUTURE_DATED_HOSTS_SQL = """
+SELECT host, count(*) AS msg_count, count(DISTINCT created_on::DATE) AS future_days,
+       max(created_on::DATE - inserted_on::DATE)::INT AS max_days_ahead
+FROM syslog_msg_import JOIN syslog_file_imported USING (file_hash)
+WHERE created_on::DATE > inserted_on::DATE GROUP BY host
+"""
+
+
+def host_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host names that differ from a busier one only in case or domain."""
+    snapshot = Snapshot(spark, data_dir)
+    return audit.host_aliases(snapshot.counts, snapshot.hosts)
+
+
+HOST_ALIASES_SQL = f"""
+SELECT host, first(host) OVER (PARTITION BY {ascii_lower_sql("short")}
+                               ORDER BY msg_count DESC, host) AS main_host, msg_count
+FROM (SELECT name AS host, coalesce(sum(msg_count), 0)::BIGINT AS msg_count,
+             if(regexp_matches(name, '^[0-9.]+$|:'), name, split_part(name, '.', 1)) AS short
+      FROM syslog_host h LEFT JOIN syslog_msg_stat ON id_host = h.id GROUP BY name)
+QUALIFY host != main_host
+"""

@@ -77,7 +77,7 @@ def write_files(root: Path, files: Mapping[str, bytes]) -> str:
 
 
 def line(stamp: str, host: str = "gw1", app: str = "vpn", msg: str = "up", pri: int = 30) -> bytes:
-    """An RFC 5424 line with its ending. A bare date stands for noon UTC."""
+    """A made-up RFC 5424 line with its ending. A bare date stands for noon UTC."""
     stamp = f"{stamp}T12:00:00Z" if len(stamp) == 10 else stamp
     return f"<{pri}>1 {stamp} {host} {app} 7 - - {msg}\n".encode()
 
