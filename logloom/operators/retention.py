@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_day
 from logloom.settings import check_days_to_keep
+from logloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ def preview_retention(messages: DataFrame, staged: DataFrame, days_to_keep: int)
             F.count_if(~F.col("is_stored")).alias("staged_rows"),
         )
     )
+    days = materialize(days, "days")
     cutoff = newest_days(days, days_to_keep).agg(F.min("msg_date")).scalar()
     kept, stored = F.col("msg_date") >= F.col("cutoff"), F.col("stored_rows") > 0
     verdict = F.when(kept & stored, "keep").when(kept, "create").when(stored, "drop")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logloom.functions.times import to_utc
 from logloom.sources.scratch import materialize
 
-BLOCK_BITS = 10
+BLOCK_BITS = 9
 
 # Lines find their repaired stretch through cells of 64 lines, so each is compared with only a few.
 _CELL_BITS = 6
@@ -81,7 +81,10 @@ def _with_overruling_anchor(records: DataFrame, bits: int) -> DataFrame:
     position = f"line_no - ({first_line})"
     lines = months.join(suspects, "file_path", "left_semi").withColumn("position", F.expr(position))
     levels_above = max((last_line - first_line).bit_length() - 1, 0) // bits
-    runs = _hand_down(_with_anchor(_line_blocks(lines, bits), levels_above, bits))
+    blocks = _line_blocks(lines, bits)
+    if levels_above:
+        blocks = materialize(blocks, "line-blocks")
+    runs = _hand_down(_with_anchor(blocks, levels_above, bits))
     stretches = (
         runs.where(_needs_repair("exits[0].month", "anchor"))
         .selectExpr(
@@ -157,7 +160,8 @@ def _with_anchor(blocks: DataFrame, levels_above: int, bits: int) -> DataFrame:
         return blocks.selectExpr("*", "CAST(NULL AS INT) AS anchor")
     parents = _with_anchor(_gather(_sum_up(blocks), "exits", bits), levels_above - 1, bits)
     anchors = _hand_down(parents).selectExpr("file_path", "position AS block", "anchor")
-    return blocks.join(anchors, ["file_path", "block"])
+    # An inner join might broadcast the blocks, and so leave their work to the few tasks above.
+    return blocks.join(anchors, ["file_path", "block"], "left")
 
 
 def _hand_down(blocks: DataFrame) -> DataFrame:

@@ -86,19 +86,18 @@ def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
         entries: The batch's ledger entries. They take the place of all pending ones.
     """
     spark = store.spark
-    sources, new_entries = run_together(
+    sources, entries = run_together(
         spark,
         lambda: materialize(daily_counts(admitted, *DICTIONARIES), "sources"),
-        lambda: store.replace(LEDGER, by_partition(LEDGER, entries), PENDING),
+        lambda: store.read(LEDGER, store.replace(LEDGER, by_partition(LEDGER, entries), PENDING)),
     )
+    day_sizes = dict(sources.groupBy(F.col("msg_date").cast("string")).sum("msg_count").collect())
+    if not day_sizes:
+        store.note_ids({LEDGER: entries})
+        return
 
     last_ids = {kind: store.last_id(kind) for kind in DICTIONARIES}
-    _, day_sizes = run_together(
-        spark,
-        lambda: store.append(NAMES, new_names(sources, store.names, last_ids)),
-        lambda: dict(sources.groupBy(F.col("msg_date").cast("string")).sum("msg_count").collect()),
-    )
-
+    store.append(NAMES, new_names(sources, store.names, last_ids))
     dictionaries = store.dictionaries
     messages, counts = run_together(
         spark,
@@ -106,7 +105,6 @@ def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
         lambda: _add_counts(store, encode_counts(sources, dictionaries), day_sizes),
     )
 
-    entries = store.read(LEDGER, new_entries)
     new_counts = counts.where(F.col("id") > store.last_id("count"))
     run_together(
         spark,
