@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from logloom.queries import batches, files, records, texts, traffic, troubleshooting, upkeep
-from tests.helpers import assert_same_rows, sql_over
+from tests.awkward import HOSTS
+from tests.helpers import arrow_table, assert_same_rows, sql_over
 
 STATED_IN_SQL = [
     pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -22,3 +26,24 @@ def test_job_equals_its_sql(spark, data_dir, job, statement):
     rows = expected.fetchall()
     assert rows, "the data should give every job something to find"
     assert_same_rows(result, rows)
+
+
+@pytest.fixture(scope="module")
+def merged_hosts_dir(awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables with every host name under two ids, as after merging two databases."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("merged") / "tables")
+    hosts = [(number, HOSTS[number // 2 * 2]) for number in range(len(HOSTS))]
+    pq.write_table(arrow_table("id bigint, name string", hosts), folder / "syslog_host.parquet")
+    return str(folder)
+
+
+BY_HOST_NAME = """
+    latest_messages hourly_error_rate error_incidents process_restarts logging_gaps dependent_hosts
+    lagging_host_clocks silent_and_new_hosts volume_spikes new_templates_by_host
+""".split()
+
+
+@pytest.mark.parametrize("job, statement", [c for c in STATED_IN_SQL if c.id in BY_HOST_NAME])
+def test_a_host_with_two_ids_is_one_host(spark, merged_hosts_dir, job, statement):
+    expected = sql_over(merged_hosts_dir).execute(statement).fetchall()
+    assert_same_rows(job(spark, merged_hosts_dir), expected)

@@ -51,6 +51,7 @@ def feed(spark, tmp_path):
 
 def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, monkeypatch):
     logs, checkpoint = tmp_path / "my logs", tmp_path / "checkpoint"
+    monkeypatch.setattr(watcher, "COMPACT_EVERY", 2)
     head = line("2024-01-03", host="twin") * 1000
     write_files(
         logs, {"a b/syslog_1": line("2024-01-01"), "syslog_bad": head + line("2024-01-03", "-")}
@@ -82,6 +83,7 @@ def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, mon
     expected = [(date(2024, 1, 1), "gw1", "vpn", 1, 0), (date(2024, 1, 2), "gw1", "vpn", 1, 1)]
     assert_same_rows(volume_view(store), expected)
     assert sorted(row.file_path for row in store.ledger.collect()) == ["a b/syslog_1", "syslog_2"]
+    assert len(store.ledger.inputFiles()) == 1
 
 
 def test_each_file_is_announced_once_however_old(spark, tmp_path):
