@@ -20,7 +20,6 @@ from logloom.queries.presets import (
     seconds_sql,
 )
 from logloom.schemas import MESSAGES, NAMES
-from logloom.session import run_together
 from logloom.sources.store import Snapshot, stack
 
 
@@ -51,8 +50,8 @@ WITH {NAMED_COUNTS_SQL} SELECT id, host, app, msg_date, msg_count FROM counts WH
 def expire_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make room for the staged batch's days, and show each day's messages before and after."""
     snapshot, store = Snapshot(spark, data_dir), new_store(spark)
-    store.copy_in(MESSAGES, snapshot.messages)
-    store.publish()
+    with store.changes():
+        store.copy_in(MESSAGES, snapshot.messages)
     maintenance.expire_days(store, SETTINGS.days_to_keep, batch_days(snapshot.staging))
     return (
         snapshot.messages.selectExpr("msg_date", "1L AS before", "0L AS after", "0L AS counted")
@@ -78,12 +77,9 @@ USING (msg_date)
 def purge_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the stored messages of excluded hosts and apps, and show per day what is left."""
     snapshot, store = Snapshot(spark, data_dir), new_store(spark)
-    run_together(
-        spark,
-        lambda: store.copy_in(MESSAGES, snapshot.messages),
-        lambda: store.append(NAMES, stack({"host": snapshot.hosts, "app": snapshot.apps})),
-    )
-    store.publish()
+    with store.changes():
+        store.copy_in(MESSAGES, snapshot.messages)
+        store.append(NAMES, stack({"host": snapshot.hosts, "app": snapshot.apps}))
     removed = maintenance.purge_excluded(store, SETTINGS.excluded)
     kept = store.messages.groupBy("msg_date").agg(
         F.count("*").alias("kept_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
