@@ -1,13 +1,13 @@
 """Connected components and shortest paths over edge tables with integer nodes.
 
-Both work in passes. Each task solves the part of the graph that it holds, a bounded number of
-edges at a time, and a shuffle reconciles the answers. So a pass gains as much as the data's layout
-allows, and a long chain doesn't cost one Spark job per link. Every pass ends in a stored table.
+Both work in passes that shrink the graph, and a task never holds more than a bounded number of
+edges. Every pass ends in a stored table, which is freed when the next one has taken its place.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.joins import look_up
-from logloom.sources.scratch import materialize
+from logloom.sources.scratch import (
+    Latest,
+    materialize,
+    materialize_in,
+    scratch_folder,
+    scratch_scope,
+)
 
 EDGES_AT_ONCE = 1_000_000
 
@@ -27,53 +33,77 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     Each pass merges every node into the best-ranked node it is found connected to, under a fresh
     pseudo-random ranking. That shrinks any graph by a constant share on average, so the number of
     passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    Tasks are filled up to ``edges_at_once``, so the pass in which the rest fits one is the last.
     """
-    merges = []
-    for seed in itertools.count():
-        ranked = edges.selectExpr(
-            "a", "b", f"xxhash64(a, {seed}) AS x", f"xxhash64(b, {seed}) AS y"
-        )
-        leaders = (
-            ranked.mapInArrow(
-                lambda batches: map(_local_leaders, _chunks(batches, edges_at_once)),
-                "node bigint, rank bigint, leader bigint",
+    folder = scratch_folder(edges.sparkSession, "components")
+    with scratch_scope():
+        merges, store_edges = [], Latest("edges")
+        for seed in itertools.count():
+            edges = store_edges(edges)
+            tasks = max(math.ceil(edges.count() / edges_at_once), 1)
+            ranks = f"xxhash64(a, {seed}) AS x", f"xxhash64(b, {seed}) AS y"
+            leaders = (
+                edges.coalesce(tasks)
+                .selectExpr("a", "b", *ranks)
+                .mapInArrow(
+                    lambda batches: map(_local_leaders, _chunks(batches, edges_at_once)),
+                    "node bigint, rank bigint, leader bigint",
+                )
+                .groupBy("node")
+                .agg(F.min_by("leader", "rank").alias("leader"))
             )
-            .groupBy("node")
-            .agg(F.min_by("leader", "rank").alias("leader"))
+            merges.append(materialize(leaders, "leaders"))
+            if tasks == 1:
+                break
+            remaining = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
+            edges = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+        members, store_members = merges.pop(), Latest("members")
+        while merges:
+            members = store_members(_renamed(merges.pop(), "leader", members))
+        groups = members.groupBy("leader").agg(
+            F.min("node").alias("group_id"), F.count("*").alias("group_size")
         )
-        merges.append(materialize(leaders, "leaders"))
-        remaining = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        edges = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges = materialize(edges, "edges")
-        if edges.isEmpty():
-            break
-
-    members = merges.pop()
-    while merges:
-        members = materialize(_renamed(merges.pop(), "leader", members), "members")
-    groups = members.groupBy("leader").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return look_up(members, groups, ["leader"]).drop("leader")
+        return materialize_in(folder, look_up(members, groups, ["leader"]).drop("leader"))
 
 
 def hop_counts(edges: DataFrame, roots: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each ``node`` that edges from ``a`` to ``b`` reach from the root nodes, with its ``hops``.
 
-    ``edges`` is read in every pass, so it should be a stored table.
+    A breadth-first search in which each pass joins only the nodes that the last one found, and
+    writes only the new ones. Whenever the passes have doubled, the edges into known nodes are
+    dropped; once those left fit into ``edges_at_once``, a task follows them to the end.
     """
-    reached, progress = roots.selectExpr("node", "0L AS hops"), None
-    while True:
-        known = edges.join(reached.withColumnRenamed("node", "a"), "a", "left")
-        offers = known.select("a", "b", F.coalesce("hops", F.lit(-1))).mapInArrow(
+    folder = scratch_folder(edges.sparkSession, "hops")
+    with scratch_scope():
+        store_edges, store_frontier = Latest("edges"), Latest("frontier")
+        frontier = roots.selectExpr("node", "0L AS hops").distinct()
+        for passes in itertools.count(1):
+            frontier = store_frontier(frontier)
+            reached = materialize_in(folder, frontier)
+            if passes.bit_count() == 1:
+                known = reached.selectExpr("node AS b")
+                edges = store_edges(edges.join(known, "b", "left_anti").select("a", "b"))
+                if edges.count() <= edges_at_once:
+                    return materialize_in(folder, _beyond(frontier, edges, edges_at_once))
+            if frontier.isEmpty():
+                return reached
+            leaving = edges.join(frontier.withColumnRenamed("node", "a"), "a")
+            found = leaving.selectExpr("b AS node", "hops + 1 AS hops").distinct()
+            frontier = found.join(reached, "node", "left_anti")
+
+
+def _beyond(frontier: DataFrame, edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """All that the frontier reaches by at most ``edges_at_once`` edges, none into a known node."""
+    return (
+        edges.join(frontier.withColumnRenamed("node", "a"), "a", "left")
+        .select("a", "b", F.coalesce("hops", F.lit(-1)).alias("hops"))
+        .repartition(1)
+        .mapInArrow(
             lambda batches: map(_local_hops, _chunks(batches, edges_at_once)),
             "node bigint, hops bigint",
         )
-        reached = reached.union(offers).groupBy("node").agg(F.min("hops").alias("hops"))
-        reached = materialize(reached, "hops")
-        progress, before = reached.agg(F.count("*"), F.sum("hops")).first(), progress
-        if progress == before:
-            return reached
+    )
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -114,7 +144,7 @@ def _local_leaders(chunk: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _local_hops(chunk: list[np.ndarray]) -> pa.RecordBatch:
-    """The fewest hops to each node along the chunk's edges, given those to some starts (or -1)."""
+    """The fewest hops to the ends of the chunk's edges, given those to some starts (or -1)."""
     a, b, a_hops = chunk
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     source, target = np.split(ends, 2)
@@ -131,4 +161,5 @@ def _local_hops(chunk: list[np.ndarray]) -> pa.RecordBatch:
         shorter = leaving[hops[source[leaving]] + 1 < hops[target[leaving]]]
         np.minimum.at(hops, target[shorter], hops[source[shorter]] + 1)
         improved = np.unique(target[shorter])
-    return pa.record_batch({"node": nodes[hops < unreached], "hops": hops[hops < unreached]})
+    found = np.unique(target[hops[target] < unreached])
+    return pa.record_batch({"node": nodes[found], "hops": hops[found]})

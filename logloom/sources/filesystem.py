@@ -79,9 +79,21 @@ def subfolders(location: str) -> list[str]:
     return sorted(c.base_name for c in children(location) if c.type == FileType.Directory)
 
 
-def read_bytes(location: str) -> bytes:
+def require_empty(spark: SparkSession, folder: str | os.PathLike) -> str:
+    """The qualified location of an output folder, which must be new or empty."""
+    location = qualify(spark, folder)
+    if children(location):
+        raise FileExistsError(f"The output folder {folder} isn't empty")
+    return location
+
+
+def open_file(location: str) -> pa.NativeFile:
     filesystem, path = resolve(location)
-    with filesystem.open_input_file(path) as source:
+    return filesystem.open_input_file(path)
+
+
+def read_bytes(location: str) -> bytes:
+    with open_file(location) as source:
         return source.read()
 
 
@@ -112,9 +124,10 @@ def new_folder(parent: str, prefix: str) -> str:
     return location
 
 
-def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> None:
     """Write rows into a `new_folder`."""
-    rows.write.mode("append").options(**_LEAN_WRITE).partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.mode("append").options(**_LEAN_WRITE, **options)
+    writer.partitionBy(*partition_by).parquet(folder)
 
 
 def remove_if_own(location: str) -> bool:

@@ -28,17 +28,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table with its lineage cut."""
-    return materialize_in(scratch_folder(rows.sparkSession, label), rows)
+    return materialize_in(scratch_folder(rows.sparkSession, label), rows, **write_options)
 
 
-def materialize_in(folder: str, rows: DataFrame) -> DataFrame:
-    """Like `materialize`, into a `scratch_folder` taken earlier, such as outside a scope."""
-    filesystem.write_parquet(rows, folder)
+def materialize_in(folder: str, rows: DataFrame, **write_options: str) -> DataFrame:
+    """Add rows to a `scratch_folder` taken earlier, as outside a scope, and return all it holds."""
+    filesystem.write_parquet(rows, folder, **write_options)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.without_globs(folder))
 
 
+class Latest:
+    """`materialize` for a loop: storing a table frees the one that this object stored before."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._folder = label, None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
+        stored = materialize_in(self._folder, rows)
+        if earlier:
+            filesystem.remove_if_own(earlier)
+        return stored
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made inside the block when it ends. For long-running processes."""
