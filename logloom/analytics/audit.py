@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.files import FINGERPRINT_BYTES, fingerprint
 from logloom.functions.text import ascii_lower
-from logloom.functions.times import interval, seconds_between, utc_day
+from logloom.functions.times import interval, seconds_between, timestamp, utc_day
 from logloom.operators.counts import daily_counts
 from logloom.operators.dictionaries import with_name
 from logloom.operators.graph import connected_components
@@ -176,15 +176,17 @@ def doubtful_year_repairs(repaired: DataFrame) -> DataFrame:
     )
 
 
-def future_dated_hosts(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+def future_dated_hosts(staged: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
     """The hosts whose staged messages are dated after the day their file was registered.
 
     Retention counts days, so each of a host's ``future_days`` pushes one real day out of the store,
     however few messages it has. This shows whose clock to fix, or whom to exclude, beforehand.
+    Retention also counts the days of files that the ledger lacks; these are held against ``now``.
     """
     registered = ledger.groupBy("file_hash").agg(utc_day(F.max("inserted_on")).alias("arrived"))
     return (
-        look_up(daily_counts(staged, "file_hash", "host"), registered, ["file_hash"])
+        look_up(daily_counts(staged, "file_hash", "host"), registered, ["file_hash"], "left")
+        .withColumn("arrived", F.coalesce("arrived", utc_day(timestamp(now))))
         .where("msg_date > arrived")
         .groupBy("host")
         .agg(

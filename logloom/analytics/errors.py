@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.priority import ERROR_SEVERITIES, severity_code, severity_name
 from logloom.functions.times import interval, seconds_between, slot_number, slot_start
+from logloom.operators.counts import with_grand_total
 from logloom.operators.dictionaries import decode, with_name
 from logloom.operators.ordered import OrderedRows
 from logloom.sources.scratch import materialize
@@ -36,16 +37,14 @@ def severity_breakdown(
         F.min("created_on").alias("first_on"),
         F.max("created_on").alias("last_on"),
     )
-    return (
-        decode(per_host, {"facility": facilities, "severity": severities})
-        .cube("facility", "severity")
-        .agg(
-            F.sum("msg_count").alias("msg_count"),
-            F.count_distinct("id_host").alias("host_count"),
-            F.min("first_on").alias("first_on"),
-            F.max("last_on").alias("last_on"),
-        )
+    named = decode(per_host, {"facility": facilities, "severity": severities})
+    cells = named.cube("facility", "severity").agg(
+        F.sum("msg_count").alias("msg_count"),
+        F.count_distinct("id_host").alias("host_count"),
+        F.min("first_on").alias("first_on"),
+        F.max("last_on").alias("last_on"),
     )
+    return with_grand_total(cells, ["facility", "severity"], ["msg_count", "host_count"])
 
 
 def hourly_error_rate(messages: DataFrame, hosts: DataFrame, severities: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.text import field_values
+from logloom.operators.counts import with_grand_total
 from logloom.operators.dictionaries import with_name
 from logloom.operators.quantiles import percentiles
 from logloom.schemas import Table
@@ -27,10 +28,11 @@ def distinct_texts(messages: DataFrame) -> DataFrame:
         F.count("*").alias("msg_count"),
         F.hll_sketch_agg(F.xxhash64("msg"), SKETCH_BITS).alias("sketch"),
     )
-    return days.rollup("msg_date").agg(
+    totals = days.rollup("msg_date").agg(
         F.sum("msg_count").alias("msg_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_texts"),
     )
+    return with_grand_total(totals, ["msg_date"], ["msg_count", "distinct_texts"])
 
 
 def update_address_sketches(messages: DataFrame, tables: TableSet) -> DataFrame:

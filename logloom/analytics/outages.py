@@ -15,7 +15,7 @@ from logloom.functions.times import seconds_between, slot_number
 from logloom.operators.dictionaries import with_id, with_name
 from logloom.operators.graph import connected_components, hop_counts
 from logloom.operators.joins import look_up
-from logloom.operators.ordered import top_per_group
+from logloom.operators.ordered import OrderedRows
 from logloom.operators.similarity import Likeness, linked_groups
 from logloom.session import run_together
 from logloom.sources.scratch import materialize
@@ -72,10 +72,8 @@ def dependent_hosts(messages: DataFrame, hosts: DataFrame, root: str) -> DataFra
     return with_name(chains, "host", hosts).select("host", F.col("hops").cast("int"), "via_host")
 
 
-def incident_root_causes(
-    messages: DataFrame, hosts: DataFrame, severities: DataFrame, places: int = 10
-) -> DataFrame:
-    """For each outage of several hosts, its likeliest causes by ``place`` and ``score`` (0 to 1).
+def incident_root_causes(messages: DataFrame, hosts: DataFrame, severities: DataFrame) -> DataFrame:
+    """For each outage of several hosts, all suspected causes by ``place`` and ``score`` (0 to 1).
 
     In a large fleet something always fails, so coincidence alone makes no outage: bursts in the
     same or neighbouring slots belong together only if one host depends on the other, their errors
@@ -103,8 +101,9 @@ def incident_root_causes(
         blame.selectExpr("node", "id_upstream", "FALSE")
     )
     suspects = with_name(_scored_suspects(members, reliance), "host", hosts)
-    order = [F.desc("score"), F.col("host")]
-    return top_per_group(suspects, ["outage_id"], order, places, "place").select(
+    suspects = materialize(suspects.withColumn("doubt", -F.col("score")), "suspects")
+    ranked = OrderedRows(suspects, ["outage_id"], ["doubt", "host", "id_host"])
+    return ranked.with_running_sum("place", F.lit(1)).select(
         *("outage_id", "started_on", "ended_on", "host_count", "place", "host", "score"),
         *("first_error_on", "error_count", "failing_dependents", "follows_upstream"),
     )

@@ -11,7 +11,7 @@ from logloom.functions.text import mask_numbers, words
 from logloom.functions.times import timestamp
 from logloom.operators.dictionaries import with_name
 from logloom.operators.joins import look_up
-from logloom.sources.scratch import materialize
+from logloom.sources.scratch import Latest, materialize
 
 WILDCARD = "<*>"
 
@@ -87,12 +87,13 @@ def mine_templates(
         .withColumn("form_id", F.unhex(F.md5(F.to_json(F.struct("app", "template")))))
         .withColumn("words", words(F.col("template")))
     )
-    forms = materialize(forms, "forms")
+    store_forms, store_variable = Latest("forms"), Latest("variable-words")
+    forms = store_forms(forms)
 
     variable = _scattered_words(forms, scatter)
     while True:
-        forms = materialize(_generalize(forms, variable), "forms")
-        variable = materialize(_sole_differences(forms, min_variants), "variable-words")
+        forms = store_forms(_generalize(forms, variable))
+        variable = store_variable(_sole_differences(forms, min_variants))
         if variable.isEmpty():
             break
 

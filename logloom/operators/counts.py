@@ -5,6 +5,8 @@ Counts are only ever added to. They outlive their messages, so they can't be reb
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def daily_counts(rows: DataFrame, *sources: str) -> DataFrame:
     return rows.groupBy(utc_day().alias("msg_date"), *sources).agg(F.count("*").alias("msg_count"))
 
 
+def with_grand_total(totals: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """A cube or rollup that has its grand total, with ``counters`` of 0, even if it had no input."""
+    zeros = totals.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in counters))
+    values = (F.max(column).alias(column) for column in totals.columns if column not in keys)
+    return totals.unionByName(zeros, allowMissingColumns=True).groupBy(*keys).agg(*values)
+
+
 def merge_daily_counts(stored: DataFrame, batch: DataFrame, last_id: int | Column) -> DataFrame:
     """The stored counts plus those of a batch, with the batch's share in ``added``.
 

@@ -131,16 +131,20 @@ def _local_leaders(chunk: list[np.ndarray]) -> pa.RecordBatch:
     ranks = np.concatenate([a_rank, b_rank])[first]
     by_rank = np.argsort(ranks)
     nodes, ranks = nodes[by_rank], ranks[by_rank]
-    left, right = np.split(np.argsort(by_rank)[ends], 2)
+    leader = lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[ends], 2))
+    return pa.record_batch({"node": nodes, "rank": ranks[leader], "leader": nodes[leader]})
+
 
-    leader = np.arange(len(nodes))
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node from 0 up to ``size``, the lowest that edges held in memory connect it to."""
+    leader = np.arange(size)
     while len(left):
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(leader, jumped := leader[leader]):
             leader = jumped
         apart = leader[left] != leader[right]
         left, right = leader[left[apart]], leader[right[apart]]
-    return pa.record_batch({"node": nodes, "rank": ranks[leader], "leader": nodes[leader]})
+    return leader
 
 
 def _local_hops(chunk: list[np.ndarray]) -> pa.RecordBatch:

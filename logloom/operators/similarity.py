@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.graph import connected_components
+from logloom.operators.graph import connected_components, lowest_connected
 from logloom.operators.joins import look_up
 from logloom.session import run_together
 from logloom.sources.scratch import materialize
 
 CROWD = 64
-SALTS = 16
+BLOCK_CLASSES = 512
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) ->
     is *common*, and its items are never paired up one by one:
 
     * Links that common elements alone establish are the same for all items with equal common
-      elements and set size. They are found between such classes, and counted by class size.
+      elements and set size. Such classes are compared block against block, and only the counts
+      and a spanning forest of their links leave a task.
     * Any other link involves a rare element, which gives an item at most ``crowd`` candidates.
     """
     popularity = members.groupBy("element").agg(F.count("*").alias("popularity"))
@@ -55,34 +58,25 @@ def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) ->
     )
 
     def link_by_rare_elements() -> DataFrame:
-        pairs = _linked_pairs(items, likeness, F.col("size") - F.size("common"), salts=1)
+        pairs = _linked_pairs(items, likeness, F.col("size") - F.size("common"))
         by_common = F.size(F.array_intersect("a.common", "b.common"))
         pairs = pairs.where(~likeness.holds(by_common, F.col("a.size"), F.col("b.size")))
         return materialize(pairs.selectExpr("a.item AS a", "b.item AS b").where("a != b"), "links")
 
-    def link_by_common_elements() -> DataFrame:
-        classes = (
+    def link_by_common_elements() -> tuple[DataFrame, DataFrame]:
+        classes = materialize(
             items.where(F.size("common") >= likeness.min_overlap)
-            .groupBy("size", F.col("common").alias("elements"))
-            .agg(F.min("item").alias("item"), F.count("*").alias("members"))
-        )
-        pairs = _linked_pairs(classes, likeness, F.size("elements"), SALTS)
-        return materialize(
-            pairs.selectExpr(
-                "a.item AS a",
-                "b.item AS b",
-                "a.size",
-                "a.elements AS common",
-                "b.members - IF(a.item = b.item, 1, 0) AS link_count",
-            ).where("link_count > 0"),
-            "class-links",
+            .groupBy("size", "common")
+            .agg(F.min("item").alias("a"), F.count("*").alias("members")),
+            "classes",
         )
+        return classes, materialize(_class_links(classes, likeness), "class-links")
 
-    links, class_links = run_together(
+    links, (classes, class_links) = run_together(
         members.sparkSession, link_by_rare_elements, link_by_common_elements
     )
     total = F.sum("link_count").alias("link_count")
-    per_class = class_links.groupBy("size", "common", "a").agg(total)
+    per_class = classes.join(class_links.groupBy("a").agg(total), "a")
     classed = items.join(per_class, ["size", "common"])
     link_counts = (
         classed.select("item", "link_count")
@@ -90,12 +84,57 @@ def linked_groups(members: DataFrame, likeness: Likeness, crowd: int = CROWD) ->
         .groupBy("item")
         .agg(total)
     )
-    edges = links.union(class_links.select("a", "b")).union(classed.select("a", "item"))
+    edges = links.union(class_links.select("b", "a")).union(classed.select("a", "item"))
     groups = connected_components(edges.where("a < b")).withColumnRenamed("node", "item")
     return groups.join(link_counts, "item")
 
 
-def _linked_pairs(sets: DataFrame, likeness: Likeness, eligible: Column, salts: int) -> DataFrame:
+def _class_links(classes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each linked class ``a`` with some ``b`` up to itself in its group, and its ``link_count``.
+
+    Classes meet at the leading elements that `_linked_pairs` would use, in pairs of blocks.
+    """
+    size, listed = F.col("size"), F.size("common")
+    remaining = listed - F.col("place")
+    probes = classes.select("*", F.posexplode("common").alias("place", "element"))
+    probes = probes.where(likeness.holds(remaining, size, remaining))
+    blocks = probes.groupBy("element").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks"))
+    between = (
+        look_up(probes, blocks, ["element"])
+        .withColumn("block", F.pmod(F.xxhash64("a"), "blocks"))
+        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .groupBy("element", "low", "high")
+        .applyInArrow(lambda tile: _compare(tile, likeness), "a long, b long, link_count long")
+    )
+    within = classes.where(likeness.holds(listed, size, size)).selectExpr("a", "a", "members - 1")
+    found = between.union(within).where("link_count > 0")
+    return found.groupBy("a", "b").agg(F.sum("link_count").alias("link_count"))
+
+
+def _compare(tile: pa.Table, likeness: Likeness) -> pa.Table:
+    """Link the classes of one block, or those of two across, that share no earlier element."""
+    names, sizes, members, places, blocks = (
+        tile[column].to_numpy() for column in ("a", "size", "members", "place", "block")
+    )
+    common = tile["common"].combine_chunks()
+    rows, columns = common.value_parent_indices().to_numpy(), common.flatten().dictionary_encode()
+    has, had = np.zeros((2, len(tile), len(columns.dictionary)), np.float32)
+    has[rows, columns.indices] = 1
+    had[rows, columns.indices] = np.arange(len(rows)) - rows.searchsorted(rows) < places[rows]
+
+    is_one_block = tile["low"][0] == tile["high"][0]
+    sides = names if is_one_block else blocks
+    linked = likeness.holds((has @ has.T).astype(np.int64), sizes[:, None], sizes)
+    linked &= (had @ had.T == 0) & (sides[:, None] != sides)
+
+    order = np.argsort(names)
+    leaders = lowest_connected(len(tile), *np.nonzero(np.triu(linked[np.ix_(order, order)])))
+    counts = linked @ members
+    return pa.table({"a": names[order], "b": names[order][leaders], "link_count": counts[order]})
+
+
+def _linked_pairs(sets: DataFrame, likeness: Likeness, eligible: Column) -> DataFrame:
     """Linked sets as structs ``a`` and ``b``, in both orders and each set with itself.
 
     ``elements`` are listed rarest first. Two sets are met at the first element they share, which
@@ -110,12 +149,10 @@ def _linked_pairs(sets: DataFrame, likeness: Likeness, eligible: Column, salts:
         .selectExpr("item", "size", "col AS element", "listed - pos AS remaining")
         .where(likeness.holds(remaining, size, remaining))
     )
-    left = probes.withColumn("salt", F.pmod(F.xxhash64("item"), F.lit(salts)).cast("int"))
-    right = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     at_best = F.least("l.remaining", "r.remaining")
     candidates = (
-        left.alias("l")
-        .join(right.alias("r"), ["element", "salt"])
+        probes.alias("l")
+        .join(probes.alias("r"), "element")
         .where(likeness.holds(at_best, F.col("l.size"), F.col("r.size")))
         .selectExpr("l.item AS a_item", "r.item AS b_item")
         .distinct()
