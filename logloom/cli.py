@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from logloom.operators.views import register_views
-from logloom.plans import importing, maintenance
+from logloom.plans import exporting, importing, maintenance
 from logloom.session import build_session
 from logloom.settings import DEFAULT_DAYS_TO_KEEP, DEFAULT_PATTERN, ImportSettings
 from logloom.sources.log_folder import LogFolder
@@ -22,9 +22,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("logloom").setLevel(logging.INFO)
     try:
-        args.run(Store(build_session(args.local_cores), args.store), args)
-    except (FileNotFoundError, ValueError) as error:
+        store = Store(build_session(args.local_cores), args.store)
+        release = store.release
+        args.run(store, args)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.error(str(error))
+    if store.release != release and (leftovers := store.obsolete_folders()):
+        print(f"Still on disk but unused: {len(leftovers)} folders. 'obsolete' lists them.")
 
 
 def _import(store: Store, args: Namespace) -> None:
@@ -36,6 +40,8 @@ def _import(store: Store, args: Namespace) -> None:
         reports = [importing.import_files(folder, folder.list_files(), store, settings)]
     for report in reports:
         importing.summarize(report).show()
+        for failed in report.where("error IS NOT NULL").toLocalIterator():
+            print(f"{failed.file_path}: {failed.error}")
 
 
 def _watch(store: Store, args: Namespace) -> None:
@@ -71,6 +77,17 @@ def _purge(store: Store, args: Namespace) -> None:
     maintenance.purge_excluded(store, args.names).groupBy().sum("removed_rows").show()
 
 
+def _undo(store: Store, args: Namespace) -> None:
+    """Withdraw the files imported in a period, so that they can be imported again."""
+    maintenance.withdraw_files(store, args.start, args.end).groupBy().sum("removed_rows").show()
+
+
+def _export(store: Store, args: Namespace) -> None:
+    """Write the messages as RFC 5424 files, and print how many had to be left out and why."""
+    folder = LogFolder(store.spark, args.folder)
+    exporting.export_messages(store, folder).groupBy("reason").count().show()
+
+
 def _compact(store: Store, args: Namespace) -> None:
     """Merge the small files that frequent imports leave."""
     for table, partitions in maintenance.compact_store(store).items():
@@ -85,7 +102,13 @@ def _obsolete(store: Store, args: Namespace) -> None:
 
 def _settings(args: Namespace) -> ImportSettings:
     return ImportSettings(
-        args.pattern, args.exclude, args.days_to_keep, args.archive, args.year, args.offset_minutes
+        pattern=args.pattern,
+        excluded=args.exclude,
+        days_to_keep=args.days_to_keep,
+        archive=args.archive,
+        assumed_year=args.year,
+        assumed_offset_minutes=args.offset_minutes,
+        database_url=args.jdbc_url,
     )
 
 
@@ -109,6 +132,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--archive", action="store_true", help="leave a .gz beside each file")
         sub.add_argument("--year", type=int, help="year of RFC 3164 lines")
         sub.add_argument("--offset-minutes", type=int, default=0, help="zone of RFC 3164 lines")
+        sub.add_argument("--jdbc-url", help="also load each batch into this database")
     batch.add_argument("--by-month", action="store_true", help="work off a backlog, oldest first")
     watch.add_argument("checkpoint", help="folder for the watcher's progress")
     watch.add_argument("--every", type=float, default=60, metavar="SECONDS")
@@ -123,6 +147,10 @@ def _parser() -> ArgumentParser:
     command(_adopt).add_argument("snapshot", help="folder with one <table>.parquet per table")
     command(_expire).add_argument("days_to_keep", type=int)
     command(_purge).add_argument("names", nargs="+", metavar="HOST_OR_APP")
+    undo = command(_undo)
+    undo.add_argument("start", type=datetime.fromisoformat, help="in UTC, included")
+    undo.add_argument("end", type=datetime.fromisoformat, help="in UTC, not included")
+    command(_export).add_argument("folder", help="an empty folder for the files")
     command(_compact)
     command(_obsolete)
     return parser

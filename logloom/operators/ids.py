@@ -41,14 +41,14 @@ def reserved_id(first: Column, number: Column) -> Column:
 
 
 def with_row_ids(stored: DataFrame, after: int) -> DataFrame:
-    """Add an ``id`` to rows that have no key, with one lane per partition and no shuffle.
+    """Add an ``id`` to rows that have no key: one rising range per partition, and no shuffle.
 
     Apply it straight to a stored table: only a scan repeats its row order when a task is retried.
     """
-    lanes = max(stored.rdd.getNumPartitions(), 1)
-    row, lane = F.col("id") % (1 << _ROW_BITS), F.shiftright("id", _ROW_BITS)
     numbered = stored.withColumn("id", F.monotonically_increasing_id())
-    return numbered.withColumn("id", row * lanes + lane + after + 1)
+    row, partition = F.col("id") % (1 << _ROW_BITS), F.shiftright("id", _ROW_BITS)
+    (longest,) = numbered.agg(F.zeroifnull(F.max(row)) + 1).first()
+    return numbered.withColumn("id", partition * longest + row + after + 1)
 
 
 def highest_id(rows: DataFrame) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.priority import MAX_PRIORITY
-from logloom.functions.times import utc_now
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -34,8 +33,11 @@ def parse_messages(
     The new columns are ``pri``, ``local_ts`` (the time as written), ``offset_minutes``, ``host``,
     ``app``, ``proc_id``, ``msg_id``, ``msg`` and ``payload_type``. A line in neither layout, or
     with an impossible priority or date, never raises: it gets type ``unknown`` and nulls. RFC 3164
-    has no year or zone, so these are assumed; the year is by default the current one.
+    has no year or zone, so these are assumed. Without ``assumed_year`` the lines need their file's
+    ``modified_on``, and a month is taken to be the last of its name up to a week after that.
     """
+    if assumed_year is None and "modified_on" not in lines.columns:
+        raise ValueError("Lines without their file's modified_on need an assumed year")
     fields = {
         "pri": "pri",
         "local_ts": "local_ts",
@@ -49,7 +51,7 @@ def parse_messages(
     record = [f"IF(is_known, {value}, NULL) AS {name}" for name, value in fields.items()]
     record += ["IF(is_known, IF(is_5424, 'rfc5424', 'rfc3164'), 'unknown') AS payload_type"]
     # Without inline, Spark would copy the whole parser into every later filter on a field.
-    return _with_header(lines, assumed_year or utc_now().year).select(
+    return _with_header(lines, assumed_year).select(
         *lines.columns, F.expr(f"inline(array(struct({', '.join(record)})))")
     )
 
@@ -108,14 +110,21 @@ def month_number(abbreviation: Column) -> Column:
     return F.find_in_set(abbreviation, F.lit(MONTHS.replace("|", ",")))
 
 
-def _with_header(lines: DataFrame, assumed_year: int) -> DataFrame:
+def _latest_year_of(month: Column) -> Column:
+    """The week allows for zones and for senders whose clocks are ahead of the collector's."""
+    latest = F.date_add(F.to_date("modified_on"), 7)
+    return (F.year(latest) - (month > F.month(latest)).cast("int")).cast("string")
+
+
+def _with_header(lines: DataFrame, assumed_year: int | None) -> DataFrame:
     """Check each line's header with a single regular expression, then take it apart by position.
 
     ``words`` holds what follows the time, from the host on.
     """
     rest = F.col("rest")
     month, day = month_number(rest.substr(1, 3)), F.trim(rest.substr(5, 2))
-    iso_date = F.concat_ws("-", F.lit(f"{assumed_year:04d}"), month, day)
+    year = _latest_year_of(month) if assumed_year is None else F.lit(f"{assumed_year:04d}")
+    iso_date = F.concat_ws("-", year, month, day)
     return (
         lines.withColumn("header", F.regexp_extract("line", _HEADER, 0))
         .selectExpr(

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from threading import Lock, Thread
+from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import timestamp, utc_day
 from logloom.operators.counts import counted_and_stored
 from logloom.operators.dictionaries import decode
 from logloom.schemas import COUNTS, LEDGER, MESSAGES
-from logloom.sources.store import StarSchema
+from logloom.sources.store import StarSchema, Store
 
 MESSAGE_VIEW = "v_syslog_msg"
 STATS_VIEW = "v_syslog_msg_stat"
 MESSAGE_COLUMNS = "created_on facility severity host app pid msg_id msg payload_type".split()
 
+# A session has one set of views, so only its latest registration may renew them.
+_in_force: dict[SparkSession, object] = {}
+_registering = Lock()
+
 
 def between(messages: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The messages from ``start`` up to but not including ``end``; either may be left open.
@@ -61,13 +67,42 @@ def volume_view(star: StarSchema) -> DataFrame:
     )
 
 
-def register_views(star: StarSchema, day_column: str = "msg_date") -> None:
+def register_views(
+    star: StarSchema, day_column: str = "msg_date", poll: timedelta | None = None
+) -> None:
     """Make both views, and the tables behind them, available to ``spark.sql``.
 
-    They show the store as it is now; register them again to see later imports. ``day_column`` is
-    what they call the UTC day, for existing SQL that knows it under another name such as ``date``.
+    The views of a store follow every release that this process publishes, and with ``poll`` they
+    look so often for those of other processes. Both have the UTC day, and a filter on it opens no
+    other day. ``day_column`` is its name, for existing SQL that knows it as ``date``, say.
     """
-    views = {MESSAGE_VIEW: message_view(star), STATS_VIEW: stats_view(star)}
+    spark, registration = star.spark, object()
+    with _registering:
+        _in_force[spark] = registration
+        _create_views(star, day_column)
+    if not isinstance(star, Store):
+        return
+    shown = Store(spark, star.root)
+
+    def catch_up() -> bool:
+        with _registering:
+            if _in_force[spark] is registration and shown.is_outdated():
+                shown.refresh()
+                _create_views(shown, day_column)
+            return _in_force[spark] is registration
+
+    def keep_polling() -> None:
+        while catch_up():
+            sleep(poll.total_seconds())
+
+    shown.expect_readers(on_publish=catch_up)
+    if poll:
+        Thread(target=keep_polling, daemon=True).start()
+
+
+def _create_views(star: StarSchema, day_column: str) -> None:
+    messages = decode(star.messages, star.dictionaries).select(*MESSAGE_COLUMNS, "msg_date")
+    views = {MESSAGE_VIEW: messages, STATS_VIEW: stats_view(star)}
     views |= {table.name: star.read(table) for table in (MESSAGES, COUNTS, LEDGER)}
     views |= {f"syslog_{kind}": names for kind, names in star.dictionaries.items()}
     for name, rows in views.items():

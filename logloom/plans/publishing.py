@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,10 @@ from logloom.functions.times import utc_now
 from logloom.operators import ledger
 from logloom.operators.counts import daily_counts, merge_daily_counts
 from logloom.operators.dictionaries import encode_counts, encode_messages, new_names
-from logloom.operators.ids import new_id, with_row_ids
+from logloom.operators.ids import new_id, reserved_id
 from logloom.operators.integrity import require_parents
-from logloom.operators.retention import Retention, batch_days, drop_expired_rows
-from logloom.schemas import COUNTS, DICTIONARIES, LEDGER, MESSAGES, NAMES, STAGING
+from logloom.operators.retention import Retention, drop_expired_rows
+from logloom.schemas import COUNTS, DICTIONARIES, LEDGER, MESSAGES, NAMES, NUMBERED_STAGING, STAGING
 from logloom.session import run_together
 from logloom.settings import DEFAULT_DAYS_TO_KEEP
 from logloom.sources.releases import by_partition
@@ -31,36 +31,52 @@ def fill_staging(store: Store, staged_lines: DataFrame, now: datetime | None = N
 
     What an unfinished batch left in either is discarded. `complete_import` finishes the batch.
     """
-    with store.changes():
-        files = staged_lines.select("file_path", "file_hash").distinct()
+    with scratch_scope(), store.changes():
+        files = staged_lines.groupBy("file_path", "file_hash").agg(
+            F.expr("min(line_no) - 1 AS skipped"), F.expr("max(line_no) - min(line_no) + 1 AS span")
+        )
         unseen = ledger.unseen_files(files, ledger.purge_incomplete(store.ledger))
+        first_row_no = new_id(["file_path"], after=0, reserve=F.col("span"))
+        unseen = materialize(unseen.withColumn("first_row_no", first_row_no), "unseen")
+
         entry_id = new_id(["file_path"], store.last_id("file"))
         entries = ledger.new_entries(unseen, entry_id, now or utc_now())
         entries = store.read(LEDGER, store.replace(LEDGER, entries, PENDING))
-        store.replace(STAGING, staged_lines.join(entries, ["file_path", "file_hash"], "left_semi"))
+        row_no = reserved_id(F.col("first_row_no"), F.col("line_no") - F.col("skipped"))
+        rows = staged_lines.join(unseen, ["file_path", "file_hash"]).withColumn("row_no", row_no)
+        store.replace(NUMBERED_STAGING, rows)
         store.note_ids({LEDGER: entries})
 
 
 def complete_import(
-    store: Store, days_to_keep: int = DEFAULT_DAYS_TO_KEEP, now: datetime | None = None
+    store: Store,
+    days_to_keep: int = DEFAULT_DAYS_TO_KEEP,
+    now: datetime | None = None,
+    audit: Callable[[], object] | None = None,
 ) -> None:
     """Publish the store's staging table, and empty it, as one all-or-nothing step.
 
     Only rows of pending files on retained days become messages. Running it again adds nothing.
+    ``audit`` is called when all is written but nothing published; if it raises, nothing will be.
     """
     with scratch_scope(), store.changes():
-        staged, pending = store.staging, store.read(LEDGER, PENDING)
-        retention = Retention.of(store.days.union(batch_days(staged)), days_to_keep)
+        staged, pending = store.read(NUMBERED_STAGING), store.read(LEDGER, PENDING)
+        # Days, ledger, names and counts all come from this one pass; a second writes the messages.
+        totals = materialize(daily_counts(staged, "file_hash", *DICTIONARIES), "staged-totals")
+        retention = Retention.of(store.days.union(totals.select("msg_date")), days_to_keep)
         drop_expired_days(store, retention)
         store.drop(STAGING)
 
-        numbered = with_row_ids(staged, store.last_id("message"))
-        admitted = drop_expired_rows(ledger.pending_rows(numbered, pending), retention)
+        sources = ledger.pending_rows(totals.where(retention.keeps(F.col("msg_date"))), pending)
+        admitted = ledger.pending_rows(drop_expired_rows(staged, retention), pending)
+        admitted = admitted.withColumn("id", F.col("row_no") + store.last_id("message"))
         # Only in adopted tables can a pending file have messages already; else none need be read.
         all_new = pending.where(F.col("id") <= store.last_id("loaded_file")).isEmpty()
         retained = MESSAGES.empty(store.spark) if all_new else store.messages
-        entries = ledger.mark_complete(pending, admitted, retained, now or utc_now())
-        add_batch(store, admitted, entries)
+        entries = ledger.mark_complete(pending, sources, retained, now or utc_now())
+        add_batch(store, admitted, entries, sources)
+        if audit:
+            audit()
 
 
 def discard_unfinished_batch(store: Store) -> None:
@@ -76,7 +92,9 @@ def drop_expired_days(store: Store, retention: Retention) -> set[str]:
     return expired
 
 
-def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
+def add_batch(
+    store: Store, admitted: DataFrame, entries: DataFrame, counted: DataFrame | None = None
+) -> None:
     """Write a batch to dictionaries, messages, counts and ledger, and check the new rows' ids.
 
     The work grows with the batch and the counts of its days, not with the stored messages.
@@ -84,46 +102,42 @@ def add_batch(store: Store, admitted: DataFrame, entries: DataFrame) -> None:
     Args:
         admitted: The staged rows to store, each with its ``id`` and ``id_file``.
         entries: The batch's ledger entries. They take the place of all pending ones.
+        counted: The `daily_counts` of the admitted rows by all names, if they are at hand.
     """
     spark = store.spark
+    counted = daily_counts(admitted, *DICTIONARIES) if counted is None else counted
     sources, entries = run_together(
         spark,
-        lambda: materialize(daily_counts(admitted, *DICTIONARIES), "sources"),
+        lambda: materialize(counted, "sources"),
         lambda: store.read(LEDGER, store.replace(LEDGER, by_partition(LEDGER, entries), PENDING)),
     )
-    day_sizes = dict(sources.groupBy(F.col("msg_date").cast("string")).sum("msg_count").collect())
-    if not day_sizes:
-        store.note_ids({LEDGER: entries})
+    days, _ = run_together(
+        spark,
+        sources.select(F.col("msg_date").cast("string")).distinct().collect,
+        lambda: store.note_ids({LEDGER: entries}),
+    )
+    if not days:
         return
 
     last_ids = {kind: store.last_id(kind) for kind in DICTIONARIES}
     store.append(NAMES, new_names(sources, store.names, last_ids))
     dictionaries = store.dictionaries
-    messages, counts = run_together(
+    written, counts = run_together(
         spark,
-        lambda: _add_messages(store, encode_messages(admitted, dictionaries), day_sizes),
-        lambda: _add_counts(store, encode_counts(sources, dictionaries), day_sizes),
+        lambda: store.copy_in(MESSAGES, encode_messages(admitted, dictionaries)),
+        lambda: _add_counts(store, encode_counts(sources, dictionaries), {day for (day,) in days}),
     )
 
     new_counts = counts.where(F.col("id") > store.last_id("count"))
-    run_together(
-        spark,
-        lambda: require_parents(messages, new_counts, entries, store.names),
-        # Every new name is used by a new message, so its id is noted too.
-        lambda: store.note_ids({MESSAGES: messages, COUNTS: counts, LEDGER: entries}),
-    )
-
-
-def _add_messages(store: Store, messages: DataFrame, day_sizes: Mapping[str, int]) -> DataFrame:
-    """Append messages, and return them as read back."""
-    written = store.append(MESSAGES, by_partition(MESSAGES, messages, sum(day_sizes.values())))
-    return store.read(MESSAGES, written)
+    highest = require_parents(store.read(MESSAGES, written), new_counts, entries, store.names)
+    # Every new name is used by a new message, so its id is among these.
+    uses = {"message": MESSAGES.name, "count": COUNTS.name, "loaded_file": "id_file"}
+    uses |= {kind: f"id_{kind}" for kind in DICTIONARIES}
+    store.raise_last_ids({kind: highest[name] for kind, name in uses.items()})
 
 
-def _add_counts(store: Store, batch: DataFrame, day_sizes: Mapping[str, int]) -> DataFrame:
+def _add_counts(store: Store, batch: DataFrame, days: Collection[str]) -> DataFrame:
     """Rewrite the counts of the batch's days, and return them as read back."""
-    stored = store.read(COUNTS, day_sizes)
-    merged = merge_daily_counts(stored, batch, store.last_id("count"))
-    at_most = stored.count() + sum(day_sizes.values())
-    store.replace(COUNTS, by_partition(COUNTS, merged, at_most), day_sizes)
-    return store.read(COUNTS, day_sizes)
+    merged = merge_daily_counts(store.read(COUNTS, days), batch, store.last_id("count"))
+    store.replace(COUNTS, by_partition(COUNTS, merged), days)
+    return store.read(COUNTS, days)

@@ -31,12 +31,15 @@ def assess_lines(lines: DataFrame, settings: ImportSettings) -> DataFrame:
     """Parse lines once into a scratch table, and `cleaning.assess` them.
 
     The raw line is only carried along where it may end up in quarantine: with a fault, or on
-    29 February, the one day that a repaired year can lack.
+    29 February, the one day that a repaired year can lack. A read ``error`` rejects its file.
     """
+    fault = cleaning.field_fault()
+    if "error" in lines.columns:
+        fault = F.when(F.col("error").isNotNull(), "unreadable").otherwise(fault)
     leap_day = (F.month("local_ts") == 2) & (F.dayofmonth("local_ts") == 29)
     records = (
         _wanted_records(lines, settings)
-        .withColumn("fault", cleaning.field_fault())
+        .withColumn("fault", fault)
         .withColumn("line", F.when(F.col("fault").isNotNull() | leap_day, F.col("line")))
     )
     return cleaning.assess(materialize(records, "records"), excluded=())
@@ -45,8 +48,9 @@ def assess_lines(lines: DataFrame, settings: ImportSettings) -> DataFrame:
 def stage_files(folder: LogFolder, tables: TableSet, settings: ImportSettings) -> DataFrame:
     """Stage every log file in the folder, copies included, and return the staged lines."""
     with scratch_scope(), tables.changes():
-        files = materialize(folder.scan(settings.pattern).drop("modified_on"), "files")
-        return _write_staged(tables, assess_lines(folder.read_lines(files), settings))
+        files = materialize(folder.scan(settings.pattern), "files")
+        lines = folder.read_lines(files, report_errors=True)
+        return _write_staged(tables, assess_lines(lines, settings))
 
 
 def stage_archives(folder: LogFolder, tables: TableSet, settings: ImportSettings) -> DataFrame:
@@ -55,7 +59,7 @@ def stage_archives(folder: LogFolder, tables: TableSet, settings: ImportSettings
     A damaged archive gives no rows at all; it is listed in the table `DAMAGED_ARCHIVES`.
     """
     with scratch_scope(), tables.changes():
-        archives = folder.list_files().where(is_archive(settings.pattern))
+        archives = folder.list_files().where(is_archive(settings.pattern)).drop("size_bytes")
         inspected = materialize(inspect_archives(folder, archives), "archives")
         _, assessed = run_together(
             tables.spark,

@@ -5,18 +5,21 @@ from __future__ import annotations
 import string
 from datetime import datetime
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.text import to_hex
 from logloom.plans.maintenance import adopt
 from logloom.schemas import LOG_FILES
 from logloom.settings import ImportSettings
+from logloom.sources import filesystem
 from logloom.sources.log_folder import LogFolder
 from logloom.sources.scratch import scratch_folder
 from logloom.sources.store import Snapshot, Store
 
 SETTINGS = ImportSettings(excluded=("lab-probe", "clockd"), assumed_year=2024)
 RUN_TIME = datetime(2024, 1, 8)
+DATABASE_URL_SETTING = "spark.logloom.database.url"
 
 
 def restored_folder(snapshot: Snapshot) -> LogFolder:
@@ -35,6 +38,20 @@ def restored_store(snapshot: Snapshot, with_staging: bool = False) -> Store:
     return adopt(snapshot, new_store(snapshot.spark), with_staging)
 
 
+def database_url(spark: SparkSession) -> str:
+    """The database that the setting `DATABASE_URL_SETTING` names.
+
+    A local session without it gets Derby, which ships with Spark, embedded in its own process.
+    """
+    if configured := spark.conf.get(DATABASE_URL_SETTING, None):
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach")
+    _, folder = filesystem.resolve(scratch_folder(spark, "database"))
+    SparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/staging;create=true"
+
+
 def with_readable_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_hash", to_hex("file_hash"))
 

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.analytics import audit
 from logloom.operators import counts, integrity, views
 from logloom.operators.retention import batch_days
-from logloom.plans import maintenance
+from logloom.plans import exporting, maintenance
 from logloom.queries.batches import CUTOFF_SQL
 from logloom.queries.presets import (
     IS_EXCLUDED_SQL,
     NAMED_COUNTS_SQL,
     NAMED_MESSAGES_SQL,
+    RUN_TIME,
     SETTINGS,
     ascii_lower_sql,
     new_store,
+    restored_store,
     seconds_sql,
 )
 from logloom.schemas import MESSAGES, NAMES
+from logloom.sources.log_folder import LogFolder
+from logloom.sources.scratch import scratch_folder
 from logloom.sources.store import Snapshot, stack
 
+WRONG_IMPORTS = datetime(2023, 12, 15), datetime(2023, 12, 31)
+
 
 def message_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages with names, also registered as the SQL view ``v_syslog_msg``."""
@@ -96,6 +104,40 @@ GROUP BY msg_date
 """
 
 
+def undo_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the files imported in the period `WRONG_IMPORTS`, and show what each group lost."""
+    store = restored_store(Snapshot(spark, data_dir))
+    removed = maintenance.withdraw_files(store, *WRONG_IMPORTS)
+    sums = {"removed_rows": "removed_rows", "stored_rows": "stored_rows", "counted": "msg_count"}
+    return (
+        counts.counted_and_stored(store.messages, store.counts)
+        .unionByName(removed, allowMissingColumns=True)
+        .groupBy(*counts.COUNT_KEYS)
+        .agg(*(F.zeroifnull(F.sum(column)).alias(name) for name, column in sums.items()))
+    )
+
+
+UNDO_IMPORT_SQL = f"""
+WITH messages AS (
+    SELECT created_on::DATE AS msg_date, id_host, id_app, id_file IN (
+        SELECT id FROM syslog_file_imported WHERE is_complete
+           AND completed_on >= '{WRONG_IMPORTS[0]}' AND completed_on < '{WRONG_IMPORTS[1]}') AS goes
+    FROM syslog_msg)
+SELECT msg_date, id_host, id_app, count(*) FILTER (goes) AS removed_rows,
+       count(*) FILTER (NOT goes) AS stored_rows,
+       greatest(coalesce(sum(msg_count), 0) - removed_rows, if(removed_rows > 0, 0, NULL))::BIGINT
+           AS counted
+FROM (FROM messages UNION ALL BY NAME FROM syslog_msg_stat) GROUP BY msg_date, id_host, id_app
+"""
+
+
+def export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored messages as rolled-over RFC 5424 files, and read their lines back."""
+    folder = LogFolder(spark, scratch_folder(spark, "export"))
+    exporting.export_messages(Snapshot(spark, data_dir), folder)
+    return exporting.read_export(folder)
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the eight foreign keys, the rows whose id has no parent."""
     star = Snapshot(spark, data_dir)
@@ -225,14 +267,15 @@ FROM steps WHERE host IS NOT NULL GROUP BY host
 def future_dated_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts whose clocks run so far ahead that the staged batch would push out real days."""
     snapshot = Snapshot(spark, data_dir)
-    return audit.future_dated_hosts(snapshot.staging, snapshot.ledger)
+    return audit.future_dated_hosts(snapshot.staging, snapshot.ledger, RUN_TIME)
 
 
-FUTURE_DATED_HOSTS_SQL = """
+FUTURE_DATED_HOSTS_SQL = f"""
 SELECT host, count(*) AS msg_count, count(DISTINCT created_on::DATE) AS future_days,
-       max(created_on::DATE - inserted_on::DATE)::INT AS max_days_ahead
-FROM syslog_msg_import JOIN syslog_file_imported USING (file_hash)
-WHERE created_on::DATE > inserted_on::DATE GROUP BY host
+       max(created_on::DATE - arrived)::INT AS max_days_ahead
+FROM (SELECT *, coalesce(inserted_on, '{RUN_TIME}')::DATE AS arrived
+      FROM syslog_msg_import LEFT JOIN syslog_file_imported USING (file_hash))
+WHERE created_on::DATE > arrived GROUP BY host
 """
 
 

@@ -55,6 +55,8 @@ STAGING = Table(
     "payload_type string, app string, pid int, msg_id int, msg string",
 )
 STAGED_LINES = Table("staged_lines", f"file_path string, line_no bigint, {STAGING.schema}")
+# In a store, ``row_no`` is unique in the batch and rises with the lines of a file.
+NUMBERED_STAGING = Table(STAGING.name, f"{STAGING.schema}, row_no bigint")
 
 # The star schema.
 MESSAGES = Table(
@@ -94,6 +96,14 @@ REFUSED_FILES = Table(
     partition="outcome",
 )
 
+# What imports have found out about files, so that an unchanged one needn't be opened again. The
+# last four columns are null unless the file's lines were read.
+FILE_NOTES = Table(
+    "file_notes",
+    "file_path string, size_bytes bigint, modified_on timestamp_ntz, file_hash binary, "
+    "reading_rules string, rejects_file boolean, staged_rows bigint, newest_day date",
+)
+
 # The longest value each text column of a message may hold, in code points.
 MAX_LENGTHS = {
     "facility": 64,

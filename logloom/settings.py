@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 DEFAULT_PATTERN = "syslog_*"
 DEFAULT_DAYS_TO_KEEP = 90
@@ -31,8 +31,10 @@ class ImportSettings:
         excluded: Hosts and apps whose messages are dropped, in any ASCII case.
         days_to_keep: How many of the newest days that have messages are retained.
         archive: Whether to leave a gzip copy beside every file that is done with.
-        assumed_year: Year of RFC 3164 lines, which carry none. By default the current year.
+        assumed_year: Year of RFC 3164 lines, which carry none. By default it is inferred from the
+            time at which their file was last modified.
         assumed_offset_minutes: Minutes east of UTC of RFC 3164 lines, which carry no zone.
+        database_url: JDBC URL of a database whose staging table is to receive each batch's rows.
     """
 
     pattern: str = DEFAULT_PATTERN
@@ -41,6 +43,12 @@ class ImportSettings:
     archive: bool = False
     assumed_year: int | None = None
     assumed_offset_minutes: int = 0
+    database_url: str | None = field(default=None, repr=False)
+
+    @property
+    def reading_rules(self) -> str:
+        """The settings that decide which rows a file gives, in a form that can be stored."""
+        return repr((sorted(self.excluded), self.assumed_year, self.assumed_offset_minutes))
 
     def __post_init__(self) -> None:
         check_pattern(self.pattern)

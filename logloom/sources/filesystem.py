@@ -76,6 +76,11 @@ def children(location: str) -> list[FileInfo]:
 
 
 def subfolders(location: str) -> list[str]:
+    """The names of the folders in a folder. On a mounted disk its files are only passed over."""
+    filesystem, path = resolve(location)
+    if isinstance(filesystem, LocalFileSystem) and os.path.isdir(path):
+        with os.scandir(os.fsencode(path)) as entries:
+            return sorted(entry.name.decode() for entry in entries if entry.is_dir())
     return sorted(c.base_name for c in children(location) if c.type == FileType.Directory)
 
 

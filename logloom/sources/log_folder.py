@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import logging
 import math
+import os
 import re
+import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,6 +40,10 @@ _LINE_ENDING = re.compile(rb"\r\n?|\n")
 _LOOKAHEAD_BYTES = 64 * 1024
 _BATCH_ROWS = 10_000
 
+# Errors that trying again won't cure, and how often Spark tries a task again for any other.
+_LASTING_ERRORS = FileNotFoundError, FileExistsError, NotADirectoryError, PermissionError, EOFError
+_RETRIES = 2
+
 
 class LogFolder:
     """A folder that all executors can reach. Every ``file_path`` is relative to it."""
@@ -48,7 +55,10 @@ class LogFolder:
             raise FileNotFoundError(f"The log folder {location} doesn't exist")
 
     def list_files(self) -> DataFrame:
-        """``file_path``, ``size_bytes`` and ``modified_on`` of every file in the tree."""
+        """``file_path``, ``size_bytes`` and ``modified_on`` of every file in the tree.
+
+        Bytes of a name that aren't UTF-8 are shown as escapes; such a file can't be opened.
+        """
         parts = pa.Table.from_pylist(self._split_tree())
         schema = "file_path string, size_bytes bigint, modified_on timestamp_ntz"
         return self.visit(self.spark.createDataFrame(parts), _list_part, schema)
@@ -56,24 +66,30 @@ class LogFolder:
     def scan(self, pattern: str = DEFAULT_PATTERN) -> DataFrame:
         """The non-empty log files that fit the pattern, with their fingerprints."""
         files = self.list_files().where(is_log_file(pattern) & (F.col("size_bytes") > 0))
-        return self.with_fingerprints(files).where(F.col("file_hash").isNotNull())
+        return self.with_fingerprints(files).where("error IS NULL").drop("error")
 
     def with_fingerprints(self, files: DataFrame, wanted: Column | None = None) -> DataFrame:
-        """Add ``file_hash``, reading only each file's head.
+        """Add ``file_hash``, reading only each file's head, or else the ``error`` (`describe`).
 
-        It is null for files that aren't ``wanted``, and for those that have vanished or may not be
-        read. Any other I/O error fails the task, so that Spark tries again.
+        Both are null for files that aren't ``wanted``.
         """
-        schema = f"{files.schema.toDDL()}, file_hash binary"
+        schema = f"{files.schema.toDDL()}, file_hash binary, error string"
         files = files.withColumn("wanted", F.lit(True) if wanted is None else wanted)
         return self.visit(self.spread(files), _fingerprint, schema)
 
-    def read_lines(self, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def read_lines(
+        self, files: DataFrame, block_bytes: int = BLOCK_BYTES, report_errors: bool = False
+    ) -> DataFrame:
         """One row per line of the given files: the file's columns, ``line_no`` and ``line``.
 
         ``files`` needs ``file_path`` and ``size_bytes``. It is read more than once, so it should be
         a stored table. Only files larger than a block cost a first pass, to count their lines.
+
+        With ``report_errors``, a block that can't be read doesn't fail the job but gives one blank
+        line with an ``error`` (`describe`). The other lines of that file are then not to be used.
         """
+        if report_errors:
+            files = files.withColumn("error", F.lit(None).cast("string"))
         files = files.where("size_bytes > 0")
         block_count, total_bytes, largest = files.selectExpr(
             f"nvl(sum(ceil(size_bytes / {block_bytes})), 0)",
@@ -85,18 +101,19 @@ class LogFolder:
 
         def fetch(ranges: DataFrame) -> DataFrame:
             ranges = ranges.repartition(tasks, "file_path", "start")
-            work = partial(_read_block, block_bytes=block_bytes)
+            work = partial(_read_block, block_bytes=block_bytes, report_errors=report_errors)
             return self.visit(ranges, work, f"{files.schema.toDDL()}, {BLOCK_SCHEMA}")
 
         starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes}L)) AS start"
         ranges = files.selectExpr("*", starts, "0L AS lines_before")
         if largest > block_bytes:
+            errors = ["error"] if report_errors else []
             counted = fetch(ranges.where(f"start + {block_bytes} < size_bytes")).select(
-                "file_path", "start", (F.size(_pieces()) - 1).alias("line_count")
+                "file_path", "start", *errors, (F.size(_pieces()) - 1).alias("line_count")
             )
             earlier = Window.partitionBy("file_path").orderBy("start")
             earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-            ranges = ranges.join(counted, ["file_path", "start"], "left").withColumn(
+            ranges = ranges.drop(*errors).join(counted, ["file_path", "start"], "left").withColumn(
                 "lines_before", F.zeroifnull(F.sum("line_count").over(earlier))
             )
         return split_lines(fetch(ranges))
@@ -130,12 +147,31 @@ class LogFolder:
         return rows.mapInArrow(run, struct)
 
     def _split_tree(self) -> list[dict]:
-        """Descend until there are enough subtrees to keep all cores listing."""
-        parts, level = [], [""]
-        while 0 < len(level) < self.spark.sparkContext.defaultParallelism:
-            parts += [{"folder": folder, "recursive": False} for folder in level]
-            level = [f"{up}/{name}" for up in level for name in subfolders(self.location + up)]
-        return parts + [{"folder": folder, "recursive": True} for folder in level]
+        """Descend until there are enough subtrees to keep all cores listing.
+
+        On a mounted disk every file costs a call of its own, so the files of the folders passed on
+        the way are shared out too. An object store lists a folder's sizes along with its names.
+        """
+        cores, parts, level = self.spark.sparkContext.defaultParallelism, [], [""]
+        is_mounted = isinstance(resolve(self.location)[0], LocalFileSystem)
+        with suppress(UnicodeDecodeError):
+            while 0 < len(level) < cores:
+                below = [f"{up}/{name}" for up in level for name in subfolders(self.location + up)]
+                shares = cores // len(level) if is_mounted else 1
+                parts += [(folder, False, n, shares) for folder in level for n in range(shares)]
+                level = below
+        parts += [(folder, True, 0, 1) for folder in level]
+        return [dict(zip(("folder", "recursive", "share", "shares"), part)) for part in parts]
+
+
+def describe(error: OSError | EOFError) -> str:
+    """The text with which to report a file as failed. Call it in a task.
+
+    An error that may pass is raised again instead, until Spark has tried the task a few times.
+    """
+    if not isinstance(error, _LASTING_ERRORS) and TaskContext.get().attemptNumber() < _RETRIES:
+        raise error
+    return f"{type(error).__name__}: {error}"
 
 
 def split_lines(blocks: DataFrame) -> DataFrame:
@@ -165,13 +201,38 @@ def _pieces() -> Column:
     return F.split(text, "\n")
 
 
-def _list_part(filesystem: FileSystem, root: str, folder: str, recursive: bool) -> Iterator[dict]:
-    selector = FileSelector(root + folder, recursive=recursive, allow_not_found=True)
+def _list_part(
+    filesystem: FileSystem, root: str, folder: str, recursive: bool, share: int, shares: int
+) -> Iterator[dict]:
+    if isinstance(filesystem, LocalFileSystem):
+        found = _mounted_files(os.fsencode(root + folder), recursive, share, shares)
+    else:
+        found = _remote_files(filesystem, root + folder, recursive)
+    for path, size, nanoseconds in found:
+        file_path = path.decode(errors="backslashreplace")[len(root) + 1 :]
+        yield {"file_path": file_path, "size_bytes": size, "modified_on": nanoseconds // 1000}
+
+
+def _mounted_files(folder: bytes, recursive: bool, share: int, shares: int) -> Iterator[tuple]:
+    """Stream one share of a folder's files, leaving out what vanishes meanwhile."""
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            if recursive and entry.is_dir():
+                yield from _mounted_files(entry.path, recursive, share, shares)
+            elif zlib.crc32(entry.name) % shares == share and entry.is_file():
+                with suppress(FileNotFoundError):
+                    yield entry.path, entry.stat().st_size, entry.stat().st_mtime_ns
+
+
+def _remote_files(filesystem: FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
+    selector = FileSelector(folder, recursive=recursive, allow_not_found=True)
     for entry in filesystem.get_file_info(selector):
         if entry.is_file:
-            modified_on = entry.mtime and entry.mtime.replace(tzinfo=None)
-            file_path = entry.path[len(root) + 1 :]
-            yield {"file_path": file_path, "size_bytes": entry.size, "modified_on": modified_on}
+            try:
+                path = entry.path.encode()
+            except UnicodeDecodeError as undecodable:
+                path = undecodable.object
+            yield path, entry.size, entry.mtime_ns or 0
 
 
 def _fingerprint(filesystem: FileSystem, root: str, wanted: bool, **file) -> Iterator[dict]:
@@ -179,19 +240,28 @@ def _fingerprint(filesystem: FileSystem, root: str, wanted: bool, **file) -> Ite
         try:
             with filesystem.open_input_file(f"{root}/{file['file_path']}") as source:
                 file["file_hash"] = hashlib.sha1(source.read(FINGERPRINT_BYTES)).digest()
-        except (FileNotFoundError, PermissionError) as error:
-            logging.getLogger(__name__).warning("Skipping a file: %s", error)
+        except OSError as error:
+            file["error"] = describe(error)
     yield file
 
 
-def _read_block(filesystem: FileSystem, root: str, block_bytes: int, **block) -> Iterator[dict]:
+def _read_block(
+    filesystem: FileSystem, root: str, block_bytes: int, report_errors: bool, **block
+) -> Iterator[dict]:
     """The lines that begin in a byte range, the last of them read to its end."""
     end = min(block["start"] + block_bytes, block["size_bytes"])
-    with filesystem.open_input_file(f"{root}/{block['file_path']}") as source:
-        first = _next_line_start(source, block["start"], end)
-        if first < end:
-            last = _next_line_start(source, end, block["size_bytes"])
-            yield block | {"content": source.read_at(last - first, first)}
+    try:
+        with filesystem.open_input_file(f"{root}/{block['file_path']}") as source:
+            if source.size() < block["size_bytes"]:
+                raise EOFError(f"{block['file_path']} has shrunk since it was listed")
+            first = _next_line_start(source, block["start"], end)
+            if first < end:
+                last = _next_line_start(source, end, block["size_bytes"])
+                yield block | {"content": source.read_at(last - first, first)}
+    except (OSError, EOFError) as error:
+        if not report_errors:
+            raise
+        yield block | {"content": b"\n", "error": describe(error)}
 
 
 def _next_line_start(source: pa.NativeFile, position: int, limit: int) -> int:

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +27,29 @@ from logloom.sources import filesystem
 
 log = logging.getLogger(__name__)
 
-FEW_ROWS = 500_000
+READER_GRACE = timedelta(minutes=30)
 _RELEASE_FILE = "release.json"
 
 
-def by_partition(table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Distribute rows for writing: a large partition over many tasks, a small one to a single file.
+@dataclass
+class _Readers:
+    """What this process owes the readers of one root folder.
 
-    Rows known to number ``at_most`` `FEW_ROWS` need no splitting. Their partitions are dealt out
-    to several cores, where Spark would have one task create all the files in turn.
+    Attributes:
+        retired: Folders that are no longer published, each with the time when it may go.
     """
-    rows = table.conform(rows)
-    if not table.partition:
-        return rows.hint("rebalance")
-    if at_most is not None and at_most <= FEW_ROWS:
-        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 32)
-        return rows.repartition(tasks, table.partition)
-    return rows.hint("rebalance", table.partition)
+
+    grace: timedelta = timedelta(0)
+    retired: dict[str, float] = field(default_factory=dict)
+    callbacks: list[Callable[[], None]] = field(default_factory=list)
+
+
+_readers: dict[str, _Readers] = defaultdict(_Readers)
+
+
+def by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """Distribute rows for writing: a large partition over many tasks, a small one to one file."""
+    return table.conform(rows).hint("rebalance", *filter(None, [table.partition]))
 
 
 def partition_of(folder: str) -> str:
@@ -99,9 +109,15 @@ class TableSet:
     def partitions(self, table: Table) -> list[str]:
         return sorted(set(map(partition_of, self.folders(table))))
 
-    def file_sizes(self, table: Table, folder: str) -> list[int]:
-        files = filesystem.children(f"{self.root}/{table.name}/{folder}")
-        return [file.size for file in files if file.extension == "parquet"]
+    def file_sizes(self, table: Table) -> dict[str, list[int]]:
+        """The sizes of the data files in each of a table's `folders`, listed side by side."""
+
+        def sizes_in(folder: str) -> list[int]:
+            files = filesystem.children(f"{self.root}/{table.name}/{folder}")
+            return [file.size for file in files if file.extension == "parquet"]
+
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(self.folders(table), pool.map(sizes_in, self.folders(table))))
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
         """Add rows to a table, and return the folders to `read` them back from.
@@ -120,9 +136,9 @@ class TableSet:
         self._folders[table.name] += added
         return set(added)
 
-    def copy_in(self, table: Table, stored: DataFrame) -> set[str]:
-        """`append` a table that is stored elsewhere, and so can be counted cheaply."""
-        return self.append(table, by_partition(table, stored, stored.count()))
+    def copy_in(self, table: Table, rows: DataFrame) -> set[str]:
+        """`append` rows that aren't yet distributed `by_partition`."""
+        return self.append(table, by_partition(table, rows))
 
     def drop(self, table: Table, only: Collection[str] | None = None) -> None:
         """Take rows out of a table, without reading or rewriting any."""
@@ -141,20 +157,39 @@ class TableSet:
         """Make all changes visible in one step, then free the folders they made obsolete.
 
         Only folders that this process wrote are removed. Those of earlier processes stay on disk,
-        unread, and are listed by `obsolete_folders`.
+        unread, and are listed by `obsolete_folders`. Of two writers that race, at most one succeeds.
         """
-        if self._newest_release()[0] != self.release:
-            raise RuntimeError(f"Another writer has published to {self.root}; nothing was changed")
+        overtaken = RuntimeError(f"Another writer has published to {self.root}; nothing changed")
+        if self.is_outdated():
+            raise overtaken
         content = json.dumps({"folders": self._folders, "progress": self.progress}, indent=1)
         folder = filesystem.new_folder(self._releases, f"{self.release + 1:010d}-")
         with filesystem.create_file(*filesystem.resolve(f"{folder}/{_RELEASE_FILE}")) as target:
             target.write(content.encode())
+        rivals = (f for number, f in self._all_releases() if number > self.release and f != folder)
+        if any(map(_is_finished, rivals)):
+            filesystem.remove_if_own(folder)
+            raise overtaken
         self.release += 1
 
-        obsolete, self._dropped = self._dropped + self._unused_folders(), []
-        foreign = [folder for folder in obsolete if not filesystem.remove_if_own(folder)]
-        if foreign:
-            log.info("%d folders of earlier runs in %s are obsolete", len(foreign), self.root)
+        for callback in list(_readers[self.root].callbacks):
+            callback()
+        self._free_folders()
+
+    def is_outdated(self) -> bool:
+        """Whether there is a newer release than this one."""
+        return self._newest_release()[0] != self.release
+
+    def expect_readers(
+        self, grace: timedelta = READER_GRACE, on_publish: Callable[[], None] | None = None
+    ) -> None:
+        """From now on, have this process keep replaced folders until running queries have ended.
+
+        They are freed by its first `publish` after the ``grace``. ``on_publish`` is called after
+        each release that this process makes to the same root.
+        """
+        _readers[self.root].grace = grace
+        _readers[self.root].callbacks += [on_publish] if on_publish else []
 
     def obsolete_folders(self) -> list[str]:
         """Folders that are no part of this release: expired, replaced or never published.
@@ -165,6 +200,16 @@ class TableSet:
         partitions = (f"{w}/{p}" for w in self._live_writes() for p in filesystem.subfolders(w))
         return sorted(self._unused_folders() + [p for p in partitions if p not in live])
 
+    def _free_folders(self) -> None:
+        readers, now = _readers[self.root], time.monotonic()
+        retired = readers.retired | dict.fromkeys(self._dropped, now + readers.grace.total_seconds())
+        readers.retired, self._dropped = {f: due for f, due in retired.items() if due > now}, []
+        awaited = {*readers.retired, *(folder.rpartition("/")[0] for folder in readers.retired)}
+        obsolete = [f for f in (*retired, *self._unused_folders()) if f not in awaited]
+        foreign = [folder for folder in obsolete if not filesystem.remove_if_own(folder)]
+        if foreign:
+            log.info("%d folders of earlier runs in %s are obsolete", len(foreign), self.root)
+
     def _live_writes(self) -> set[str]:
         return {
             f"{self.root}/{table}/{folder.partition('/')[0]}"
@@ -190,6 +235,10 @@ class TableSet:
     def _newest_release(self) -> tuple[int, str | None]:
         """Its number and file. A folder without the file is left from a writer that stopped."""
         for number, folder in reversed(self._all_releases()):
-            if any(file.base_name == _RELEASE_FILE for file in filesystem.children(folder)):
+            if _is_finished(folder):
                 return number, f"{folder}/{_RELEASE_FILE}"
         return 0, None
+
+
+def _is_finished(release_folder: str) -> bool:
+    return any(file.base_name == _RELEASE_FILE for file in filesystem.children(release_folder))

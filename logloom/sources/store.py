@@ -109,8 +109,11 @@ class Store(TableSet, StarSchema):
         """Raise `last_id` to the ids in these rows, so that no new id revives a broken link."""
         uses = (rows.selectExpr(*ID_USES[table]) for table, rows in written.items())
         ids = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), uses)
-        for kind, highest in zip(ids.columns, ids.groupBy().max().first()):
-            self.progress[f"last_{kind}_id"] = max(self.last_id(kind), highest or 0)
+        self.raise_last_ids(dict(zip(ids.columns, ids.groupBy().max().first())))
+
+    def raise_last_ids(self, highest: Mapping[str, int | None]) -> None:
+        for kind, value in highest.items():
+            self.progress[f"last_{kind}_id"] = max(self.last_id(kind), value or 0)
 
 
 class Snapshot(StarSchema):

@@ -1,9 +1,8 @@
 """Live summaries of a stream of messages.
 
 Log files arrive days late and some clocks are years off, so a watermark would either drop real
-rows or be dragged past all of them by one wrong date. Summaries that grow with time are therefore
-kept in tables partitioned by day, of which a batch rewrites only the days it touches. The one
-summary that is bounded by the size of the fleet lives in Spark's state store.
+rows or be dragged past all of them by one wrong date. Summaries are therefore kept in tables
+partitioned by day or by a hash of the host, of which a batch rewrites only the parts it touches.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from logloom.operators.counts import daily_counts
 from logloom.operators.dictionaries import with_name
 from logloom.operators.ledger import pending_rows
 from logloom.schemas import Table
-from logloom.session import overridden
 from logloom.sources.releases import TableSet
 from logloom.streaming.sinks import merge_partitions, publishing, start
 
@@ -38,8 +36,10 @@ ERROR_ALERTS = Table("error_alerts", ERROR_WINDOWS.schema, partition="msg_date")
 HOST_STATUS = Table(
     "host_status",
     "host string, msg_count bigint, error_count bigint, first_seen timestamp_ntz, "
-    "last_seen timestamp_ntz, last_error_on timestamp_ntz, last_error_msg string",
+    "last_seen timestamp_ntz, last_error_on timestamp_ntz, last_error_msg string, bucket int",
+    partition="bucket",
 )
+HOST_BUCKETS = 32
 
 
 def count_daily(
@@ -103,26 +103,40 @@ def alert_on_errors(
 def track_hosts(
     staged: DataFrame, tables: TableSet, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep `HOST_STATUS` current from a stream of staged rows.
+    """Keep in `HOST_STATUS` each host's last sign of life and its latest error.
 
-    Every state partition writes a file in every batch. With just one row per host, the state gets
-    a partition per core instead of the many that the session's large shuffles need.
+    The order in which the staged rows arrive makes no difference.
     """
-    spark = staged.sparkSession
-    writer = publishing(host_status(staged), tables, lambda rows: tables.replace(HOST_STATUS, rows))
-    with overridden(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
-        return start(writer.outputMode("complete"), checkpoint, every)
-
-
-def host_status(staged: DataFrame) -> DataFrame:
-    """Each host's last sign of life and latest error. The order of arrival makes no difference."""
-    is_error = F.col("severity").isin(*ERROR_SEVERITIES)
-    last_error = F.max(F.when(is_error, F.struct("created_on", "msg")))
-    return staged.groupBy("host").agg(
-        F.count("*").alias("msg_count"),
-        F.count_if(is_error).alias("error_count"),
-        F.min("created_on").alias("first_seen"),
-        F.max("created_on").alias("last_seen"),
-        last_error["created_on"].alias("last_error_on"),
-        last_error["msg"].alias("last_error_msg"),
+
+    def add_up(statuses: DataFrame) -> DataFrame:
+        last_error = F.max(F.struct("last_error_on", "last_error_msg"))
+        return statuses.groupBy("host", "bucket").agg(
+            F.sum("msg_count").alias("msg_count"),
+            F.sum("error_count").alias("error_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            last_error["last_error_on"].alias("last_error_on"),
+            last_error["last_error_msg"].alias("last_error_msg"),
+        )
+
+    def update(batch: DataFrame) -> None:
+        merge_partitions(tables, HOST_STATUS, add_up(_as_statuses(batch)), add_up)
+
+    needed = staged.select("host", "severity", "created_on", "msg")
+    return start(publishing(needed, tables, update), checkpoint, every)
+
+
+def _as_statuses(staged: DataFrame) -> DataFrame:
+    """Each message as the status that its host would have if it had sent no other."""
+    is_error, time = F.col("severity").isin(*ERROR_SEVERITIES), F.col("created_on")
+    return staged.withColumns(
+        {
+            "msg_count": F.lit(1),
+            "error_count": is_error.cast("int"),
+            "first_seen": time,
+            "last_seen": time,
+            "last_error_on": F.when(is_error, time),
+            "last_error_msg": F.when(is_error, F.col("msg")),
+            "bucket": F.pmod(F.xxhash64("host"), F.lit(HOST_BUCKETS)),
+        }
     )

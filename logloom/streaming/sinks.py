@@ -53,8 +53,8 @@ def merge_partitions(
     Returns the values of those partitions.
     """
     rows = materialize(table.conform(rows), table.name)
-    touched = dict(rows.groupBy(F.col(table.partition).cast("string")).count().collect())
-    stored = tables.read(table, touched)
-    size = stored.count() + sum(touched.values())
-    tables.replace(table, by_partition(table, combine(stored.union(rows)), size), touched)
-    return set(touched)
+    values = rows.select(F.col(table.partition).cast("string")).distinct()
+    touched = {value for (value,) in values.collect()}
+    merged = combine(tables.read(table, touched).union(rows))
+    tables.replace(table, by_partition(table, merged), touched)
+    return touched

@@ -1,13 +1,16 @@
 """Watching a folder tree for log files.
 
-A file is taken to be finished when it appears, as it is after a rollover, and each path is read
-once. Spark's file stream doesn't see files or folders whose names begin with ``_`` or ``.``.
+A file is taken to be finished once it is there and not empty, as it is after a rollover, and each
+path is read once. Spark's own file stream would hide names that begin with ``_`` or ``.`` and keep
+every path it has seen in memory. So the stream here only sets the pace: at each trigger, tasks list
+the tree as the batch import does, and a join with a stored table leaves the paths not yet seen.
+That table is published together with the results, so a stop at any point loses or repeats nothing.
 """
 
 from __future__ import annotations
 
 import logging
-import re
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +20,21 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.functions.files import is_log_file
 from logloom.plans.importing import import_files, summarize
 from logloom.plans.maintenance import compact_store
-from logloom.schemas import Table
+from logloom.schemas import FILE_NOTES, Table
 from logloom.settings import DEFAULT_PATTERN, ImportSettings
-from logloom.sources.filesystem import SCHEME_AND_AUTHORITY, without_globs
 from logloom.sources.log_folder import LogFolder
-from logloom.sources.scratch import scratch_scope
+from logloom.sources.releases import TableSet
+from logloom.sources.scratch import materialize, scratch_scope
 from logloom.sources.store import Store
 from logloom.streaming.sinks import start
 
 log = logging.getLogger(__name__)
 
-# A store has one writer at a time, so the watcher itself compacts it, after so many batches.
+# A store has one writer at a time, so the watcher itself compacts it, after so many releases.
 COMPACT_EVERY = 100
 
 ANNOUNCED_FILES = Table("announced_files", "file_path string, size_bytes bigint, file_hash binary")
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def watch_directory(
     spark: SparkSession,
@@ -46,8 +47,8 @@ def watch_directory(
 ) -> StreamingQuery:
     """Keep a store current: import the files that are in the folder, then each new one.
 
-    A batch that fails is replayed after a restart. One that was published just before a failure
-    adds nothing the second time, because the ledger then knows its files.
+    The files of a batch that fails are found again after a restart, and so is a file that couldn't
+    be read. A watcher that keeps running leaves readers time before it frees replaced folders.
     """
     source, target = LogFolder(spark, folder), Store(spark, store)
     return watch(source, target, checkpoint, settings, every, files_per_batch)
@@ -63,45 +64,66 @@ def watch(
 ) -> StreamingQuery:
     """`watch_directory` for a folder and a store that are already open."""
 
-    def import_batch(files: DataFrame, batch_id: int) -> None:
-        # New archives and other foreign files start a batch too, which then has no rows.
-        if not files.isEmpty():
-            with scratch_scope():
-                report = import_files(folder, files, store, settings, retry_refused=False)
-                if log.isEnabledFor(logging.INFO):
-                    log.info("Batch %d: %s", batch_id, summarize(report).collect())
-        if (batch_id + 1) % COMPACT_EVERY == 0:
+    def import_arrivals() -> None:
+        store.refresh()
+        arrivals = new_files(folder, store.read(FILE_NOTES), settings.pattern)
+        for files in _in_batches(arrivals, files_per_batch):
+            report = import_files(folder, files, store, settings, retry_refused=False)
+            if log.isEnabledFor(logging.INFO):
+                log.info("Release %d: %s", store.release, summarize(report).collect())
+        if store.release >= store.progress.get("compacted_at", 0) + COMPACT_EVERY:
             compact_store(store)
+            with store.changes():
+                store.progress["compacted_at"] = store.release + 1
 
-    files = stream_files(folder, settings.pattern, files_per_batch)
-    return start(files.writeStream.foreachBatch(import_batch), checkpoint, every)
+    if every is not None:
+        store.expect_readers()
+    return _repeatedly(folder.spark, import_arrivals, checkpoint, every)
 
 
 def announce_files(
     folder: LogFolder,
-    destination: str,
+    tables: TableSet,
     checkpoint: str,
     pattern: str = DEFAULT_PATTERN,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each log file to the Parquet table `ANNOUNCED_FILES` in ``destination``, once."""
-    files = ANNOUNCED_FILES.conform(folder.with_fingerprints(stream_files(folder, pattern)))
-    return start(files.writeStream.format("parquet").option("path", destination), checkpoint, every)
-
-
-def stream_files(
-    folder: LogFolder, pattern: str = DEFAULT_PATTERN, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the non-empty log files (``file_path``, ``size_bytes``), left unopened."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default Spark ignores a file that arrives dated a week before the newest it has seen.
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="1000000d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = re.sub(SCHEME_AND_AUTHORITY, "", folder.location)
-    file_path = F.substr(F.regexp_replace("path", SCHEME_AND_AUTHORITY, ""), F.lit(len(root) + 2))
-    return (
-        reader.load(without_globs(folder.location))
-        .select(file_path.alias("file_path"), F.col("length").alias("size_bytes"))
-        .where(is_log_file(pattern))
-    )
+    """Append each log file to the table `ANNOUNCED_FILES` once, as soon as it can be read."""
+
+    def announce() -> None:
+        tables.refresh()
+        arrivals = new_files(folder, tables.read(ANNOUNCED_FILES), pattern)
+        if not arrivals.isEmpty():
+            with tables.changes():
+                readable = folder.with_fingerprints(arrivals).where("error IS NULL")
+                tables.copy_in(ANNOUNCED_FILES, readable)
+
+    return _repeatedly(folder.spark, announce, checkpoint, every)
+
+
+def new_files(folder: LogFolder, seen: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """A stored list of the non-empty log files whose ``file_path`` isn't ``seen``, left unopened."""
+    files = folder.list_files().where(is_log_file(pattern) & (F.col("size_bytes") > 0))
+    return materialize(files.join(seen, "file_path", "left_anti"), "arrivals")
+
+
+def _in_batches(files: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """All files in order of their paths, at most ``size`` at a time."""
+    while not files.isEmpty():
+        if size is None:
+            yield files
+            return
+        (last,) = files.orderBy("file_path").limit(size).agg(F.max("file_path")).first()
+        yield files.where(F.col("file_path") <= last)
+        files = files.where(F.col("file_path") > last)
+
+
+def _repeatedly(
+    spark: SparkSession, work: Callable[[], None], checkpoint: str, every: timedelta | None
+) -> StreamingQuery:
+    def on_tick(tick: DataFrame, number: int) -> None:
+        with scratch_scope():
+            work()
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks.writeStream.foreachBatch(on_tick), checkpoint, every)

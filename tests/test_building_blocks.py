@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logloom.operators import similarity
 from logloom.operators.graph import connected_components, hop_counts
 from logloom.operators.ids import new_id, reserved_id, with_row_ids
 from logloom.operators.ordered import SLICE, OrderedRows, top_per_group
@@ -110,7 +111,8 @@ def test_new_ids_are_distinct_above_the_last_and_repeatable(spark):
     given = ids(1)
     assert given == ids(7) and len(set(given.values())) == 7500 and min(given.values()) > 77
     copies = with_row_ids(spark.range(0, 1000, numPartitions=3).selectExpr("1 AS same"), after=77)
-    assert sorted(row.id for row in copies.collect())[:999] == list(range(78, 1077))
+    ranges = [*range(78, 78 + 333), *range(412, 412 + 333), *range(746, 746 + 334)]
+    assert [row.id for row in copies.collect()] == ranges
 
 
 def test_components_of_chains_and_stars_when_no_task_sees_them_whole(spark):
@@ -138,7 +140,8 @@ def test_hop_counts_are_shortest(spark, edges_at_once):
 
 
 @pytest.mark.parametrize("crowd", [1, 6, 1000])
-def test_linked_groups_dont_depend_on_which_elements_count_as_common(spark, crowd):
+def test_linked_groups_dont_depend_on_which_elements_count_as_common(spark, crowd, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_CLASSES", 8)
     rng, sets = random.Random(0), defaultdict(set)
     for item in range(200):
         sets[item] |= {element for element in (-1, -2, -3) if rng.random() < 0.4}
@@ -160,3 +163,19 @@ def test_items_that_are_all_linked_are_not_paired_up(spark):
     )
     found = linked_groups(members, Likeness(2, Fraction(1, 4))).drop("item").distinct()
     assert_same_rows(found, [(0, 100_000, 99_999)])
+
+
+def test_many_different_linked_classes_store_no_pairs(spark, monkeypatch):
+    rng, stored, materialize = random.Random(0), {}, similarity.materialize
+    sets = [sum(1 << slot for slot in rng.sample(range(24), 12)) for _ in range(1500)]
+    rows = [(item, slot) for item, own in enumerate(sets) for slot in range(24) if own >> slot & 1]
+
+    def remembered(rows, label):
+        return stored.setdefault(label, materialize(rows, label))
+
+    monkeypatch.setattr(similarity, "materialize", remembered)
+    members = frame(spark, "item bigint, element bigint", rows)
+    found = linked_groups(members, Likeness(2, Fraction(1, 4)))
+    links = [sum((own & other).bit_count() >= 5 for other in sets) - 1 for own in sets]
+    assert_same_rows(found, [(item, 0, 1500, count) for item, count in enumerate(links)])
+    assert max(table.count() for table in stored.values()) < 10 * len(sets) < sum(links) / 100

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from logloom.cli import main
@@ -9,8 +11,8 @@ from tests.helpers import line, write_files
 
 
 def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
-    def run(command: str, *arguments: str) -> str:
-        main([command, str(tmp_path / "store"), *arguments])
+    def run(command: str, *arguments: str, store: str = "store") -> str:
+        main([command, str(tmp_path / store), *arguments])
         return capsys.readouterr().out.replace(" ", "")
 
     content = line("2024-01-01") + b"".join(line("2024-01-02", h) for h in ("gw1", "gw2", "nas"))
@@ -19,6 +21,12 @@ def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
     write_files(tmp_path / "logs", {"syslog_2": line("2024-01-02", "gw3")})
     assert "|loaded|1|1|" in run("import", logs, "--by-month")
     assert run("compact").count(":1partitions") == 3
+
+    # To this process, a copy is a store that another one wrote.
+    shutil.copytree(tmp_path / "store", tmp_path / "inherited")
+    assert "Stillondiskbutunused:" in run("expire", "1", store="inherited")
+    assert "/msg_date=2024-01-01\n" in run("obsolete", store="inherited")
+
     assert run("expire", "1") == "2024-01-01\n"
     assert "|2|" in run("purge", "gw2", "gw3")
     assert "|gw1|\n+" in run("sql", "SELECT host FROM v_syslog_msg")
@@ -26,6 +34,9 @@ def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
     oldest = run("sql", "SELECT min(date) FROM v_syslog_msg_stat", "--day-column", "date")
     assert "|2024-01-01|" in oldest
     assert run("obsolete") == ""
+    run("export", write_files(tmp_path / "export", {}))
+    assert [path.name for path in (tmp_path / "export").iterdir()] == ["syslog_2024_01_02"]
+    assert "|1|" in run("undo", "2000-01-01", "9999-01-01")
 
 
 @pytest.mark.parametrize("arguments", [["missing"], [".", "--days-to-keep", "0"]])

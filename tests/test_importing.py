@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+import re
+import time
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from logloom import ImportSettings, LogFolder, Store, import_directory, message_view, register_views
+from logloom.analytics.audit import lagging_host_clocks
 from logloom.operators.integrity import IntegrityError, orphan_report
 from logloom.plans import importing, maintenance, publishing
-from logloom.schemas import COUNTS, FLAGGED_LINES, LEDGER, MESSAGES, NAMES, REFUSED_FILES, STAGING
+from logloom.schemas import (
+    COUNTS,
+    FLAGGED_LINES,
+    LEDGER,
+    MESSAGES,
+    NAMES,
+    REFUSED_FILES,
+    STAGED_LINES,
+    STAGING,
+)
+from logloom.sources.scratch import materialize
 from logloom.sources.store import Snapshot
 from tests.helpers import assert_same_rows, frame, line, message_table, plan_of, write_files
 
 NOW = datetime(2024, 2, 1)
+MINUTE = timedelta(minutes=1)
 
 
 def per_day(rows, amount: str) -> dict[int, int]:
@@ -38,7 +52,7 @@ def test_every_file_gets_its_outcome_and_a_second_import_adds_nothing(spark, tmp
     logs, root = write_files(tmp_path / "logs", files), tmp_path / "store"
     settings = ImportSettings(excluded=["NAS"], days_to_keep=2, archive=True)
     assert_same_rows(
-        import_directory(spark, logs, root, settings, NOW),
+        import_directory(spark, logs, root, settings, NOW).where("error IS NULL").drop("error"),
         [
             ("a/syslog_good", "loaded", 3, 3),
             ("b/syslog_copy", "duplicate", 0, 0),
@@ -129,13 +143,11 @@ def test_vanished_files_and_absurd_dates_dont_stop_an_import(spark, tmp_path):
     extremes = line("9999-12-31T23:00:00-14:00") + line("0001-01-01T00:00:00+14:00")
     files = {"syslog_1": extremes + line("1582-10-10"), "syslog_2": line("2024-01-01")}
     folder = LogFolder(spark, write_files(tmp_path / "logs", files))
-    listed = frame(
-        spark, "file_path string, size_bytes bigint", [(n, len(files[n])) for n in files]
-    )
+    listed = materialize(folder.list_files(), "listed")
     (tmp_path / "logs" / "syslog_2").unlink()
 
     store = Store(spark, tmp_path / "store")
-    report = importing.import_files(folder, listed, store, ImportSettings())
+    report = importing.import_files(folder, listed, store, ImportSettings()).drop("error")
     assert_same_rows(report, [("syslog_1", "loaded", 3, 3), ("syslog_2", "unreadable", 0, 0)])
     assert store.messages.where("msg_date = date(created_on)").count() == 3
     assert maintenance.expire_days(store, 1) == {"0000-12-31", "1582-10-10"}
@@ -240,3 +252,43 @@ def test_views_answer_sql_and_a_time_range_opens_only_its_days(spark, fragmented
     one_day = message_view(fragmented, datetime(2024, 1, 2), datetime(2024, 1, 3))
     assert one_day.count() == 300
     assert "PartitionFilters: [isnotnull(msg_date" in plan_of(one_day)
+    by_sql = spark.sql("SELECT msg FROM v_syslog_msg WHERE msg_date = '2024-01-02'")
+    assert by_sql.count() == 300 and "PartitionFilters: [isnotnull(msg_date" in plan_of(by_sql)
+
+
+def test_views_follow_a_writer_and_a_query_begun_earlier_still_answers(spark, fragmented):
+    register_views(Store(spark, fragmented.root))
+    begun = spark.table("v_syslog_msg")
+    maintenance.expire_days(fragmented, 1)
+    assert (begun.count(), spark.table("v_syslog_msg").count()) == (900, 300)
+
+
+def test_polling_views_follow_a_writer_that_doesnt_tell_them(spark, fragmented, monkeypatch):
+    monkeypatch.setattr(Store, "expect_readers", lambda store, on_publish: None)
+    register_views(fragmented, poll=timedelta(milliseconds=50))
+    fragmented.copy_in(MESSAGES, message_table(spark, [{}]))
+    fragmented.publish()
+    deadline = time.monotonic() + 60
+    while spark.table("v_syslog_msg").count() == 900:
+        assert time.monotonic() < deadline
+    register_views(fragmented)
+
+
+def test_message_ids_keep_line_order_through_staging(spark, tmp_path, monkeypatch):
+    names = dict.fromkeys(["file_path", "facility", "severity", "host", "payload_type"], "x")
+    lines = [
+        names | {"line_no": n, "file_hash": b"h", "msg": str(n), "created_on": NOW + n * MINUTE}
+        for n in range(1, 2001)
+    ]
+    store, plans, add_batch = Store(spark, tmp_path), [], publishing.add_batch
+    publishing.fill_staging(store, frame(spark, STAGED_LINES.schema, lines).repartition(4, "msg"))
+
+    def watched(store, admitted, *others):
+        plans.append(plan_of(admitted))
+        add_batch(store, admitted, *others)
+
+    monkeypatch.setattr(publishing, "add_batch", watched)
+    publishing.complete_import(store)
+    assert [int(row.msg) for row in sorted(store.messages.collect())] == list(range(1, 2001))
+    assert_same_rows(lagging_host_clocks(store.messages, store.hosts), [("x", 2000, 0, 0.0, None)])
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(created_on", plans[0])

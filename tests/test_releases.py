@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shutil
+import time
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,6 +77,29 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, tables):
     assert numbers_in(TableSet(spark, tables.root)) == [1, 2]
 
 
+def test_of_two_writers_that_both_found_the_way_clear_the_second_fails(spark, tables, monkeypatch):
+    rival = TableSet(spark, tables.root)
+    monkeypatch.setattr(rival, "is_outdated", lambda: bool(tables.publish()))
+    rival.drop(NUMBERS)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        rival.publish()
+    assert numbers_in(TableSet(spark, tables.root)) == [1, 2]
+
+
+def test_replaced_folders_outlast_the_readers_grace_and_no_longer(spark, tables, monkeypatch):
+    reader = TableSet(spark, tables.root)
+    reader.expect_readers(timedelta(minutes=5))
+    tables.drop(NUMBERS)
+    tables.publish()
+    tables.publish()
+    assert numbers_in(reader) == [1, 2]
+
+    later = time.monotonic() + 301
+    monkeypatch.setattr(time, "monotonic", lambda: later)
+    tables.publish()
+    assert not list(on_disk(tables.root).rglob("write=*"))
+
+
 def test_own_dropped_and_unpublished_folders_are_removed(spark, tables):
     TableSet(spark, tables.root).append(NUMBERS, frame(spark, NUMBERS.schema, [("c", 3)]))
     tables.drop(NUMBERS, ["a"])

@@ -54,7 +54,7 @@ def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, mon
     monkeypatch.setattr(watcher, "COMPACT_EVERY", 2)
     head = line("2024-01-03", host="twin") * 1000
     write_files(
-        logs, {"a b/syslog_1": line("2024-01-01"), "syslog_bad": head + line("2024-01-03", "-")}
+        logs, {"_a b/syslog_1": line("2024-01-01"), "syslog_bad": head + line("2024-01-03", "-")}
     )
 
     def watch(every=None):
@@ -62,12 +62,11 @@ def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, mon
         return watch_directory(spark, logs, tmp_path / "store", str(checkpoint), settings, every)
 
     running = watch(timedelta(milliseconds=100))
-    running.processAllAvailable()
+    while not running.lastProgress:
+        running.awaitTermination(1)
     running.stop()
-    write_files(
-        logs,
-        {"syslog_2": line("2024-01-02"), "syslog_copy": line("2024-01-01"), "syslog_twin": head},
-    )
+    write_files(logs, {"syslog_copy": line("2024-01-01"), "syslog_twin": head})
+    write_files(logs, {".snap/syslog_2": line("2024-01-02")})
 
     def crash(store):
         raise ConnectionError
@@ -82,22 +81,31 @@ def test_the_watcher_loads_every_file_once_whatever_happens(spark, tmp_path, mon
     store = Store(spark, tmp_path / "store")
     expected = [(date(2024, 1, 1), "gw1", "vpn", 1, 0), (date(2024, 1, 2), "gw1", "vpn", 1, 1)]
     assert_same_rows(volume_view(store), expected)
-    assert sorted(row.file_path for row in store.ledger.collect()) == ["a b/syslog_1", "syslog_2"]
+    assert_same_rows(store.ledger.select("file_path"), [("_a b/syslog_1",), (".snap/syslog_2",)])
     assert len(store.ledger.inputFiles()) == 1
 
 
 def test_each_file_is_announced_once_however_old(spark, tmp_path):
-    logs, table = tmp_path / "logs", str(tmp_path / "announced")
+    logs, table = tmp_path / "logs", TableSet(spark, tmp_path / "announced")
     folder = LogFolder(
         spark, write_files(logs, {"syslog_1": b"abc", "syslog_0": b"", "other": b"x"})
     )
     watcher.announce_files(folder, table, str(tmp_path / "checkpoint")).awaitTermination()
-    write_files(logs, {"syslog_1": b"changed", "a [b]/SYSLOG_50%": b"abc", "syslog_2.gz": b"x"})
-    os.utime(logs / "a [b]" / "SYSLOG_50%", (0, 0))
+    write_files(logs, {"syslog_1": b"changed", "_a [b]/SYSLOG_50%": b"abc", "syslog_2.gz": b"x"})
+    os.utime(logs / "_a [b]" / "SYSLOG_50%", (0, 0))
     watcher.announce_files(folder, table, str(tmp_path / "checkpoint")).awaitTermination()
 
     abc = 3, bytes.fromhex(model.fingerprint(b"abc"))
-    assert_same_rows(spark.read.parquet(table), [("syslog_1", *abc), ("a [b]/SYSLOG_50%", *abc)])
+    expected = [("syslog_1", *abc), ("_a [b]/SYSLOG_50%", *abc)]
+    assert_same_rows(table.read(watcher.ANNOUNCED_FILES), expected)
+
+
+def test_a_backlog_is_watched_in_batches_of_the_given_size(spark, tmp_path):
+    files = {f"syslog_{day}": line(f"2024-01-0{day}") for day in (1, 2, 3)}
+    folder = LogFolder(spark, write_files(tmp_path / "logs", files))
+    store, checkpoint = Store(spark, tmp_path / "store"), str(tmp_path / "checkpoint")
+    watcher.watch(folder, store, checkpoint, ImportSettings(), None, 2).awaitTermination()
+    assert (store.release, store.messages.count()) == (2, 3)
 
 
 def test_lines_are_routed_once_each_with_their_raw_text(spark, tmp_path, feed):
@@ -111,7 +119,7 @@ def test_lines_are_routed_once_each_with_their_raw_text(spark, tmp_path, feed):
     batches = [
         frame(spark, LOG_LINES.schema, [(f, 1, text) for text in routes.values()]) for f in "ab"
     ]
-    out, settings = str(tmp_path / "routed"), ImportSettings(excluded=["nas"])
+    out, settings = str(tmp_path / "routed"), ImportSettings(excluded=["nas"], assumed_year=2024)
     feed(batches, lambda lines, checkpoint: routing.route_lines(lines, out, checkpoint, settings))
     assert_same_rows(spark.read.parquet(out).select("route", "line"), [*routes.items()] * 2)
     assert {path.name for path in Path(out).glob("route=*")} == {f"route={r}" for r in routes}
@@ -164,6 +172,8 @@ def test_a_late_row_never_replaces_a_newer_status(spark, tmp_path, feed):
     ]
     feed(batches, lambda rows, checkpoint: monitors.track_hosts(rows, tables, checkpoint))
     assert_same_rows(
-        tables.read(monitors.HOST_STATUS),
+        tables.read(monitors.HOST_STATUS).drop("bucket"),
         [("gw1", 3, 3, early, START, START, "b"), ("GW1", 1, 0, START, START, None, None)],
     )
+    # The second batch left the other host's bucket as the first one wrote it.
+    assert len({folder.partition("/")[0] for folder in tables.folders(monitors.HOST_STATUS)}) == 2
