@@ -31,6 +31,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a narrow table of findings for a join with the texts by id.
+
+    It grows with the corpus, so it is never broadcast; hashing it spares the texts a sort.
+    """
+    return table.hint("shuffle_hash")
+
+
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

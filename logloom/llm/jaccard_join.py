@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import group_sums, mix
-from logloom.llm.documents import one_row_per_id, sliced, with_computed
+from logloom.llm.documents import one_row_per_id, per_document, sliced, with_computed
 from logloom.llm.repeats import repeated_records
 from logloom.llm.shingles import Resemblance, part_keys, tile_links
 from logloom.operators.graph import connected_components
@@ -86,7 +86,7 @@ def drop_near_duplicates(
     """Of each of the `similar_groups`, the row with the smallest id, with all its columns."""
     documents = one_row_per_id(documents)
     firsts = similar_groups(documents, resemblance).where("doc_id = component_id")
-    return documents.join(firsts, "doc_id", "left_semi")
+    return documents.join(per_document(firsts), "doc_id", "left_semi")
 
 
 class _Join:
@@ -112,7 +112,8 @@ class _Join:
         members = members.withColumns({"block_size": fitting, "group": F.col("doc_id")})
         members = _with_counts(members.withColumn("is_open", F.lit(True))).where("n_open > 1")
         self.members = materialize(members, "members")
-        self._texts = materialize(texts.join(self.members, "doc_id", "left_semi"), "candidates")
+        candidates = texts.join(per_document(self.members), "doc_id", "left_semi")
+        self._texts = materialize(candidates, "candidates")
 
     def links(self, members: DataFrame, spanning: bool, reach: int | None = None) -> DataFrame:
         """Compare the members that are ``is_open`` with all others in their neighbourhood.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.documents import one_row_per_id
+from logloom.llm.documents import one_row_per_id, per_document
 from logloom.operators.ordered import OrderedRows
 from logloom.sources.scratch import materialize
 
@@ -93,7 +93,8 @@ def resample(
 ) -> DataFrame:
     """Each document's row, with all its columns, as many times as `mix_sources` draws it."""
     documents = one_row_per_id(documents)
-    return documents.join(mix_sources(documents, target, tokens).select("doc_id"), "doc_id")
+    drawn = mix_sources(documents, target, tokens).select("doc_id")
+    return documents.join(per_document(drawn), "doc_id")
 
 
 def _with_budgets(totals: DataFrame, target: MixTarget) -> DataFrame:

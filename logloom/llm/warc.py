@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.documents import map_rows, one_row_per_id
+from logloom.llm.documents import map_rows, one_row_per_id, per_document
 from logloom.llm.seekable_zstd import FrameReader, FrameWriter
 from logloom.operators.joins import look_up
 from logloom.sources.filesystem import (
@@ -79,7 +79,8 @@ def write_bundles(
     write = partial(_write, folder=folder, date=f"{captured_on:%Y-%m-%dT%H:%M:%SZ}", layout=layout)
     with scratch_scope():
         # Payloads are joined by their page's id, so copies of one payload don't meet in a task.
-        records = pages.join(_revisits(pages, layout.min_revisit_bytes), "page_id", "left")
+        revisits = per_document(_revisits(pages, layout.min_revisit_bytes))
+        records = pages.join(revisits, "page_id", "left")
         map_rows(records, write, INDEX, "payload").write.parquet(f"{folder}/index")
 
 
