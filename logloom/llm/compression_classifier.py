@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.boosting import sigmoid
@@ -93,15 +93,17 @@ def _sample(
         sample = labelled_sample(documents, labels, sample_rows)
         sample = sample.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
         sample = materialize(sample.withColumn("size", F.octet_length("text")), "labelled")
-        so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-        fitting = sample.where(F.col("size") <= class_bytes).select("draw", so_far.alias("so_far"))
-        fitting = F.broadcast(fitting.where(F.col("so_far") <= class_bytes))
-        table = sample.join(fitting, "draw", "left_semi").toArrow()
-        drawn = dict(sample.groupBy("label").count().collect())
+        drawn = sample.drop("text").toPandas().sort_values("draw")
+        fitting = drawn[drawn["size"] <= class_bytes]
+        fitting = fitting[fitting.groupby("label")["size"].cumsum() <= class_bytes]
+        chosen = F.lit(False)
+        for label, last_draw in fitting.groupby("label")["draw"].max().items():
+            chosen |= (F.col("label") == label) & (F.col("draw") <= last_draw)
+        table = sample.where(chosen & (F.col("size") <= class_bytes)).toArrow()
 
     table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
     classes = table["label"].to_numpy()
-    shares = np.array([drawn.get(label, 0) for label in (0, 1)]) / max(sum(drawn.values()), 1)
+    shares = np.bincount(drawn["label"], minlength=2) / max(len(drawn), 1)
     weights = shares[classes] * len(classes) / np.bincount(classes)[classes]
     return table["text"].to_numpy(), classes, weights
 
