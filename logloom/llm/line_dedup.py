@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.documents import one_row_per_id
+from logloom.llm.documents import one_row_per_id, per_document
 from logloom.operators.joins import computed_once
 from logloom.sources.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
@@ -47,7 +47,7 @@ def remove_boilerplate(
         )
 
     marked = computed_once(
-        documents.drop("site").join(removals, "doc_id", "left"),
+        documents.drop("site").join(per_document(removals), "doc_id", "left"),
         lines=F.split("text", "\n"),
         removed=F.coalesce("removed", F.array().cast("array<int>")),
     )
