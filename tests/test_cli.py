@@ -20,7 +20,7 @@ def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
     assert "|loaded|1|3|" in run("import", logs, "--pattern", "messages.*", "--exclude", "NAS")
     write_files(tmp_path / "logs", {"syslog_2": line("2024-01-02", "gw3")})
     assert "|loaded|1|1|" in run("import", logs, "--by-month")
-    assert run("compact").count(":1partitions") == 3
+    assert run("compact").count(":1partitions") == 4
 
     # To this process, a copy is a store that another one wrote.
     shutil.copytree(tmp_path / "store", tmp_path / "inherited")

@@ -63,7 +63,8 @@ CASES = {
 def test_known_cases_from_raw_lines(spark):
     rows = [(name, n, *case) for name, cases in CASES.items() for n, case in enumerate(cases, 1)]
     lines = [(name, n, f"<30>1 {stamp} {host} a 1 - - [x] y") for name, n, stamp, host, _ in rows]
-    assessed = assess_lines(frame(spark, LOG_LINES.schema, lines), ImportSettings(excluded=["NAS"]))
+    settings = ImportSettings(excluded=["NAS"], assumed_year=2024)
+    assessed = assess_lines(frame(spark, LOG_LINES.schema, lines), settings)
     expected = [(name, n, utc) for name, n, _, host, utc in rows if host != "nas"]
     assert_same_rows(assessed.selectExpr("file_path", "line_no", "string(created_on)"), expected)
 
