@@ -28,7 +28,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    comparable = F.struct(*(_quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), comparable).alias("row")).select("row.*")
 
 
 def per_document(table: DataFrame) -> DataFrame:
@@ -76,8 +77,7 @@ def with_computed(
 
     # Behind a generator the function runs once, even if a later filter uses its results.
     added = F.inline(F.array(computed(F.col("text").cast("string"), *more_inputs.values())))
-    kept = rows.drop(*struct.names).columns
-    return rows.select(*(f"`{name.replace('`', '``')}`" for name in kept), added)
+    return rows.select(*map(_quoted, rows.drop(*struct.names).columns), added)
 
 
 def filtered(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -127,3 +127,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     )
     texts = one_row_per_id(documents.select("doc_id", "text"))
     return texts.join(F.broadcast(chosen), "doc_id").select(draw, "text", "label")
+
+
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"

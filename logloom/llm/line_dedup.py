@@ -61,7 +61,7 @@ def remove_boilerplate(
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """Each ``line_hash`` that the stored table ``lines`` has with ``min_sites`` values of ``site``."""
+    """Each ``line_hash`` that has ``min_sites`` values of ``site`` in a stored table of lines."""
     margin = max(1.0, min_sites * DOUBT * 1.04 / math.sqrt(1 << sketch_bits))
     # Every task sketches its own rows, and the aggregation merges the sketches of a line.
     sites = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits))
@@ -69,9 +69,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     possible = materialize(estimates.where(F.col("sites") >= min_sites - margin), "spread")
 
     is_certain = F.col("sites") >= min_sites + margin
+    doubtful = lines.join(possible.where(~is_certain), "line_hash").select("line_hash", "site")
     confirmed = (
-        lines.join(possible.where(~is_certain), "line_hash")
-        .select("line_hash", "site")
+        # Otherwise the count would reuse the join's partitions, and a hot line stay unsplit.
+        computed_once(doubtful, line_hash=F.col("line_hash"))
         .distinct()
         .groupBy("line_hash")
         .agg(F.count("*").alias("sites"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.documents import one_row_per_id, per_document
+from logloom.operators.joins import computed_once
 from logloom.operators.ordered import OrderedRows
 from logloom.sources.scratch import materialize
 
@@ -68,6 +69,8 @@ def mix_sources(
     block_count = F.ceil(F.col("tokens") / target.block_tokens)
     block = F.pmod(F.xxhash64("doc_id", F.lit(target.seed)), block_count)
     members = sizes.join(totals, "key").select("key", block.alias("block"), "doc_id", "n_tokens")
+    # Otherwise the next steps would reuse the join's partitions, and a hot source stay unsplit.
+    members = computed_once(members, key=F.col("key"))
     blocks = members.groupBy("key", "block").agg(F.sum("n_tokens").alias("block_size"))
     visits = _block_visits(blocks, sources, target.seed)
 

@@ -68,7 +68,8 @@ def test_only_broken_ids_cost_a_shuffle(spark):
     schema = "text string, doc_id bigint"
     assert "Exchange" not in plan_of(one_row_per_id(frame(spark, schema, [("a", 1), ("a", 2)])))
     broken = frame(spark, schema, [("a", 1), ("b", 1), (None, 1), ("c", None), (None, 2)])
-    assert_same_rows(one_row_per_id(broken), [("b", 1), (None, 2)])
+    with_map = broken.selectExpr("*", "map('length', length(text)) AS extra")
+    assert_same_rows(one_row_per_id(with_map).drop("extra"), [("b", 1), (None, 2)])
 
 
 def test_the_labelled_sample_is_bounded_and_skips_unusable_labels(spark):
