@@ -78,7 +78,7 @@ def drop_contaminated(scanned: DataFrame) -> DataFrame:
 
 
 def cut_hits(scanned: DataFrame) -> DataFrame:
-    """All rows of `find_contamination`, with the hit words cut from ``text``; null becomes empty."""
+    """All rows of `find_contamination` with their hits cut from ``text``; null becomes empty."""
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         words = Words(batch["text"], NOT_ALPHANUMERIC)
@@ -166,7 +166,7 @@ def _look_up(hash_set: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _same_words(
     words: Words | pa.Array, starts: np.ndarray, others: pa.Array, theirs: np.ndarray, width: int
 ) -> np.ndarray:
-    """Whether the windows at ``starts`` in one list of words equal those at ``theirs`` in another."""
+    """Whether the windows at ``starts`` in ``words`` equal those at ``theirs`` in ``others``."""
     same = np.ones(len(starts), bool)
     for step in range(width if len(starts) else 0):
         equal = pc.equal(words.take(starts + step), others.take(theirs + step))

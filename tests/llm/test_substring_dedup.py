@@ -45,7 +45,8 @@ def test_exactly_the_words_of_repeated_windows_go(spark, width):
     rng = random.Random(width)
     hot, long_text = prose(rng, 3 * width), prose(rng, 120_000)
     texts = [*ODD_TEXTS, long_text, long_text[-4000:], *(prose(rng, 400, 2) for _ in range(10))]
-    texts += [f"{prose(rng, n % 9)} {edited(rng, hot, n % 3)} {prose(rng, n % 5)}" for n in range(90)]
+    for n in range(90):
+        texts.append(f"{prose(rng, n % 9)} {edited(rng, hot, n % 3)} {prose(rng, n % 5)}")
     for length in range(max(width - 2, 1), width + 4):
         passage, inner = prose(rng, length), prose(rng, length)
         texts += [passage, f"{prose(rng, 30)}\n{passage}\t {prose(rng, 7)}", f"{inner} x {inner}"]
@@ -65,8 +66,9 @@ def test_exactly_the_words_of_repeated_windows_go(spark, width):
 
 
 def test_spans_are_reported_and_the_rest_keeps_its_layout(spark):
-    left = sorted(remove_repeats(documents(spark, ["x\n\na b  c y\tz", "A b c a b c"]), 3).collect())
-    assert [(row.removed, row.text) for row in left] == [([(1, 4)], "x\n\ny\tz"), ([(3, 6)], "A b c ")]
+    left = remove_repeats(documents(spark, ["x\n\na b  c y\tz", "A b c a b c"]), 3)
+    expected = [([(1, 4)], "x\n\ny\tz"), ([(3, 6)], "A b c ")]
+    assert [(row.removed, row.text) for row in sorted(left.collect())] == expected
 
 
 def test_no_rows_give_no_rows(spark):
