@@ -22,7 +22,7 @@ def daily_counts(rows: DataFrame, *sources: str) -> DataFrame:
 
 
 def with_grand_total(totals: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """A cube or rollup that has its grand total, with ``counters`` of 0, even if it had no input."""
+    """A cube or rollup with its grand total, whose ``counters`` are 0 if there was no input."""
     zeros = totals.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in counters))
     values = (F.max(column).alias(column) for column in totals.columns if column not in keys)
     return totals.unionByName(zeros, allowMissingColumns=True).groupBy(*keys).agg(*values)

@@ -157,7 +157,7 @@ class TableSet:
         """Make all changes visible in one step, then free the folders they made obsolete.
 
         Only folders that this process wrote are removed. Those of earlier processes stay on disk,
-        unread, and are listed by `obsolete_folders`. Of two writers that race, at most one succeeds.
+        unread, and are listed by `obsolete_folders`. Of two racing writers, at most one succeeds.
         """
         overtaken = RuntimeError(f"Another writer has published to {self.root}; nothing changed")
         if self.is_outdated():
@@ -202,7 +202,8 @@ class TableSet:
 
     def _free_folders(self) -> None:
         readers, now = _readers[self.root], time.monotonic()
-        retired = readers.retired | dict.fromkeys(self._dropped, now + readers.grace.total_seconds())
+        end_of_grace = now + readers.grace.total_seconds()
+        retired = readers.retired | dict.fromkeys(self._dropped, end_of_grace)
         readers.retired, self._dropped = {f: due for f, due in retired.items() if due > now}, []
         awaited = {*readers.retired, *(folder.rpartition("/")[0] for folder in readers.retired)}
         obsolete = [f for f in (*retired, *self._unused_folders()) if f not in awaited]

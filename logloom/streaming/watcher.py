@@ -102,7 +102,7 @@ def announce_files(
 
 
 def new_files(folder: LogFolder, seen: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """A stored list of the non-empty log files whose ``file_path`` isn't ``seen``, left unopened."""
+    """A stored list of the non-empty log files whose ``file_path`` isn't among those ``seen``."""
     files = folder.list_files().where(is_log_file(pattern) & (F.col("size_bytes") > 0))
     return materialize(files.join(seen, "file_path", "left_anti"), "arrivals")
 

@@ -116,7 +116,8 @@ def test_exactly_three_deviations_are_no_spike(spark, hosts):
 def test_a_run_ends_at_any_difference_but_not_at_a_pause(messages):
     rows = messages(
         "at msg id_app",
-        *[(0, "up", None), (DAY, "up", None), (DAY, "up ", None), (DAY, "up ", 1), (-1, "up", None)],
+        *[(0, "up", None), (DAY, "up", None), (DAY, "up ", None), (DAY, "up ", 1)],
+        (-1, "up", None),
     )
     found = search.collapse_repeats(rows).select("first_id", "last_on", "repeat_count")
     assert_same_rows(found, [(4, at(DAY), 3), (2, at(DAY), 1), (3, at(DAY), 1)])
