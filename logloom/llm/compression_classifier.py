@@ -29,13 +29,16 @@ class CompressionClassifier:
     intercept: float = 0.0
 
     def gaps(self, texts: Sequence[bytes]) -> np.ndarray:
-        """How much smaller the good dictionary makes each text, per byte of the text."""
+        """How many bytes the good dictionary saves over the bad one, by the root of the length.
+
+        Chance differences grow as that root, so gaps of short and long texts are equally telling.
+        """
         sizes = []
         for content in (self.bad, self.good):
             dictionary = zstandard.ZstdCompressionDict(content) if content else None
             compressor = zstandard.ZstdCompressor(self.level, dictionary, write_dict_id=False)
             sizes.append(np.array([len(compressor.compress(text)) for text in texts], float))
-        return (sizes[0] - sizes[1]) / np.array([max(len(text), 1) for text in texts])
+        return (sizes[0] - sizes[1]) / np.sqrt([max(len(text), 1) for text in texts])
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         return sigmoid(self.slope * self.gaps(texts) + self.intercept)
@@ -56,11 +59,11 @@ def fit_classifier(
     labels' shares among all sampled rows. Without any labels, every score is one half.
     """
     texts, classes, weights = _sample(documents, labels, sample_rows, class_bytes)
+    # One size for both classes and all folds, so that gaps reflect content and not amount.
+    size = min(dictionary_bytes, *(sum(map(len, texts[classes == n])) // 2 for n in (0, 1)))
 
     def built_from(chosen: np.ndarray) -> CompressionClassifier:
         samples = [texts[chosen & (classes == label)].tolist() for label in (0, 1)]
-        # Dictionaries of one size, so that the gap reflects content and not amount.
-        size = min(dictionary_bytes, *(sum(map(len, sample)) // 4 for sample in samples))
         return CompressionClassifier(*(_dictionary(s, size, level) for s in samples), level)
 
     gaps, folds = np.zeros(len(texts)), np.arange(len(texts)) % CALIBRATION_FOLDS
