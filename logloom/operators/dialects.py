@@ -21,7 +21,7 @@ _ANY_CLOCK = r"\d\d:\d\d:\d\d(?:[.,]\d++)?"
 _ANY_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO_STAMP = rf"\d{{4}}[-/]\d\d[-/]\d\d[T ]{_ANY_CLOCK}(?: ?{_ANY_ZONE})?"
 _BSD_STAMP = rf"(?:\d{{4}} )?(?:{MONTHS}) ++\d\d? (?:\d{{4}} )?{_ANY_CLOCK}(?: \d{{4}})?"
-_EPOCH_STAMP = r"\d{10}(?:\.\d++)?"
+_EPOCH_STAMP = r"\d{10}(?:\d{3}|\.\d++)?"
 
 # After a version, any word may stand for the time.
 _START_GROUPS = ("priority", "version", "stamp", "sender", "rest")
@@ -29,9 +29,10 @@ _START = (
     r"(?s)\A[\x00\x{FEFF}\s]*+(?:<(\d{1,9})>(?:(\d\d?)[ \t]++)?)?[ \t]*+"
     rf"({_ISO_STAMP}|{_BSD_STAMP}|{_EPOCH_STAMP}|(?<=\d[ \t])\S++):?[ \t]++(\S++)[ \t]*+(.*)"
 )
-# Both have the groups app, process id and text.
+# All have the groups app, process id and text.
 _VERSIONED_REST = rf"(?s)\A(\S*+)\s*+(\S*+)\s*+\S*+\s*+(?:(?:-|(?:{SD_ELEMENT})++)(?: |\z))?(.*)"
 _TAGGED_REST = r"(?s)\A(?:([^\s\[\]:]++)(?:\[([^\]]*+)\]:?|:)(?: |\z))?(.*)"
+_PLAIN_REST = r"(?s)\A(\S*+)() ?(.*)"
 
 
 def recover_dialects(lines: DataFrame, assumed_year: int) -> DataFrame:
@@ -94,10 +95,10 @@ def _with_header_above(strays: DataFrame, lines: DataFrame, assumed_year: int) -
 def _dialect() -> Column:
     stamp = F.col("stamp")
     return (
-        F.when(F.col("version").isNotNull(), "loose_rfc5424")
+        F.when(stamp.rlike(rf"\A{_EPOCH_STAMP}\z"), "epoch_time")
+        .when(F.col("version").isNotNull(), "loose_rfc5424")
         .when(stamp.rlike(MONTHS), "bsd_time")
         .when(stamp.contains(":"), "iso_time")
-        .when(stamp.isNotNull(), "epoch_time")
         .when(F.col("line").rlike(r"\A[ \t]") & F.col("above").isNotNull(), "continuation")
         .otherwise("bare_text")
     )
@@ -108,8 +109,11 @@ def _group(column: str, pattern: str, number: int = 1) -> Column:
 
 
 def _of_rest(number: int) -> Column:
-    versioned, tagged = (_group("rest", rest, number) for rest in (_VERSIONED_REST, _TAGGED_REST))
-    return F.when(F.col("version").isNotNull(), versioned).otherwise(tagged)
+    return (
+        F.when(F.col("version").isNull(), _group("rest", _TAGGED_REST, number))
+        .when(F.col("dialect") == "epoch_time", _group("rest", _PLAIN_REST, number))
+        .otherwise(_group("rest", _VERSIONED_REST, number))
+    )
 
 
 def _local_time(assumed_year: int) -> Column:
@@ -123,7 +127,9 @@ def _local_time(assumed_year: int) -> Column:
     )
     date = F.when(F.col("dialect") == "bsd_time", bsd_date).otherwise(iso_date)
     written = F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
-    counted = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * stamp::DECIMAL(18, 6)")
+    # Ten digits are the seconds, whether a fraction or three digits of milliseconds follow.
+    seconds = "(left(stamp, 10) || '.' || substr(replace(stamp, '.'), 11, 6))::DECIMAL(18, 6)"
+    counted = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * {seconds}")
     return F.when(F.col("dialect") == "epoch_time", counted).otherwise(written)
 
 

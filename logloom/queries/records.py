@@ -12,7 +12,7 @@ from logloom.operators import cleaning, parsing, views, years
 from logloom.operators.dialects import recover_dialects
 from logloom.plans import publishing, staging
 from logloom.queries.presets import IS_EXCLUDED_SQL, SETTINGS, new_store, with_readable_hash
-from logloom.schemas import LOG_LINES, LOG_RECORDS
+from logloom.schemas import FOREIGN_LINES, LOG_LINES, LOG_RECORDS, RESENT_RECORDS
 from logloom.sources.store import Snapshot
 
 
@@ -112,6 +112,11 @@ def parse_other_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_dialects(Snapshot(spark, data_dir).read(LOG_LINES), SETTINGS.assumed_year)
 
 
+def parse_foreign_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`parse_other_dialects` for the feed of daemons that have layouts of their own."""
+    return recover_dialects(Snapshot(spark, data_dir).read(FOREIGN_LINES), SETTINGS.assumed_year)
+
+
 def exclude_hosts_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded records without those of unwanted hosts and apps."""
     records = Snapshot(spark, data_dir).read(LOG_RECORDS)
@@ -275,11 +280,7 @@ WHERE reason IS NULL AND file_path NOT IN (SELECT file_path FROM assessed WHERE
 
 def import_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the decoded records, publish them into a new store, and read its messages back."""
-    records, store = Snapshot(spark, data_dir).read(LOG_RECORDS), new_store(spark)
-    staged = staging.stage_records(records, new_store(spark), SETTINGS.excluded)
-    publishing.fill_staging(store, staged)
-    publishing.complete_import(store, SETTINGS.days_to_keep)
-    return views.messages_with_source(store)
+    return _imported(Snapshot(spark, data_dir).read(LOG_RECORDS))
 
 
 IMPORT_RECORDS_SQL = f"""
@@ -288,3 +289,20 @@ WITH staged AS (
 SELECT file_path, created_on, facility, severity, host, app, pid, msg_id, msg, payload_type
 FROM staged QUALIFY dense_rank() OVER (ORDER BY created_on::DATE DESC) <= 90
 """
+
+
+def import_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`import_records` with the files that were sent again under other paths.
+
+    Of the sound files with one fingerprint, only that with the smallest path is loaded.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    return _imported(snapshot.read(LOG_RECORDS).union(snapshot.read(RESENT_RECORDS)))
+
+
+def _imported(records: DataFrame) -> DataFrame:
+    store = new_store(records.sparkSession)
+    staged = staging.stage_records(records, new_store(store.spark), SETTINGS.excluded)
+    publishing.fill_staging(store, staged)
+    publishing.complete_import(store, SETTINGS.days_to_keep)
+    return views.messages_with_source(store)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.analytics import classification, estimates, security, templates
 from logloom.queries.presets import NAMED_MESSAGES_SQL, new_store, seconds_sql
+from logloom.schemas import AUDIT_MESSAGES
 from logloom.sources.store import Snapshot
 
 RECENT_START = datetime(2023, 12, 25)
@@ -59,6 +60,16 @@ def mine_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.mine_templates(star.messages, star.apps)
 
 
+def mine_audit_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`mine_templates` for the audit trails, whose variable words are mostly names and paths.
+
+    All apps are learned together, since the texts without one are too few to show their forms.
+    """
+    star = Snapshot(spark, data_dir)
+    pooled = star.read(AUDIT_MESSAGES).selectExpr("id", "msg", "CAST(NULL AS bigint) AS id_app")
+    return templates.mine_templates(pooled, star.apps).drop("app")
+
+
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``name=value`` words of all messages, one per row."""
     return templates.extract_fields(Snapshot(spark, data_dir).messages)

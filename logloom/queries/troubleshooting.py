@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.analytics import errors, outages, search
 from logloom.functions.priority import ERROR_SEVERITIES
 from logloom.queries.presets import NAMED_MESSAGES_SQL, ascii_lower_sql, seconds_sql
+from logloom.schemas import PROBE_MESSAGES
 from logloom.sources.store import Snapshot
 
 SEARCH_START, SEARCH_END = datetime(2023, 12, 1, 6), datetime(2023, 12, 15, 18)
@@ -223,3 +224,9 @@ def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outage of several hosts, the hosts most likely to have caused it."""
     star = Snapshot(spark, data_dir)
     return outages.incident_root_causes(star.messages, star.hosts, star.severities)
+
+
+def probe_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`incident_root_causes` for the outages that the hosts' health probes report."""
+    star = Snapshot(spark, data_dir)
+    return outages.incident_root_causes(star.read(PROBE_MESSAGES), star.hosts, star.severities)

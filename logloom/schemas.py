@@ -48,6 +48,15 @@ LOG_RECORDS = Table(
     "payload_type string",
 )
 
+# Further feeds: files sent again, lines in other layouts, health probes and audit trails.
+RESENT_RECORDS = Table("resent_records", LOG_RECORDS.schema)
+FOREIGN_LINES = Table("foreign_lines", LOG_LINES.schema)
+PROBE_MESSAGES = Table(
+    "probe_msg",
+    "id bigint, created_on timestamp_ntz, id_host bigint, id_severity bigint, msg string",
+)
+AUDIT_MESSAGES = Table("audit_msg", "id bigint, id_app bigint, msg string")
+
 # Cleaned messages that wait to be published, without and with the place they came from.
 STAGING = Table(
     "syslog_msg_import",

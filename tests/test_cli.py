@@ -25,7 +25,8 @@ def test_a_store_is_filled_queried_and_trimmed(spark, tmp_path, capsys):
     # To this process, a copy is a store that another one wrote.
     shutil.copytree(tmp_path / "store", tmp_path / "inherited")
     assert "Stillondiskbutunused:" in run("expire", "1", store="inherited")
-    assert "/msg_date=2024-01-01\n" in run("obsolete", store="inherited")
+    [expired] = (tmp_path / "inherited" / "syslog_msg").rglob("msg_date=2024-01-01")
+    assert f"{expired.parent}\n" in run("obsolete", store="inherited")
 
     assert run("expire", "1") == "2024-01-01\n"
     assert "|2|" in run("purge", "gw2", "gw3")
