@@ -19,7 +19,6 @@ from functools import partial
 from operator import itemgetter
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
