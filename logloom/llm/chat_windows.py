@@ -23,12 +23,13 @@ from logloom.operators.ordered import OrderedRows
 from logloom.sources.scratch import materialize
 
 WINDOWS = f"""conv_id bigint, position bigint, n_tokens bigint, n_repeated int, text string,
-    loss_spans {SPANS}"""
+    loss_spans {SPANS}, is_whole boolean"""
 DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_windows bigint"""
 
 _ORDER = ["turn", "role", "text", "row"]
 _LAST_TURN = (1 << 63) - 1
+_MARKER_BYTES = len("".join(render_turn("", "")))
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,8 @@ class WindowBudget:
     Attributes:
         max_tokens: The tokens of a window, markers and repeated turns included.
         history_tokens: The most tokens of earlier turns that a window repeats as context.
-        section_tokens: A window never continues past a multiple of this many tokens, so that the
-            sections of a huge conversation are formatted by different tasks.
+        section_tokens: A conversation with more bytes than this is cut into sections of this many
+            tokens, which different tasks format. No window continues into the next section.
     """
 
     max_tokens: int = 2048
@@ -60,7 +61,8 @@ def format_conversations(
     window's first new turn. Before those come ``n_repeated`` turns: the conversation's first system
     turn and the latest history, as far as they fit. ``loss_spans`` mark, in code points, the texts
     of the new assistant turns, so none is learned twice. A turn that alone exceeds the budget is
-    kept whole in a window of its own, as its ``n_tokens`` show.
+    kept whole in a window of its own, as its ``n_tokens`` show. ``is_whole`` marks the only window
+    of a conversation that is shorter than a section.
 
     A null text or role is empty, and a null turn comes last. Rows with one turn number are ordered
     by role and text, and repeated rows all stay. Rows without ``conv_id`` and other columns are
@@ -72,24 +74,19 @@ def format_conversations(
         "make_valid_utf8(coalesce(role, '')) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
-    count = partial(_count_tokens, tokenizer=tokenizer)
-    turns = with_computed(turns, "n_tokens bigint", count, BATCH_BYTES, role=F.col("role"))
-    # The row number only tells apart rows that are equal in all else, and is fixed once stored.
-    turns = materialize(turns.withColumn("row", F.monotonically_increasing_id()), "turns")
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES).alias("size")
+    long = turns.groupBy("conv_id").agg(size).where(F.col("size") > budget.section_tokens)
+    long = materialize(long, "long-conversations")
 
-    size, history = budget.section_tokens, budget.history_tokens
-    # The turns at the end of a section also visit the next one, as its history.
-    visited = F.expr(f"sequence(position DIV {size}, (position + {history}) DIV {size})")
-    placed = (
-        OrderedRows(turns, ["conv_id"], _ORDER)
-        .with_running_sum("stop", F.col("n_tokens"))
-        .selectExpr(*turns.columns, "stop - n_tokens AS position")
-        .withColumn("section", F.explode(visited))
-    )
+    # Any other conversation is one section that begins at 0, so its texts are shuffled only once.
+    uncut = _with_token_counts(turns.join(long, "conv_id", "left_anti"), tokenizer)
+    uncut = uncut.selectExpr("*", "0L AS section", "0L AS position")
     sections = (
-        placed.unionByName(_carried_system_turns(turns, size), allowMissingColumns=True)
+        _in_sections(_with_token_counts(turns.join(long, "conv_id", "semi"), tokenizer), budget)
+        .unionByName(uncut, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", *_ORDER, F.desc_nulls_last("position"))
+        .drop("turn", "row")
     )
     cut = partial(_cut_sections, tokenizer=tokenizer, budget=budget)
     return map_rows(sections, cut, WINDOWS, "text")
@@ -99,16 +96,38 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Parse formatted windows, and give `DIGESTS` to check each conversation against its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each new turn. ``loss_sha256``
-    and ``loss_chars`` cover the unescaped text under the loss mask. A digest can't be split, so a
-    conversation's windows stream through one task, which holds one of them at a time.
+    and ``loss_chars`` cover the unescaped text under the loss mask. A whole conversation is read
+    where it lies. A digest can't be split, so the windows of any other stream through one task,
+    which holds one of them at a time. ``windows`` is read twice, and should be a stored table.
     """
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return map_rows(in_order, _digest, DIGESTS, "text")
+    parts = windows.where("NOT is_whole").repartition("conv_id")
+    in_order = parts.sortWithinPartitions("conv_id", "position")
+    digests = partial(map_rows, work=_digest, schema=DIGESTS, bulk="text")
+    return digests(windows.where("is_whole")).union(digests(in_order))
+
+
+def _with_token_counts(turns: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    def count(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        parts = map(render_turn, batch["role"].to_pylist(), batch["text"].to_pylist())
+        return {"n_tokens": np.diff(tokenizer.encode(pa.array(map("".join, parts)))[1])}
 
+    return with_computed(turns, "n_tokens bigint", count, BATCH_BYTES, role=F.col("role"))
 
-def _count_tokens(batch: pa.RecordBatch, tokenizer: SharedTokenizer) -> dict[str, np.ndarray]:
-    parts = map(render_turn, batch["role"].to_pylist(), batch["text"].to_pylist())
-    return {"n_tokens": np.diff(tokenizer.encode(pa.array(map("".join, parts)))[1])}
+
+def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Each turn with its ``position``, once for every ``section`` that needs it."""
+    # The row number only tells apart rows that are equal in all else, and is fixed once stored.
+    turns = materialize(turns.withColumn("row", F.monotonically_increasing_id()), "turns")
+    size, history = budget.section_tokens, budget.history_tokens
+    # The turns at the end of a section also visit the next one, as its history.
+    visited = F.expr(f"sequence(position DIV {size}, (position + {history}) DIV {size})")
+    return (
+        OrderedRows(turns, ["conv_id"], _ORDER)
+        .with_running_sum("stop", F.col("n_tokens"))
+        .selectExpr(*turns.columns, "stop - n_tokens AS position")
+        .withColumn("section", F.explode(visited))
+        .unionByName(_carried_system_turns(turns, size), allowMissingColumns=True)
+    )
 
 
 def _carried_system_turns(turns: DataFrame, section_tokens: int) -> DataFrame:
@@ -136,8 +155,9 @@ def _cut_sections(
             if system is None and row["role"] == SYSTEM:
                 system, system_stop = row, len(turns)
 
-        sums = [0, *itertools.accumulate(turn["n_tokens"] for turn in turns)]
-        start = bisect_left(turns, section * budget.section_tokens, key=itemgetter("position"))
+        first_position = turns[0]["position"] if turns else 0
+        sums = list(itertools.accumulate((t["n_tokens"] for t in turns), initial=first_position))
+        start = bisect_left(sums, section * budget.section_tokens)
         while start < len(turns):
             spare = budget.max_tokens - header_tokens - turns[start]["n_tokens"]
             retains = system is not None and system_stop <= start and system["n_tokens"] <= spare
@@ -149,7 +169,10 @@ def _cut_sections(
             # A prompt moves on with its reply rather than end a window.
             if start + 1 < stop < len(turns) and turns[stop]["role"] == ASSISTANT:
                 stop -= 1
-            yield _window([system] * retains + turns[back:start], turns[start:stop], header_tokens)
+            repeated = [system] * retains + turns[back:start]
+            is_whole = sums[start] == 0 and stop == len(turns) and sums[-1] < budget.section_tokens
+            place = {"position": sums[start], "is_whole": is_whole}
+            yield _window(repeated, turns[start:stop], header_tokens) | place
             start = stop
 
 
@@ -163,7 +186,6 @@ def _window(repeated: list[dict], new: list[dict], header_tokens: int) -> dict:
         text += opening + content + closing
     return {
         "conv_id": new[0]["conv_id"],
-        "position": new[0]["position"],
         "n_tokens": header_tokens + sum(turn["n_tokens"] for turn in repeated + new),
         "n_repeated": len(repeated),
         "text": text,

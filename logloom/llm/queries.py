@@ -57,7 +57,8 @@ def checked_chat_windows(turns: DataFrame) -> DataFrame:
     spark = turns.sparkSession
     folder = scratch_folder(spark, "chat-windows")
     with scratch_scope():
-        windows = materialize_in(folder, format_conversations(turns, SharedTokenizer(spark)))
+        windows = format_conversations(turns, SharedTokenizer(spark))
+        windows = materialize_in(folder, windows, compression="zstd")
     return conversation_digests(windows)
 
 

@@ -81,6 +81,21 @@ def test_odd_conversations_come_back_whole(spark, tokenizer, small_slices):
     assert [len(parse_turns(window.text)) for window in oversized] == [1, 1, 1]
 
 
+def test_positions_and_whole_marks_hold_on_both_sides_of_the_section_size(
+    spark, tokenizer, plain_ids
+):
+    rows = [row for length in range(1, 45) for row in dialogue(length, length)]
+    windows = format_conversations(frame(spark, SCHEMA, rows[::-1]), tokenizer, BUDGET).collect()
+    assert {window.is_whole for window in windows} == {True, False}
+    for conv_id, own in itertools.groupby(sorted(windows), lambda window: window.conv_id):
+        own, done = list(own), []
+        for window in own:
+            assert window.is_whole == (len(own) == 1)
+            assert window.position == sum(len(plain_ids("".join(render_turn(*t)))) for t in done)
+            done += parse_turns(window.text)[window.n_repeated :]
+        assert done == [row[2:] for row in dialogue(conv_id, conv_id)]
+
+
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert conversation_digests(format_conversations(frame(spark, SCHEMA, []), tokenizer)).isEmpty()
 
