@@ -19,7 +19,7 @@ from logloom.operators.years import repair_years
 from logloom.schemas import FLAGGED_LINES, LOG_RECORDS, STAGED_LINES, Table
 from logloom.session import run_together
 from logloom.settings import ImportSettings
-from logloom.sources.archives import inspect_archives, read_archived_lines
+from logloom.sources.archives import unpack_archives
 from logloom.sources.log_folder import LogFolder
 from logloom.sources.releases import TableSet, by_partition
 from logloom.sources.scratch import materialize, scratch_scope
@@ -59,12 +59,12 @@ def stage_archives(folder: LogFolder, tables: TableSet, settings: ImportSettings
     A damaged archive gives no rows at all; it is listed in the table `DAMAGED_ARCHIVES`.
     """
     with scratch_scope(), tables.changes():
-        archives = folder.list_files().where(is_archive(settings.pattern)).drop("size_bytes")
-        inspected = materialize(inspect_archives(folder, archives), "archives")
+        archives = folder.list_files().where(is_archive(settings.pattern))
+        lines, damaged = unpack_archives(folder, archives)
         _, assessed = run_together(
             tables.spark,
-            lambda: tables.replace(DAMAGED_ARCHIVES, inspected.where("damage IS NOT NULL")),
-            lambda: assess_lines(read_archived_lines(folder, inspected), settings),
+            lambda: tables.replace(DAMAGED_ARCHIVES, damaged),
+            lambda: assess_lines(lines, settings),
         )
         return _write_staged(tables, assessed)
 

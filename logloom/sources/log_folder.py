@@ -122,9 +122,13 @@ class LogFolder:
         """Write each ``content`` to its ``file_path``. Files that exist are left as they are."""
         self.visit(files.select("file_path", "content"), _write_file, "file_path string").count()
 
-    def spread(self, files: DataFrame) -> DataFrame:
-        """Deal files out to all cores; by their own tiny size their rows would share one task."""
-        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+    def spread(self, files: DataFrame, total_bytes: int = 0) -> DataFrame:
+        """Deal files out to all cores, or to more tasks if they hold many ``total_bytes``.
+
+        By their own tiny size their rows would share one task.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
+        return files.repartition(tasks, "file_path")
 
     def visit(self, rows: DataFrame, work: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
         """Call ``work(filesystem, root, **row)`` in the tasks; the dicts it yields are the rows."""
