@@ -59,7 +59,10 @@ class SharedTokenizer:
         shared = self._shared.value
         if "encoder" not in shared:
             shared["encoder"] = _CachingEncoder(shared["definition"], self.id_type)
-        return shared["encoder"].encode(texts)
+        encoded = shared["encoder"].encode(texts)
+        # Arrow's pool would keep the freed hash tables, hundreds of MB, while the worker lives.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
 
 class _CachingEncoder:
