@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from logloom.llm.arrays import run_heads
+from logloom.llm.arrays import binaries, flat_bytes, offsets_of, ranges, run_heads
 from logloom.llm.documents import sliced
 
 RECORDS_AT_ONCE = 500_000
@@ -45,15 +45,16 @@ def repeated_records(
             yield _packets(*_sorted(records, by), by[0], buckets)
 
     def find(packets: pa.Table) -> pa.Table:
-        records, heads = _sorted(_unpacked(packets["open"], layout), by)
+        contents, is_open = packets["records"], packets["is_open"]
+        records, heads = _sorted(_unpacked(contents.filter(is_open), layout), by)
         repeated = records[~(heads & np.append(heads, True)[1:])]
-        found = np.concatenate([repeated, _unpacked(packets["settled"], layout)])
+        found = np.concatenate([repeated, _unpacked(contents.filter(pc.invert(is_open)), layout)])
         return pa.table([found[name] for name in layout.names], schema=schema)
 
     # In a fixed order, a task that is run again deals every record to the same bucket again.
     return (
         documents.sortWithinPartitions("doc_id")
-        .mapInArrow(deal, "bucket bigint, open binary, settled binary")
+        .mapInArrow(deal, "bucket bigint, is_open boolean, records binary")
         .groupBy("bucket")
         .applyInArrow(find, from_arrow_schema(schema))
     )
@@ -83,24 +84,46 @@ def _sorted(records: np.ndarray, by: Sequence[str]) -> tuple[np.ndarray, np.ndar
 
 
 def _packets(records: np.ndarray, heads: np.ndarray, key: str, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket with its ``open`` records, and rows of ``settled`` ones."""
+    """Packets of sorted ``records``; one ``is_open`` unless all in it are known to repeat."""
     among_first_two = heads | np.append(False, heads[:-1])
-    home = ((records[key] >> 33) + (1 << 30)) * buckets >> 31
-    sent, targets = records[among_first_two], home[among_first_two]
-    cuts = np.append(np.flatnonzero(run_heads(targets)), len(sent))
-    rows = [(targets[a], _packed(sent[a:b]), b"") for a, b in itertools.pairwise(cuts)]
+    sent, settled = records[among_first_two], records[~among_first_two]
+    home = ((sent[key] >> 33) + (1 << 30)) * buckets >> 31
+    turns = np.arange(len(settled)) // math.ceil(len(records) / buckets)
+    targets = np.append(home, (records[key][0] % buckets + turns) % buckets)
 
-    settled, share = records[~among_first_two], math.ceil(len(records) / buckets)
-    for number, start in enumerate(range(0, len(settled), share), int(records[key][0])):
-        rows.append((number % buckets, b"", _packed(settled[start : start + share])))
-    return pa.record_batch(list(map(list, zip(*rows))), ["bucket", "open", "settled"])
+    is_open = np.arange(len(records)) < len(sent)
+    firsts = np.flatnonzero(run_heads(targets, is_open))
+    packed = _packed(np.concatenate([sent, settled]), np.diff(firsts, append=len(records)))
+    columns = {"bucket": targets[firsts], "is_open": is_open[firsts], "records": packed}
+    return pa.record_batch(columns)
 
 
-def _packed(records: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, so that the shuffle compresses them well."""
-    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+def _packed(records: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Packets with all first bytes, then all second ones and so on, which compress well."""
+    width = records.itemsize
+    source = records.view(np.uint8).reshape(-1, width)
+    planes = np.empty_like(source)
+    for count, rows in _by_count(counts):
+        planes[rows] = source[rows].reshape(-1, count, width).mT.reshape(-1, width)
+    return binaries(planes, offsets_of(counts) * width).cast(pa.binary())
 
 
 def _unpacked(packets: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(p, np.uint8).reshape(layout.itemsize, -1) for p in packets.to_pylist()]
-    return np.frombuffer(np.hstack(planes).T.tobytes(), layout)
+    width = layout.itemsize
+    data, offsets = flat_bytes(packets.combine_chunks())
+    planes = data.reshape(-1, width)
+    records = np.empty_like(planes)
+    for count, rows in _by_count(np.diff(offsets) // width):
+        records[rows] = planes[rows].reshape(-1, width, count).mT.reshape(-1, width)
+    return records.ravel().view(layout)
+
+
+def _by_count(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size of packet, and the rows of all packets that have it.
+
+    A huge corpus has about as many packets as records, but those come in very few sizes.
+    """
+    starts = offsets_of(counts)[:-1]
+    for count in np.unique(counts).tolist():
+        alike = counts == count
+        yield count, ranges(starts[alike], counts[alike])

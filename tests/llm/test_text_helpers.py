@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,7 +48,8 @@ def test_slices_are_bounded_but_never_split_a_text():
     assert parts == [["aa", None, "bb"], ["c" * 9], ["d"]]
 
 
-def test_a_hot_key_is_found_whole_and_spread_over_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("expected", [3000, 10**9], ids=["few ranges", "more ranges than keys"])
+def test_a_hot_key_is_found_whole_and_spread_over_tasks(spark, monkeypatch, expected):
     monkeypatch.setattr(repeats, "RECORDS_AT_ONCE", 200)
     texts = ["hot" if n % 3 == 0 else f"w{n % 2500}" for n in range(3000)]
 
@@ -56,7 +58,7 @@ def test_a_hot_key_is_found_whole_and_spread_over_tasks(spark, monkeypatch):
         return {"key": hashes, "doc_id": batch["doc_id"].to_numpy()}
 
     layout = np.dtype([("key", "i8"), ("doc_id", "i8")])
-    found = repeats.repeated_records(documents(spark, texts), keys, layout, len(texts))
+    found = repeats.repeated_records(documents(spark, texts), keys, layout, expected)
     with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = dict(found.selectExpr("doc_id", "spark_partition_id()").collect())
     uses = Counter(texts)
