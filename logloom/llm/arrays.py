@@ -49,7 +49,10 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 
 
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Whether each of ``size`` positions lies in any of the spans, which may overlap."""
+    """Whether each of ``size`` positions lies in any of the spans, which may overlap.
+
+    A span that is also given with its start and stop swapped doesn't count.
+    """
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
     return np.cumsum(steps[:size]) > 0
 

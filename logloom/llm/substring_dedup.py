@@ -9,7 +9,8 @@ one anchor form a *stretch*, of which there is about one for every eight words.
 * The rest lie where repeats begin and end. Their windows are compared one by one, with one
   stretch standing in for all its copies.
 
-No step pairs up occurrences, so a passage in a third of all documents costs no more than any other.
+No step pairs up occurrences, and passages are only aggregated, never joined on. So one that is in a
+third of all documents costs no more than any other.
 Passages count as equal if both their anchors' and their own 64-bit fingerprints are.
 """
 
@@ -27,7 +28,6 @@ from logloom.llm.documents import one_row_per_id, with_computed
 from logloom.llm.recompression import window_anchors
 from logloom.llm.repeats import repeated_records
 from logloom.llm.words import SPANS, Fingerprints, Words
-from logloom.operators.joins import look_up
 from logloom.sources.scratch import materialize
 
 # Some words of a document, from start to before stop, with the fingerprints that identify them.
@@ -60,11 +60,12 @@ def remove_repeats(documents: DataFrame, window_words: int = 35) -> DataFrame:
         F.count("*").alias("copies"), F.min(place).alias("place")
     )
     variants = materialize(variants, "variants")
-    copied = stretches.join(variants.where("copies > 1"), ["anchor", "content"], "left_semi")
     verified = _repeated_windows(texts, variants, window_words)
+    # A span turned round cancels itself, which leaves the stretches that have copies.
+    single = variants.where("copies = 1").select("place.doc_id", "place.stop", "place.start")
+    found = stretches.union(verified).select("doc_id", "start", "stop").union(single)
 
-    spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    repeats = copied.unionByName(verified).groupBy("doc_id").agg(spans)
+    repeats = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     result = f"n_words bigint, n_removed bigint, removed {SPANS}, text string"
     marked = texts.join(repeats, "doc_id", "left")
     return with_computed(marked, result, _cut, spans=F.col("spans")).drop("spans")
@@ -72,12 +73,16 @@ def remove_repeats(documents: DataFrame, window_words: int = 35) -> DataFrame:
 
 def _repeated_windows(texts: DataFrame, variants: DataFrame, window_words: int) -> DataFrame:
     """The windows that different stretches around one anchor have in common."""
-    ambiguous = variants.groupBy("anchor").count().where("count > 1")
+    variants = variants.select("anchor", "place.*")
+    alone = (
+        variants.groupBy("anchor")
+        .agg(F.count("*").alias("variants"), *(F.min(c).alias(c) for c in ("doc_id", "start")))
+        .where("variants = 1")
+    )
     doubtful = (
-        look_up(variants, ambiguous, ["anchor"])
-        .groupBy("place.doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place.start", "place.stop", "anchor"))))
-        .toDF("doc_id", "spans")
+        variants.join(alone, ["doc_id", "start"], "left_anti")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "anchor"))).alias("spans"))
     )
     return repeated_records(
         texts.join(doubtful, "doc_id"),

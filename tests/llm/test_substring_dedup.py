@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from logloom.llm.arrays import mix
 from logloom.llm.recompression import window_anchors
 from logloom.llm.substring_dedup import remove_repeats
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -71,5 +72,10 @@ def test_spans_are_reported_and_the_rest_keeps_its_layout(spark):
     assert [(row.removed, row.text) for row in sorted(left.collect())] == expected
 
 
+def test_no_join_has_a_passage_for_its_key(spark):
+    plan = plan_of(remove_repeats(documents(spark, ["a b c", "a b d"]), 2))
+    assert set(re.findall(r"(?:Join |Left keys \[\d+\]: )\[(\w+)#", plan)) == {"doc_id"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
