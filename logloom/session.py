@@ -46,12 +46,15 @@ def build_session(
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
     """Change a setting within the block. A stream started in it keeps the changed value."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
