@@ -16,28 +16,46 @@ from logloom.operators.ids import new_id
 from logloom.operators.joins import look_up
 from logloom.schemas import MESSAGES, NAMES
 
+LastIds = Mapping[str, int | Column]
 
-def new_names(rows: DataFrame, names: DataFrame, last_ids: Mapping[str, int | Column]) -> DataFrame:
-    """The entries to add to ``names``, the stacked dictionaries, for the unknown names in ``rows``.
 
-    ``last_ids`` says which dictionaries to extend, and after which id.
+def names_in_use(rows: DataFrame, names: DataFrame, last_ids: LastIds) -> DataFrame:
+    """Each name in ``rows`` once, with its lowest id in the stacked dictionaries or else a new one.
+
+    ``last_ids`` says which of the dictionaries in ``names`` to use, and the highest id of each.
     """
-    last_id = F.coalesce(*(F.when(F.col("dictionary") == k, last) for k, last in last_ids.items()))
+    keys, is_new = ["dictionary", "name"], F.col("id").isNull().cast("int")
     return NAMES.conform(
-        rows.unpivot([], list(last_ids), "dictionary", "name")
+        rows.unpivot([], list(last_ids), *keys)
         .where("name IS NOT NULL")
         .distinct()
-        # Not an anti join, which Spark would move below the distinct, onto every row.
-        .join(names, ["dictionary", "name"], "left")
-        .where("id IS NULL")
-        .withColumn("id", new_id(["dictionary", "name"], last_id))
+        .join(names, keys, "left")
+        .groupBy(*keys)
+        .agg(F.min("id").alias("id"))
+        .withColumn("id", F.coalesce("id", new_id(keys, _last_id(last_ids), reserve=is_new)))
     )
 
 
-def with_id(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``id_<kind>`` for the name in column ``kind``; the lowest, should it have several."""
-    ids = dictionary.groupBy(F.col("name").alias(kind)).agg(F.min("id").alias(f"id_{kind}"))
-    return look_up(rows, ids, [kind], how)
+def names_after(names: DataFrame, last_ids: LastIds) -> DataFrame:
+    """The entries of the stacked dictionaries that got their ids after ``last_ids``."""
+    return names.where(F.col("id") > _last_id(last_ids))
+
+
+def new_names(rows: DataFrame, names: DataFrame, last_ids: LastIds) -> DataFrame:
+    """The entries to add to ``names`` for the unknown names in ``rows``; see `names_in_use`."""
+    return names_after(names_in_use(rows, names, last_ids), last_ids)
+
+
+def with_id(
+    rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner", *, unique: bool = False
+) -> DataFrame:
+    """Add ``id_<kind>`` for the name in column ``kind``; the lowest, should it have several.
+
+    A dictionary whose names are known to be ``unique`` is spared a shuffle.
+    """
+    if not unique:
+        dictionary = dictionary.groupBy("name").agg(F.min("id").alias("id"))
+    return look_up(rows, dictionary.selectExpr(f"name AS {kind}", f"id AS id_{kind}"), [kind], how)
 
 
 def with_name(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inner") -> DataFrame:
@@ -46,20 +64,25 @@ def with_name(rows: DataFrame, kind: str, dictionary: DataFrame, how: str = "inn
     return rows.join(names, f"id_{kind}", how)
 
 
-def encode_messages(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
+def encode_messages(
+    rows: DataFrame, dictionaries: Mapping[str, DataFrame], *, unique: bool = False
+) -> DataFrame:
     """Staged rows with ``id`` and ``id_file`` in the form of the message table.
 
     The app is optional and becomes null if unknown; a row that lacks another name is left out.
+    For ``unique``, see `with_id`.
     """
     for kind, dictionary in dictionaries.items():
-        rows = with_id(rows, kind, dictionary, _join_type(kind))
+        rows = with_id(rows, kind, dictionary, _join_type(kind), unique=unique)
     return MESSAGES.conform(rows.withColumn("msg_date", utc_day()))
 
 
-def encode_counts(counts: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``id_host`` and ``id_app`` to counts by name."""
+def encode_counts(
+    counts: DataFrame, dictionaries: Mapping[str, DataFrame], *, unique: bool = False
+) -> DataFrame:
+    """Add ``id_host`` and ``id_app`` to counts by name. For ``unique``, see `with_id`."""
     for kind in ("host", "app"):
-        counts = with_id(counts, kind, dictionaries[kind], _join_type(kind))
+        counts = with_id(counts, kind, dictionaries[kind], _join_type(kind), unique=unique)
     return counts
 
 
@@ -70,5 +93,9 @@ def decode(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
     return rows
 
 
+def _last_id(last_ids: LastIds) -> Column:
+    return F.coalesce(*(F.when(F.col("dictionary") == k, last) for k, last in last_ids.items()))
+
+
 def _join_type(kind: str) -> str:
     return "left" if kind == "app" else "inner"

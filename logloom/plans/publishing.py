@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logloom.functions.times import utc_now
 from logloom.operators import ledger
 from logloom.operators.counts import daily_counts, merge_daily_counts
-from logloom.operators.dictionaries import encode_counts, encode_messages, new_names
+from logloom.operators.dictionaries import encode_counts, encode_messages, names_after, names_in_use
 from logloom.operators.ids import new_id, reserved_id
 from logloom.operators.integrity import require_parents
 from logloom.operators.retention import Retention, drop_expired_rows
@@ -19,7 +19,7 @@ from logloom.schemas import COUNTS, DICTIONARIES, LEDGER, MESSAGES, NAMES, NUMBE
 from logloom.session import run_together
 from logloom.settings import DEFAULT_DAYS_TO_KEEP
 from logloom.sources.releases import by_partition
-from logloom.sources.scratch import materialize, scratch_scope
+from logloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from logloom.sources.store import Store
 
 # The ledger is partitioned by is_complete, so a batch never rewrites the complete entries.
@@ -111,21 +111,26 @@ def add_batch(
         lambda: materialize(counted, "sources"),
         lambda: store.read(LEDGER, store.replace(LEDGER, by_partition(LEDGER, entries), PENDING)),
     )
-    days, _ = run_together(
-        spark,
-        sources.select(F.col("msg_date").cast("string")).distinct().collect,
-        lambda: store.note_ids({LEDGER: entries}),
+    days, last_file_id = (
+        sources.select(F.col("msg_date").cast("string"))
+        .unionByName(entries.select("id"), allowMissingColumns=True)
+        .agg(F.collect_set("msg_date"), F.max("id"))
+        .first()
     )
+    store.raise_last_ids({"file": last_file_id})
     if not days:
         return
 
     last_ids = {kind: store.last_id(kind) for kind in DICTIONARIES}
-    store.append(NAMES, new_names(sources, store.names, last_ids))
-    dictionaries = store.dictionaries
-    written, counts = run_together(
+    # The batch's own names may be small enough to broadcast where the whole dictionaries aren't.
+    own = Store(spark, scratch_folder(spark, "batch-names"))
+    own.append(NAMES, names_in_use(sources, store.names, last_ids))
+    dictionaries = own.dictionaries
+    written, counts, _ = run_together(
         spark,
-        lambda: store.copy_in(MESSAGES, encode_messages(admitted, dictionaries)),
-        lambda: _add_counts(store, encode_counts(sources, dictionaries), {day for (day,) in days}),
+        lambda: store.copy_in(MESSAGES, encode_messages(admitted, dictionaries, unique=True)),
+        lambda: _add_counts(store, encode_counts(sources, dictionaries, unique=True), set(days)),
+        lambda: store.append(NAMES, names_after(own.names, last_ids)),
     )
 
     new_counts = counts.where(F.col("id") > store.last_id("count"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
@@ -93,6 +94,28 @@ def test_an_error_that_may_pass_fails_the_task_so_that_spark_tries_again(spark,
         folder.read_lines(files, report_errors=True).collect()
 
 
+def test_an_error_that_outlasts_the_retries_is_reported(monkeypatch):
+    task = SimpleNamespace(attemptNumber=iter(range(3)).__next__)
+    monkeypatch.setattr(log_folder.TaskContext, "get", lambda: task)
+    for _ in range(2):
+        with pytest.raises(TimeoutError):
+            log_folder.describe(TimeoutError("no answer"))
+    assert log_folder.describe(TimeoutError("no answer")) == "TimeoutError: no answer"
+
+
+def test_a_later_batch_reuses_known_names_and_adds_only_its_new_ones(spark, tmp_path):
+    ids = []
+    for number, hosts in enumerate([("gw1", "gw2"), ("gw2", "gw3")]):
+        lines = b"".join(line("2024-01-01", host=host) for host in hosts)
+        logs = write_files(tmp_path / "logs", {f"syslog_{number}": lines})
+        import_directory(spark, logs, tmp_path / "store")
+        ids.append(sorted(Store(spark, tmp_path / "store").hosts.select("name", "id").collect()))
+
+    assert ids[1][:2] == ids[0] and [host.name for host in ids[1]] == ["gw1", "gw2", "gw3"]
+    uses = Store(spark, tmp_path / "store").messages.groupBy("id_host").count()
+    assert_same_rows(uses, [(host.id, count) for host, count in zip(ids[1], (1, 2, 1))])
+
+
 def test_a_remote_listing_equals_that_of_a_mounted_disk(tmp_path):
     root = write_files(tmp_path, {"a/syslog_1": b"abc", NOT_UTF8: b""})
     remote, mounted = (
