@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logloom.llm.arrays import covered, offsets_of, ranges, run_heads
 from logloom.llm.documents import with_computed
 from logloom.llm.words import NOT_ALPHANUMERIC, SPANS, Fingerprints, Words
-from logloom.sources.scratch import materialize
+from logloom.sources.scratch import Latest
 
 _FILTER_BITS = 22
 
@@ -58,9 +58,10 @@ def find_contamination(
     """
     found = f"n_words bigint, hits {SPANS}, item_ids array<string>"
     earlier = {"hits": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")}
+    store = Latest("scanned")
     for number, items in enumerate(_parts(benchmark, rule.broadcast_bytes)):
         if number:
-            documents = materialize(documents, "scanned")
+            documents = store(documents)
             earlier = {name: F.col(name) for name in earlier}
         index = documents.sparkSession.sparkContext.broadcast(_index(items, rule.window_words))
         documents = with_computed(documents, found, partial(_scan, shared=index), **earlier)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -66,6 +67,13 @@ def test_hits_are_those_of_a_plain_search_in_any_number_of_passes(spark, broadca
     assert found == sorted(2 * list(searched(TEXTS)))
 
 
+def test_passes_leave_one_copy_of_the_documents_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scanned-*"))
+    scanned(documents(spark, TEXTS[:3]), ContaminationRule(broadcast_bytes=400))
+    assert len(set(shared.glob("scanned-*")) - before) == 1
+
+
 def test_colliding_hashes_are_no_hits(spark, monkeypatch):
     sound = Fingerprints.of
     monkeypatch.setattr(Fingerprints, "of", lambda *given: sound(*given) & np.uint64(7))
