@@ -6,6 +6,9 @@ Each stage takes the documents that the one before it kept, and ``sf_dir``, a fo
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.llm.decontamination import drop_contaminated, find_contamination
@@ -14,7 +17,13 @@ from logloom.llm.jaccard_join import drop_near_duplicates
 from logloom.llm.mixing import resample
 from logloom.llm.quality_rules import fit_quality_trees, judge_quality
 from logloom.llm.queries import checked_token_shards, quality_labels, read_table
-from logloom.sources.scratch import Latest, scratch_folder
+from logloom.session import build_session, overridden
+from logloom.sources import filesystem
+from logloom.sources.scratch import Latest, scratch_folder, scratch_scope
+
+SHARDS_SETTING = "spark.logloom.shards.dir"
+
+_RECEIPT = "finished.json"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +65,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeated document is written as often as it is there, a null text as an empty one, and a row
     without an id not at all. The shards go to the new folder that the session's setting
-    ``spark.logloom.shards.dir`` names, or else to a scratch folder.
+    `SHARDS_SETTING` names, or else to a scratch folder.
     """
-    folder = spark.conf.get("spark.logloom.shards.dir", None)
+    folder = spark.conf.get(SHARDS_SETTING, None)
     return checked_token_shards(docs, folder or scratch_folder(spark, "token-shards"))
 
 
@@ -81,3 +90,53 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> str:
+    """Like `run`, but keep every stage's result in ``work_dir``, and return the shards' folder.
+
+    Called again after any kind of stop, it goes on behind the last stage that finished. Each
+    attempt at a stage writes to a new folder, which counts only once the stage's receipt names it.
+    Nothing in ``work_dir`` is overwritten or deleted. A receipt for another input is an error.
+    """
+    sf_dir, work_dir = filesystem.qualify(spark, sf_dir), filesystem.qualify(spark, work_dir)
+    source = sf_dir
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}"
+        attempt = _finished_attempt(folder, source)
+        if attempt is None:
+            attempt = filesystem.new_folder(folder, "attempt-")
+            with scratch_scope(), overridden(spark, SHARDS_SETTING, f"{attempt}/shards"):
+                result = stage(spark, read_table(spark, source, "documents"), sf_dir)
+                result.write.parquet(f"{attempt}/documents.parquet")
+            _write_receipt(attempt, source)
+        source = attempt
+    return f"{source}/shards"
+
+
+def _write_receipt(attempt: str, source: str) -> None:
+    folder, _, name = attempt.rpartition("/")
+    with filesystem.create_file(*filesystem.resolve(f"{folder}/{_RECEIPT}")) as receipt:
+        receipt.write(json.dumps({"input": source, "attempt": name}).encode())
+
+
+def _finished_attempt(folder: str, source: str) -> str | None:
+    if not any(file.base_name == _RECEIPT for file in filesystem.children(folder)):
+        return None
+    receipt = json.loads(filesystem.read_bytes(f"{folder}/{_RECEIPT}"))
+    if receipt["input"] != source:
+        raise ValueError(f"{folder} holds a result for {receipt['input']}, not for {source}")
+    return f"{folder}/{receipt['attempt']}"
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("work_dir", help="keeps each stage's result; give it again to resume")
+    parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    args = parser.parse_args()
+    print(run_resumable(build_session(args.local_cores), args.data_dir, args.work_dir))
+
+
+if __name__ == "__main__":
+    main()

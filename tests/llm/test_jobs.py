@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from logloom.llm import queries
+from logloom.llm.token_shards import read_token_shards
 from logloom.sources.scratch import materialize
 from tests.helpers import assert_same_rows, frame, sql_over
 from tests.llm.corpora import ODD_TEXTS, with_broken_ids, with_clutter
@@ -65,6 +66,39 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, plain_ids)
     assert_same_rows(corpus_pipeline.run(spark, sample_dir), expected_shards(mixed, plain_ids))
 
 
+def test_a_stopped_run_goes_on_behind_its_last_finished_stage(
+    spark, sample_dir, plain_ids, tmp_path, monkeypatch
+):
+    calls = []
+
+    def keep_short(spark, docs, sf_dir):
+        calls.append("short")
+        return docs.where("length(text) < 500")
+
+    def encode_or_stop(spark, docs, sf_dir):
+        calls.append("shards")
+        written = corpus_pipeline.encode(spark, docs, sf_dir)
+        if calls.count("shards") == 1:
+            raise InterruptedError
+        return written
+
+    stages = [("short", keep_short), ("shards", encode_or_stop)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumable(spark, sample_dir, tmp_path)
+    shards = corpus_pipeline.run_resumable(spark, sample_dir, tmp_path)
+    assert corpus_pipeline.run_resumable(spark, sample_dir, tmp_path) == shards
+    assert calls == ["short", "shards", "shards"]
+    assert spark.conf.get(corpus_pipeline.SHARDS_SETTING, None) is None
+
+    short = sql_over(sample_dir).execute("FROM documents WHERE length(text) < 500").fetchall()
+    found = read_token_shards(spark, shards).selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")
+    assert short
+    assert_same_rows(found, expected_shards(short, plain_ids))
+    with pytest.raises(ValueError, match="holds a result for"):
+        corpus_pipeline.run_resumable(spark, tmp_path / "other", tmp_path)
+
+
 @pytest.mark.parametrize(
     ("name", "kept_ids"),
     [
