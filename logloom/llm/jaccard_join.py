@@ -52,7 +52,8 @@ def similar_groups(documents: DataFrame, resemblance: Resemblance = Resemblance(
     folder = scratch_folder(documents.sparkSession, "similar-groups")
     with scratch_scope():
         join = _Join(documents, resemblance)
-        # Each block first meets only the next one, which connects most of a large group.
+        # Each block first meets only the next one and the centre. That connects most of a large
+        # group, also of copies that are close enough to their original but not to each other.
         links = materialize(join.links(join.members, spanning=True, reach=1), "links")
         groups = _components(links)
 
@@ -94,7 +95,8 @@ class _Join:
 
     Attributes:
         sets: Each ``doc_id`` with ``n_shingles`` and its ``representative``.
-        members: Representatives in their neighbourhoods, ready for `links`.
+        members: Representatives in their neighbourhoods, ready for `links`. The ``centre`` of a
+            neighbourhood is the member with the most common keys: the likely original.
     """
 
     def __init__(self, documents: DataFrame, resemblance: Resemblance) -> None:
@@ -110,15 +112,17 @@ class _Join:
 
         fitting = F.expr(f"greatest(1, least({BLOCK_DOCUMENTS}, {BLOCK_SHINGLES} >> band))")
         members = members.withColumns({"block_size": fitting, "group": F.col("doc_id")})
-        members = _with_counts(members.withColumn("is_open", F.lit(True))).where("n_open > 1")
-        self.members = materialize(members, "members")
+        centre = F.max_by("doc_id", "commonness").alias("centre")
+        members = _with_counts(members.withColumn("is_open", F.lit(True)), centre)
+        self.members = materialize(members.where("n_open > 1"), "members")
         candidates = texts.join(per_document(self.members), "doc_id", "left_semi")
         self._texts = materialize(candidates, "candidates")
 
     def links(self, members: DataFrame, spanning: bool, reach: int | None = None) -> DataFrame:
         """Compare the members that are ``is_open`` with all others in their neighbourhood.
 
-        With ``reach``, only blocks whose numbers differ by that much at most are compared.
+        With ``reach``, only blocks whose numbers differ by that much at most are compared, and the
+        neighbourhood's ``centre`` with each block.
         """
         blocks = members.selectExpr(
             "*",
@@ -128,8 +132,12 @@ class _Join:
                 open_blocks + pmod(xxhash64(doc_id), all_blocks - open_blocks)) AS block""",
             "IF(is_open, all_blocks, open_blocks) - 1 AS last",
         )
-        block, last = F.col("block"), F.col("last")
-        near = F.col("all_blocks") if reach is None else F.lit(reach)
+        block, last, near = F.col("block"), F.col("last"), F.col("all_blocks")
+        if reach is not None:
+            is_centre = F.col("doc_id") == F.col("centre")
+            visited = F.when(is_centre, F.sequence(F.lit(0), last)).otherwise(F.array(block))
+            blocks = blocks.withColumn("block", F.explode(visited))
+            near = F.when(is_centre, 0).otherwise(reach)
         partners = F.sequence(F.greatest(F.lit(0), block - near), F.least(last, block + near))
         return (
             blocks.join(self._texts, "doc_id")
@@ -168,10 +176,12 @@ def _neighbourhoods(keys: DataFrame, copies: DataFrame) -> DataFrame:
     Take keys in one global order. Two linked documents share at least ``needed`` of either's keys,
     so that many remain in both from the first shared one on. Unique keys would come first and are
     not in the table. Ordering by a coarse frequency lets a group's keys agree on few anchors.
+    ``commonness`` sums that frequency over all of a document's keys in the band.
     """
     frequency = F.floor(F.log(4.0, F.count("*"))).alias("frequency")
     ranks = keys.groupBy("key").agg(frequency, F.min("doc_id").alias("anchor"))
-    later = Window.partitionBy("doc_id", "band").orderBy(F.desc("frequency"), F.desc("anchor"))
+    own = Window.partitionBy("doc_id", "band")
+    later = own.orderBy(F.desc("frequency"), F.desc("anchor"))
     return (
         look_up(keys, ranks, ["key"])
         .groupBy("doc_id", "band", "needed", "frequency", "anchor")
@@ -179,17 +189,18 @@ def _neighbourhoods(keys: DataFrame, copies: DataFrame) -> DataFrame:
         .repartition("doc_id")
         .join(copies, "doc_id", "left_anti")
         .withColumn("remaining", F.sum("count").over(later))
+        .withColumn("commonness", F.sum(F.col("count") * F.col("frequency")).over(own))
         .where("remaining >= needed")
-        .select("doc_id", *_NEIGHBOURHOOD)
+        .select("doc_id", *_NEIGHBOURHOOD, "commonness")
         .distinct()
     )
 
 
-def _with_counts(members: DataFrame) -> DataFrame:
-    """Add how many members of the neighbourhood are open and how many are not."""
+def _with_counts(members: DataFrame, *more: Column) -> DataFrame:
+    """Add how many members of the neighbourhood are open, how many not, and ``more`` aggregates."""
     members, is_open = materialize(members, "neighbours"), F.col("is_open")
     counts = members.groupBy(*_NEIGHBOURHOOD).agg(
-        F.count_if(is_open).alias("n_open"), F.count_if(~is_open).alias("n_closed")
+        F.count_if(is_open).alias("n_open"), F.count_if(~is_open).alias("n_closed"), *more
     )
     return look_up(members, counts, _NEIGHBOURHOOD)
 

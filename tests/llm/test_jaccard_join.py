@@ -96,6 +96,29 @@ def test_groups_are_those_of_all_pairs(spark, small_blocks, resemblance):
     assert_same_rows(similar_groups(rows, resemblance), expected)
 
 
+def test_copies_that_link_only_with_their_original_are_not_all_compared(
+    spark, small_blocks, monkeypatch
+):
+    rng = random.Random(5)
+    original = prose(rng, 300).split()
+    texts = []
+    for number in range(200):
+        changed = rng.sample(range(300), 0 if number == 77 else 4)
+        texts.append(" ".join(f"x{number}" if n in changed else w for n, w in enumerate(original)))
+
+    left_open, outside = [], jaccard_join._outside_largest_group
+
+    def watched(*arguments):
+        members = outside(*arguments)
+        left_open.append(members.count())
+        return members
+
+    monkeypatch.setattr(jaccard_join, "_outside_largest_group", watched)
+    groups = similar_groups(documents(spark, texts), STRICT)
+    assert_same_rows(groups.select("component_id"), [(0,)] * 200)
+    assert left_open == [0]
+
+
 def test_no_link_between_different_sets_is_lost(spark, small_blocks):
     texts = corpus(0)
     sets = shingle_sets(texts, 3)
