@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
@@ -118,9 +119,19 @@ class LogFolder:
             )
         return split_lines(fetch(ranges))
 
-    def write_files(self, files: DataFrame) -> None:
-        """Write each ``content`` to its ``file_path``. Files that exist are left as they are."""
-        self.visit(files.select("file_path", "content"), _write_file, "file_path string").count()
+    def write_files(self, files: DataFrame, piece_bytes: int = BLOCK_BYTES) -> None:
+        """Write each ``content`` to its ``file_path``. Files that exist are left as they are.
+
+        Spark cuts the contents into pieces, so no Python worker holds a large file whole.
+        """
+        starts = f"explode(sequence(0, greatest(size_bytes - 1, 0), {piece_bytes})) AS start"
+        piece = f"substring(content, start + 1, {piece_bytes}) AS content"
+        pieces = (
+            files.selectExpr("file_path", "content", "length(content) AS size_bytes")
+            .selectExpr("*", starts)
+            .selectExpr("file_path", "size_bytes", "start", piece)
+        )
+        pieces.mapInArrow(partial(_write_pieces, self.location), "written bigint").count()
 
     def spread(self, files: DataFrame, total_bytes: int = 0) -> DataFrame:
         """Deal files out to all cores, or to more tasks if they hold many ``total_bytes``.
@@ -280,13 +291,30 @@ def _next_line_start(source: pa.NativeFile, position: int, limit: int) -> int:
     return limit
 
 
+def _write_pieces(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write files whose pieces follow each other in order, straight from Arrow's buffers."""
+    filesystem, root = resolve(location)
+    pieces = (piece for batch in batches for piece in zip(*batch.columns))
+    written = 0
+    for file_path, size, start, first in pieces:
+        if start.as_py() == 0:
+            contents = chain([first], (content for *_, content in pieces))
+            written += _write_file(filesystem, root, file_path.as_py(), size.as_py(), contents)
+    yield pa.record_batch({"written": [written]})
+
+
 def _write_file(
-    filesystem: FileSystem, root: str, file_path: str, content: bytes
-) -> Iterator[dict]:
+    filesystem: FileSystem, root: str, file_path: str, size: int, contents: Iterator[pa.Scalar]
+) -> bool:
+    """Unless the file exists, fill it with as many of the ``contents`` as make up its size."""
     if {"", ".", ".."} & set(file_path.split("/")):
         raise ValueError(f"Not a plain relative path: {file_path!r}")
     path = f"{root}/{file_path}"
-    if not filesystem.get_file_info(path).is_file:
-        with create_file(filesystem, path) as target:
-            target.write(content)
-        yield {"file_path": file_path}
+    if filesystem.get_file_info(path).is_file:
+        return False
+    with create_file(filesystem, path) as target:
+        for content in contents:
+            target.write(content.as_buffer())
+            if target.tell() == size:
+                return True
+        raise EOFError(f"The content of {file_path} broke off")
