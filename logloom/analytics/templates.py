@@ -17,6 +17,9 @@ WILDCARD = "<*>"
 
 _FIELD_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*+="
 
+# Spark broadcasts a table by the size of its files, and log texts pack into a tiny part of theirs.
+_AT_TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def with_template(messages: DataFrame) -> DataFrame:
     return messages.withColumn("template", mask_numbers(F.col("msg")))
@@ -102,8 +105,10 @@ def mine_templates(
     template = F.array_join("words", " ").alias("template")
     learned = forms.select(form, template_id, template, "msg_count")
     sizes = learned.groupBy("template_id").agg(F.sum("msg_count").alias("template_size"))
-    learned = materialize(look_up(learned, sizes, ["template_id"]), "templates")
-    assigned = masked.select("id", "app", form).join(learned, "form")
+    learned = look_up(learned, sizes.hint("merge"), ["template_id"])
+    learned = materialize(learned, "templates", **_AT_TRUE_SIZE)
+    # Every message finds its form. A left join only rules out broadcasting the packed messages.
+    assigned = masked.select("id", "app", form).join(learned, "form", "left")
     return assigned.select("id", "app", "template_id", "template", "template_size")
 
 
@@ -112,6 +117,9 @@ def _places(forms: DataFrame) -> DataFrame:
 
     ``slot`` is a hash of the app, the form's length, the word's position and its field name.
     ``context`` adds all other words, by taking the word's own hash out of the XOR of all.
+
+    Spark takes these rows, and all that is grouped from them, to be as small as the packed forms,
+    and would broadcast them. Joins on them therefore ask for a merge.
     """
     all_words = "aggregate(transform(words, (w, i) -> xxhash64(i, w)), 0L, (a, b) -> a ^ b)"
     field_name = F.regexp_extract("word", _FIELD_NAME, 0)
@@ -138,9 +146,10 @@ def _scattered_words(forms: DataFrame, scatter: int) -> DataFrame:
     places = _places(forms)
     support = places.groupBy("slot", "word").agg(F.count("*").alias("support"))
     variety = support.groupBy("slot").agg(F.count("*").alias("variety"))
+    counts = look_up(support, variety.hint("merge"), ["slot"])
     commonest = F.max(F.when(_has_letter(F.col("word")), F.col("support")))
     return (
-        look_up(places, look_up(support, variety, ["slot"]), ["slot", "word"])
+        look_up(places, counts.hint("merge"), ["slot", "word"])
         .withColumn("commonest", commonest.over(Window.partitionBy("form_id")))
         .where((F.col("variety") >= scatter) & (F.col("support") * scatter <= F.col("commonest")))
     )
@@ -156,7 +165,7 @@ def _sole_differences(forms: DataFrame, min_variants: int) -> DataFrame:
     is_open = (F.count_distinct(word) >= min_variants) | F.max(word.endswith(WILDCARD))
     open_contexts = places.groupBy("context").agg(is_open.alias("is_open")).where("is_open")
     literal = places.where(~word.endswith(WILDCARD))
-    return look_up(literal, open_contexts, ["context"]).select("form_id", "index")
+    return look_up(literal, open_contexts.hint("merge"), ["context"]).select("form_id", "index")
 
 
 def _generalize(forms: DataFrame, variable: DataFrame) -> DataFrame:
@@ -167,5 +176,5 @@ def _generalize(forms: DataFrame, variable: DataFrame) -> DataFrame:
         return F.when(F.array_contains("indexes", index), wild).otherwise(word)
 
     places = variable.groupBy("form_id").agg(F.collect_list("index").alias("indexes"))
-    marked = forms.join(places, "form_id", "left")
+    marked = forms.join(places.hint("merge"), "form_id", "left")
     return marked.withColumn("words", F.transform("words", masked)).drop("indexes")

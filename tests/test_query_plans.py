@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from logloom.analytics.templates import mine_templates
 from logloom.operators.dictionaries import with_id
 from logloom.operators.ledger import pending_rows
 from logloom.queries import batches, records, texts, traffic, troubleshooting, upkeep
-from tests.helpers import plan_of
+from logloom.sources import filesystem
+from tests.helpers import dictionary, message_table, plan_of
 
 
 @pytest.fixture
@@ -91,3 +93,28 @@ def test_a_hot_host_or_file_is_split_when_its_lookup_cannot_be_broadcast(large_c
         total = joined.selectExpr("sum(length(msg))")
         assert total.collect() == [(32 * 300_000,)]
         assert "skew=true" in plan_of(total)
+
+
+def test_learning_templates_broadcasts_only_the_app_names(spark, monkeypatch):
+    write_parquet, plans = filesystem.write_parquet, []
+
+    def recorded(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        write_parquet(rows, *arguments, **options)
+
+    monkeypatch.setattr(filesystem, "write_parquet", recorded)
+    rows = [{"id_app": 0, "msg": f"link is {state}"} for state in ("up", "down", "slow")]
+    found = mine_templates(message_table(spark, rows), dictionary(spark, ["vpn"]))
+    assert found.select("template", "template_size").collect() == [("link is <*>", 3)] * 3
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"id_app"}
+
+
+@pytest.mark.parametrize(("word_count", "is_broadcast"), [(2, True), (500, False)])
+def test_templates_are_broadcast_by_their_unpacked_size(spark, word_count, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    rows = [{"id_app": app, "msg": "again " * word_count} for app in range(200)]
+    apps = dictionary(session, map(str, range(200)))
+    found = mine_templates(message_table(session, rows), apps)
+    assert len(found.collect()) == 200
+    assert ("Broadcast" in plan_of(found)) == is_broadcast
