export_messages: number the exported lines while reading them

Symptom: Reading an export back stored every line in a scratch table, scanned that twice and shuffled all the text, only to add each file's offset in its day.
Evidence: For 2.0 million messages the query read 18,176,492 rows in 17 scans and shuffled 380 MB; 4,037,486 of those rows and 124 MB came from that table.
Fix: Put the offset on the list of files, which read_lines carries to each line. Only files that another follows on the same day get a counting pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 1037 s, shuffle 4.01 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.30 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 3348 -> 3165 s, shuffle 24.16 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 13.79 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 871 -> 875 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.31 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -46,22 +46,32 @@ def export_messages(
 
 
 def read_export(folder: LogFolder) -> DataFrame:
-    """Each exported ``line`` with its ``msg_date``, ``position`` in the day and ``file_name``."""
-    files = materialize(folder.list_files().drop("modified_on"), "exported-files")
-    lines = materialize(folder.read_lines(files), "exported-lines")
-    earlier = Window.partitionBy("msg_date").orderBy("number")
-    starts = (
-        lines.groupBy("file_path")
-        .count()
+    """Each exported ``line`` with its ``msg_date``, ``position`` in the day and ``file_name``.
+
+    The lines come straight from the files, which must stay while the result is in use.
+    """
+    day = Window.partitionBy("msg_date")
+    files = materialize(
+        folder.list_files()
+        .where("size_bytes > 0")
         .selectExpr(
-            "*",
+            "file_path",
+            "size_bytes",
             "date(replace(substr(split_part(file_path, '.', 1), 8), '_', '-')) AS msg_date",
             "int('0' || split_part(file_path, '.', 2)) AS number",
         )
-        .withColumn("lines_before", F.sum("count").over(earlier) - F.col("count"))
+        .withColumn("is_last", F.count("*").over(day.orderBy(F.desc("number"))) == 1),
+        "exported-files",
+    )
+    # No position depends on how many lines the last file of a day has.
+    counts = folder.read_lines(files.where("NOT is_last")).groupBy("file_path").count()
+    count = F.zeroifnull("count")
+    offset = (F.sum(count).over(day.orderBy("number")) - count).alias("offset")
+    starts = files.join(counts, "file_path", "left").select(
+        "file_path", "size_bytes", "msg_date", offset
     )
-    return lines.join(starts, "file_path").selectExpr(
-        "msg_date", "lines_before + line_no AS position", "file_path AS file_name", "line"
+    return folder.read_lines(materialize(starts, "exported-starts")).selectExpr(
+        "msg_date", "offset + line_no AS position", "file_path AS file_name", "line"
     )
 
 

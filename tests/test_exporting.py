@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from datetime import date
 
 import pytest
 
@@ -13,7 +14,7 @@ from logloom.queries import upkeep
 from logloom.queries.presets import NAMED_MESSAGES_SQL
 from logloom.schemas import MESSAGES, NAMES
 from tests import model
-from tests.helpers import assert_same_rows, frame, message_table, sql_over, write_files
+from tests.helpers import assert_same_rows, frame, message_table, plan_of, sql_over, write_files
 
 
 def test_every_message_becomes_its_line_in_time_order(spark, data_dir):
@@ -53,3 +54,26 @@ def test_files_roll_over_without_gaps_and_the_rest_is_reported(spark, tmp_path,
     assert [line.split(" ", 7)[7] for line in lines] == texts
     with pytest.raises(FileExistsError):
         export_messages(store, folder)
+
+
+def test_lines_are_numbered_across_files_without_being_stored_or_joined(spark, tmp_path):
+    files = {
+        "syslog_2024_01_01": b"a\n\na\n",
+        "syslog_2024_01_01.1": b"",
+        "syslog_2024_01_01.2": b"b\r\nc",
+        "syslog_2024_01_01.10": b"d\n",
+        "syslog_2024_01_02": b"e\n",
+        "_SUCCESS": b"",
+    }
+    lines = read_export(LogFolder(spark, write_files(tmp_path / "export", files)))
+    expected = [
+        (date(2024, 1, 1), 1, "syslog_2024_01_01", "a"),
+        (date(2024, 1, 1), 2, "syslog_2024_01_01", ""),
+        (date(2024, 1, 1), 3, "syslog_2024_01_01", "a"),
+        (date(2024, 1, 1), 4, "syslog_2024_01_01.2", "b"),
+        (date(2024, 1, 1), 5, "syslog_2024_01_01.2", "c"),
+        (date(2024, 1, 1), 6, "syslog_2024_01_01.10", "d"),
+        (date(2024, 1, 2), 1, "syslog_2024_01_02", "e"),
+    ]
+    assert_same_rows(lines, expected)
+    assert not re.search("Join|ReadSchema: [^\n]*line:", plan_of(lines))
