export_messages: find the file cuts from line sizes, and shuffle the text once

Symptom: To decide where files roll over, all text was shuffled, sorted and stored again, then scanned twice and shuffled a second time.
Evidence: For 202,000 messages the query read 1,415,272 rows, shuffled 25 MB and ran 34 stages; nearly all of the shuffle was the text, moved twice.
Fix: Run the running sum over sizes only and store just where each file starts. Lines look up their file within their own slice of the day, so a busy day stays parallel and linear. The cuts fall where they did.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 1037 s, shuffle 4.01 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.30 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 3348 -> 3165 s, shuffle 24.16 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 13.79 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 871 -> 875 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.31 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -74,11 +74,15 @@ class OrderedRows:
             .drop("_home", SLICE)
         )
 
-    def with_running_sum(self, name: str, value: Column) -> DataFrame:
-        """Add the sum of ``value`` over the key's rows up to this one, ties in order included."""
+    def with_running_sum(self, name: str, value: Column, keep_slice: bool = False) -> DataFrame:
+        """Add the sum of ``value`` over the key's rows up to this one, ties in order included.
+
+        With ``keep_slice``, each row also has the `SLICE` that `sliced` gives it.
+        """
         local = F.sum(value).over(self.window)
         carried = self._with_carry(F.sum(value), F.sum)
-        return carried.select(*self.rows.columns, (local + F.zeroifnull("_carry")).alias(name))
+        kept = [*self.rows.columns, SLICE] if keep_slice else self.rows.columns
+        return carried.select(*kept, (local + F.zeroifnull("_carry")).alias(name))
 
     def with_last_known(self, name: str, value: Column) -> DataFrame:
         """Add the key's latest non-null ``value`` up to this row."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.priority import FACILITIES, SEVERITIES, severity_code
 from logloom.operators.dictionaries import with_name
-from logloom.operators.ordered import OrderedRows
+from logloom.operators.ordered import SLICE, OrderedRows
+from logloom.session import overridden
 from logloom.sources.filesystem import require_empty
 from logloom.sources.log_folder import LogFolder
 from logloom.sources.scratch import materialize, materialize_in, scratch_folder, scratch_scope
@@ -37,6 +38,7 @@ def export_messages(
 
     with scratch_scope():
         lines = named.select("msg_date", "created_on", "id", _reason(), _line())
+        lines = lines.withColumn("size", F.octet_length("line").cast("bigint"))
         lines = materialize(lines, "export-lines")
         folder.write_files(_files(lines.where("reason IS NULL").drop("reason"), rollover_bytes))
         left_out = lines.where("reason IS NOT NULL").select("id", "reason")
@@ -78,28 +80,32 @@ def read_export(folder: LogFolder) -> DataFrame:
 def _files(lines: DataFrame, rollover_bytes: int) -> DataFrame:
     """Each ``file_path`` with its ``content``. The files of one day are made by many tasks.
 
-    A file takes the lines that begin in one stretch of the day's bytes. A stretch is a little
-    shorter than the limit, and a last line that still doesn't fit gets a file of its own.
+    The cuts are found from the sizes alone, so the text is shuffled just once, to its file. A line
+    is compared only with the cuts in its own slice, however many files its day has.
     """
-    stretch_bytes = max(rollover_bytes * 99 // 100, 1)
-    pieces = materialize(
-        OrderedRows(lines, ["msg_date"], ["created_on", "id"])
-        .with_running_sum("stop", F.octet_length("line"))
-        .selectExpr(
-            "msg_date",
-            "stop",
-            "line",
-            f"(stop - octet_length(line)) DIV {stretch_bytes} AS stretch",
-            f"2 * stretch + int(stop - stretch * {stretch_bytes} > {rollover_bytes}) AS piece",
-        ),
-        "export-pieces",
+    ordered = OrderedRows(lines, ["msg_date"], ["created_on", "id"])
+    # Sizes compress so well that Spark would merge more of them than a task should have to sort.
+    with overridden(lines.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        starts = materialize(_piece_starts(ordered, rollover_bytes), "export-pieces")
+    day = Window.partitionBy("msg_date")
+    # Spark builds a much smaller hash table for integer keys than for a date.
+    keys = {"day": F.unix_date("msg_date"), SLICE: F.col(SLICE).cast("int")}
+    ranges = starts.withColumns(keys).select(
+        *keys,
+        "since",
+        F.lead("since").over(day.orderBy("piece", "since")).alias("until"),
+        (F.dense_rank().over(day.orderBy("piece")) - 1).alias("number"),
     )
-    number = F.row_number().over(Window.partitionBy("msg_date").orderBy("piece")) - 1
-    numbers = pieces.select("msg_date", "piece").distinct().withColumn("number", number)
+    place = _place("size")
     return (
-        pieces.groupBy("msg_date", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("stop", "line"))).alias("lines"))
-        .join(numbers, ["msg_date", "piece"])
+        ordered.sliced()
+        .withColumns(keys)
+        .join(ranges, list(keys))
+        .where((place >= F.col("since")) & (F.col("until").isNull() | (place < F.col("until"))))
+        # Collecting lines before the shuffle would hold them in memory and make nothing smaller.
+        .repartition("msg_date", "number")
+        .groupBy("msg_date", "number")
+        .agg(F.sort_array(F.collect_list(F.struct("created_on", "id", "line"))).alias("lines"))
         .selectExpr(
             """concat_ws('.', 'syslog_' || replace(string(msg_date), '-', '_'),
                 string(nullif(number, 0))) AS file_path""",
@@ -108,6 +114,35 @@ def _files(lines: DataFrame, rollover_bytes: int) -> DataFrame:
     )
 
 
+def _piece_starts(lines: OrderedRows, rollover_bytes: int) -> DataFrame:
+    """In each slice of a day, ``since`` which `_place` the lines go to each ``piece``, or file.
+
+    A file takes the lines that begin in one stretch of the day's bytes. A stretch is a little
+    shorter than the limit, and a last line that still doesn't fit gets a file of its own.
+    """
+    stretch_bytes = max(rollover_bytes * 99 // 100, 1)
+    return (
+        lines.with_running_sum("stop", F.col("size"), keep_slice=True)
+        .selectExpr(
+            "*",
+            f"(stop - size) DIV {stretch_bytes} AS stretch",
+            f"stop - stretch * {stretch_bytes} AS filled",
+            f"2 * stretch + int(filled > {rollover_bytes}) AS piece",
+        )
+        .withColumn("previous", F.lag("piece").over(lines.window))
+        .where("previous IS DISTINCT FROM piece")
+        .select("msg_date", SLICE, "piece", _place("filled").alias("since"))
+    )
+
+
+def _place(bytes_before_end: str) -> Column:
+    """A sortable point in a day's bytes, counted back from the end of the row's line.
+
+    Lines that share time and id count as ending together, so the longest of them begins first.
+    """
+    return F.struct("created_on", "id", (-F.col(bytes_before_end)).alias("offset"))
+
+
 def _reason() -> Column:
     return (
         F.when(_facility_code().isNull(), "unknown_facility")

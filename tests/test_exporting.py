@@ -13,10 +13,22 @@ from logloom.plans.exporting import export_messages, read_export
 from logloom.queries import upkeep
 from logloom.queries.presets import NAMED_MESSAGES_SQL
 from logloom.schemas import MESSAGES, NAMES
+from logloom.sources import filesystem
+from logloom.sources.store import Snapshot
 from tests import model
 from tests.helpers import assert_same_rows, frame, message_table, plan_of, sql_over, write_files
 
 
+def snapshot_of(spark, folder, rows, **names):
+    """The given messages, with dictionaries that know their default ids unless replaced."""
+    known = {"host": [(0, "h")], "app": [], "facility": [(0, "mail")], "severity": [(6, "info")]}
+    for kind, entries in (known | {"payload_type": [(0, "rfc3164")]} | names).items():
+        dictionary = frame(spark, "id bigint, name string", entries)
+        dictionary.write.parquet(f"{folder}/syslog_{kind}.parquet")
+    message_table(spark, rows).write.parquet(f"{folder}/{MESSAGES.name}.parquet")
+    return Snapshot(spark, str(folder))
+
+
 def test_every_message_becomes_its_line_in_time_order(spark, data_dir):
     messages = sql_over(data_dir).execute(f"""
         WITH {NAMED_MESSAGES_SQL}
@@ -77,3 +89,49 @@ def test_lines_are_numbered_across_files_without_being_stored_or_joined(spark, t
     ]
     assert_same_rows(lines, expected)
     assert not re.search("Join|ReadSchema: [^\n]*line:", plan_of(lines))
+
+
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_repeated_ids_and_nulls_are_cut_by_where_lines_begin(spark, tmp_path, request, is_sliced):
+    if is_sliced:
+        request.getfixturevalue("small_slices")
+    texts = [None, "", "x" * 1100, "x" * 30, "x" * 30, "y" * 30, "x" * 200]
+    rows = [{"at": n % 4, "id": n % 10 or None, "msg": texts[n % 7]} for n in range(100)]
+    timeless = {"created_on": None}
+    star = snapshot_of(spark, tmp_path, [*rows, timeless])
+    folder = LogFolder(spark, write_files(tmp_path / "export", {}))
+    assert export_messages(star, folder, rollover_bytes=500).isEmpty()
+
+    lines, pieces = [], {}
+    for row in rows:
+        text = "" if row["msg"] is None else f" {row['msg']}\n"
+        line = f"<22>1 2024-01-01T00:00:0{row['at']}.000000Z h - - - -{text}"
+        lines.append(((row["at"], row["id"] or 0), line))
+    for place, line in sorted(lines):
+        stop = sum(len(other) for other_place, other in lines if other_place <= place)
+        stretch = (stop - len(line)) // 495
+        pieces.setdefault((stretch, stop - stretch * 495 > 500), []).append(line)
+    expected = {f".{n}" if n else "": "".join(pieces[key]) for n, key in enumerate(sorted(pieces))}
+    assert {path.suffix: path.read_text() for path in (tmp_path / "export").iterdir()} == expected
+
+
+def test_an_empty_store_gives_no_files(spark, tmp_path):
+    folder = LogFolder(spark, write_files(tmp_path / "export", {}))
+    assert export_messages(Store(spark, tmp_path / "store"), folder).isEmpty()
+    assert read_export(folder).isEmpty()
+
+
+def test_the_text_is_stored_once_and_shuffled_once(spark, tmp_path, monkeypatch):
+    star = snapshot_of(spark, tmp_path, [{}, {}])
+    folder = LogFolder(spark, write_files(tmp_path / "export", {}))
+    write_parquet, plans = filesystem.write_parquet, []
+
+    def recorded(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        write_parquet(rows, *arguments, **options)
+
+    monkeypatch.setattr(filesystem, "write_parquet", recorded)
+    monkeypatch.setattr(folder, "write_files", lambda files: plans.append(plan_of(files)))
+    export_messages(star, folder)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bline#", "".join(plans))) == 1
+    assert "SortMergeJoin" not in "".join(plans)
