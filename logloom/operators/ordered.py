export_messages: count the lines while they are stored

Symptom: The stored lines were scanned once more just to count them, and so was the report of messages left out.
Evidence: For 202,000 messages the query read 1,213,507 rows in 16 scans and 33 stages; the two counts took 2 of the scans and 4 of the stages.
Fix: Observe both counts during the first write, and let OrderedRows take a row count that is already known.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 1037 s, shuffle 4.01 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.30 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 3348 -> 3165 s, shuffle 24.16 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 13.79 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 871 -> 875 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.31 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -32,17 +32,24 @@ class OrderedRows:
 
     Args:
         reach: How many rows back or ahead `with_neighbours` may look.
+        row_count: The number of rows if it is known, which saves counting them.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        reach: int = 1,
+        row_count: int | None = None,
     ) -> None:
         self.rows, self.keys, self.order = rows, list(keys), list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
         times = {name for name, kind in rows.dtypes if kind == "timestamp_ntz"}
         places = (epoch_micros(F.col(c)).alias(c) if c in times else c for c in order)
         self._position = F.struct(F.struct(*keys).alias("key"), *places)
-        self._marks, self._mark_count = self._draw_marks(reach)
+        total = rows.count() if row_count is None else row_count
+        self._marks, self._mark_count = self._draw_marks(reach, total)
 
     @property
     def is_cut(self) -> bool:
@@ -125,14 +132,13 @@ class OrderedRows:
         rows = computed_once(rows, _zone=F.col("_zone"), _has_cut=has_cut)
         return rows.withColumn(SLICE, F.expr("(_zone + 1) DIV 3"))
 
-    def _draw_marks(self, reach: int) -> tuple[Column | None, int]:
+    def _draw_marks(self, reach: int, total: int) -> tuple[Column | None, int]:
         """A sorted array of three sampled positions per cut, and its length.
 
         The middle one is the cut. The others lie ``reach`` sampled rows before and after it, and so
         at least that many real rows away.
         """
-        spark, total = self.rows.sparkSession, self.rows.count()
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_rows = max(MIN_SLICE_ROWS, total // min(4 * partitions, MAX_SLICES))
         if total <= slice_rows:
             return None, 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.priority import FACILITIES, SEVERITIES, severity_code
@@ -36,14 +36,17 @@ def export_messages(
     for kind, dictionary in star.dictionaries.items():
         named = with_name(named, kind, dictionary, "left")
 
+    tally = Observation()
+    counts = F.expr("count_if(reason IS NULL) AS kept"), F.expr("count(reason) AS left_out")
     with scratch_scope():
         lines = named.select("msg_date", "created_on", "id", _reason(), _line())
         lines = lines.withColumn("size", F.octet_length("line").cast("bigint"))
-        lines = materialize(lines, "export-lines")
-        folder.write_files(_files(lines.where("reason IS NULL").drop("reason"), rollover_bytes))
+        lines = materialize(lines.observe(tally, *counts), "export-lines")
+        kept = lines.where("reason IS NULL").drop("reason")
+        folder.write_files(_files(kept, tally.get["kept"], rollover_bytes))
         left_out = lines.where("reason IS NOT NULL").select("id", "reason")
         left_out = materialize_in(report_folder, left_out)
-    log.info("%d messages were left out of the export", left_out.count())
+    log.info("%d messages were left out of the export", tally.get["left_out"])
     return left_out
 
 
@@ -77,13 +80,13 @@ def read_export(folder: LogFolder) -> DataFrame:
     )
 
 
-def _files(lines: DataFrame, rollover_bytes: int) -> DataFrame:
+def _files(lines: DataFrame, line_count: int, rollover_bytes: int) -> DataFrame:
     """Each ``file_path`` with its ``content``. The files of one day are made by many tasks.
 
     The cuts are found from the sizes alone, so the text is shuffled just once, to its file. A line
     is compared only with the cuts in its own slice, however many files its day has.
     """
-    ordered = OrderedRows(lines, ["msg_date"], ["created_on", "id"])
+    ordered = OrderedRows(lines, ["msg_date"], ["created_on", "id"], row_count=line_count)
     # Sizes compress so well that Spark would merge more of them than a task should have to sort.
     with overridden(lines.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         starts = materialize(_piece_starts(ordered, rollover_bytes), "export-pieces")

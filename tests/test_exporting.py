@@ -135,3 +135,13 @@ def test_the_text_is_stored_once_and_shuffled_once(spark, tmp_path, monkeypatch)
     export_messages(star, folder)
     assert len(re.findall(r"FileScan parquet \[[^\]]*\bline#", "".join(plans))) == 1
     assert "SortMergeJoin" not in "".join(plans)
+
+
+def test_messages_are_counted_while_they_are_stored(spark, tmp_path, monkeypatch, caplog):
+    star = snapshot_of(spark, tmp_path, [{}, {"id_host": 9}, {"id_host": None}])
+    folder = LogFolder(spark, write_files(tmp_path / "export", {}))
+    monkeypatch.setattr(folder, "write_files", lambda files: None)
+    monkeypatch.setattr(type(star.messages), "count", lambda rows: pytest.fail("a counting pass"))
+    with caplog.at_level("INFO", "logloom"):
+        export_messages(star, folder)
+    assert "2 messages were left out" in caplog.text
