export_messages: prepare each name once instead of once per message

Symptom: Formatting the lines was the dearest stage. It cleaned the same host and app names and looked up the same priority codes for every message.
Evidence: For 2.0 million messages that stage took 29.2, 32.6 and 36.3 seconds of executor CPU in three runs.
Fix: Turn names into words and codes on the dictionaries, before the join, and stop searching the integer fields for spaces.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 1037 s, shuffle 4.01 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.30 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 3348 -> 3165 s, shuffle 24.16 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 13.79 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 871 -> 875 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.31 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -34,7 +34,7 @@ def export_messages(
     report_folder = scratch_folder(star.spark, "left-out")
     named = star.messages
     for kind, dictionary in star.dictionaries.items():
-        named = with_name(named, kind, dictionary, "left")
+        named = with_name(named, kind, dictionary.withColumn("name", _as_written(kind)), "left")
 
     tally = Observation()
     counts = F.expr("count_if(reason IS NULL) AS kept"), F.expr("count(reason) AS left_out")
@@ -146,10 +146,23 @@ def _place(bytes_before_end: str) -> Column:
     return F.struct("created_on", "id", (-F.col(bytes_before_end)).alias("offset"))
 
 
+def _as_written(kind: str) -> Column:
+    """What a line needs of a dictionary's ``name``: a priority code or one word. Null if unknown.
+
+    Worked out on the dictionary, it costs once per name instead of once per message.
+    """
+    name = F.col("name")
+    if kind == "facility":
+        return _facility_code(name)
+    if kind == "severity":
+        return severity_code(name)
+    return F.when(name == "", "-").otherwise(F.translate(name, " \r\n", "___"))
+
+
 def _reason() -> Column:
     return (
-        F.when(_facility_code().isNull(), "unknown_facility")
-        .when(severity_code(F.col("severity")).isNull(), "unknown_severity")
+        F.when(F.col("facility").isNull(), "unknown_facility")
+        .when(F.col("severity").isNull(), "unknown_severity")
         .when(F.col("host").isNull(), "unknown_host")
         .when(F.col("payload_type").isNull(), "unknown_payload_type")
         .alias("reason")
@@ -158,10 +171,9 @@ def _reason() -> Column:
 
 def _line() -> Column:
     def word(column: str) -> Column:
-        filled = F.nullif(F.col(column).cast("string"), F.lit(""))
-        return F.coalesce(F.translate(filled, " \r\n", "___"), F.lit("-"))
+        return F.coalesce(F.col(column).cast("string"), F.lit("-"))
 
-    priority = _facility_code() * len(SEVERITIES) + severity_code(F.col("severity"))
+    priority = F.col("facility") * len(SEVERITIES) + F.col("severity")
     # Formatting functions would first read the time in the session's zone.
     time = F.expr("""replace(split_part(string(created_on), '.', 1), ' ', 'T') || '.'
         || rpad(split_part(string(created_on), '.', 2), 6, '0') || 'Z'""")
@@ -171,5 +183,5 @@ def _line() -> Column:
     return F.concat_ws(" ", header, time, *names, F.lit("-"), text).alias("line")
 
 
-def _facility_code() -> Column:
-    return F.nullif(F.array_position(F.lit(list(FACILITIES)), F.col("facility")), F.lit(0)) - 1
+def _facility_code(name: Column) -> Column:
+    return F.nullif(F.array_position(F.lit(list(FACILITIES)), name), F.lit(0)) - 1

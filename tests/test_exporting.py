@@ -19,6 +19,19 @@ from tests import model
 from tests.helpers import assert_same_rows, frame, message_table, plan_of, sql_over, write_files
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of the scratch tables that are written during the test."""
+    write_parquet, plans = filesystem.write_parquet, []
+
+    def recorded(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        write_parquet(rows, *arguments, **options)
+
+    monkeypatch.setattr(filesystem, "write_parquet", recorded)
+    return plans
+
+
 def snapshot_of(spark, folder, rows, **names):
     """The given messages, with dictionaries that know their default ids unless replaced."""
     known = {"host": [(0, "h")], "app": [], "facility": [(0, "mail")], "severity": [(6, "info")]}
@@ -121,16 +134,9 @@ def test_an_empty_store_gives_no_files(spark, tmp_path):
     assert read_export(folder).isEmpty()
 
 
-def test_the_text_is_stored_once_and_shuffled_once(spark, tmp_path, monkeypatch):
+def test_the_stored_text_is_read_once(spark, tmp_path, monkeypatch, plans):
     star = snapshot_of(spark, tmp_path, [{}, {}])
     folder = LogFolder(spark, write_files(tmp_path / "export", {}))
-    write_parquet, plans = filesystem.write_parquet, []
-
-    def recorded(rows, *arguments, **options):
-        plans.append(plan_of(rows))
-        write_parquet(rows, *arguments, **options)
-
-    monkeypatch.setattr(filesystem, "write_parquet", recorded)
     monkeypatch.setattr(folder, "write_files", lambda files: plans.append(plan_of(files)))
     export_messages(star, folder)
     assert len(re.findall(r"FileScan parquet \[[^\]]*\bline#", "".join(plans))) == 1
@@ -145,3 +151,27 @@ def test_messages_are_counted_while_they_are_stored(spark, tmp_path, monkeypatch
     with caplog.at_level("INFO", "logloom"):
         export_messages(star, folder)
     assert "2 messages were left out" in caplog.text
+
+
+def test_odd_names_are_made_words_before_they_meet_the_messages(spark, tmp_path, plans):
+    names = [(0, "a b\r\nc"), (1, ""), (2, None), (3, "one"), (3, "other")]
+    rows = [{"id_host": n} for n in range(4)] + [{"id_app": n, "pid": -n} for n in range(3)]
+    rows += [{"id_facility": 1}, {"id_severity": 1}, {"id_payload_type": 2}]
+    codes = {"facility": [(0, "mail"), (1, "Mail")], "severity": [(6, "info"), (1, None)]}
+    star = snapshot_of(spark, tmp_path, rows, host=names, app=names, payload_type=names, **codes)
+    left_out = export_messages(star, LogFolder(spark, write_files(tmp_path / "export", {})))
+
+    unknown = {2: "host", 7: "facility", 8: "severity", 9: "payload_type"}
+    assert_same_rows(left_out, [(n, f"unknown_{kind}") for n, kind in unknown.items()])
+    lines = (tmp_path / "export" / "syslog_2024_01_01").read_text().splitlines()
+    assert [line.split(" ")[2:5] for line in lines] == [
+        ["a_b__c", "-", "-"],
+        ["-", "-", "-"],
+        ["one", "-", "-"],
+        ["other", "-", "-"],
+        ["a_b__c", "a_b__c", "0"],
+        ["a_b__c", "-", "-1"],
+        ["a_b__c", "-", "-2"],
+    ]
+    per_message = plans[0].partition("Join")[0]
+    assert not re.search("translate|array_position", per_message)
